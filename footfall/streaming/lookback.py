@@ -1,0 +1,131 @@
+"""Streaming jobs whose output depends on a summary of the recent past.
+
+Spark's stateful operators keep one entry per key and window, which for the
+trailing hour is 360 per key, and allow no ranking, running sum or exact distinct
+count on top. A look-back job instead carries a small pre-aggregated table from
+one micro-batch to the next, in its checkpoint folder, and works on it with
+ordinary DataFrame code. Each message is read and decoded once, however many
+outputs the job has.
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+from abc import ABC, abstractmethod
+from dataclasses import asdict, dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from footfall.functions.time import micros
+from footfall.operators.envelopes import decode
+from footfall.operators.trailing import TrailingWindow
+from footfall.storage import files
+from footfall.storage.scratch import cached
+from footfall.streaming.stream import END_OF_TIME, Stream
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Progress:
+    """How far a stream has come with a micro-batch. Times are epoch microseconds.
+
+    Everything that arrived before ``settled`` is taken to have been read, and
+    ``settled_before`` is what that was before this batch.
+    """
+
+    batch: str = ""
+    first_arrival: int | None = None
+    last_arrival: int | None = None
+    settled_before: int = -END_OF_TIME
+    settled: int = -END_OF_TIME
+    final: bool = False
+
+    def due(self, window: TrailingWindow) -> range:
+        """The numbers of the windows that this batch closes."""
+        return range(window.pane_at(self.settled_before), window.pane_at(self.settled))
+
+    def after(self, rows: DataFrame, batch: str, delay: timedelta) -> Progress:
+        """The progress once a batch of messages and ticks has been read."""
+        time = F.unix_micros("arrived_at")
+        arrival = F.when(~F.col("tick"), time)
+        first, last, clock, late = rows.agg(
+            F.least(F.min(arrival), F.lit(self.first_arrival)),
+            F.greatest(F.max(arrival), F.lit(self.last_arrival)),
+            F.coalesce(F.max(time), F.lit(self.settled)),
+            F.count_if(arrival < self.settled),
+        ).first()
+        if late:
+            log.warning("batch %s: %d late messages count only towards open results", batch, late)
+        settled = max(self.settled, clock - micros(delay))
+        return Progress(batch, first, last, self.settled, settled, clock == END_OF_TIME)
+
+
+class LookbackJob(ABC):
+    """Subclasses say what to remember of the messages and what to write as time passes."""
+
+    fields: tuple[str, ...]
+    """The flat columns to decode."""
+
+    @abstractmethod
+    def summarize(self, decoded: DataFrame, progress: Progress) -> DataFrame:
+        """Reduce a batch of decoded messages to the rows that the job works on."""
+
+    @abstractmethod
+    def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
+        """Write what is now due, given new and carried rows, and return the rows to carry on.
+
+        After a failure this runs again with the same rows and ``progress.batch``.
+        """
+
+    def record(self, decoded: DataFrame, batch: str) -> None:
+        """Write outputs that need no past, such as a quarantine. By default there are none."""
+
+    def run(self, stream: Stream) -> StreamingQuery:
+        """Run the job on a stream, resuming from its checkpoint."""
+        writer = stream.with_ticks(stream.messages()).writeStream
+        return stream.run(writer.foreachBatch(_BatchProcessor(self, stream)))
+
+
+class _BatchProcessor:
+    """Runs a job on one micro-batch. Saving the carried rows comes last and completes it."""
+
+    def __init__(self, job: LookbackJob, stream: Stream) -> None:
+        self._job = job
+        self._stream = stream
+        self._root = f"{stream.checkpoint}/carried"
+        self._saved: files.OwnFolder | None = None
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        spark, job, stream = messages.sparkSession, self._job, self._stream
+        if files.exists(spark, f"{self._root}/{batch_id}"):
+            return
+        previous = f"{self._root}/{batch_id - 1}"
+        before = Progress()
+        if batch_id > 0:
+            before = Progress(**json.loads(files.read_text(spark, f"{previous}/progress.json")))
+        if before.final:
+            raise RuntimeError("a final run has closed this checkpoint; start from a new one")
+        with cached(decode(messages, job.fields)) as with_ticks:
+            progress = before.after(with_ticks, stream.batch_name(batch_id), stream.delay)
+            decoded = with_ticks.where(~F.col("tick"))
+            job.record(decoded, progress.batch)
+            rows = job.summarize(decoded, progress)
+            if batch_id > 0:
+                rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{previous}/rows"))
+            self._save(job.advance(rows, progress), progress, batch_id)
+
+    def _save(self, carried: DataFrame, progress: Progress, batch_id: int) -> None:
+        spark = carried.sparkSession
+        folder = files.OwnFolder(spark, self._root, "_staging")
+        if not progress.final:
+            carried.write.parquet(f"{folder.path}/rows")
+        files.write_text(spark, f"{folder.path}/progress.json", json.dumps(asdict(progress)))
+        folder.move_to(f"{self._root}/{batch_id}")
+        if self._saved:
+            self._saved.remove()
+        self._saved = folder
