@@ -55,7 +55,7 @@ def enrich_with_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.with_location(count_by_product(spark, data_dir), lookup)
 
 
-COUNTS_WITH_LOCATION_SQL = f"""
+ENRICH_WITH_LOCATION_SQL = f"""
 WITH {sql.HISTORY}, {sql.LOOKUP}, {sql.COUNTS}
 SELECT counts.*, location FROM counts LEFT JOIN lookup ON products = product
 """
