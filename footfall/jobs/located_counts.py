@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.counts import count_views
-from footfall.operators.envelopes import decode, rejected
+from footfall.operators.envelopes import decode
 from footfall.operators.events import views
 from footfall.operators.locations import count_message, located, unlocated
 from footfall.schemas import GROUP
 from footfall.sinks.publish import Destination
+from footfall.sinks.quarantine import rejection, write_quarantine
 from footfall.sources.lookup import LookupFile
 from footfall.storage.files import write_batch
 from footfall.storage.scratch import cached
 
 
-def publish_located_counts(
+def publish_located_totals(
     messages: DataFrame,
     lookup_file: LookupFile,
     destination: Destination,
@@ -26,18 +26,27 @@ def publish_located_counts(
 ) -> None:
     """Publish one message per viewed group and lookup line that locates it.
 
-    Malformed messages go to the folder ``quarantine`` and groups without a location
-    to the folder ``skipped``. Running again under the same ``batch`` name writes
-    only the folders that an interrupted run left out. The messages are parsed once.
+    Malformed messages go to the folder ``quarantine``, a redelivered one once, and
+    groups without a location to the folder ``skipped``. Running again under the
+    same ``batch`` name writes only the folders that an interrupted run left out.
+
+    The rejections pass through the aggregation beside the counts, so the messages
+    are parsed once and only its small result is cached.
     """
     lookup = lookup_file.read(messages.sparkSession)
-    with cached(decode(messages, GROUP)) as decoded:
-        with cached(count_views(views(decoded, *GROUP), *GROUP)) as counts:
-            destination.publish(located(counts, lookup).withColumn("message", count_message()), batch)
-            write_batch(unlocated(counts, lookup), skipped, batch)
-        write_batch(rejected(decoded), quarantine, batch)
+    decoded = decode(messages, GROUP).withColumn("rejection", rejection())
+    summary = (
+        views(decoded, *GROUP, "is_view", "rejection", outer=True)
+        .groupBy(*GROUP, "rejection")
+        .agg(F.count_if("is_view").alias("cnt"))
+    )
+    with cached(summary):
+        counts = summary.where(F.col("cnt") > 0).drop("rejection")
+        destination.publish(located(counts, lookup).withColumn("message", count_message()), batch)
+        write_batch(unlocated(counts, lookup), skipped, batch)
+        write_quarantine(summary.select("rejection"), quarantine, batch)
 
 
 def quarantine_messages(messages: DataFrame, quarantine: str, batch: str) -> None:
-    """Write the malformed messages, with their original bytes, to the folder ``quarantine``."""
-    write_batch(rejected(decode(messages, [])), quarantine, batch)
+    """Write every malformed delivery, with its original bytes, to the folder ``quarantine``."""
+    write_quarantine(decode(messages, []).select(rejection()), quarantine, batch)

@@ -28,8 +28,8 @@ def decode(messages: DataFrame, fields: Iterable[str] | None = None) -> DataFram
 
     Key and value are replaced by ``well_formed``, the envelope's ``account``,
     ``events`` and ``context`` (null if malformed) and ``rejected_value`` (the
-    original bytes if malformed). With ``fields``, only the map keys behind those
-    flat columns and the view flag are decoded.
+    original bytes if malformed). With ``fields``, only the view flag and what
+    ``footfall.schemas.narrow_envelope`` keeps for those fields are decoded.
     """
     schema = ENVELOPE if fields is None else narrow_envelope([*fields, "core_product_view"])
     well_formed = F.col("envelope").isNotNull()
@@ -46,19 +46,15 @@ def message_views(messages: DataFrame, *fields: str) -> DataFrame:
     return views(decode(messages, fields), *fields)
 
 
-def rejected(decoded: DataFrame) -> DataFrame:
-    """The malformed messages with their original bytes and a ``reason``."""
+def rejection_reason() -> Column:
+    """Why a decoded message that is not well-formed was rejected."""
     value = F.col("rejected_value")
-    any_object = parse_object(F.make_valid_utf8(value.cast("string")), StructType())
-    reason = (
+    return (
         F.when(value.isNull(), "no value")
         .when(F.length(value) == 0, "empty value")
-        .when(any_object.isNull(), "not exactly one JSON object")
+        .when(parse_object(value, StructType()).isNull(), "not exactly one JSON object")
         .otherwise("events, context or properties of the wrong type")
     )
-    return decoded.where(~F.col("well_formed")).select(
-        "log_partition", "log_offset", "arrived_at", value.alias("msg_value"), reason.alias("reason")
-    )
 
 
 def with_sorted_entries(envelopes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ PURCHASE = "purchase"
 # The order of events in the stored history.
 EVENT_ORDER = ("arrived_at", "envelope_id", "event_index")
 
+_SENT_FIELDS = [name for name in FLAT_EVENT if name in CONTEXT_KEYS or name in PROPERTY_KEYS]
+
 
 def context_field(name: str) -> Column:
     """A flat column read from an envelope's context; null if the map or key is missing."""
@@ -46,11 +48,12 @@ def count_events(matching: Callable[[Column], Column] | None = None) -> Column:
     return F.coalesce(F.array_size(chosen), F.lit(0)).cast("bigint")
 
 
-def events(envelopes: DataFrame, *fields: str) -> DataFrame:
+def events(envelopes: DataFrame, *fields: str, outer: bool = False) -> DataFrame:
     """One row per entry of ``events``, null entries included.
 
     A field is a flat column of the context or the event, ``event_index``,
-    ``is_view``, or a column of ``envelopes`` to repeat on each row.
+    ``is_view``, or a column of ``envelopes`` to repeat on each row. With ``outer``,
+    an envelope without events gives one row with a null ``event_index``.
     """
     event = F.col("event")
     own = {"event_index": F.col("event_index"), "is_view": is_view(event).alias("is_view")}
@@ -62,13 +65,22 @@ def events(envelopes: DataFrame, *fields: str) -> DataFrame:
     shared = [
         context_field(name) if name in CONTEXT_KEYS else name for name in fields if name not in own
     ]
-    exploded = envelopes.select(*shared, F.posexplode("events").alias("event_index", "event"))
+    entries = F.posexplode_outer("events") if outer else F.posexplode("events")
+    exploded = envelopes.select(*shared, entries.alias("event_index", "event"))
     return exploded.select(*[own.get(name, name) for name in fields])
 
 
-def views(envelopes: DataFrame, *fields: str) -> DataFrame:
-    """One row per product view, with the fields that ``events`` offers."""
-    return events(envelopes, *fields, "is_view").where("is_view").drop("is_view")
+def views(envelopes: DataFrame, *fields: str, outer: bool = False) -> DataFrame:
+    """One row per product view, with the fields that ``events`` offers.
+
+    With ``outer``, an envelope without views gives one row with ``is_view`` false
+    and null event fields, and ``event_index`` counts the views only.
+    """
+    if outer:
+        only_views = envelopes.withColumn("events", F.filter("events", is_view))
+        return events(only_views, *fields, outer=True)
+    flagged = events(envelopes, *dict.fromkeys([*fields, "is_view"]))
+    return flagged.where("is_view").select(*fields)
 
 
 def flat_events(envelopes: DataFrame, *leading: str) -> DataFrame:
@@ -78,21 +90,23 @@ def flat_events(envelopes: DataFrame, *leading: str) -> DataFrame:
     trusted. ``host`` and ``genre_id_detail`` are reserved in this format and
     always ""; ``footfall.functions.urls`` derives them on demand.
     """
+    return _completed(events(envelopes, *leading, "arrived_at", *_SENT_FIELDS), leading)
+
+
+def flat_views(envelopes: DataFrame, *leading: str, outer: bool = False) -> DataFrame:
+    """The flat events that are product views. ``outer`` is as for ``views``."""
+    return _completed(views(envelopes, *leading, "arrived_at", *_SENT_FIELDS, outer=outer), leading)
+
+
+def _completed(rows: DataFrame, leading: Sequence[str]) -> DataFrame:
     computed = {
         "server_timestamp": F.unix_millis("arrived_at"),
         "host": F.lit(""),
         "genre_id_detail": F.lit(""),
     }
-    sent = [name for name in FLAT_EVENT if name not in computed]
-    rows = events(envelopes, *dict.fromkeys([*leading, "arrived_at", *sent]))
     return rows.withColumns(computed).select(*leading, *FLAT_EVENT)
 
 
-def flat_views(envelopes: DataFrame, *leading: str) -> DataFrame:
-    """The flat events that are product views."""
-    return flat_events(envelopes, *leading).where(F.col("core_product_view") == VIEW_FLAG)
-
-
 def flat_event_json() -> Column:
     """A flat event as one JSON object, nulls omitted: the format of an archive line."""
     return F.to_json(

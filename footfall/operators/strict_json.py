@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -12,22 +15,30 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# How Spark prints a JSON fraction that it reads as text.
+_PRINTED_DOUBLE = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z'
+
+# Everything up to the next member whose value is a fraction, skipping strings; then that value.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTION = r"-?\d++[.eE][-+.eE\d]*+"
 _NEXT_FRACTION_MEMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
-_PRINTED_DOUBLE = r'[{ ]"?-?(?:\d++\.\d++(?:E-?\d++)?|Infinity"?)[,}]'
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """The text as a struct, or null unless it is one JSON object that fits the schema.
 
+    Bytes are read as UTF-8, invalid ones becoming U+FFFD.
+
     ``from_json`` ignores whatever follows the first value and keeps the good
     members beside a mistyped one. The text is therefore parsed inside a frame
     that ends with its own hash: the parser reads that hash without an error only
     if it took the whole text as a single element.
     """
+    text = text.cast("string")
     seal = F.xxhash64(text)
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    framed = F.concat(
+        F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
+    )
     frame = (
         StructType()
         .add("items", ArrayType(schema))
@@ -39,21 +50,37 @@ def parse_object(text: Column, schema: StructType) -> Column:
         whole = parsed.corrupt.isNull() & (parsed.seal == seal) & (F.size(parsed.items) == 1)
         return F.when(whole, F.get(parsed.items, 0))
 
+    # As the argument of a lambda, the frame is parsed once however often it is looked at.
     return F.transform(F.array(F.from_json(framed, frame, _OPTIONS)), only_item)[0]
 
 
 def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
-    """Add the column ``name``, holding ``parse_object`` of the text read as UTF-8.
+    """Add the column ``name``, holding ``parse_object`` of the text.
 
     A number in place of text keeps its spelling. Spark would print ``1.50`` as
     ``1.5``, so the rare objects that hold a fraction are parsed again with their
     fractions quoted.
     """
-    parsed = rows.withColumn("_text", F.make_valid_utf8(text.cast("string")))
-    parsed = parsed.withColumn("_object", parse_object(F.col("_text"), schema))
-    quoted = F.regexp_replace("_text", _NEXT_FRACTION_MEMBER, '$1"$2"')
-    exact = F.when(
-        F.col("_object").cast("string").rlike(_PRINTED_DOUBLE), F.from_json(quoted, schema)
-    ).otherwise(F.col("_object"))
+    parsed = F.col("_object")
+    quoted = F.regexp_replace(text.cast("string"), _NEXT_FRACTION_MEMBER, '$1"$2"')
+    exact = F.when(_holds_fraction(parsed, schema), F.from_json(quoted, schema)).otherwise(parsed)
     # No filter is pushed through a generator, so later filters do not parse the text again.
-    return parsed.select(*rows.columns, F.explode(F.array(exact)).alias(name))
+    return rows.withColumn("_object", parse_object(text, schema)).select(
+        *rows.columns, F.explode(F.array(exact)).alias(name)
+    )
+
+
+def _holds_fraction(value: Column, kind: DataType) -> Column:
+    """Whether any text inside a nested value looks like a fraction that Spark has printed."""
+    if isinstance(kind, StructType):
+        members = [_holds_fraction(value[field.name], field.dataType) for field in kind]
+        return reduce(or_, members, F.lit(False))
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda item: _holds_fraction(item, kind.elementType))
+    if isinstance(kind, MapType):
+        return _holds_fraction(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, StringType):
+        # Letters sort after ":". These cheap tests spare nearly all values the pattern.
+        likely = (value < ":") & (value.contains(".") | value.contains("Infinity"))
+        return likely & value.rlike(_PRINTED_DOUBLE)
+    return F.lit(False)

@@ -4,8 +4,9 @@ An hour that slides every ten seconds puts a view into 360 windows. Spark's
 ``window`` function copies the row that often before it aggregates. Here views
 are first counted per slide (a *pane*). A pane raises its key's count when it
 enters the window and lowers it when it leaves, so a running sum gives *steps*:
-runs of consecutive windows with the same count. Joins and JSON rendering work on
-the steps, and only the final output is expanded to one row per window.
+runs of windows, ``first_window`` to ``last_window``, that hold the same ``cnt``.
+Joins and JSON rendering work on the steps, and only the final output is expanded
+to one row per window.
 
 Windows are numbered: window ``n`` ends ``n`` slides after the epoch.
 """
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.time import HOUR, floor_div, micros, period_number
 from footfall.operators.counts import count_views
-
-ALL_WINDOWS = range(-(2**61), 2**61)
+from footfall.operators.ranking import top_k
+from footfall.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -57,61 +58,32 @@ class TrailingWindow:
 TRAILING_HOUR = TrailingWindow()
 
 
-def count_panes(views: DataFrame, keys: Sequence[str], window: TrailingWindow) -> DataFrame:
-    """Views per key and pane, with the windows at which the pane ``enters`` and ``leaves``."""
-    return with_lifetime(count_views(views, *keys, window.pane("arrived_at")), window)
-
-
-def with_lifetime(panes: DataFrame, window: TrailingWindow) -> DataFrame:
-    """Replace ``pane`` by the first window that holds it and the first that no longer does."""
-    pane = F.col("pane")
-    return panes.withColumns({"enters": pane, "leaves": pane + window.size}).drop("pane")
-
-
-def count_steps(
-    panes: DataFrame, keys: Sequence[str], window: TrailingWindow, numbers: range = ALL_WINDOWS
-) -> DataFrame:
-    """Turn pane counts into steps, limited to the windows in ``numbers``.
-
-    Windows ``first_window`` to ``last_window`` hold ``cnt`` views of the key, and
-    ``change`` is how much that is above the window before them. A key's count
-    ends with a step of 0.
+def count_steps(views: DataFrame, keys: Sequence[str], window: TrailingWindow) -> DataFrame:
+    """The steps of each key's count of rows by ``arrived_at``, in batch.
 
-    The running sum starts again in every block of ``window.size`` windows, to
-    which panes that are still inside hand over their count. No sort therefore
-    sees more than that many rows of one key, however hot it is.
+    The running sum starts again in every block of ``window.size`` windows. A pane
+    enters in one block, is handed over at the start of the next and leaves in that
+    one. No sort therefore sees more than one block of a key, however hot it is.
     """
-    count, leaves = F.col("cnt"), F.col("leaves")
-    enters = F.greatest("enters", F.lit(numbers.start))
-    next_block = (floor_div(enters, window.size) + 1) * window.size
-
-    def edge(at: Column, delta: Column, change: Column) -> Column:
-        return F.struct(at.alias("first_window"), delta.alias("delta"), change.alias("change"))
-
-    edges = F.array(
-        edge(enters, count, F.when(enters == F.col("enters"), count).otherwise(0)),
-        F.when(next_block <= leaves, edge(next_block, count, F.lit(0).cast("bigint"))),
-        edge(leaves, -count, -count),
-    )
+    count, pane = F.col("cnt"), F.col("pane")
+    next_block = (floor_div(pane, window.size) + 1) * window.size
+    edges = F.stack(F.lit(3), *(pane, count), *(next_block, count), *(pane + window.size, -count))
     in_block = Window.partitionBy(*keys, "block").orderBy("first_window")
-    block_stop = F.least((F.col("block") + 1) * window.size, F.lit(numbers.stop))
-    # An explicit number keeps adaptive execution from merging partitions that are
-    # small here but grow a hundredfold in `expand`.
-    partitions = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    next_step = F.coalesce(F.lead("first_window").over(in_block), (F.col("block") + 1) * window.size)
     return (
-        panes.where(leaves >= numbers.start)
-        .select(*keys, F.inline(edges))
-        .where(F.col("first_window") < numbers.stop)
-        .groupBy(*keys, "first_window")
-        .agg(F.sum("delta").alias("delta"), F.sum("change").alias("change"))
+        count_views(views, *keys, window.pane("arrived_at"))
+        .select(*keys, edges.alias("first_window", "delta"))
         .withColumn("block", floor_div(F.col("first_window"), window.size))
-        .repartition(partitions, *keys, "block")
+        # An explicit number keeps adaptive execution from merging partitions that
+        # are small here but grow a hundredfold in `expand`.
+        .repartition(shuffle_partitions(views.sparkSession), *keys, "block")
+        .groupBy(*keys, "block", "first_window")
+        .agg(F.sum("delta").alias("delta"))
         .select(
             *keys,
             F.sum("delta").over(in_block).alias("cnt"),
-            "change",
             "first_window",
-            (F.coalesce(F.lead("first_window").over(in_block), block_stop) - 1).alias("last_window"),
+            (next_step - 1).alias("last_window"),
         )
     )
 
@@ -121,6 +93,15 @@ def viewed(steps: DataFrame) -> DataFrame:
     return steps.where(F.col("cnt") > 0).drop("change")
 
 
+def within(steps: DataFrame, numbers: range) -> DataFrame:
+    """The steps cut down to the windows in ``numbers``."""
+    bounds = {
+        "first_window": F.greatest("first_window", F.lit(numbers.start)),
+        "last_window": F.least("last_window", F.lit(numbers.stop - 1)),
+    }
+    return steps.withColumns(bounds).where("first_window <= last_window")
+
+
 def expand(steps: DataFrame, window: TrailingWindow) -> DataFrame:
     """One row per step and window, with ``window_end`` in place of the step's bounds."""
     others = [name for name in steps.columns if name not in ("first_window", "last_window")]
@@ -128,8 +109,14 @@ def expand(steps: DataFrame, window: TrailingWindow) -> DataFrame:
     return numbered.select(window.end("number").alias("window_end"), *others)
 
 
+def leaders(steps: DataFrame, key: str, item: str, k: int, window: TrailingWindow) -> DataFrame:
+    """Per window and ``key``, the ``k`` items with the highest counts, ties going by item."""
+    best = top_k(expand(steps, window), ["window_end", key], [F.desc("cnt"), item], k)
+    return best.select("window_end", key, "rank", item, "cnt")
+
+
 def trailing_counts(
     views: DataFrame, keys: Sequence[str], window: TrailingWindow = TRAILING_HOUR
 ) -> DataFrame:
     """One row per window and key viewed in it: ``window_end``, the keys and ``cnt``."""
-    return expand(viewed(count_steps(count_panes(views, keys, window), keys, window)), window)
+    return expand(viewed(count_steps(views, keys, window)), window)

@@ -81,4 +81,5 @@ QUALIFY variants > 1 AND row_number() OVER (
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, how far arrival lags behind the declared times: the basis for a delay."""
-    return audits.lag_quantiles(decode(Tables(spark, data_dir).messages(), ["collector_time"]))
+    messages = Tables(spark, data_dir).messages()
+    return audits.lag_quantiles(decode(messages, ["account", "collector_time", "device_time"]))

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs.located_counts import publish_located_counts
+from footfall.jobs.located_counts import publish_located_totals
 from footfall.operators import locations
 from footfall.operators.counts import STATISTICS_STATEMENT, count_views, register_tables
 from footfall.operators.demand import split_by_bots
@@ -24,7 +24,7 @@ def located_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job over all stored messages, and read back the messages it wrote."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "located-counts")
     output = JsonLinesFolder(f"{folder}/messages")
-    publish_located_counts(
+    publish_located_totals(
         tables.messages(),
         tables.export_lookup(),
         output,

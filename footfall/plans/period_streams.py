@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import sql_terms as sql
 from footfall.plans.replay import Replay
-from footfall.sinks.publish import ParquetFolder
 from footfall.streaming import hourly, periods
-from footfall.streaming.spikes import ViewSpikes
-from footfall.streaming.visitors import ViewsBeforePurchases, VisitorSessions
+from footfall.streaming.spikes import publish_spikes
+from footfall.streaming.visitors import publish_sessions, publish_views_before_purchases
 
 
 def increment_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +80,10 @@ def approx_unique_visitors_stream(spark: SparkSession, data_dir: str) -> DataFra
 def view_spikes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products viewed in 10 minutes at over three times their rate of the hour before."""
     replay = Replay(spark, data_dir)
-    output = ParquetFolder(replay.path("spikes"))
-    ViewSpikes(output).run(replay.stream)
-    return output.read(spark)
+    publish_spikes(replay.stream, replay.output)
+    return replay.published(
+        "period_start timestamp, products string, cnt bigint, previous_hour bigint"
+    )
 
 
 VIEW_SPIKES_STREAM_SQL = f"""
@@ -151,9 +151,11 @@ FROM timed GROUP BY ALL
 def visitor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's sessions, which end after more than 30 minutes of silence."""
     replay = Replay(spark, data_dir)
-    output = ParquetFolder(replay.path("sessions"))
-    VisitorSessions(output).run(replay.stream)
-    return output.read(spark)
+    publish_sessions(replay.stream, replay.output)
+    return replay.published(
+        "visitor_id string, session_start timestamp, session_end timestamp, "
+        "messages bigint, views bigint, distinct_products bigint"
+    )
 
 
 VISITOR_SESSIONS_STREAM_SQL = f"""
@@ -180,9 +182,11 @@ GROUP BY ALL
 def view_to_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the same visitor's views of that product in the hour before."""
     replay = Replay(spark, data_dir)
-    output = ParquetFolder(replay.path("purchases"))
-    ViewsBeforePurchases(output).run(replay.stream)
-    return output.read(spark)
+    publish_views_before_purchases(replay.stream, replay.output)
+    return replay.published(
+        "log_partition bigint, log_offset bigint, event_index int, visitor_id string, "
+        "products string, purchased_at timestamp, views bigint, first_view_at timestamp"
+    )
 
 
 VIEW_TO_PURCHASE_STREAM_SQL = f"""

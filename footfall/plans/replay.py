@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sinks.publish import ParquetFolder
 from footfall.sources.tables import Tables
 from footfall.storage.scratch import new_folder
 from footfall.streaming.stream import Mode, Stream
 
 
 class Replay:
-    """A data folder's topic as a ``stream``, and a scratch folder for one job's outputs.
+    """A data folder's topic as a ``stream``, and a scratch folder with one job's ``output``.
 
     Stored messages come in no particular order. They are read in one micro-batch,
     so none of them is late.
@@ -20,7 +21,12 @@ class Replay:
         self.tables = Tables(spark, data_dir)
         self._folder = new_folder(spark, "replay")
         self.stream = Stream(spark, self.tables.topic(), self.path("checkpoint"), Mode.FINAL)
+        self.output = ParquetFolder(self.path("output"))
 
     def path(self, name: str) -> str:
-        """Where the output of this name goes."""
+        """Where a further output of this name goes."""
         return f"{self._folder}/{name}"
+
+    def published(self, schema: str) -> DataFrame:
+        """What the job has published to ``output``."""
+        return self.output.read(self.tables.spark, schema)

@@ -7,30 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators.archive import reconcile_windows
 from footfall.plans import sql_terms as sql
 from footfall.plans.replay import Replay
-from footfall.schemas import GENRE, GROUP
-from footfall.sinks.publish import ParquetFolder
+from footfall.schemas import GENRE, GROUP, GROUP_SCHEMA
 from footfall.sources.archive import read_archive
-from footfall.streaming.located_counts import LocatedCounts, ReloadingLocatedCounts
-from footfall.streaming.serving import LatestCounts, serving_table
-from footfall.streaming.trailing_counts import ChangedCounts, TopProducts, TrailingCounts, ViewTotals
+from footfall.sources.lookup import LookupEditions
+from footfall.streaming import trailing_counts
+from footfall.streaming.located_counts import publish_located_counts
+from footfall.streaming.serving import serving_table, upsert_latest_counts
 
+_COUNTS = f"window_end timestamp, {GROUP_SCHEMA}, cnt bigint"
 
-def _run_main_job(replay: Replay, archive: str | None = None) -> ParquetFolder:
-    output = ParquetFolder(replay.path("messages"))
-    job = LocatedCounts(
-        output,
+
+def _run_main_job(
+    replay: Replay, archive: str | None = None, editions: LookupEditions | None = None
+) -> None:
+    publish_located_counts(
+        replay.stream,
         replay.tables.export_lookup(),
+        replay.output,
         quarantine=replay.path("quarantine"),
         skipped=replay.path("skipped"),
         archive=archive,
+        editions=editions,
     )
-    job.run(replay.stream)
-    return output
 
 
 def located_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: every 10 seconds, each located group's views of the trailing hour."""
-    return _run_main_job(Replay(spark, data_dir)).read(spark)
+    replay = Replay(spark, data_dir)
+    _run_main_job(replay)
+    return replay.published(f"{_COUNTS}, location string, message string")
 
 
 LOCATED_COUNTS_STREAM_SQL = f"""
@@ -44,8 +49,8 @@ def publish_and_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job with its archive on, and reconcile the two outputs window by window."""
     replay = Replay(spark, data_dir)
     archive = replay.path("archive")
-    published = _run_main_job(replay, archive).read(spark)
-    return reconcile_windows(read_archive(spark, archive), published)
+    _run_main_job(replay, archive)
+    return reconcile_windows(read_archive(spark, archive), replay.published(_COUNTS))
 
 
 PUBLISH_AND_ARCHIVE_STREAM_SQL = f"""
@@ -64,10 +69,8 @@ LEFT JOIN sent USING (window_end)
 def located_counts_reload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's counts, each window located by the lookup edition then in force."""
     replay = Replay(spark, data_dir)
-    output = ParquetFolder(replay.path("messages"))
-    job = ReloadingLocatedCounts(output, replay.tables.export_editions(), replay.path("quarantine"))
-    job.run(replay.stream)
-    return output.read(spark).drop("message")
+    _run_main_job(replay, editions=replay.tables.export_editions())
+    return replay.published(f"{_COUNTS}, location string")
 
 
 LOCATED_COUNTS_RELOAD_STREAM_SQL = f"""
@@ -91,17 +94,15 @@ WHERE location <> ''
 def sliding_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 10 seconds, the views of the trailing hour per group, located or not."""
     replay = Replay(spark, data_dir)
-    output = ParquetFolder(replay.path("counts"))
-    TrailingCounts(output, GROUP).run(replay.stream)
-    return output.read(spark)
+    trailing_counts.publish_trailing_counts(replay.stream, replay.output, GROUP)
+    return replay.published(_COUNTS)
 
 
 def genre_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 10 seconds, the views of the trailing hour per genre."""
     replay = Replay(spark, data_dir)
-    output = ParquetFolder(replay.path("counts"))
-    TrailingCounts(output, GENRE).run(replay.stream)
-    return output.read(spark)
+    trailing_counts.publish_trailing_counts(replay.stream, replay.output, GENRE)
+    return replay.published("window_end timestamp, genre_id string, genre string, cnt bigint")
 
 
 GENRE_COUNTS_STREAM_SQL = f"""
@@ -113,9 +114,8 @@ SELECT window_end, genre_id, genre, count(*) AS cnt FROM windowed GROUP BY ALL
 def window_view_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 10 seconds, how many views the trailing hour holds, even if it holds none."""
     replay = Replay(spark, data_dir)
-    output = ParquetFolder(replay.path("totals"))
-    ViewTotals(output).run(replay.stream)
-    return output.read(spark)
+    trailing_counts.publish_view_totals(replay.stream, replay.output)
+    return replay.published("window_end timestamp, views bigint, has_data boolean")
 
 
 WINDOW_VIEW_TOTALS_STREAM_SQL = f"""
@@ -136,9 +136,8 @@ LEFT JOIN (SELECT window_end, count(*) AS cnt FROM windowed GROUP BY ALL) USING
 def changed_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A located group's trailing-hour count only when it changes, down to a closing 0."""
     replay = Replay(spark, data_dir)
-    output = ParquetFolder(replay.path("changes"))
-    ChangedCounts(output, replay.tables.lookup()).run(replay.stream)
-    return output.read(spark)
+    trailing_counts.publish_changed_counts(replay.stream, replay.tables.lookup(), replay.output)
+    return replay.published(f"window_end timestamp, {GROUP_SCHEMA}, location string, cnt bigint")
 
 
 CHANGED_COUNTS_STREAM_SQL = f"""
@@ -157,9 +156,10 @@ GROUP BY ALL HAVING max(cnt) <> max(cnt_before)
 def top_products_per_location_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 10 seconds, each location's three most viewed products of the trailing hour."""
     replay = Replay(spark, data_dir)
-    output = ParquetFolder(replay.path("top"))
-    TopProducts(output, replay.tables.lookup()).run(replay.stream)
-    return output.read(spark)
+    trailing_counts.publish_top_products(replay.stream, replay.tables.lookup(), replay.output)
+    return replay.published(
+        "window_end timestamp, location string, rank int, products string, cnt bigint"
+    )
 
 
 TOP_PRODUCTS_PER_LOCATION_STREAM_SQL = f"""
@@ -176,9 +176,8 @@ QUALIFY rank <= 3
 def latest_counts_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of current trailing-hour counts, once the topic is read."""
     replay = Replay(spark, data_dir)
-    table = serving_table(spark, replay.path("serving"))
-    LatestCounts(table, replay.tables.lookup()).run(replay.stream)
-    return table.read()
+    upsert_latest_counts(replay.stream, replay.tables.lookup(), replay.path("serving"))
+    return serving_table(spark, replay.path("serving")).read()
 
 
 LATEST_COUNTS_UPSERT_STREAM_SQL = f"""

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 MESSAGE = (
     "log_partition bigint, log_offset bigint, arrived_at timestamp, "
@@ -59,6 +59,7 @@ FLAT_EVENT = {
 # What views are counted by.
 GENRE = ("genre_id", "genre")
 GROUP = ("genre_id", "genre", "products")
+GROUP_SCHEMA = "genre_id string, genre string, products string"
 
 
 def text_struct(names: Iterable[str]) -> StructType:
@@ -66,21 +67,25 @@ def text_struct(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _envelope(properties: DataType, context: DataType) -> StructType:
-    event = text_struct(["name"]).add("properties", properties).add("timestamp", StringType())
-    return text_struct(["account"]).add("events", ArrayType(event)).add("context", context)
+_TEXT_MAP = MapType(StringType(), StringType())
+_EVENT = text_struct(["name"]).add("properties", _TEXT_MAP).add("timestamp", StringType())
 
-
-ENVELOPE = _envelope(MapType(StringType(), StringType()), MapType(StringType(), StringType()))
+ENVELOPE = text_struct(["account"]).add("events", ArrayType(_EVENT)).add("context", _TEXT_MAP)
 
 
 def narrow_envelope(fields: Iterable[str]) -> StructType:
-    """The envelope with its open maps cut down to the keys behind some flat columns.
+    """The envelope cut down to what lies behind some flat columns, and ``account`` if named.
 
-    It accepts the same messages as ``ENVELOPE``, but lets the parser skip all other keys.
+    It accepts the same messages as ``ENVELOPE``, but lets the parser skip everything else.
     """
     wanted = set(fields)
-    return _envelope(
-        text_struct(key for name, key in PROPERTY_KEYS.items() if name in wanted),
-        text_struct(key for name, key in CONTEXT_KEYS.items() if name in wanted),
+
+    def members(names: Mapping[str, str]) -> StructType:
+        return text_struct(member for name, member in names.items() if name in wanted)
+
+    event = members(EVENT_MEMBERS).add("properties", members(PROPERTY_KEYS))
+    return (
+        members({"account": "account"})
+        .add("events", ArrayType(event))
+        .add("context", members(CONTEXT_KEYS))
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -19,3 +22,20 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution cannot choose, as for stream state.
+
+    That is the session's setting if it has one, and otherwise one per core. A
+    cluster may still be starting its executors, so it gets at least Spark's default.
+    """
+    if configured := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -2,17 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.time import day_stamp
-from footfall.operators.events import flat_event_json
+from footfall.operators.envelopes import decode
+from footfall.operators.events import flat_event_json, flat_views
+from footfall.schemas import FLAT_EVENT
+from footfall.sinks.quarantine import rejection
 from footfall.sources.archive import DAY_COLUMN
 from footfall.storage import files
 
+_REJECTED = "rejected"
+
+
+def _day() -> Column:
+    return day_stamp(F.timestamp_millis("server_timestamp"))
+
 
 def append_to_archive(flat_events: DataFrame, path: str, batch: str) -> None:
     """Add one line per flat event to the folder of its UTC day, once per batch name."""
-    day = day_stamp(F.timestamp_millis("server_timestamp"))
-    lines = flat_events.select(day.alias(DAY_COLUMN), flat_event_json().alias("line"))
+    lines = flat_events.select(_day().alias(DAY_COLUMN), flat_event_json())
     files.write_batch_by(lines, path, DAY_COLUMN, batch, "text")
+
+
+def archive_messages(messages: DataFrame, path: str, quarantine: str, batch: str) -> None:
+    """Archive the views in raw messages, and set the malformed messages aside.
+
+    Both are parts of one write, so the messages are parsed once and nothing is
+    cached. The two folders must be on the same file system.
+    """
+    decoded = decode(messages, FLAT_EVENT).withColumn("rejection", rejection())
+    rejected = F.col("rejection").isNotNull()
+    lines = (
+        flat_views(decoded, "is_view", "rejection", outer=True)
+        .where(F.col("is_view") | rejected)
+        .select(
+            F.when(rejected, _REJECTED).otherwise(_day()).alias(DAY_COLUMN),
+            F.coalesce("rejection", flat_event_json()),
+        )
+    )
+    files.write_batch_by(lines, path, DAY_COLUMN, batch, "text", elsewhere={_REJECTED: quarantine})

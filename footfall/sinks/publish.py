@@ -36,9 +36,9 @@ class ParquetFolder:
     def publish(self, rows: DataFrame, batch: str) -> None:
         files.write_batch(rows, self.path, batch)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows published so far."""
-        return files.read_batches(spark, self.path)
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The columns in ``schema`` of all rows published so far."""
+        return files.read_batches(spark, self.path, schema)
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class JsonLinesFolder:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every ``message`` published so far."""
-        return spark.read.text(self.path).select(F.col("value").alias("message"))
+        return files.read_batches(spark, self.path, "message string", "text")
 
 
 @dataclass(frozen=True)

@@ -34,20 +34,17 @@ class LookupFile:
 
 @dataclass(frozen=True)
 class LookupEditions:
-    """A lookup file that is replaced from time to time.
+    """A folder of editions, each of which replaces the whole lookup file from its time on.
 
-    ``initial`` is in force until the first edition in ``folder``. An edition is a
-    complete file or folder named ``published_micros=<epoch microseconds>``. Move it
-    there in one step, before the time it names.
+    An edition is a file or folder named ``published_micros=<epoch microseconds>``.
+    Move it there in one step, before the time it names.
     """
 
-    initial: LookupFile
     folder: str
+    line_end: str | None = None
 
     def published(self, spark: SparkSession) -> list[tuple[int, LookupFile]]:
         """The editions now in the folder with their publication times, oldest first."""
         names = files.list_names(spark, self.folder, EDITION_PREFIX)
         times = sorted((int(name.removeprefix(EDITION_PREFIX)), name) for name in names)
-        return [
-            (time, LookupFile(f"{self.folder}/{name}", self.initial.line_end)) for time, name in times
-        ]
+        return [(time, LookupFile(f"{self.folder}/{name}", self.line_end)) for time, name in times]

@@ -68,14 +68,14 @@ class Tables:
         return LookupFile(path, line_end="\n")
 
     def export_editions(self) -> LookupEditions:
-        """The lookup and its later editions as text files in scratch folders."""
+        """The later editions of the lookup as text files in a scratch folder."""
         path = f"{new_folder(self.spark, 'editions')}/lines"
         column = EDITION_PREFIX.removesuffix("=")
         lines = self.read("location_editions").select(
             F.unix_micros("published_at").alias(column), "line"
         )
         lines.write.partitionBy(column).text(path)
-        return LookupEditions(self.export_lookup(), path)
+        return LookupEditions(path, line_end="\n")
 
     def export_archive(self) -> str:
         """The path of a scratch folder that holds the archive as daily JSON-lines files."""

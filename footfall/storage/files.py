@@ -7,7 +7,7 @@ system with atomic renames, such as HDFS.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -118,28 +118,47 @@ def write_text_once(spark: SparkSession, folder: str, name: str, text: str) -> N
             _rename(spark, staged, f"{folder}/{name}")
 
 
-def write_batch(rows: DataFrame, root: str, batch: str, file_format: str = "parquet") -> None:
-    """Write the rows to ``root/batch=<batch>``, unless that batch is there already."""
-    spark, target = rows.sparkSession, f"{root}/batch={batch}"
+def _adopt(spark: SparkSession, staged: str, target: str) -> None:
+    """Move staged output to its place, unless an earlier attempt has filled that."""
     if not exists(spark, target):
-        with _staging(spark, root) as staged:
-            rows.write.format(file_format).save(staged)
-            _rename(spark, staged, target)
+        _rename(spark, staged, target)
+
+
+def write_batch(rows: DataFrame, root: str, batch: str, file_format: str = "parquet") -> None:
+    """Write the rows to ``root/batch=<batch>``, unless that batch is there already.
+
+    The rows are computed in any case, because a stateful stream saves its state
+    only when its batch is read.
+    """
+    spark = rows.sparkSession
+    with _staging(spark, root) as staged:
+        rows.write.format(file_format).save(staged)
+        _adopt(spark, staged, f"{root}/batch={batch}")
 
 
 def write_batch_by(
-    rows: DataFrame, root: str, column: str, batch: str, file_format: str = "parquet"
+    rows: DataFrame,
+    root: str,
+    column: str,
+    batch: str,
+    file_format: str = "parquet",
+    elsewhere: Mapping[str, str] | None = None,
 ) -> None:
-    """Like ``write_batch``, to ``root/<column>=<value>/batch=<batch>``."""
+    """Like ``write_batch``, to ``root/<column>=<value>/batch=<batch>``.
+
+    ``elsewhere`` maps some values to folders that take the place of theirs.
+    """
     spark = rows.sparkSession
     with _staging(spark, root) as staged:
         rows.write.format(file_format).partitionBy(column).save(staged)
-        for partition in list_names(spark, staged, f"{column}="):
-            target = f"{root}/{partition}/batch={batch}"
-            if not exists(spark, target):
-                _rename(spark, f"{staged}/{partition}", target)
+        for name in list_names(spark, staged, f"{column}="):
+            folder = (elsewhere or {}).get(name.removeprefix(f"{column}="), f"{root}/{name}")
+            _adopt(spark, f"{staged}/{name}", f"{folder}/batch={batch}")
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all Parquet batches written below ``root``."""
-    return spark.read.parquet(root).drop("batch")
+def read_batches(
+    spark: SparkSession, root: str, schema: str, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """The rows of all batches written below ``root``; none before the first."""
+    paths = [root] if list_names(spark, root, "batch=") else []
+    return spark.read.load(paths, file_format, schema, **options).drop("batch")

@@ -6,30 +6,24 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.time import DAY, interval_text, utc_date
-from footfall.operators.envelopes import decode, message_key, rejected
-from footfall.operators.events import flat_views
-from footfall.schemas import FLAT_EVENT, MESSAGE
-from footfall.sinks.archive import append_to_archive
-from footfall.storage.files import write_batch
-from footfall.storage.scratch import cached
-from footfall.streaming.stream import Stream
+from footfall.operators.envelopes import message_key
+from footfall.schemas import MESSAGE
+from footfall.sinks.archive import archive_messages
+from footfall.streaming.stream import Queries, Stream
 
 
-def archive_views(stream: Stream, archive: str, quarantine: str) -> StreamingQuery:
+def archive_views(stream: Stream, archive: str, quarantine: str) -> Queries:
     """Append each view exactly once to the daily archive, and set malformed messages aside."""
 
     def write(messages: DataFrame, batch: str) -> None:
-        with cached(decode(messages, FLAT_EVENT)) as decoded:
-            append_to_archive(flat_views(decoded), archive, batch)
-            write_batch(rejected(decoded), quarantine, batch)
+        archive_messages(messages, archive, quarantine, batch)
 
     return stream.for_each_batch(stream.messages(), write)
 
 
-def land_messages(stream: Stream, table: str, remember: timedelta = DAY) -> StreamingQuery:
+def land_messages(stream: Stream, table: str, remember: timedelta = DAY) -> Queries:
     """Copy the raw messages into a table by arrival date, with their key decoded.
 
     A redelivered position is skipped for at least ``remember`` after it landed.
@@ -45,7 +39,7 @@ def land_messages(stream: Stream, table: str, remember: timedelta = DAY) -> Stre
         .select("*", message_key(), utc_date("arrived_at").alias("arrival_date"))
     )
     writer = fresh.writeStream.format("parquet").partitionBy("arrival_date").option("path", table)
-    return stream.run(writer, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    return stream.run({"query": writer}, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
 
 def read_landed(spark: SparkSession, table: str) -> DataFrame:

@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.time import (
     HOUR,
@@ -20,13 +19,13 @@ from footfall.functions.time import (
 from footfall.operators.counts import add_counts, count_views
 from footfall.operators.envelopes import decode, message_views
 from footfall.operators.events import count_events, is_view, views
-from footfall.schemas import GROUP
+from footfall.schemas import GROUP, GROUP_SCHEMA
 from footfall.storage.files import write_batch
 from footfall.storage.scratch import cached
 from footfall.storage.versioned import VersionedTable
-from footfall.streaming.stream import Stream
+from footfall.streaming.stream import Queries, Stream
 
-_KEYS = "view_date date, hour_start timestamp, genre_id string, genre string, products string"
+_KEYS = f"view_date date, hour_start timestamp, {GROUP_SCHEMA}"
 
 
 def deduplicated_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -45,7 +44,7 @@ def _add(table: VersionedTable, counts: DataFrame, counters: list[str], batch: s
     table.prune()
 
 
-def count_without_resends(stream: Stream, path: str, gap: timedelta = 10 * MINUTE) -> StreamingQuery:
+def count_without_resends(stream: Stream, path: str, gap: timedelta = 10 * MINUTE) -> Queries:
     """Hourly views per group, without messages whose value was seen at most ``gap`` before.
 
     The copies of a value form a session window, of which only the start counts.
@@ -74,12 +73,12 @@ def count_without_resends(stream: Stream, path: str, gap: timedelta = 10 * MINUT
 
     # Copies are merged before the shuffle, so that a flood of one value cannot swamp a task.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return stream.for_each_batch(originals, add, settings)
+    return stream.run({"query": stream.writer(originals, add)}, settings)
 
 
 def count_by_device_time(
     stream: Stream, path: str, late_views: str, allowed_lag: timedelta = 10 * MINUTE
-) -> StreamingQuery:
+) -> Queries:
     """Views per group and hour of the device's clock, those that came late counted apart.
 
     An unreadable or future device time gives way to the arrival time. Late views

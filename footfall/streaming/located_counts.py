@@ -2,108 +2,95 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.envelopes import rejected
+from footfall.operators.envelopes import decode
 from footfall.operators.events import flat_views
 from footfall.operators.locations import count_message, located, unlocated
-from footfall.operators.trailing import expand, viewed
+from footfall.operators.trailing import TRAILING_HOUR, TrailingWindow, expand, viewed, within
 from footfall.schemas import FLAT_EVENT, GROUP
 from footfall.sinks.archive import append_to_archive
+from footfall.sinks.publish import Destination
+from footfall.sinks.quarantine import rejection, write_quarantine
 from footfall.sources.lookup import LookupEditions, LookupFile
 from footfall.storage.files import write_batch
 from footfall.storage.scratch import cached
-from footfall.streaming.lookback import Progress
-from footfall.streaming.stream import Stream
-from footfall.streaming.trailing_counts import TrailingJob
-
-
-@dataclass
-class LocatedCounts(TrailingJob):
+from footfall.streaming.stream import Queries, Stream
+from footfall.streaming.trailing_counts import view_steps
+
+
+def publish_located_counts(
+    stream: Stream,
+    lookup_file: LookupFile,
+    destination: Destination,
+    quarantine: str,
+    skipped: str,
+    archive: str | None = None,
+    editions: LookupEditions | None = None,
+    window: TrailingWindow = TRAILING_HOUR,
+) -> Queries:
     """At every slide, one message per viewed group and lookup line that locates it.
 
-    A window without views publishes nothing. The lookup file is read once, when
-    the job starts. Malformed messages go to the folder ``quarantine``. Groups
-    without a location go to the folder ``skipped``, one row per run of windows with
-    the same count. With ``archive``, every view is also appended to the daily
-    archive in that folder.
-    """
-
-    lookup_file: LookupFile
-    quarantine: str
-    skipped: str
-    archive: str | None = None
-
-    @property
-    def fields(self) -> tuple[str, ...]:
-        return tuple(FLAT_EVENT) if self.archive else GROUP
-
-    def run(self, stream: Stream) -> StreamingQuery:
-        self._lookup = self.lookup_file.snapshot(stream.spark)
-        return super().run(stream)
-
-    def record(self, decoded: DataFrame, batch: str) -> None:
-        write_batch(rejected(decoded), self.quarantine, batch)
-        if self.archive:
-            append_to_archive(flat_views(decoded), self.archive, batch)
-
-    def publish(self, panes: DataFrame, due: range, progress: Progress) -> None:
-        with cached(viewed(self.steps(panes, due))) as steps:
-            messages = located(steps, self._lookup).withColumn("message", count_message())
-            self.destination.publish(expand(messages, self.window), progress.batch)
-            skipped = unlocated(steps, self._lookup).select(
-                self.window.end("first_window").alias("first_window_end"),
-                self.window.end("last_window").alias("last_window_end"),
-                *GROUP,
-                "cnt",
-                "reason",
-            )
-            write_batch(skipped, self.skipped, progress.batch)
+    A window without views publishes nothing. Malformed messages go to the folder
+    ``quarantine``. Groups without a location go to the folder ``skipped``, one row
+    per run of windows with the same count. With ``archive``, a second query appends
+    every view to the daily archive in that folder.
 
-
-@dataclass
-class ReloadingLocatedCounts(TrailingJob):
-    """The main job's messages, each window located by the edition in force at its end.
-
-    The counts are carried without their locations, so a new edition applies to the
-    whole trailing hour at once. The editions' folder is listed for every batch.
+    The lookup file is read once, when the job starts. With ``editions``, each window
+    is located by the edition in force at its end. The state holds no locations, so
+    a new edition applies to the whole trailing hour at once.
     """
+    initial = lookup_file.snapshot(stream.spark)
 
-    editions: LookupEditions
-    quarantine: str
-
-    def record(self, decoded: DataFrame, batch: str) -> None:
-        write_batch(rejected(decoded), self.quarantine, batch)
-
-    def publish(self, panes: DataFrame, due: range, progress: Progress) -> None:
-        lines = self._lines_in_force(panes.sparkSession, due)
-        steps = located(viewed(self.steps(panes, due)), lines).select(
-            *GROUP,
-            "cnt",
-            "location",
-            count_message().alias("message"),
-            F.greatest("first_window", "first_in_force").alias("first_window"),
-            F.least("last_window", "last_in_force").alias("last_window"),
-        )
-        messages = expand(steps.where("first_window <= last_window"), self.window)
-        self.destination.publish(messages, progress.batch)
-
-    def _lines_in_force(self, spark: SparkSession, due: range) -> DataFrame:
-        """The lines of each edition that a due window uses, with the windows that use it."""
-        published = self.editions.published(spark)
-        lookup_files = [self.editions.initial, *(lookup_file for _, lookup_file in published)]
-        takeovers = [self.window.pane_at(time - 1) for time, _ in published]
-        bounds = [min(max(n, due.start), due.stop) for n in (due.start, *takeovers, due.stop)]
+    def publish(steps: DataFrame, due: range, batch: str) -> None:
         parts = [
-            lookup_file.read(spark).withColumns(
-                {"first_in_force": F.lit(start), "last_in_force": F.lit(stop - 1)}
-            )
-            for lookup_file, start, stop in zip(lookup_files, bounds, bounds[1:])
-            if start < stop
+            (within(steps, numbers), lookup)
+            for numbers, lookup in _lookups_in_force(initial, editions, window, due)
         ]
-        return reduce(DataFrame.unionByName, parts)
+        found = reduce(DataFrame.union, [located(*part) for part in parts])
+        destination.publish(expand(found.withColumn("message", count_message()), window), batch)
+        missed = reduce(DataFrame.union, [unlocated(*part) for part in parts])
+        write_batch(_skipped_report(missed, window), skipped, batch)
+
+    def write(rows: DataFrame, batch: str) -> None:
+        with cached(rows):
+            first, last = rows.agg(F.min("first_window"), F.max("last_window")).first()
+            write_quarantine(rows.select("aside"), quarantine, batch)
+            if first is not None:
+                publish(viewed(rows.drop("aside")), range(first, last + 1), batch)
+
+    writers = {"counts": stream.writer(view_steps(stream, GROUP, window, rejection()), write)}
+    if archive:
+        writers["archive"] = stream.writer(
+            flat_views(decode(stream.messages(), FLAT_EVENT)),
+            lambda flat, batch: append_to_archive(flat, archive, batch),
+        )
+    return stream.run(writers)
+
+
+def _lookups_in_force(
+    initial: DataFrame, editions: LookupEditions | None, window: TrailingWindow, due: range
+) -> Iterator[tuple[range, DataFrame]]:
+    """Cut the due windows into runs that use the same edition, latest first."""
+    spark, stop = initial.sparkSession, due.stop
+    for time, edition in reversed(editions.published(spark) if editions else []):
+        start = max(window.pane_at(time - 1), due.start)
+        if start < stop:
+            yield range(start, stop), edition.read(spark)
+            stop = start
+    if due.start < stop:
+        yield range(due.start, stop), initial
+
+
+def _skipped_report(steps: DataFrame, window: TrailingWindow) -> DataFrame:
+    return steps.select(
+        window.end("first_window").alias("first_window_end"),
+        window.end("last_window").alias("last_window_end"),
+        *GROUP,
+        "cnt",
+        "reason",
+    )

@@ -11,51 +11,53 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.sketches import distinct_estimate, distinct_sketch
 from footfall.functions.text import empty_to_null, non_empty
 from footfall.functions.time import HOUR, MINUTE, interval_text
 from footfall.operators.counts import count_views
 from footfall.operators.envelopes import decode, message_views
-from footfall.operators.events import event_field, is_view
+from footfall.operators.events import events
 from footfall.operators.locations import distinct_locations, located, with_location
 from footfall.schemas import GROUP
-from footfall.streaming.stream import Stream
+from footfall.streaming.stream import Queries, Stream
 
 
 def _period(length: timedelta) -> Column:
     return F.window("arrived_at", interval_text(length))
 
 
+def _append(stream: Stream, rows: DataFrame, path: str) -> Queries:
+    return stream.run({"query": rows.writeStream.format("parquet").option("path", path)})
+
+
 def write_increments(
     stream: Stream, path: str, interval: timedelta = timedelta(seconds=10)
-) -> StreamingQuery:
+) -> Queries:
     """The views that each interval adds per group, for consumers that sum their own periods."""
     views = stream.watermarked(message_views(stream.messages(), "arrived_at", *GROUP))
     counts = count_views(views, _period(interval), *GROUP)
     increments = counts.select(F.col("window.end").alias("interval_end"), *GROUP, "cnt")
-    return stream.append_to(increments, path)
+    return _append(stream, increments, path)
 
 
 def write_feed_health(
     stream: Stream, lookup: DataFrame, path: str, period: timedelta = 10 * MINUTE
-) -> StreamingQuery:
+) -> Queries:
     """Per period: messages, malformed messages, events, views and the located share of views."""
-    entries = decode(stream.messages(), ["products"]).select(
-        "arrived_at", "well_formed", F.posexplode_outer("events").alias("position", "event")
+    decoded = decode(stream.messages(), ["products"])
+    entries = events(
+        decoded, "arrived_at", "well_formed", "event_index", "is_view", "products", outer=True
     )
-    event = F.col("event")
-    starts_message = F.coalesce("position", F.lit(0)) == 0
     counters = {
-        "messages": starts_message,
+        "messages": F.coalesce("event_index", F.lit(0)) == 0,
         "malformed": ~F.col("well_formed"),
-        "events": F.col("position").isNotNull(),
-        "views": is_view(event),
+        "events": F.col("event_index").isNotNull(),
+        "views": F.col("is_view"),
     }
     by_product = (
         stream.watermarked(entries)
-        .groupBy(_period(period), event_field(event, "products"))
+        .groupBy(_period(period), "products")
         .agg(*[F.count_if(condition).alias(name) for name, condition in counters.items()])
     )
     any_location = distinct_locations(lookup).dropDuplicates(["product"])
@@ -74,10 +76,10 @@ def write_feed_health(
             F.try_divide("located_views", "views").alias("located_share"),
         )
     )
-    return stream.append_to(health, path)
+    return _append(stream, health, path)
 
 
-def write_high_rate_addresses(stream: Stream, path: str, min_views: int = 10) -> StreamingQuery:
+def write_high_rate_addresses(stream: Stream, path: str, min_views: int = 10) -> Queries:
     """The addresses with at least ``min_views`` views in a minute, and how varied those were."""
     views = message_views(stream.messages(), "arrived_at", "ipaddress", "visitor_id", "products")
     values = views.where(non_empty("ipaddress")).unpivot(
@@ -97,7 +99,7 @@ def write_high_rate_addresses(stream: Stream, path: str, min_views: int = 10) ->
         "visitors",
         "distinct_products",
     )
-    return stream.append_to(flagged, path)
+    return _append(stream, flagged, path)
 
 
 def write_unique_visitors(
@@ -106,7 +108,7 @@ def write_unique_visitors(
     path: str,
     length: timedelta = HOUR,
     slide: timedelta = 10 * MINUTE,
-) -> StreamingQuery:
+) -> Queries:
     """Per sliding window and location: its views, and an estimate of their distinct visitors."""
     views = message_views(stream.messages(), "arrived_at", "visitor_id", "products")
     by_product = (
@@ -120,4 +122,4 @@ def write_unique_visitors(
         .agg(F.sum("views").alias("views"), distinct_estimate("sketch").alias("visitors_estimate"))
         .select(F.col("window.end").alias("window_end"), "location", "views", "visitors_estimate")
     )
-    return stream.append_to(reach, path)
+    return _append(stream, reach, path)

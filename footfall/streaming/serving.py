@@ -2,26 +2,58 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.envelopes import decode
 from footfall.operators.events import views
 from footfall.operators.locations import distinct_locations, located
 from footfall.operators.trailing import TRAILING_HOUR, TrailingWindow
-from footfall.schemas import GROUP
+from footfall.schemas import GROUP, GROUP_SCHEMA
+from footfall.storage.scratch import cached
 from footfall.storage.versioned import VersionedTable
-from footfall.streaming.lookback import LookbackJob, Progress
+from footfall.streaming.stream import Queries, Stream
+
+_MEASURES = "cnt bigint, last_view_at timestamp"
 
 
 def serving_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that ``LatestCounts`` keeps."""
-    schema = (
-        "genre_id string, genre string, products string, location string, "
-        "cnt bigint, last_view_at timestamp"
+    """The table that ``upsert_latest_counts`` keeps."""
+    return VersionedTable(spark, path, f"{GROUP_SCHEMA}, location string, {_MEASURES}")
+
+
+def upsert_latest_counts(
+    stream: Stream, lookup: DataFrame, path: str, window: TrailingWindow = TRAILING_HOUR
+) -> Queries:
+    """After each batch, the table holds the window that ends next after the latest arrival.
+
+    The counts are summed from a second table with the panes of that window. Nothing
+    waits for a watermark, so the order of reading does not matter.
+    """
+    served = serving_table(stream.spark, path)
+    recent = VersionedTable(
+        stream.spark, f"{stream.checkpoint}/panes", f"{GROUP_SCHEMA}, pane bigint, {_MEASURES}"
+    )
+
+    def upsert(new: DataFrame, batch: str) -> None:
+        with cached(_totals(new.unionByName(recent.read()), *GROUP, "pane")) as panes:
+            (latest,) = panes.agg(F.max("pane")).first()
+            inside = F.col("pane") > F.lit(latest) - window.size
+            current = panes.withColumn("cnt", F.when(inside, F.col("cnt")).otherwise(0))
+            counts = located(_totals(current, *GROUP), distinct_locations(lookup))
+            served.merge(batch, counts, _upsert)
+            recent.replace(panes.where(inside), batch)
+        served.prune()
+        recent.prune()
+
+    # A message without views stays as a row of the null group, which no lookup line locates.
+    rows = views(decode(stream.messages(), GROUP), "arrived_at", *GROUP, outer=True).select(
+        *GROUP,
+        window.pane("arrived_at"),
+        F.lit(1).alias("cnt"),
+        F.col("arrived_at").alias("last_view_at"),
     )
-    return VersionedTable(spark, path, schema)
+    return stream.for_each_batch(rows, upsert)
 
 
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:
@@ -33,32 +65,3 @@ def _totals(rows: DataFrame, *keys: str) -> DataFrame:
 def _upsert(served: DataFrame, current: DataFrame) -> DataFrame:
     """Insert or update the current rows; all other rows have expired and fall to 0."""
     return _totals(served.withColumn("cnt", F.lit(0)).unionByName(current), *GROUP, "location")
-
-
-@dataclass
-class LatestCounts(LookbackJob):
-    """After each batch, the table holds the window that ends next after the latest arrival.
-
-    Nothing waits for a window to close, so the order of reading does not matter.
-    """
-
-    table: VersionedTable
-    lookup: DataFrame
-    window: TrailingWindow = TRAILING_HOUR
-    fields = GROUP
-
-    def summarize(self, decoded: DataFrame, progress: Progress) -> DataFrame:
-        return (
-            views(decoded, "arrived_at", *GROUP)
-            .groupBy(*GROUP, self.window.pane("arrived_at"))
-            .agg(F.count("*").alias("cnt"), F.max("arrived_at").alias("last_view_at"))
-        )
-
-    def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        if progress.last_arrival is None:
-            return rows
-        inside = F.col("pane") > self.window.pane_at(progress.last_arrival) - self.window.size
-        counts = _totals(rows.withColumn("cnt", F.when(inside, F.col("cnt")).otherwise(0)), *GROUP)
-        self.table.merge(progress.batch, located(counts, distinct_locations(self.lookup)), _upsert)
-        self.table.prune()
-        return rows.where(inside)

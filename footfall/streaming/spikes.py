@@ -2,53 +2,69 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import non_empty
-from footfall.functions.time import HOUR, MINUTE, micros
-from footfall.operators.counts import count_views
+from footfall.functions.time import HOUR, MINUTE, interval_text, micros
+from footfall.operators.envelopes import decode
 from footfall.operators.events import views
 from footfall.operators.trailing import TrailingWindow
 from footfall.sinks.publish import Destination
-from footfall.streaming.lookback import LookbackJob, Progress
+from footfall.storage.scratch import cached
+from footfall.streaming.stream import Queries, Stream
+
+HOUR_BEFORE = TrailingWindow(HOUR, 10 * MINUTE)
 
 
-@dataclass
-class ViewSpikes(LookbackJob):
+def publish_spikes(
+    stream: Stream,
+    destination: Destination,
+    baseline: TrailingWindow = HOUR_BEFORE,
+    factor: int = 3,
+    min_views: int = 5,
+) -> Queries:
     """Report a product whose rate in a period is above ``factor`` times its earlier rate.
 
     A period is one slide of ``baseline``, and the earlier rate is that of the
     window that ends where the period starts. Periods with fewer than ``min_views``
-    views, or without a whole window behind them, raise no alert.
+    views, or without a whole window since the first message, raise no alert.
     """
+    count = F.col("cnt")
+    is_spike = (count >= min_views) & (count * baseline.size > F.col("previous_hour") * factor)
+
+    def publish(periods: DataFrame, batch: str) -> None:
+        with cached(periods):
+            (earliest,) = periods.agg(F.unix_micros(F.min("first_arrival"))).first()
+            if earliest is None:
+                return
+            # Periods close in order, so the first of them holds the stream's first arrival.
+            full_from = int(stream.remember("first-arrival", earliest)) + micros(baseline.length)
+            spikes = periods.where(
+                non_empty("products") & is_spike & (F.unix_micros("period_start") >= full_from)
+            )
+            destination.publish(spikes.drop("first_arrival"), batch)
+
+    return stream.for_each_batch(_periods_with_baseline(stream, baseline), publish)
+
 
-    destination: Destination
-    baseline: TrailingWindow = TrailingWindow(HOUR, 10 * MINUTE)
-    factor: int = 3
-    min_views: int = 5
-    fields = ("products",)
-
-    def summarize(self, decoded: DataFrame, progress: Progress) -> DataFrame:
-        named = views(decoded, "arrived_at", "products").where(non_empty("products"))
-        return count_views(named, "products", self.baseline.pane("arrived_at"))
-
-    def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        baseline, due = self.baseline, progress.due(self.baseline)
-        count, pane = F.col("cnt"), F.col("pane")
-        counts = rows.groupBy("products", "pane").agg(F.sum(count).alias("cnt"))
-        earlier = Window.partitionBy("products").orderBy(pane).rangeBetween(-baseline.size, -1)
-        start = (pane - 1) * micros(baseline.slide)
-        spikes = (
-            counts.withColumn("previous_hour", F.coalesce(F.sum(count).over(earlier), F.lit(0)))
-            .where(pane.between(due.start, due.stop - 1))
-            .where(start - micros(baseline.length) >= F.lit(progress.first_arrival))
-            .where(count >= self.min_views)
-            .where(count * baseline.size > F.col("previous_hour") * self.factor)
-            .select(F.timestamp_micros(start).alias("period_start"), "products", count, "previous_hour")
+def _periods_with_baseline(stream: Stream, baseline: TrailingWindow) -> DataFrame:
+    """Per closed period and product: its views, and those of the window before it."""
+    period, span = interval_text(baseline.slide), interval_text(baseline.length + baseline.slide)
+    rows = views(decode(stream.messages(), ["products"]), "arrived_at", "products", outer=True)
+    in_last_period = F.max_by("cnt", "period_start")
+    return (
+        stream.watermarked(rows)
+        .groupBy(F.window("arrived_at", period), "products")
+        .agg(F.count("*").alias("cnt"), F.min("arrived_at").alias("first_arrival"))
+        .withColumn("period_start", F.col("window.start"))
+        .groupBy(F.window("window", span, period), "products")
+        .agg(
+            F.max("period_start").alias("period_start"),
+            in_last_period.alias("cnt"),
+            (F.sum("cnt") - in_last_period).alias("previous_hour"),
+            F.min("first_arrival").alias("first_arrival"),
         )
-        if due:
-            self.destination.publish(spikes, progress.batch)
-        return counts.where(pane >= due.stop - baseline.size)
+        .where(F.unix_micros("window.end") - F.unix_micros("period_start") == micros(baseline.slide))
+        .select("period_start", "products", "cnt", "previous_hour", "first_arrival")
+    )

@@ -1,4 +1,4 @@
-"""Where a streaming job reads from, how it is triggered and what moves its clock."""
+"""Where a streaming job reads from, how it is triggered and what moves its watermark."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum
-from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.time import interval_text
-from footfall.session import default_settings
+from footfall.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from footfall.sources.topic import MessageSource
 from footfall.storage import files
 
@@ -31,6 +30,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+Queries = list[StreamingQuery]
+BatchAction = Callable[[DataFrame, str], None]
+
 
 class Mode(Enum):
     """How long a job runs.
@@ -77,7 +79,8 @@ class Stream:
         closing = self.spark.readStream.text(self._tick_folder)
         ticks = closing.select(F.timestamp_micros(F.col("value").cast("bigint")))
         if self.wall_clock:
-            ticks = ticks.union(self.spark.readStream.format("rate").load().select("timestamp"))
+            seconds = self.spark.readStream.load(format="rate", numPartitions=1)
+            ticks = ticks.union(seconds.select("timestamp"))
         return rows.withColumn("tick", F.lit(False)).unionByName(
             ticks.toDF("arrived_at").withColumn("tick", F.lit(True)), allowMissingColumns=True
         )
@@ -89,67 +92,74 @@ class Stream:
         where it would remove the ticks. The one here names ``arrived_at`` to stay above.
         """
         marked = self.with_ticks(rows).withWatermark("arrived_at", interval_text(self.delay))
-        return marked.where(F.when(~F.col("tick"), F.col("arrived_at")).isNotNull()).drop("tick")
-
-    def batch_name(self, batch_id: int) -> str:
-        """A name for a micro-batch that is stable over restarts and differs between checkpoints."""
-        return f"{self._identity}-{batch_id:010d}"
-
-    def for_each_batch(
-        self,
-        rows: DataFrame,
-        action: Callable[[DataFrame, str], None],
-        settings: Mapping[str, str] | None = None,
-    ) -> StreamingQuery:
-        """Run ``action(batch rows, batch name)`` on every micro-batch."""
-        writer = rows.writeStream.foreachBatch(
-            lambda batch, batch_id: action(batch, self.batch_name(batch_id))
+        return marked.where(F.when(F.col("tick"), F.col("arrived_at")).isNull()).drop("tick")
+
+    def remember(self, name: str, value: object) -> str:
+        """The first value, as text, that any run on this checkpoint has given under the name."""
+        files.write_text_once(self.spark, self.checkpoint, name, str(value))
+        return files.read_text(self.spark, f"{self.checkpoint}/{name}")
+
+    def writer(self, rows: DataFrame, action: BatchAction) -> DataStreamWriter:
+        """A writer that calls ``action(batch rows, batch name)`` on every micro-batch.
+
+        A batch keeps its name when it is repeated after a failure, and no two
+        checkpoints use the same names.
+        """
+        identity = self.remember("identity", uuid4().hex[:12])
+        return rows.writeStream.foreachBatch(
+            lambda batch, number: action(batch, f"{identity}-{number:010d}")
         )
-        return self.run(writer, settings)
 
-    def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
-        """Append the rows to a Parquet folder, exactly once."""
-        return self.run(rows.writeStream.format("parquet").option("path", path))
+    def for_each_batch(self, rows: DataFrame, action: BatchAction) -> Queries:
+        """Run a single query with ``writer(rows, action)``."""
+        return self.run({"query": self.writer(rows, action)})
 
     def run(
-        self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
-    ) -> StreamingQuery:
-        """Start the query. Unless the mode is ``LIVE``, return only when it has ended."""
-        writer = writer.option("checkpointLocation", f"{self.checkpoint}/query")
-        settings = {**_STATE_ON_DISK, **(settings or {})}
+        self, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, str] | None = None
+    ) -> Queries:
+        """Start one query per named writer. Unless the mode is ``LIVE``, wait for their end.
+
+        ``settings`` apply to these queries where the session leaves them unset.
+        """
+        if self.mode is not Mode.FINAL and files.exists(self.spark, f"{self._tick_folder}/end"):
+            raise RuntimeError(f"a final run has used up the checkpoint {self.checkpoint}")
+        partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
 
-        def start(**trigger: object) -> StreamingQuery:
-            with default_settings(self.spark, settings):
-                return writer.trigger(**trigger).start()
+        def start(**trigger: object) -> Queries:
+            with default_settings(self.spark, {**_STATE_ON_DISK, **partitions, **(settings or {})}):
+                return [
+                    writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
+                    for name, writer in writers.items()
+                ]
 
         if self.mode is Mode.LIVE:
             return start(processingTime=interval_text(self.interval))
         if self.mode is Mode.FINAL:
             if self.source.throttled:
-                _await(start(availableNow=True))
+                await_all(start(availableNow=True))
             files.write_text_once(self.spark, self._tick_folder, "end", str(END_OF_TIME))
-        return _await(start(availableNow=True))
+        return await_all(start(availableNow=True))
 
     @property
     def _tick_folder(self) -> str:
         return f"{self.checkpoint}/ticks"
 
-    @cached_property
-    def _identity(self) -> str:
-        files.write_text_once(self.spark, self.checkpoint, "identity", uuid4().hex[:12])
-        return files.read_text(self.spark, f"{self.checkpoint}/identity")
-
 
-def _await(query: StreamingQuery) -> StreamingQuery:
+def await_all(queries: Queries) -> Queries:
+    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
     try:
-        query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
     dropped = sum(
         operator.numRowsDroppedByWatermark
+        for query in queries
         for progress in query.recentProgress
         for operator in progress.stateOperators
     )
     if dropped:
         log.warning("%d rows came after their window had closed; raise the delay", dropped)
-    return query
+    return queries

@@ -2,123 +2,90 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.time import micros
+from footfall.operators.envelopes import decode
 from footfall.operators.events import views
 from footfall.operators.locations import distinct_locations, located
-from footfall.operators.ranking import top_k
-from footfall.operators.trailing import (
-    TRAILING_HOUR,
-    TrailingWindow,
-    count_panes,
-    count_steps,
-    expand,
-    viewed,
-    with_lifetime,
-)
+from footfall.operators.trailing import TRAILING_HOUR, TrailingWindow, expand, leaders, viewed
 from footfall.schemas import GROUP
 from footfall.sinks.publish import Destination
-from footfall.streaming.lookback import LookbackJob, Progress
+from footfall.streaming.sliding import sliding_steps
+from footfall.streaming.stream import END_OF_TIME, Queries, Stream
 
 
-@dataclass
-class TrailingJob(LookbackJob):
-    """Carries the pane counts of the trailing window, by ``keys``.
+def view_steps(
+    stream: Stream,
+    keys: Sequence[str],
+    window: TrailingWindow,
+    aside: Column | None = None,
+    keep_idle: bool = False,
+) -> DataFrame:
+    """The topic's views per ``keys`` and window, as ``sliding_steps`` gives them.
 
-    A view that is read after some of its windows have closed is not dropped: it
-    enters with the next window and leaves at its proper time.
+    A message without views counts 0, so that it moves the watermark too. ``aside``
+    is evaluated on the decoded messages.
     """
-
-    destination: Destination
-    window: TrailingWindow = field(default=TRAILING_HOUR, kw_only=True)
-    keys = GROUP
-
-    @property
-    def fields(self) -> tuple[str, ...]:
-        return self.keys
-
-    @abstractmethod
-    def publish(self, panes: DataFrame, due: range, progress: Progress) -> None:
-        """Publish the windows whose numbers are in ``due``."""
-
-    def summarize(self, decoded: DataFrame, progress: Progress) -> DataFrame:
-        panes = count_panes(views(decoded, "arrived_at", *self.keys), self.keys, self.window)
-        first_open = progress.due(self.window).start
-        return panes.withColumn("enters", F.greatest("enters", F.lit(first_open)))
-
-    def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        due = progress.due(self.window)
-        if due:
-            self.publish(rows, due, progress)
-        return rows.where(F.col("leaves") >= due.stop)
-
-    def steps(self, panes: DataFrame, due: range) -> DataFrame:
-        """The counts of the due windows, as steps."""
-        return count_steps(panes, self.keys, self.window, due)
-
-
-@dataclass
-class TrailingCounts(TrailingJob):
+    marked = decode(stream.messages(), keys).withColumn("aside", F.lit(aside).cast("string"))
+    rows = views(marked, "arrived_at", "aside", "is_view", *keys, outer=True)
+    counted = rows.withColumn("cnt", F.col("is_view").cast("bigint"))
+    steps = sliding_steps(stream, counted, keys, window, keep_idle)
+    return steps.drop("aside") if aside is None else steps
+
+
+def publish_trailing_counts(
+    stream: Stream,
+    destination: Destination,
+    keys: Sequence[str] = GROUP,
+    window: TrailingWindow = TRAILING_HOUR,
+) -> Queries:
     """Views per window and ``keys``, such as per genre."""
+    counts = expand(viewed(view_steps(stream, keys, window)), window)
+    return stream.for_each_batch(counts, destination.publish)
 
-    keys: tuple[str, ...] = GROUP
 
-    def publish(self, panes: DataFrame, due: range, progress: Progress) -> None:
-        counts = expand(viewed(self.steps(panes, due)), self.window)
-        self.destination.publish(counts, progress.batch)
-
-
-class ViewTotals(TrailingJob):
+def publish_view_totals(
+    stream: Stream, destination: Destination, window: TrailingWindow = TRAILING_HOUR
+) -> Queries:
     """All views of every window since the first message, windows without views included."""
-
-    keys = ()
-
-    def publish(self, panes: DataFrame, due: range, progress: Progress) -> None:
-        window, reported = self.window, range(0)
-        if progress.first_arrival is not None:
-            end_of_input = window.pane_at(progress.last_arrival) + window.size
-            start = max(due.start, window.pane_at(progress.first_arrival))
-            reported = range(start, end_of_input if progress.final else due.stop)
-        # Empty panes, one window length apart, give a step to the windows without views.
-        fillers = panes.sparkSession.range(reported.start, reported.stop, window.size, 1)
-        fillers = fillers.select(F.col("id").alias("pane"), F.lit(0).alias("cnt"))
-        steps = self.steps(panes.unionByName(with_lifetime(fillers, window)), reported)
-        totals = expand(steps, window).select(
-            "window_end", F.col("cnt").alias("views"), (F.col("cnt") > 0).alias("has_data")
-        )
-        self.destination.publish(totals, progress.batch)
-
-
-@dataclass
-class ChangedCounts(TrailingJob):
+    # The silence after the end of the input reaches up to the closing tick, and is left out.
+    last_of_all = window.pane_at(END_OF_TIME - micros(stream.delay)) - 1
+    steps = view_steps(stream, [], window, keep_idle=True).where(F.col("last_window") < last_of_all)
+    totals = expand(steps, window).select(
+        "window_end", F.col("cnt").alias("views"), (F.col("cnt") > 0).alias("has_data")
+    )
+    return stream.for_each_batch(totals, destination.publish)
+
+
+def publish_changed_counts(
+    stream: Stream,
+    lookup: DataFrame,
+    destination: Destination,
+    window: TrailingWindow = TRAILING_HOUR,
+) -> Queries:
     """A located group's count whenever it differs from the window before, down to a closing 0."""
-
-    lookup: DataFrame
-
-    def publish(self, panes: DataFrame, due: range, progress: Progress) -> None:
-        changes = self.steps(panes, due).where(F.col("change") != 0)
-        rows = located(changes, distinct_locations(self.lookup)).select(
-            self.window.end("first_window").alias("window_end"), *GROUP, "location", "cnt"
-        )
-        self.destination.publish(rows, progress.batch)
-
-
-@dataclass
-class TopProducts(TrailingJob):
+    changes = view_steps(stream, GROUP, window).where(F.col("change") != 0)
+    rows = located(changes, distinct_locations(lookup)).select(
+        window.end("first_window").alias("window_end"), *GROUP, "location", "cnt"
+    )
+    return stream.for_each_batch(rows, destination.publish)
+
+
+def publish_top_products(
+    stream: Stream,
+    lookup: DataFrame,
+    destination: Destination,
+    k: int = 3,
+    window: TrailingWindow = TRAILING_HOUR,
+) -> Queries:
     """The ``k`` most viewed products of each window and location, ties going by product."""
+    steps = located(viewed(view_steps(stream, ["products"], window)), distinct_locations(lookup))
+
+    def publish(closed: DataFrame, batch: str) -> None:
+        destination.publish(leaders(closed, "location", "products", k, window), batch)
 
-    lookup: DataFrame
-    k: int = 3
-    keys = ("products",)
-
-    def publish(self, panes: DataFrame, due: range, progress: Progress) -> None:
-        steps = located(viewed(self.steps(panes, due)), distinct_locations(self.lookup))
-        best = top_k(
-            expand(steps, self.window), ["window_end", "location"], [F.desc("cnt"), "products"], self.k
-        )
-        rows = best.select("window_end", "location", "rank", "products", "cnt")
-        self.destination.publish(rows, progress.batch)
+    return stream.for_each_batch(steps, publish)

@@ -1,105 +1,153 @@
-"""Jobs that follow single visitors: their sessions, and the views behind their purchases."""
+"""Jobs that follow single visitors: their sessions, and the views behind their purchases.
+
+State by visitor would send all of a crawler's traffic through one task. These
+jobs keep what is still open in a table instead, and merge each micro-batch into
+it with DataFrame code that spreads a visitor over the cluster.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import empty_to_null, non_empty
 from footfall.functions.time import HOUR, MINUTE, micros, period_number
-from footfall.operators.events import PURCHASE, context_field, event_field, events, is_view
+from footfall.operators.envelopes import decode
+from footfall.operators.events import PURCHASE, events
 from footfall.operators.timelines import recent_activity, with_session
 from footfall.sinks.publish import Destination
 from footfall.storage.scratch import cached
-from footfall.streaming.lookback import LookbackJob, Progress
+from footfall.storage.versioned import VersionedTable
+from footfall.streaming.stream import Queries, Stream
 
+_PAIR = ("visitor_id", "products")
+_POSITION = ("log_partition", "log_offset", "event_index")
 
-@dataclass
-class VisitorSessions(LookbackJob):
-    """Publish each session once its visitor has been silent for more than ``gap``.
+_OPEN_SESSIONS = (
+    "visitor_id string, session_start timestamp, session_end timestamp, products string, "
+    "messages bigint, views bigint"
+)
+_RECENT_EVENTS = (
+    "log_partition bigint, log_offset bigint, event_index int, visitor_id string, "
+    "products string, arrived_at timestamp, is_view boolean, unreported boolean"
+)
 
-    An open session is carried as one row per product viewed in it, so a crawler's
-    endless session is spread over the cluster and never gathered into a set.
-    """
 
-    destination: Destination
-    gap: timedelta = 30 * MINUTE
-    fields = ("visitor_id", "products")
+def publish_sessions(
+    stream: Stream, destination: Destination, gap: timedelta = 30 * MINUTE
+) -> Queries:
+    """Publish each session once its visitor has been silent for more than ``gap``.
 
-    def summarize(self, decoded: DataFrame, progress: Progress) -> DataFrame:
-        entries = decoded.select(
-            context_field("visitor_id"),
-            "arrived_at",
-            F.posexplode_outer(F.filter("events", is_view)).alias("position", "view"),
-        )
-        product = empty_to_null(event_field(F.col("view"), "products")).alias("products")
-        return (
-            entries.where(non_empty("visitor_id"))
-            .groupBy("visitor_id", product, period_number("arrived_at", self.gap).alias("slot"))
-            .agg(
-                F.min("arrived_at").alias("session_start"),
-                F.max("arrived_at").alias("session_end"),
-                F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("messages"),
-                F.count("position").alias("views"),
+    An open session is kept as one row per product viewed in it, so a crawler's
+    endless session is never gathered into a set.
+    """
+    open_sessions = VersionedTable(stream.spark, f"{stream.checkpoint}/sessions", _OPEN_SESSIONS)
+    session = ("visitor_id", "session_start", "session_end")
+    totals = [F.sum(name).alias(name) for name in ("messages", "views")]
+
+    def merge(new: DataFrame, settled: Column, batch: str) -> None:
+        is_over = F.unix_micros("session_end") + micros(gap) < settled
+        spans = _spans(new.where(non_empty("visitor_id")), gap).unionByName(open_sessions.read())
+        widened = with_session(spans, "visitor_id", gap)
+        with cached(widened.groupBy(*session, "products").agg(*totals)) as by_product:
+            ended = (
+                by_product.where(is_over)
+                .groupBy(*session)
+                .agg(*totals, F.count("products").alias("distinct_products"))
             )
-            .drop("slot")
-        )
-
-    def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        session = ("visitor_id", "session_start", "session_end")
-        totals = [F.sum(name).alias(name) for name in ("messages", "views")]
-        by_product = with_session(rows, "visitor_id", self.gap).groupBy(*session, "products").agg(*totals)
-        is_over = F.unix_micros("session_end") + micros(self.gap) < progress.settled
-        ended = (
-            by_product.where(is_over)
-            .groupBy(*session)
-            .agg(*totals, F.count("products").alias("distinct_products"))
+            destination.publish(ended, batch)
+            open_sessions.replace(by_product.where(~is_over), batch)
+
+    decoded = decode(stream.messages(), _PAIR)
+    entries = events(decoded, *_PAIR, "arrived_at", "event_index", "is_view", outer=True)
+    rows = entries.withColumn("is_first", F.coalesce("event_index", F.lit(0)) == 0)
+    return _merge_batches(stream, rows.where("is_first OR is_view"), open_sessions, merge)
+
+
+def _spans(entries: DataFrame, gap: timedelta) -> DataFrame:
+    """Events summed per visitor, viewed product and stretch of time too short to hold a gap."""
+    viewed = F.when(F.col("is_view"), empty_to_null("products")).alias("products")
+    return (
+        entries.groupBy("visitor_id", viewed, period_number("arrived_at", gap).alias("stretch"))
+        .agg(
+            F.min("arrived_at").alias("session_start"),
+            F.max("arrived_at").alias("session_end"),
+            F.count_if("is_first").alias("messages"),
+            F.count_if("is_view").alias("views"),
         )
-        self.destination.publish(ended, progress.batch)
-        return by_product.where(~is_over)
+        .drop("stretch")
+    )
 
 
-@dataclass
-class ViewsBeforePurchases(LookbackJob):
+def publish_views_before_purchases(
+    stream: Stream, destination: Destination, lookback: timedelta = HOUR
+) -> Queries:
     """Publish each purchase with its visitor's views of that product within ``lookback``.
 
-    Events are carried for ``lookback``, and a redelivery of one of them counts once.
+    Events are kept for ``lookback``, and a redelivery of one of them counts once.
     """
-
-    destination: Destination
-    lookback: timedelta = HOUR
-    fields = ("visitor_id", "products")
-
-    _POSITION = ("log_partition", "log_offset", "event_index")
-
-    def summarize(self, decoded: DataFrame, progress: Progress) -> DataFrame:
-        return (
-            events(decoded, *self._POSITION, *self.fields, "arrived_at", "is_view", "event_name")
-            .withColumn("unreported", F.col("event_name").eqNullSafe(PURCHASE))
-            .where(non_empty("visitor_id") & non_empty("products"))
-            .where("is_view OR unreported")
-            .drop("event_name")
-        )
-
-    def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        time = F.unix_micros("arrived_at")
-        is_due = F.col("unreported") & (time < progress.settled)
-        distinct = rows.groupBy(*self._POSITION, *self.fields, "arrived_at", "is_view").agg(
-            F.every("unreported").alias("unreported")
-        )
-        with cached(distinct):
-            activity = recent_activity(distinct, self.fields, F.col("is_view"), is_due, self.lookback)
-            purchases = distinct.where(is_due).join(activity, [*self.fields, "arrived_at"])
+    recent = VersionedTable(stream.spark, f"{stream.checkpoint}/events", _RECENT_EVENTS)
+    time, unreported = F.unix_micros("arrived_at"), F.col("unreported")
+
+    def merge(new: DataFrame, settled: Column, batch: str) -> None:
+        known = new.unionByName(recent.read())
+        is_due = unreported & (time < settled)
+        with cached(_events_of_buyers(known, is_due)) as relevant:
+            activity = recent_activity(relevant, _PAIR, F.col("is_view"), is_due, lookback)
+            purchases = relevant.where(is_due).join(activity, [*_PAIR, "arrived_at"])
             matched = purchases.select(
-                *self._POSITION,
-                *self.fields,
+                *_POSITION,
+                *_PAIR,
                 F.col("arrived_at").alias("purchased_at"),
                 F.col("hits").alias("views"),
                 F.col("first_hit_at").alias("first_view_at"),
             )
-            self.destination.publish(matched, progress.batch)
-        recent = distinct.where(time >= progress.settled - micros(self.lookback))
-        return recent.withColumn("unreported", F.col("unreported") & ~is_due)
+            destination.publish(matched, batch)
+        kept = known.where(time >= settled - micros(lookback))
+        recent.replace(kept.withColumn("unreported", unreported & ~is_due), batch)
+
+    decoded = decode(stream.messages(), [*_PAIR, "event_name"])
+    rows = (
+        events(decoded, *_POSITION, *_PAIR, "arrived_at", "is_view", "event_name")
+        .withColumn("unreported", F.col("event_name").eqNullSafe(PURCHASE))
+        .where(non_empty("visitor_id") & non_empty("products"))
+        .where("is_view OR unreported")
+        .drop("event_name")
+    )
+    return _merge_batches(stream, rows, recent, merge)
+
+
+def _events_of_buyers(known: DataFrame, is_due: Column) -> DataFrame:
+    """Each event, once, of the visitors and products that have a purchase to report."""
+    return (
+        known.join(known.where(is_due).select(*_PAIR).distinct(), list(_PAIR), "left_semi")
+        .groupBy(*_POSITION, *_PAIR, "arrived_at", "is_view")
+        .agg(F.every("unreported").alias("unreported"))
+    )
+
+
+def _merge_batches(
+    stream: Stream,
+    rows: DataFrame,
+    table: VersionedTable,
+    merge: Callable[[DataFrame, Column, str], None],
+) -> Queries:
+    """Call ``merge(new rows, settled, batch name)`` on each micro-batch that the table lacks.
+
+    ``settled`` is the batch's latest arrival or tick less the stream's delay, in
+    epoch microseconds: what arrived before it is taken to have been read.
+    """
+
+    def run(new: DataFrame, batch: str) -> None:
+        if table.holds(batch):
+            return
+        with cached(new):
+            (latest,) = new.agg(F.unix_micros(F.max("arrived_at"))).first()
+            if latest is not None:
+                merge(new.where("NOT tick").drop("tick"), F.lit(latest - micros(stream.delay)), batch)
+        table.prune()
+
+    return stream.for_each_batch(stream.with_ticks(rows), run)

@@ -40,7 +40,6 @@ def test_bots_outscore_humans_among_later_verdicts(spark, data_dirs, data):
         verdicts = dict(fetch(data_dirs[data], later))
         bots = [score for visitor, score in result if verdicts.get(visitor) is True]
         humans = [score for visitor, score in result if verdicts.get(visitor) is False]
-        print("BOT", len(bots), pairs_won(bots, humans))
         assert pairs_won(bots, humans) >= 0.8
 
 
@@ -71,7 +70,6 @@ def test_buyers_outscore_others(spark, data_dirs, data):
     assert {row.visitor_id: row.bought for row in result} == bought
     if data == "sf0.1":
         buyers = [row.score for row in result if row.bought]
-        print("BUY", len(buyers), pairs_won(buyers, [row.score for row in result if not row.bought]))
         assert pairs_won(buyers, [row.score for row in result if not row.bought]) >= 0.65
 
 
@@ -125,7 +123,6 @@ def test_recommendations_are_unseen_and_beat_popularity(spark, data_dirs, data):
         assert set(lists[visitor]) <= set(unseen)
         hits += len(later[visitor].intersection(lists[visitor]))
         baseline_hits += len(later[visitor].intersection(unseen[:10]))
-    print("REC", hits, baseline_hits)
     assert hits >= {"sf0.1": 1.2, "sf0.01": 0.7}.get(data, 0) * baseline_hits
 
 
@@ -151,7 +148,6 @@ def test_segments_are_tight_clusters(spark, data_dirs, data):
     centres = np.array([profiles[segments == n].mean(axis=0) for n in range(segments.max() + 1)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     own = distances[np.arange(len(result)), segments]
-    print("SEG", np.mean(own <= distances.min(axis=1) + 1e-12), own.sum() / ((profiles - profiles.mean(axis=0)) ** 2).sum())
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.97
     assert own.sum() <= 0.65 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
@@ -177,5 +173,4 @@ def test_forecast_keeps_up_with_the_hourly_mean(spark, data_dirs, data):
     assert all(0 <= row.forecast < float("inf") for row in rows)
     if data.startswith("sf"):
         errors = [np.linalg.norm([row[3] - row[2] for row in table]) for table in (rows, truth)]
-        print("FC", errors[0] / errors[1])
         assert errors[0] <= 1.1 * errors[1]
