@@ -1,4 +1,4 @@
-"""Emptiness of text: null and "" are empty, white space is not."""
+"""Helpers for text. Null and "" are empty; white space is not."""
 
 from __future__ import annotations
 
@@ -20,3 +20,8 @@ def empty_to_null(text: Column | str) -> Column:
 def count_distinct_non_empty(text: Column | str) -> Column:
     """Aggregate: the exact number of different non-empty values."""
     return F.count_distinct(empty_to_null(text))
+
+
+def digest(text: Column | str) -> Column:
+    """The SHA-256 of text or bytes, which stands for a long value in a shuffle or in state."""
+    return F.unhex(F.sha2(text, 256))

@@ -12,6 +12,9 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
+# Options that make Spark write and read instants in JSON as UTC, to the microsecond.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 def micros(span: timedelta) -> int:
     """A duration in microseconds."""

@@ -41,7 +41,7 @@ _DEVICE_MARKS = {
 }
 _BOT_NAME = r"(?i)\b([\w-]*(?:bot|crawler|spider))/"
 _FIRST_PRODUCT = r"\A\s*([\w.-]+)/"
-_FIRST_SYSTEM = r"\A[^(]*\((\p{L}[\p{L} ]*?)[ \d._]*[;)]"
+_FIRST_SYSTEM = r"\A[^(]*\((?!compatible\b)(\p{L}[\p{L} ]*?)[ \d._]*[;)]"
 
 
 def _first_mark(agent: Column, marks: Mapping[str, str]) -> Column:

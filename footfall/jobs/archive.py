@@ -1,4 +1,8 @@
-"""Maintenance of the daily archive. None of these jobs changes the archive it reads."""
+"""Filling and maintaining the daily archive. No job changes a line that is already in it.
+
+Compaction and erasure work on the archive's files, or on a table of their lines
+with the columns ``line_id``, ``file_day`` and ``line``.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.archive import daily_counts, distinct_lines, parse_lines, without_users
+from footfall.operators.events import flat_views
 from footfall.operators.locations import located
-from footfall.schemas import FLAT_EVENT
-from footfall.sources.archive import archived_days, read_archive
-from footfall.storage.scratch import cached
+from footfall.schemas import FLAT_EVENT, GROUP_SCHEMA
+from footfall.sinks.archive import append_to_archive
+from footfall.sources.archive import DAY_COLUMN, archived_days, read_archive
+from footfall.storage.scratch import temporary_tables
 from footfall.storage.versioned import VersionedTable
 
+_ORIGIN = "line_id bigint, file_day string, copies bigint"
+
+
+def archive_history(envelopes: DataFrame, archive: str, batch: str) -> None:
+    """Append the views of stored envelopes to the archive, as for days that the stream missed."""
+    append_to_archive(flat_views(envelopes), archive, batch)
+
 
 def backfill_table(spark: SparkSession, path: str) -> VersionedTable:
     """The located counts by day that ``backfill_counts`` writes."""
-    schema = (
-        "file_day string, genre_id string, genre string, products string, "
-        "cnt bigint, location string"
-    )
+    schema = f"file_day string, {GROUP_SCHEMA}, cnt bigint, location string"
     return VersionedTable(spark, path, schema, "file_day")
 
 
@@ -35,11 +45,8 @@ def backfill_counts(
     is not a view of the later day.
     """
     spark = lookup.sparkSession
-    lines, days = read_archive(spark, archive), archived_days(spark, archive)
-    if last_day:
-        lines = lines.where(F.col("file_day") <= last_day)
-        days = [day for day in days if day <= last_day]
-    counts = daily_counts(lines)
+    days = [day for day in archived_days(spark, archive) if not last_day or day <= last_day]
+    counts = daily_counts(read_archive(spark, archive, days))
     if first_day:
         counts = counts.where(F.col("file_day") >= first_day)
         days = [day for day in days if day >= first_day]
@@ -47,38 +54,49 @@ def backfill_counts(
 
 
 def compacted_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The typed views by day that ``compact`` writes."""
+    """The typed views by day that compaction writes."""
     flat = ", ".join(
         f"{name} {'bigint' if name == 'server_timestamp' else 'string'}" for name in FLAT_EVENT
     )
-    schema = f"line_id bigint, file_day string, copies bigint, {flat}"
-    return VersionedTable(spark, path, schema, "file_day")
+    return VersionedTable(spark, path, f"{_ORIGIN}, {flat}", "file_day")
 
 
 def broken_lines_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The lines that ``compact`` sets aside."""
-    return VersionedTable(spark, path, "line_id bigint, file_day string, copies bigint, line string")
+    """The lines that compaction sets aside."""
+    return VersionedTable(spark, path, f"{_ORIGIN}, line string")
 
 
-def compact(lines: DataFrame, path: str, broken_lines: str) -> None:
-    """Rewrite archive lines as a typed table with each whole line once. A rerun replaces it."""
+def compact_lines(lines: DataFrame, path: str, broken_lines: str) -> None:
+    """Rewrite lines as a typed table by day, each whole line once. A rerun replaces it."""
     spark, whole = lines.sparkSession, F.col("whole")
     parsed = parse_lines(distinct_lines(lines)).withColumn("line", F.when(~whole, F.col("line")))
-    with cached(parsed):
+    with temporary_tables(spark) as table:
+        parsed = table(parsed)
         compacted_table(spark, path).replace(parsed.where(whole))
         broken_lines_table(spark, broken_lines).replace(parsed.where(~whole))
 
 
-def erase_users(lines: DataFrame, requests: DataFrame, copy: str) -> None:
-    """Write a copy of the archive by day that lacks the requesting users' lines.
+def compact_archive(spark: SparkSession, archive: str, path: str, broken_lines: str) -> None:
+    """Rewrite the archive as a typed table by day, without repeated or broken lines."""
+    lines = read_archive(spark, archive).withColumn("line_id", F.lit(None).cast("bigint"))
+    compact_lines(lines, path, broken_lines)
+
+
+def erase_from_lines(lines: DataFrame, requests: DataFrame, path: str) -> DataFrame:
+    """Write a table of lines by day that lacks the requesting users' lines, and return it.
 
-    ``copy`` must not exist yet, so no erased line can linger in it. Retiring the
-    original is left to the caller.
+    ``path`` must not exist yet, so no erased line can linger in it.
     """
-    without_users(lines, requests).write.partitionBy("file_day").parquet(copy)
+    without_users(lines, requests).write.partitionBy("file_day").parquet(path)
+    kept = lines.sparkSession.read.schema(lines.schema).parquet(path)
+    # Spark reads a partition named after "" as null.
+    return kept.select(lines.columns).fillna("", ["file_day"])
 
 
-def read_erased_copy(spark: SparkSession, copy: str) -> DataFrame:
-    """The lines that ``erase_users`` has kept."""
-    lines = spark.read.schema("line_id bigint, line string, file_day string").parquet(copy)
-    return lines.select("line_id", "file_day", "line").fillna("", ["file_day"])
+def erase_from_archive(archive: str, requests: DataFrame, path: str) -> None:
+    """Copy the archive to a new folder, without the lines of the requesting users.
+
+    Putting the copy in the original's place is left to the caller.
+    """
+    kept = without_users(read_archive(requests.sparkSession, archive), requests)
+    kept.withColumnRenamed("file_day", DAY_COLUMN).write.partitionBy(DAY_COLUMN).text(path)

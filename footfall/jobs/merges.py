@@ -9,31 +9,32 @@ from footfall.functions.text import empty_to_null, non_empty
 from footfall.functions.time import utc_date
 from footfall.operators.audiences import daily_reach
 from footfall.operators.counts import add_counts, count_views
-from footfall.operators.events import context_field, count_events, is_view, views
+from footfall.operators.events import context_field, count_view_events, views
 from footfall.operators.locations import distinct_locations
-from footfall.schemas import GROUP
+from footfall.schemas import GROUP, GROUP_SCHEMA
 from footfall.storage.versioned import VersionedTable
 
 
 def daily_counts_table(spark: SparkSession, path: str) -> VersionedTable:
     """Views per UTC day and group."""
-    schema = "view_date date, genre_id string, genre string, products string, cnt bigint"
-    return VersionedTable(spark, path, schema, "view_date")
+    return VersionedTable(spark, path, f"view_date date, {GROUP_SCHEMA}, cnt bigint", "view_date")
 
 
-def merge_daily_counts(table: VersionedTable, envelopes: DataFrame, load: str) -> None:
+def merge_daily_counts(envelopes: DataFrame, path: str, load: str) -> None:
     """Add a load's views to the days they arrived on, however late the load is."""
     day = utc_date("arrived_at").alias("view_date")
     counts = count_views(views(envelopes, "arrived_at", *GROUP), day, *GROUP)
+    table = daily_counts_table(envelopes.sparkSession, path)
     table.merge(load, counts, lambda current, new: add_counts(current, new, ["cnt"]))
 
 
 def daily_reach_table(spark: SparkSession, path: str) -> VersionedTable:
     """One small summary of views and visitors per day and genre."""
-    return VersionedTable(spark, path, "view_date date, genre_id string, views bigint, sketch binary")
+    schema = "view_date date, genre_id string, views bigint, sketch binary"
+    return VersionedTable(spark, path, schema)
 
 
-def merge_daily_reach(table: VersionedTable, envelopes: DataFrame, load: str) -> None:
+def merge_daily_reach(envelopes: DataFrame, path: str, load: str) -> None:
     """Add a load's views and visitors to the daily summaries."""
 
     def combine(current: DataFrame, new: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def merge_daily_reach(table: VersionedTable, envelopes: DataFrame, load: str) ->
             .agg(F.sum("views").alias("views"), F.hll_union_agg("sketch").alias("sketch"))
         )
 
-    table.merge(load, daily_reach(envelopes), combine)
+    daily_reach_table(envelopes.sparkSession, path).merge(load, daily_reach(envelopes), combine)
 
 
 def profiles_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -55,14 +56,14 @@ def profiles_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema)
 
 
-def merge_profiles(table: VersionedTable, envelopes: DataFrame, load: str) -> None:
-    """Update known visitors and insert new ones. Loads may overlap in time and come in any order."""
+def merge_profiles(envelopes: DataFrame, path: str, load: str) -> None:
+    """Update known visitors and insert new ones. Loads may overlap in time, in any order."""
     one_per_envelope = envelopes.select(
         context_field("visitor_id"),
         F.col("arrived_at").alias("first_seen"),
         F.col("arrived_at").alias("last_seen"),
         F.lit(1).alias("envelopes"),
-        count_events(is_view).alias("views"),
+        count_view_events().alias("views"),
         empty_to_null(context_field("user_id")).alias("user_id"),
         F.col("arrived_at").alias("user_seen_at"),
     ).where(non_empty("visitor_id"))
@@ -82,7 +83,7 @@ def merge_profiles(table: VersionedTable, envelopes: DataFrame, load: str) -> No
             )
         )
 
-    table.merge(load, one_per_envelope, combine)
+    profiles_table(envelopes.sparkSession, path).merge(load, one_per_envelope, combine)
 
 
 def location_history_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -91,7 +92,7 @@ def location_history_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema)
 
 
-def merge_edition(table: VersionedTable, lookup: DataFrame, published_micros: int | None) -> None:
+def merge_edition(lookup: DataFrame, path: str, published_micros: int | None = None) -> None:
     """Close the pairs that a complete edition lacks and open those it adds.
 
     Editions are merged oldest first. The initial file has no publication time.
@@ -112,4 +113,5 @@ def merge_edition(table: VersionedTable, lookup: DataFrame, published_micros: in
         return history.where(~is_open).unionByName(current)
 
     load = "initial" if published_micros is None else f"edition-{published_micros}"
+    table = location_history_table(lookup.sparkSession, path)
     table.merge(load, distinct_locations(lookup), combine)

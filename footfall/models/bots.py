@@ -9,7 +9,13 @@ from footfall.functions.text import non_empty
 from footfall.functions.time import MINUTE, period_number
 from footfall.functions.user_agents import declares_bot
 from footfall.models.classifier import score_visitors
-from footfall.operators.events import ADD_TO_CART, PURCHASE, context_field, count_events, is_view
+from footfall.operators.events import (
+    ADD_TO_CART,
+    PURCHASE,
+    context_field,
+    count_events,
+    count_view_events,
+)
 from footfall.storage.scratch import materialize
 
 
@@ -18,8 +24,8 @@ def traffic_features(envelopes: DataFrame) -> DataFrame:
     per_envelope = {
         "envelopes": F.lit(1),
         "entries": count_events(),
-        "views": count_events(is_view),
-        "buying": count_events(lambda event: event["name"].isin(ADD_TO_CART, PURCHASE)),
+        "views": count_view_events(),
+        "buying": count_events(ADD_TO_CART, PURCHASE),
         "logged_in": non_empty(context_field("user_id")),
         "referred": non_empty(context_field("referer")),
         "declared": declares_bot(context_field("user_agent")),
@@ -45,7 +51,7 @@ def traffic_features(envelopes: DataFrame) -> DataFrame:
 
 
 def score_bots(envelopes: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Every visitor's probability of being a bot, learned from ``verdicts.is_bot`` where decided."""
+    """Every visitor's probability of being a bot, learned from the decided ``verdicts``."""
     features = materialize(traffic_features(envelopes), "bot-features")
     labels = verdicts.select("visitor_id", F.col("is_bot").alias("label")).dropna()
     return score_visitors(features.join(labels, "visitor_id"), features, regularization=0.02)

@@ -21,7 +21,8 @@ def score_visitors(examples: DataFrame, visitors: DataFrame, regularization: flo
     with cached(examples.select(features, F.col("label").cast("double"))) as training:
         total, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, total):
-            return visitors.select("visitor_id", F.lit((positives + 1) / (total + 2)).alias("score"))
+            prior = (positives + 1) / (total + 2)
+            return visitors.select("visitor_id", F.lit(prior).alias("score"))
         model = LogisticRegression(regParam=regularization, maxIter=50, tol=1e-4).fit(training)
     scored = model.transform(visitors.select("visitor_id", features))
     return scored.select("visitor_id", vector_to_array("probability")[1].alias("score"))

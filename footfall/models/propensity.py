@@ -10,7 +10,13 @@ from footfall.functions.time import DAY, period_number
 from footfall.functions.user_agents import declares_bot
 from footfall.models.classifier import score_visitors
 from footfall.models.holdout import Cutoff
-from footfall.operators.events import ADD_TO_CART, context_field, count_events, is_purchase, is_view
+from footfall.operators.events import (
+    ADD_TO_CART,
+    PURCHASE,
+    context_field,
+    count_events,
+    count_view_events,
+)
 from footfall.storage.scratch import materialize
 
 _HORIZON_DAYS = 7
@@ -20,9 +26,9 @@ def daily_activity(envelopes: DataFrame) -> DataFrame:
     """What each visitor did on each ``day``."""
     per_envelope = {
         "envelopes": F.lit(1),
-        "views": count_events(is_view),
-        "carts": count_events(lambda event: event["name"] == ADD_TO_CART),
-        "purchases": count_events(is_purchase),
+        "views": count_view_events(),
+        "carts": count_events(ADD_TO_CART),
+        "purchases": count_events(PURCHASE),
         "logged_in": non_empty(context_field("user_id")),
         "declared_bot": declares_bot(context_field("user_agent")),
     }

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from collections.abc import Iterator
+from itertools import count, islice
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -29,19 +32,32 @@ def segment_visitors(envelopes: DataFrame, k: int = 8, starts: int = 2) -> DataF
         few = sorted(row.profile for row in points.select("profile").head(k + 1))
         if len(few) <= k:
             return profiles.select("visitor_id", _index_in(few).alias("segment"), "views")
-        models = [
-            KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(points)
-            for seed in range(starts)
-        ]
+        models = islice(_full_clusterings(points, k), starts)
         best = min(models, key=lambda model: model.summary.trainingCost)
     assigned = best.transform(profiles.select("visitor_id", "views", features))
     return assigned.select("visitor_id", F.col("prediction").alias("segment"), "views")
 
 
+def _full_clusterings(points: DataFrame, k: int) -> Iterator[KMeansModel]:
+    """Clusterings from one seed after another, skipping those that leave a cluster empty.
+
+    Among few or very uneven points, k-means|| can start with fewer than ``k``
+    centres. From then on the start is ``k`` random points, which are all different.
+    """
+    start = "k-means||"
+    for seed in count():
+        k_means = KMeans(k=k, seed=seed, initMode=start, weightCol="count", maxIter=100, tol=1e-3)
+        model = k_means.fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            yield model
+        else:
+            start = "random"
+
+
 def _profiles(counts: DataFrame) -> DataFrame:
     """Per visitor, their ``views`` and their ``profile``: one share per subcategory of the shop."""
-    indexer = StringIndexer(inputCol="sub_category", outputCol="axis", stringOrderType="alphabetAsc")
-    axes = indexer.fit(counts)
+    indexer = StringIndexer(inputCol="sub_category", outputCol="axis")
+    axes = indexer.setStringOrderType("alphabetAsc").fit(counts)
     by_axis = F.map_from_entries(F.collect_list(F.struct(F.col("axis").cast("int"), "cnt")))
     profile = F.transform(
         F.sequence(F.lit(0), F.lit(len(axes.labels) - 1)),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from footfall.functions.text import non_empty
+from footfall.functions.text import digest, non_empty
 from footfall.operators.counts import count_views
 from footfall.operators.events import VIEW_FLAG
 from footfall.operators.strict_json import with_object
@@ -35,17 +35,12 @@ def parse_lines(lines: DataFrame, fields: Iterable[str] = FLAT_EVENT) -> DataFra
     return parsed.withColumns({"whole": F.col("view").isNotNull(), **members}).drop("view")
 
 
-def _digest() -> Column:
-    """Stands for the line in a shuffle, at a tenth of its size."""
-    return F.unhex(F.sha2("line", 256))
-
-
 def daily_counts(lines: DataFrame) -> DataFrame:
     """Views per ``file_day`` and group, copies counted once."""
     views = (
         parse_lines(lines, ["core_product_view", *GROUP])
         .where(F.col("core_product_view") == VIEW_FLAG)
-        .groupBy(_digest(), *GROUP)
+        .groupBy(digest("line"), *GROUP)
         .agg(F.min("file_day").alias("file_day"))
     )
     return count_views(views, "file_day", *GROUP)
@@ -68,7 +63,7 @@ def integrity_by_day(lines: DataFrame) -> DataFrame:
             "file_day",
             "whole",
             (F.col("line") == "").alias("empty"),
-            F.when(F.col("whole"), _digest()).alias("digest"),
+            F.when(F.col("whole"), digest("line")).alias("digest"),
         )
         .agg(F.count("*").alias("copies"), F.min("line_id").alias("line_id"))
     )
@@ -129,4 +124,5 @@ def without_users(lines: DataFrame, requests: DataFrame) -> DataFrame:
         .when(non_empty("visitor_id"), device)
         .otherwise(F.xxhash64(*lines.columns).cast("string"))
     )
-    return parsed.withColumn("owner", owner).join(erased, "owner", "left_anti").select(lines.columns)
+    kept = parsed.withColumn("owner", owner).join(erased, "owner", "left_anti")
+    return kept.select(lines.columns)

@@ -58,17 +58,20 @@ def overlapping_genres(
     a standard error below 0.008 beyond. To miss no pair for that error, those down
     to 0.04 below ``min_overlap`` may be reported too.
     """
-    members = views(envelopes, "genre_id", "visitor_id")
-    members = members.where(non_empty("genre_id") & non_empty("visitor_id"))
     members = materialize(
-        members.select("genre_id", F.xxhash64("visitor_id").alias("visitor")).distinct(), "audiences"
+        views(envelopes, "genre_id", "visitor_id")
+        .where(non_empty("genre_id") & non_empty("visitor_id"))
+        .select("genre_id", F.xxhash64("visitor_id").alias("visitor"))
+        .distinct(),
+        "audiences",
     )
-    genres = (
+    sketch = F.theta_sketch_agg("visitor", _LOG_SKETCH_ENTRIES)
+    genres = materialize(
         members.groupBy("genre_id")
-        .agg(F.count("*").alias("size"), F.theta_sketch_agg("visitor", _LOG_SKETCH_ENTRIES).alias("sketch"))
-        .where(F.col("size") >= min_visitors)
+        .agg(F.count("*").alias("size"), sketch.alias("sketch"))
+        .where(F.col("size") >= min_visitors),
+        "genres",
     )
-    genres = materialize(genres, "genres")
     sketches = genres.drop("size")
     either = F.theta_union("sketch_a", "sketch_b", _LOG_SKETCH_ENTRIES)
     # Cutting the intersection down to the union's sample makes their errors cancel.
@@ -128,7 +131,7 @@ def suggest_locations(envelopes: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     keys = ("visitor_id", "products")
     viewed = count_views(views(envelopes, *keys).where(non_empty("products")), *keys)
-    placed = with_location(viewed, distinct_locations(lookup))
+    placed = materialize(with_location(viewed, distinct_locations(lookup)), "placed-views")
     location = F.col("location")
     visits = (
         placed.where(non_empty("visitor_id") & location.isNotNull())

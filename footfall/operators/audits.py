@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.text import count_distinct_non_empty, non_empty
-from footfall.functions.time import declared_millis
+from footfall.functions.text import count_distinct_non_empty, digest, non_empty
+from footfall.functions.time import declared_millis, floor_div, micros, period_number
 from footfall.operators.counts import count_views
+from footfall.operators.envelopes import message_key
 from footfall.operators.events import context_field, views
+from footfall.operators.timelines import with_previous
 from footfall.schemas import GROUP
 
 _QUOTED_OR_PADDED = r'"|\A | \z'
@@ -70,6 +74,58 @@ def offset_coverage(messages: DataFrame) -> DataFrame:
     )
 
 
+def key_skew(messages: DataFrame) -> DataFrame:
+    """Per log partition: its busiest message key, and that key's share of its deliveries.
+
+    Messages without a key count as deliveries, but are no candidate for the busiest.
+    """
+    by_key = count_views(messages, "log_partition", message_key())
+    key, count = F.col("message_key"), F.col("cnt")
+    busiest = F.min(F.when(key.isNotNull(), F.struct((-count).alias("fewer"), key)))
+    return by_key.groupBy("log_partition").agg(
+        F.sum(count).alias("deliveries"),
+        F.count(key).alias("distinct_keys"),
+        busiest["message_key"].alias("busiest_key"),
+        (-busiest["fewer"] / F.sum(count)).alias("busiest_share"),
+    )
+
+
+def silences(messages: DataFrame, gap: timedelta) -> DataFrame:
+    """Each pause of more than ``gap`` between two messages of a log partition.
+
+    No such pause fits inside a period of ``gap``, so only the first and last
+    arrival of each period are sorted.
+    """
+    in_order = Window.partitionBy("log_partition").orderBy("first")
+    pause = F.unix_micros("silent_until") - F.unix_micros("silent_from")
+    return (
+        messages.groupBy("log_partition", period_number("arrived_at", gap))
+        .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+        .select(
+            "log_partition",
+            F.lag("last").over(in_order).alias("silent_from"),
+            F.col("first").alias("silent_until"),
+        )
+        .where(pause > micros(gap))
+    )
+
+
+def resends_by_delay(messages: DataFrame, period: timedelta) -> DataFrame:
+    """How many values came again at a later time, by the delay since their previous copy.
+
+    Delays are rounded up to whole periods, so a deduplication with a gap of
+    ``within_seconds`` removes the resends of that row and of all rows below it.
+    """
+    arrivals = messages.where(F.col("msg_value").isNotNull()).select(
+        digest("msg_value").alias("digest"), "arrived_at"
+    )
+    linked = with_previous(arrivals.distinct(), "digest", ["arrived_at"], F.col("arrived_at"))
+    delay = F.unix_micros("arrived_at") - F.unix_micros("previous")
+    within = (floor_div(delay - 1, micros(period)) + 1) * int(period.total_seconds())
+    resent = linked.where(F.col("previous").isNotNull())
+    return resent.groupBy(within.alias("within_seconds")).agg(F.count("*").alias("resends"))
+
+
 def key_profile(envelopes: DataFrame) -> DataFrame:
     """How often, how well filled and since when each key of the open maps occurs."""
 

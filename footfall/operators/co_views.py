@@ -27,7 +27,7 @@ _TIER_RATIO = 8.0
 
 
 def co_viewed(
-    viewers: DataFrame, k: int = 10, min_shared: int = 2, light_limit: int = 256
+    viewers: DataFrame, k: int = 10, min_shared: int = 2, light_limit: int = 1024
 ) -> DataFrame:
     """The ``k`` best partners with at least ``min_shared`` shared visitors, ties going by name.
 
@@ -53,8 +53,8 @@ def co_viewed(
             found = _search(products, remaining, tier, k, min_shared, table)
             both = best.drop("rank").unionByName(found)
             best = _best(both.groupBy(*_PAIR).agg(F.max("shared").alias("shared")), k, min_shared)
-        result = best.select("products", "rank", "other_products", F.col("shared").alias("shared_visitors"))
-        return materialize(result, "co-views")
+        shared = F.col("shared").alias("shared_visitors")
+        return materialize(best.select("products", "rank", "other_products", shared), "co-views")
 
 
 def _heavy_visitors(edges: DataFrame, light_limit: int) -> DataFrame:
@@ -69,10 +69,11 @@ def _heavy_visitors(edges: DataFrame, light_limit: int) -> DataFrame:
 
 def _light_pairs(light_edges: DataFrame) -> DataFrame:
     """How many light visitors each pair has ``shared``, with the smaller product first."""
-    baskets = light_edges.groupBy("visitor_id").agg(F.sort_array(F.collect_list("products")).alias("basket"))
     later = F.slice("basket", F.col("position") + 2, F.size("basket"))
     return (
-        baskets.select("basket", F.posexplode("basket").alias("position", "products"))
+        light_edges.groupBy("visitor_id")
+        .agg(F.sort_array(F.collect_list("products")).alias("basket"))
+        .select("basket", F.posexplode("basket").alias("position", "products"))
         .select("products", F.explode(later).alias("other_products"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
@@ -84,10 +85,11 @@ def _plus_heavy(pairs: DataFrame, heavy_edges: DataFrame) -> DataFrame:
     words = heavy_edges.groupBy("products", F.shiftright("bit", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")
     )
+    other_words = words.toDF("other_products", "word", "other_bits")
     common = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
     return (
         pairs.join(words, "products", "left")
-        .join(words.toDF("other_products", "word", "other_bits"), ["other_products", "word"], "left")
+        .join(other_words, ["other_products", "word"], "left")
         .groupBy(*_PAIR)
         .agg((F.max("shared") + F.coalesce(F.sum(common), F.lit(0))).alias("shared"))
     )
@@ -99,13 +101,13 @@ def _best(pairs: DataFrame, k: int, min_shared: int) -> DataFrame:
 
 
 def _standing(remaining: DataFrame, best: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """Per product, a 128-bit fingerprint of its remaining viewers and whether it is ``unfinished``."""
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "bit")).alias(half) for half in "lr"])
+    """Per product, a 128-bit fingerprint of its remaining viewers, and if it is unfinished."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "bit")).alias(half) for half in ("low", "high")]
     last_places = best.where(F.col("rank") == k).select("products", "shared")
     needed = F.coalesce("shared", F.lit(min_shared))
     return (
         remaining.groupBy("products")
-        .agg(fingerprint.alias("audience"), F.count("*").alias("viewers"))
+        .agg(F.struct(*halves).alias("audience"), F.count("*").alias("viewers"))
         .join(last_places, "products", "left")
         .select("products", "audience", (F.col("viewers") >= needed).alias("unfinished"))
     )
@@ -134,6 +136,6 @@ def _search(
         .distinct()
     )
     partners = _best(_plus_heavy(candidates, remaining), k + 1, min_shared)
-    by_audience = partners.join(searchers, "products").select("audience", "other_products", "shared")
+    by_audience = partners.join(searchers, "products").drop("products", "rank")
     found = unfinished.join(by_audience, "audience").where("products <> other_products")
     return found.select(*_PAIR, "shared")

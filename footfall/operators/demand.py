@@ -54,11 +54,12 @@ def by_device(envelopes: DataFrame) -> DataFrame:
 def by_location_and_day(envelopes: DataFrame, lookup: DataFrame) -> DataFrame:
     """Views, visitors and products per day and location; unlocated ones under null."""
     keys = ("view_date", "products", "visitor_id")
-    counts = count_views(views(envelopes.withColumn("view_date", utc_date("arrived_at")), *keys), *keys)
+    dated = envelopes.withColumn("view_date", utc_date("arrived_at"))
+    products = count_distinct_non_empty("products").alias("distinct_products")
     return (
-        with_location(counts, distinct_locations(lookup))
+        with_location(count_views(views(dated, *keys), *keys), distinct_locations(lookup))
         .groupBy("view_date", "location")
-        .agg(*_views_and_visitors(), count_distinct_non_empty("products").alias("distinct_products"))
+        .agg(*_views_and_visitors(), products)
     )
 
 
@@ -96,21 +97,20 @@ def catalogue_rollup(envelopes: DataFrame) -> DataFrame:
 def weekly_gainers(envelopes: DataFrame, k: int = 20) -> DataFrame:
     """For each week after the first, the ``k`` products that gained most views."""
     keys = ("week_start", "products")
-    weekly = count_views(views(envelopes.withColumn("week_start", week_start("arrived_at")), *keys), *keys)
-    week_before = Window.partitionBy("products").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    dated = envelopes.withColumn("week_start", week_start("arrived_at"))
+    by_week = Window.partitionBy("products").orderBy(F.unix_date("week_start"))
+    previous_views = F.coalesce(F.sum("views").over(by_week.rangeBetween(-7, -7)), F.lit(0))
     gains = (
-        weekly.where(non_empty("products"))
-        .select(*keys, F.col("cnt").alias("views"))
-        .withColumn("previous_views", F.coalesce(F.sum("views").over(week_before), F.lit(0)))
-        .withColumn("gain", F.col("views") - F.col("previous_views"))
-        .where("gain > 0")
-    )
-    first_week = weekly.agg(F.min("week_start").alias("week_start"))
-    return (
-        top_k(gains, ["week_start"], [F.desc("gain"), "products"], k)
-        .join(first_week, "week_start", "left_anti")
-        .select("week_start", "rank", "products", "views", "previous_views", "gain")
+        count_views(views(dated, *keys), *keys)
+        .withColumnRenamed("cnt", "views")
+        .withColumn("previous_views", previous_views)
+        .withColumn("gain", F.when(non_empty("products"), F.col("views") - F.col("previous_views")))
     )
+    # Nothing is filtered before the ranking, so it has rows for every week with a view.
+    ranked = top_k(gains, ["week_start"], [F.desc("gain"), "products"], k)
+    first_week = ranked.agg(F.min("week_start")).scalar()
+    gainers = ranked.where((F.col("gain") > 0) & (F.col("week_start") > first_week))
+    return gainers.select("week_start", "rank", "products", "views", "previous_views", "gain")
 
 
 def by_listed_product(envelopes: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -79,5 +79,5 @@ def missing_required_fields(envelopes: DataFrame) -> DataFrame:
         "envelope_id",
         F.col("account").isNull().alias("no_account"),
         F.col("events").isNull().alias("no_events"),
-        count_events(lambda event: event["name"].isNull()).alias("unnamed_events"),
+        count_events(None).alias("unnamed_events"),
     ).where("no_account OR no_events OR unnamed_events > 0")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +39,22 @@ def is_view(event: Column) -> Column:
     return event_field(event, "core_product_view").eqNullSafe(VIEW_FLAG)
 
 
-def is_purchase(event: Column) -> Column:
-    """Whether an event is a purchase. Never null."""
-    return event["name"].eqNullSafe(PURCHASE)
+def count_events(*names: str | None) -> Column:
+    """How many of an envelope's events have one of the names, or how many it has at all."""
+    found = F.col("events")["name"]
+    if names:
+        found = F.filter(found, lambda name: reduce(or_, map(name.eqNullSafe, names)))
+    return _size(found)
 
 
-def count_events(matching: Callable[[Column], Column] | None = None) -> Column:
-    """How many of an envelope's events satisfy a predicate, or how many it has at all."""
-    chosen = F.filter("events", matching) if matching else F.col("events")
-    return F.coalesce(F.array_size(chosen), F.lit(0)).cast("bigint")
+def count_view_events() -> Column:
+    """How many of an envelope's events are product views."""
+    flag = PROPERTY_KEYS["core_product_view"]
+    return _size(F.filter(F.col("events")["properties"], lambda found: found[flag] == VIEW_FLAG))
+
+
+def _size(entries: Column) -> Column:
+    return F.coalesce(F.array_size(entries), F.lit(0)).cast("bigint")
 
 
 def events(envelopes: DataFrame, *fields: str, outer: bool = False) -> DataFrame:
@@ -65,7 +74,10 @@ def events(envelopes: DataFrame, *fields: str, outer: bool = False) -> DataFrame
     shared = [
         context_field(name) if name in CONTEXT_KEYS else name for name in fields if name not in own
     ]
-    entries = F.posexplode_outer("events") if outer else F.posexplode("events")
+    # Exploding only the members in use lets a Parquet scan skip the others.
+    members = ["properties", *[EVENT_MEMBERS[name] for name in own if name in EVENT_MEMBERS]]
+    narrowed = F.arrays_zip(*[F.col("events")[member].alias(member) for member in members])
+    entries = F.posexplode_outer(narrowed) if outer else F.posexplode(narrowed)
     exploded = envelopes.select(*shared, entries.alias("event_index", "event"))
     return exploded.select(*[own.get(name, name) for name in fields])
 

@@ -42,7 +42,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        for end in ("a", "b")
     ]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("smaller"))
@@ -67,7 +68,7 @@ def page_rank(
     score, before = F.col("score"), F.col("before")
     with temporary_tables(nodes.sparkSession) as table:
         links = table(_links(nodes, table(edges), damping))
-        scores = links.where("share = 0").select(F.col("source").alias("node"), F.lit(1.0).alias("score"))
+        scores = links.where("share = 0").select("source", F.lit(1.0)).toDF("node", "score")
         while True:
             for _ in range(_STEPS_PER_PASS):
                 scores = _walk(links, scores)
@@ -96,5 +97,8 @@ def _walk(links: DataFrame, scores: DataFrame) -> DataFrame:
     return (
         links.join(scores.select(F.col("node").alias("source"), score), "source")
         .groupBy(F.col("target").alias("node"))
-        .agg((1 + F.sum(score * share)).alias("score"), F.max(F.when(share == 0, score)).alias("before"))
+        .agg(
+            (1 + F.sum(score * share)).alias("score"),
+            F.max(F.when(share == 0, score)).alias("before"),
+        )
     )

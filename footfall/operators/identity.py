@@ -23,7 +23,8 @@ def persons(envelopes: DataFrame) -> DataFrame:
     )
     links = materialize(ids.where(non_empty("visitor_id")).distinct(), "logins")
     logins = links.where(F.col("user_id").isNotNull())
-    anchors = materialize(logins.groupBy("user_id").agg(F.min("visitor_id").alias("anchor")), "users")
+    anchor = F.min("visitor_id").alias("anchor")
+    anchors = materialize(logins.groupBy("user_id").agg(anchor), "users")
     edges = logins.join(anchors, "user_id").select("visitor_id", "anchor").toDF("a", "b")
     components = connected_components(edges).withColumnRenamed("node", "visitor_id")
     members = links.join(components, "visitor_id", "left").withColumn(

@@ -18,16 +18,14 @@ from footfall.operators.events import (
     context_field,
     count_events,
     events,
-    is_purchase,
     views,
 )
 from footfall.operators.timelines import with_previous
-
-_SALTS = 256
+from footfall.storage.scratch import materialize
 
 
 def _moves(steps: DataFrame, column: str, gap: timedelta) -> DataFrame:
-    """Count each visitor's steps by ``column`` (``target``) and that of the step before (``source``).
+    """Count the visitors' moves from one value of ``column`` (``source``) to the next.
 
     ``source`` is null if no step came at most ``gap`` before.
     """
@@ -70,49 +68,53 @@ def funnel(envelopes: DataFrame) -> DataFrame:
     """Per product, the visitors who viewed it, then put it in the cart, then bought it.
 
     A visitor bought in that order if some cart event lies between their first view
-    and their last purchase, so no timeline is sorted. Events are salted, which
-    spreads those of a hot visitor and product over many tasks.
+    and their last purchase, so no timeline is sorted. One aggregation reduces the
+    views and purchases to those two bounds and leaves each cart event a row of its
+    own. Adaptive execution can then split a hot visitor's carts in the join.
     """
     pair = ["visitor_id", "products"]
-    name, position = F.col("event_name"), F.struct(*EVENT_ORDER)
-    steps = (
+    name, position, cart = F.col("event_name"), F.struct(*EVENT_ORDER), F.col("cart")
+    # An event can be a view and a cart event at once.
+    roles = F.stack(
+        F.lit(2),
+        *(F.lit(None), F.when(F.col("is_view"), position), F.when(name == PURCHASE, position)),
+        *(F.when(name == ADD_TO_CART, position), F.lit(None), F.lit(None)),
+    )
+    marks = materialize(
         events(envelopes, *pair, *EVENT_ORDER, "event_name", "is_view")
         .where(non_empty("visitor_id") & non_empty("products"))
-        .where(F.col("is_view") | name.isin(ADD_TO_CART, PURCHASE))
-        .withColumn("salt", F.pmod(F.xxhash64("envelope_id"), F.lit(_SALTS)))
+        .select(*pair, roles.alias("cart", "view", "purchase"))
+        .where(F.coalesce(cart, "view", "purchase").isNotNull())
+        .groupBy(*pair, cart)
+        .agg(F.min("view").alias("first_view"), F.max("purchase").alias("last_purchase")),
+        "funnel",
     )
-    whole_pair = Window.partitionBy(*pair)
-    bounds = (
-        steps.groupBy(*pair, "salt")
-        .agg(
-            F.min(F.when(F.col("is_view"), position)).alias("first_view"),
-            F.max(F.when(name == PURCHASE, position)).alias("last_purchase"),
-        )
-        .select(
-            *pair,
-            "salt",
-            F.min("first_view").over(whole_pair).alias("first_view"),
-            F.max("last_purchase").over(whole_pair).alias("last_purchase"),
-        )
-        .where(F.col("first_view").isNotNull())
+    viewers = marks.where(F.col("first_view").isNotNull()).drop("cart")
+    carters = (
+        marks.select(*pair, cart)
+        .join(viewers, pair)
+        .where(cart > F.col("first_view"))
+        # Grouping by the join keys themselves would tie the join to its partitions.
+        .select(F.struct(*pair).alias("pair"), (cart < F.col("last_purchase")).alias("bought"))
+        .groupBy("pair")
+        .agg(F.some("bought").alias("bought"))
+        .select("pair.products", F.lit(True).alias("carted"), "bought")
     )
-    carts = steps.where(name == ADD_TO_CART).select(*pair, "salt", position.alias("cart"))
-    carted = F.col("cart") > F.col("first_view")
-    bought = carted & (F.col("cart") < F.col("last_purchase"))
     return (
-        bounds.join(carts, [*pair, "salt"], "left")
-        .groupBy(*pair)
-        .agg(F.some(carted).alias("carted"), F.some(bought).alias("bought"))
+        viewers.select("products", F.lit(True).alias("viewed"))
+        .unionByName(carters, allowMissingColumns=True)
         .groupBy("products")
         .agg(
-            F.count("*").alias("viewers"),
+            F.count_if("viewed").alias("viewers"),
             F.count_if("carted").alias("carters"),
             F.count_if("bought").alias("buyers"),
         )
     )
 
 
-def attribute_purchases(envelopes: DataFrame, own_host: str, lookback: timedelta = WEEK) -> DataFrame:
+def attribute_purchases(
+    envelopes: DataFrame, own_host: str, lookback: timedelta = WEEK
+) -> DataFrame:
     """Purchases and buyers per outside host that last sent the visitor; null if none did."""
     host, visitor = F.col("host"), F.col("visitor_id")
     parts = F.stack(
@@ -121,16 +123,17 @@ def attribute_purchases(envelopes: DataFrame, own_host: str, lookback: timedelta
         *(F.lit(True), F.lit(None), F.col("purchases")),
     )
     # A touch sorts before the purchases of the same instant, which may be credited to it.
-    timeline = (
+    timeline = materialize(
         envelopes.select(
             F.coalesce(context_field("visitor_id"), F.lit("")).alias("visitor_id"),
             "arrived_at",
             "envelope_id",
             referer_host(context_field("referer")).alias("host"),
-            count_events(is_purchase).alias("purchases"),
+            count_events(PURCHASE).alias("purchases"),
         )
         .select("visitor_id", "arrived_at", "envelope_id", parts.alias("buys", "touch", "bought"))
-        .where("touch IS NOT NULL OR bought > 0")
+        .where("touch IS NOT NULL OR bought > 0"),
+        "touches",
     )
     touch = F.when(~F.col("buys"), F.struct("arrived_at", "touch"))
     linked = with_previous(timeline, "visitor_id", ["arrived_at", "buys", "envelope_id"], touch)

@@ -20,7 +20,8 @@ def parse_lookup(lines: DataFrame) -> DataFrame:
     Fields are literal: no header, quoting or trimming. Without a comma, the location is null.
     """
     fields = F.split("line", ",", 3)
-    return lines.withColumns({"product": F.get(fields, 0), "location": F.get(fields, 1)}).drop("line")
+    parsed = lines.withColumns({"product": F.get(fields, 0), "location": F.get(fields, 1)})
+    return parsed.drop("line")
 
 
 def distinct_locations(lookup: DataFrame) -> DataFrame:

@@ -36,4 +36,5 @@ def with_position(rows: DataFrame, keys: Sequence[str], count: str, item: str) -
         .select(*cell, (F.sum("items").over(by_count) - F.col("items")).alias("offset"))
     )
     in_cell = F.row_number().over(Window.partitionBy(*cell).orderBy(item))
-    return bucketed.join(offsets, cell).select(*rows.columns, (F.col("offset") + in_cell).alias("position"))
+    position = (F.col("offset") + in_cell).alias("position")
+    return bucketed.join(offsets, cell).select(*rows.columns, position)

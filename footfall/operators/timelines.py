@@ -74,16 +74,13 @@ def recent_activity(
     if lookback <= _SLICE or lookback % _SLICE:
         raise ValueError("the lookback must be two or more whole minutes")
 
-    def mark(at: Column, hit: Column, opens: Column, closes: Column) -> Column:
-        return F.struct(at.alias("at"), hit.alias("hit"), opens.alias("opens"), closes.alias("closes"))
-
     def activity(frame: WindowSpec) -> list[Column]:
         return [F.sum("hits").over(frame).alias("hits"), F.min("first").over(frame).alias("first")]
 
     time, at, no = F.unix_micros("arrived_at"), F.col("at"), F.lit(False)
-    marks = F.array(mark(time, is_hit, no, asks), mark(time - micros(lookback), no, asks, no))
+    marks = F.stack(F.lit(2), *(time, is_hit, no, asks), *(time - micros(lookback), no, asks, no))
     instants = (
-        rows.select(*keys, F.inline(marks))
+        rows.select(*keys, marks.alias("at", "hit", "opens", "closes"))
         .where("hit OR opens OR closes")
         .groupBy(*keys, "at")
         .agg(

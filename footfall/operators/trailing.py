@@ -56,6 +56,7 @@ class TrailingWindow:
 
 
 TRAILING_HOUR = TrailingWindow()
+HOUR_BY_TEN_MINUTES = TrailingWindow(slide=timedelta(minutes=10))
 
 
 def count_steps(views: DataFrame, keys: Sequence[str], window: TrailingWindow) -> DataFrame:
@@ -69,7 +70,8 @@ def count_steps(views: DataFrame, keys: Sequence[str], window: TrailingWindow) -
     next_block = (floor_div(pane, window.size) + 1) * window.size
     edges = F.stack(F.lit(3), *(pane, count), *(next_block, count), *(pane + window.size, -count))
     in_block = Window.partitionBy(*keys, "block").orderBy("first_window")
-    next_step = F.coalesce(F.lead("first_window").over(in_block), (F.col("block") + 1) * window.size)
+    block_stop = (F.col("block") + 1) * window.size
+    next_step = F.coalesce(F.lead("first_window").over(in_block), block_stop)
     return (
         count_views(views, *keys, window.pane("arrived_at"))
         .select(*keys, edges.alias("first_window", "delta"))
@@ -115,6 +117,16 @@ def leaders(steps: DataFrame, key: str, item: str, k: int, window: TrailingWindo
     return best.select("window_end", key, "rank", item, "cnt")
 
 
+def peaks(steps: DataFrame, keys: Sequence[str], window: TrailingWindow) -> DataFrame:
+    """Each key's highest count, ``peak_cnt``, and the first window that reached it."""
+    highest = F.min(F.struct((-F.col("cnt")).alias("lower"), "first_window"))
+    return (
+        steps.groupBy(*keys)
+        .agg(F.max("cnt").alias("peak_cnt"), highest["first_window"].alias("number"))
+        .select(*keys, "peak_cnt", window.end("number").alias("window_end"))
+    )
+
+
 def trailing_counts(
     views: DataFrame, keys: Sequence[str], window: TrailingWindow = TRAILING_HOUR
 ) -> DataFrame:

@@ -33,6 +33,19 @@ FROM product_views
 """
 
 
+def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the stored history's views to the daily archive in batch, and read its lines back."""
+    archive = new_folder(spark, "archive")
+    jobs.archive_history(Tables(spark, data_dir).history(), archive, "history")
+    return read_archive(spark, archive).withColumnRenamed("file_day", "dt")
+
+
+ARCHIVE_EVENTS_SQL = f"""
+WITH {sql.HISTORY}
+SELECT strftime(arrived_at, '%Y%m%d') AS dt, {sql.LINE_JSON} AS line FROM product_views
+"""
+
+
 def land_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each message of the topic once into a table, and fingerprint what it holds."""
     replay = Replay(spark, data_dir)
@@ -92,9 +105,9 @@ SELECT counts.*, location FROM counts JOIN lookup ON products = product WHERE lo
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the archive as a typed table by day without repeated or broken lines, and read it."""
-    folder = new_folder(spark, "compaction")
-    jobs.compact(Tables(spark, data_dir).read("archive_lines"), f"{folder}/views", f"{folder}/broken")
+    """Rewrite the archive as a typed table by day, without repeated or broken lines."""
+    lines, folder = Tables(spark, data_dir).read("archive_lines"), new_folder(spark, "compaction")
+    jobs.compact_lines(lines, f"{folder}/views", f"{folder}/broken")
     return jobs.compacted_table(spark, f"{folder}/views").read()
 
 
@@ -132,8 +145,8 @@ GROUP BY ALL
 def archive_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the archive without the views of users who asked for erasure, and read the copy."""
     tables, copy = Tables(spark, data_dir), f"{new_folder(spark, 'erasure')}/archive"
-    jobs.erase_users(tables.read("archive_lines"), tables.read("erasure_requests"), copy)
-    return jobs.read_erased_copy(spark, copy)
+    lines, requests = tables.read("archive_lines"), tables.read("erasure_requests")
+    return jobs.erase_from_lines(lines, requests, copy)
 
 
 ARCHIVE_ERASURE_SQL = f"""

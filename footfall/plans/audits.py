@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.time import MINUTE
 from footfall.operators import audits
 from footfall.operators.envelopes import decode
 from footfall.plans import sql_terms as sql
@@ -35,12 +38,58 @@ SELECT log_partition, count(*) AS deliveries, count(DISTINCT log_offset) AS mess
        min(log_offset) AS first_offset, max(log_offset) AS last_offset,
        coalesce(sum(step - 1) FILTER (step > 1), 0)::BIGINT AS missing,
        count(*) FILTER (step > 1) AS gaps
-FROM (SELECT *, log_offset - lag(log_offset) OVER (PARTITION BY log_partition ORDER BY log_offset) AS step
+FROM (SELECT *, log_offset
+             - lag(log_offset) OVER (PARTITION BY log_partition ORDER BY log_offset) AS step
       FROM tracking_messages)
 GROUP BY log_partition
 """
 
 
+def partition_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition of the topic, its busiest key: the usual cause of a lagging consumer."""
+    return audits.key_skew(Tables(spark, data_dir).read("tracking_messages"))
+
+
+PARTITION_KEY_SKEW_SQL = """
+SELECT log_partition, sum(cnt)::BIGINT AS deliveries, count(key) AS distinct_keys,
+       first(key ORDER BY cnt DESC, key) FILTER (key IS NOT NULL) AS busiest_key,
+       max(cnt) FILTER (key IS NOT NULL) / deliveries AS busiest_share
+FROM (SELECT log_partition, decode(msg_key, 'replace') AS key, count(*) AS cnt
+      FROM tracking_messages GROUP BY ALL)
+GROUP BY log_partition
+"""
+
+
+def partition_silences(
+    spark: SparkSession, data_dir: str, gap: timedelta = 10 * MINUTE
+) -> DataFrame:
+    """The stretches in which a partition got nothing, and in which counts may be too low."""
+    return audits.silences(Tables(spark, data_dir).read("tracking_messages"), gap)
+
+
+PARTITION_SILENCES_SQL = f"""
+WITH {sql.TOPIC}
+SELECT log_partition,
+       lag(arrived_at) OVER (PARTITION BY log_partition ORDER BY arrived_at) AS silent_from,
+       arrived_at AS silent_until
+FROM messages QUALIFY silent_until > silent_from + INTERVAL 10 MINUTE
+"""
+
+
+def resend_delays(spark: SparkSession, data_dir: str, period: timedelta = MINUTE) -> DataFrame:
+    """How long after its previous copy a value is sent again: the basis for a resend gap."""
+    return audits.resends_by_delay(Tables(spark, data_dir).read("tracking_messages"), period)
+
+
+RESEND_DELAYS_SQL = """
+SELECT ceil(delay / 60e6)::BIGINT * 60 AS within_seconds, count(*) AS resends
+FROM (SELECT epoch_us(arrived_at)
+             - lag(epoch_us(arrived_at)) OVER (PARTITION BY msg_value ORDER BY arrived_at) AS delay
+      FROM tracking_messages WHERE msg_value IS NOT NULL)
+WHERE delay > 0 GROUP BY ALL
+"""
+
+
 def map_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of the stored context and property maps, with how it is filled."""
     return audits.key_profile(Tables(spark, data_dir).history())
@@ -70,8 +119,8 @@ def product_genre_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCT_GENRE_CONFLICTS_SQL = f"""
 WITH {sql.HISTORY}, {sql.COUNTS}
-SELECT products, count(*) OVER same_product AS variants, (sum(cnt) OVER same_product)::BIGINT AS views,
-       genre_id, genre, cnt AS top_views
+SELECT products, count(*) OVER same_product AS variants,
+       (sum(cnt) OVER same_product)::BIGINT AS views, genre_id, genre, cnt AS top_views
 FROM counts WHERE products <> ''
 WINDOW same_product AS (PARTITION BY products)
 QUALIFY variants > 1 AND row_number() OVER (

@@ -6,13 +6,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.text import non_empty
 from footfall.jobs.located_counts import publish_located_totals
-from footfall.operators import locations
+from footfall.operators import locations, trailing
 from footfall.operators.counts import STATISTICS_STATEMENT, count_views, register_tables
 from footfall.operators.demand import split_by_bots
 from footfall.operators.envelopes import message_views
 from footfall.operators.events import flat_views, views
-from footfall.operators.trailing import TRAILING_HOUR, TrailingWindow, trailing_counts
+from footfall.operators.trailing import TRAILING_HOUR, TrailingWindow
 from footfall.plans import sql_terms as sql
 from footfall.schemas import GENRE, GROUP
 from footfall.sinks.publish import JsonLinesFolder
@@ -131,7 +132,7 @@ def sliding_counts(
 ) -> DataFrame:
     """Rebuild every trailing window's counts per group from the stored messages."""
     product_views = message_views(Tables(spark, data_dir).messages(), "arrived_at", *GROUP)
-    return trailing_counts(product_views, GROUP, TrailingWindow(length, slide))
+    return trailing.trailing_counts(product_views, GROUP, TrailingWindow(length, slide))
 
 
 SLIDING_COUNTS_SQL = f"""
@@ -140,6 +141,25 @@ SELECT * FROM window_counts
 """
 
 
+def peak_trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's busiest trailing hour, at each of its locations or at none."""
+    tables, keys = Tables(spark, data_dir), ["products"]
+    named = message_views(tables.messages(), "arrived_at", *keys).where(non_empty("products"))
+    highest = trailing.peaks(trailing.count_steps(named, keys, TRAILING_HOUR), keys, TRAILING_HOUR)
+    return locations.with_location(highest, locations.distinct_locations(tables.lookup()))
+
+
+PEAK_TRAILING_COUNTS_SQL = f"""
+WITH {sql.TOPIC}, {sql.LOOKUP}, {sql.WINDOWED},
+peaks AS (
+    SELECT products, count(*) AS peak_cnt, window_end
+    FROM windowed WHERE products <> '' GROUP BY products, window_end
+    QUALIFY row_number() OVER (PARTITION BY products ORDER BY peak_cnt DESC, window_end) = 1
+)
+SELECT peaks.*, location FROM peaks LEFT JOIN places ON products = product
+"""
+
+
 def located_counts_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's located counts, split into views by known bots and all others."""
     tables = Tables(spark, data_dir)

@@ -17,15 +17,14 @@ from footfall.storage.scratch import new_folder
 
 def daily_counts_merge(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """Daily views per group, merged in from the history in ranges of ascending envelope id."""
-    history = Tables(spark, data_dir).history()
-    table = merges.daily_counts_table(spark, new_folder(spark, "daily-counts"))
+    history, path = Tables(spark, data_dir).history(), new_folder(spark, "daily-counts")
     first, last = history.agg(F.min("envelope_id"), F.max("envelope_id")).first()
     if first is not None:
         cuts = {first + (last - first + 1) * part // loads for part in range(loads + 1)}
         for start, stop in pairwise(sorted(cuts)):
             load = history.where(F.col("envelope_id").between(start, stop - 1))
-            merges.merge_daily_counts(table, load, f"envelopes-{start}-to-{stop - 1}")
-    return table.read()
+            merges.merge_daily_counts(load, path, f"envelopes-{start}-to-{stop - 1}")
+    return merges.daily_counts_table(spark, path).read()
 
 
 DAILY_COUNTS_MERGE_SQL = f"""
@@ -36,11 +35,10 @@ SELECT arrived_at::DATE AS view_date, {sql.GROUP}, count(*) AS cnt FROM product_
 
 def visitor_profiles_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor profiles built from the history, with the topic's traffic merged in."""
-    tables = Tables(spark, data_dir)
-    table = merges.profiles_table(spark, new_folder(spark, "profiles"))
-    merges.merge_profiles(table, tables.history(), "history")
-    merges.merge_profiles(table, decode(tables.messages(), ["visitor_id", "user_id"]), "topic")
-    return table.read().drop("user_seen_at")
+    tables, path = Tables(spark, data_dir), new_folder(spark, "profiles")
+    merges.merge_profiles(tables.history(), path, "history")
+    merges.merge_profiles(decode(tables.messages(), ["visitor_id", "user_id"]), path, "topic")
+    return merges.profiles_table(spark, path).read().drop("user_seen_at")
 
 
 VISITOR_PROFILES_MERGE_SQL = f"""
@@ -60,14 +58,13 @@ WHERE visitor_id <> '' GROUP BY visitor_id
 
 def location_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product was at each location, merged in edition by edition."""
-    tables = Tables(spark, data_dir)
-    table = merges.location_history_table(spark, new_folder(spark, "location-history"))
-    merges.merge_edition(table, tables.lookup(), None)
+    tables, path = Tables(spark, data_dir), new_folder(spark, "location-history")
+    merges.merge_edition(tables.lookup(), path)
     editions = tables.read("location_editions")
     for (time,) in sorted(editions.select(F.unix_micros("published_at")).distinct().collect()):
         lines = editions.where(F.col("published_at") == F.timestamp_micros(F.lit(time)))
-        merges.merge_edition(table, parse_lookup(lines), time)
-    return table.read()
+        merges.merge_edition(parse_lookup(lines), path, time)
+    return merges.location_history_table(spark, path).read()
 
 
 LOCATION_HISTORY_MERGE_SQL = f"""

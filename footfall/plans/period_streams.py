@@ -137,8 +137,8 @@ def event_time_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_TIME_COUNTS_STREAM_SQL = f"""
 WITH {sql.TOPIC},
 timed AS (
-    SELECT *, least(arrived_at, CASE WHEN regexp_full_match(device_time, '[0-9]{{13}}')
-                                     THEN make_timestamp(device_time::BIGINT * 1000) END) AS viewed_at
+    SELECT *, regexp_full_match(device_time, '[0-9]{{13}}') AS readable,
+           least(arrived_at, epoch_ms(if(readable, device_time, NULL)::BIGINT)) AS viewed_at
     FROM product_views
 )
 SELECT date_trunc('hour', viewed_at) AS hour_start, {sql.GROUP},
@@ -193,7 +193,8 @@ VIEW_TO_PURCHASE_STREAM_SQL = f"""
 WITH {sql.TOPIC},
 once AS (SELECT DISTINCT * FROM flat WHERE visitor_id <> '' AND products <> '')
 SELECT p.log_partition, p.log_offset, p.event_index, p.visitor_id, p.products,
-       p.arrived_at AS purchased_at, count(v.arrived_at) AS views, min(v.arrived_at) AS first_view_at
+       p.arrived_at AS purchased_at,
+       count(v.arrived_at) AS views, min(v.arrived_at) AS first_view_at
 FROM once p
 LEFT JOIN (FROM once WHERE core_product_view = '1') v
     ON v.visitor_id = p.visitor_id AND v.products = p.products

@@ -6,7 +6,9 @@ GROUP = "genre_id, genre, products"
 FLAT_COLUMNS = ", ".join(FLAT_EVENT)
 
 _CONTEXT = ", ".join(f"context['{key}'] AS {name}" for name, key in CONTEXT_KEYS.items())
-_PROPERTIES = ", ".join(f"event.properties['{key}'] AS {name}" for name, key in PROPERTY_KEYS.items())
+_PROPERTIES = ", ".join(
+    f"event.properties['{key}'] AS {name}" for name, key in PROPERTY_KEYS.items()
+)
 
 _EVENTS = f"""
 envelopes AS (SELECT *, {_CONTEXT} FROM decoded),
@@ -86,6 +88,7 @@ LINE_JSON = f"json_merge_patch('{{}}', json_object({_MEMBERS}))::VARCHAR"
 
 REFERER_HOST = """translate(
     regexp_replace(
-        string_split(regexp_extract(coalesce(referer, ''), '^(?i:http)[sS]?://([^/?#]*)', 1), '@')[-1],
+        string_split(
+            regexp_extract(coalesce(referer, ''), '^(?i:http)[sS]?://([^/?#]*)', 1), '@')[-1],
         ':[0-9]+$', ''),
     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators.archive import reconcile_windows
 from footfall.plans import sql_terms as sql
@@ -11,7 +12,7 @@ from footfall.schemas import GENRE, GROUP, GROUP_SCHEMA
 from footfall.sources.archive import read_archive
 from footfall.sources.lookup import LookupEditions
 from footfall.streaming import trailing_counts
-from footfall.streaming.located_counts import publish_located_counts
+from footfall.streaming.located_counts import publish_located_counts, read_skipped
 from footfall.streaming.serving import serving_table, upsert_latest_counts
 
 _COUNTS = f"window_end timestamp, {GROUP_SCHEMA}, cnt bigint"
@@ -45,6 +46,27 @@ FROM window_counts JOIN lookup ON products = product WHERE location <> ''
 """
 
 
+def skipped_groups_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job, and sum up its skip report: which groups, when, and how many views."""
+    replay = Replay(spark, data_dir)
+    _run_main_job(replay)
+    skipped = read_skipped(spark, replay.path("skipped"))
+    return skipped.groupBy(*GROUP, "reason").agg(
+        F.min("first_window_end").alias("first_window_end"),
+        F.max("last_window_end").alias("last_window_end"),
+        F.max("cnt").alias("peak_cnt"),
+    )
+
+
+SKIPPED_GROUPS_STREAM_SQL = f"""
+WITH {sql.TOPIC}, {sql.LOOKUP}, {sql.WINDOWED}
+SELECT {sql.GROUP}, if(product IS NULL, 'not_listed', 'empty_location') AS reason,
+       min(window_end) AS first_window_end, max(window_end) AS last_window_end, max(cnt) AS peak_cnt
+FROM window_counts LEFT JOIN lookup ON products = product
+WHERE coalesce(location, '') = '' GROUP BY ALL
+"""
+
+
 def publish_and_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job with its archive on, and reconcile the two outputs window by window."""
     replay = Replay(spark, data_dir)
@@ -165,7 +187,8 @@ def top_products_per_location_stream(spark: SparkSession, data_dir: str) -> Data
 TOP_PRODUCTS_PER_LOCATION_STREAM_SQL = f"""
 WITH {sql.TOPIC}, {sql.LOOKUP}, {sql.WINDOWED}
 SELECT window_end, location,
-       row_number() OVER (PARTITION BY window_end, location ORDER BY cnt DESC, products)::INT AS rank,
+       row_number() OVER (
+           PARTITION BY window_end, location ORDER BY cnt DESC, products)::INT AS rank,
        products, cnt
 FROM (SELECT window_end, products, count(*) AS cnt FROM windowed GROUP BY ALL)
 JOIN places ON products = product

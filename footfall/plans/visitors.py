@@ -106,7 +106,8 @@ active AS (
     FROM product_views WHERE visitor_id <> ''
 ),
 cohorts AS (
-    SELECT visitor_id, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS cohort_size
+    SELECT visitor_id, min(week) AS cohort_week,
+           count(*) OVER (PARTITION BY min(week)) AS cohort_size
     FROM active GROUP BY visitor_id
 )
 SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later, count(*) AS visitors,
@@ -124,7 +125,8 @@ def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 CO_VIEWED_PRODUCTS_SQL = f"""
 WITH {sql.HISTORY},
 seen AS (
-    SELECT DISTINCT visitor_id, products FROM product_views WHERE visitor_id <> '' AND products <> ''
+    SELECT DISTINCT visitor_id, products
+    FROM product_views WHERE visitor_id <> '' AND products <> ''
 ),
 pairs AS (
     SELECT a.products, b.products AS other_products, count(*) AS shared_visitors
@@ -171,9 +173,9 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary per day and genre, and estimate each genre's seven-day reach from them."""
-    table = daily_reach_table(spark, new_folder(spark, "reach"))
-    merge_daily_reach(table, Tables(spark, data_dir).history(), "history")
-    return audiences.trailing_reach(table.read())
+    path = new_folder(spark, "reach")
+    merge_daily_reach(Tables(spark, data_dir).history(), path, "history")
+    return audiences.trailing_reach(daily_reach_table(spark, path).read())
 
 
 def genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

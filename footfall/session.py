@@ -38,4 +38,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     if configured := spark.conf.get(SHUFFLE_PARTITIONS, None):
         return int(configured)
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    if is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.time import JSON_TIMES
 from footfall.storage import files
 
 # The topic that consumers read located counts from.
@@ -24,7 +25,9 @@ class Destination(Protocol):
 
 def _message(rows: DataFrame) -> Column:
     """The column ``message`` or, for rows that have none, the whole row as JSON."""
-    return F.col("message") if "message" in rows.columns else F.to_json(F.struct(*rows.columns))
+    if "message" in rows.columns:
+        return F.col("message")
+    return F.to_json(F.struct(*rows.columns), JSON_TIMES)
 
 
 @dataclass(frozen=True)

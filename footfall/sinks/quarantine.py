@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.time import JSON_TIMES
 from footfall.operators.envelopes import rejection_reason
 from footfall.storage import files
 
 _SCHEMA = (
     "log_partition bigint, log_offset bigint, arrived_at timestamp, msg_value binary, reason string"
 )
-_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def rejection() -> Column:
@@ -23,7 +23,7 @@ def rejection() -> Column:
         F.col("rejected_value").alias("msg_value"),
         rejection_reason().alias("reason"),
     )
-    return F.when(~F.col("well_formed"), F.to_json(entry, _FORMAT)).alias("rejection")
+    return F.when(~F.col("well_formed"), F.to_json(entry, JSON_TIMES)).alias("rejection")
 
 
 def write_quarantine(rejections: DataFrame, path: str, batch: str) -> None:
@@ -33,4 +33,4 @@ def write_quarantine(rejections: DataFrame, path: str, batch: str) -> None:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Each rejected message's position, arrival time, original ``msg_value`` and ``reason``."""
-    return files.read_batches(spark, path, _SCHEMA, "json", **_FORMAT)
+    return files.read_batches(spark, path, _SCHEMA, "json", **JSON_TIMES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,15 @@ from footfall.storage import files
 DAY_COLUMN = "dt"
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` below ``path/dt=<yyyyMMdd>/``, with its ``file_day``."""
-    if not archived_days(spark, path):
-        return spark.read.schema("file_day string, line string").parquet()
-    lines = spark.read.schema(f"value string, {DAY_COLUMN} string").text(path, lineSep="\n")
+def read_archive(spark: SparkSession, path: str, days: Sequence[str] | None = None) -> DataFrame:
+    """Every ``line`` below ``path/dt=<yyyyMMdd>/`` with its ``file_day``, or those of some days."""
+    days = archived_days(spark, path) if days is None else days
+    if not days:
+        return spark.createDataFrame([], "file_day string, line string").limit(0)
+    reader = spark.read.schema(f"line string, {DAY_COLUMN} string").option("basePath", path)
+    lines = reader.text([f"{path}/{DAY_COLUMN}={day}" for day in days], lineSep="\n")
     # Spark reads a partition named after "" as null.
-    day = F.coalesce(DAY_COLUMN, F.lit(""))
-    return lines.select(day.alias("file_day"), F.col("value").alias("line"))
+    return lines.select(F.coalesce(DAY_COLUMN, F.lit("")).alias("file_day"), "line")
 
 
 def archived_days(spark: SparkSession, path: str) -> list[str]:

@@ -50,7 +50,9 @@ class VersionedTable:
         # Spark reads a partition named after "" as null.
         return rows.fillna("", [self.day_column]) if self.day_column else rows
 
-    def replace(self, rows: DataFrame, load: str | None = None, days: Iterable[object] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, load: str | None = None, days: Iterable[object] = ()
+    ) -> None:
         """Make ``rows`` the content of the table, or of their days and the listed ``days``."""
         load = load or uuid4().hex
         if not re.fullmatch(r"[\w.-]+", load):

@@ -23,7 +23,7 @@ def archive_views(stream: Stream, archive: str, quarantine: str) -> Queries:
     return stream.for_each_batch(stream.messages(), write)
 
 
-def land_messages(stream: Stream, table: str, remember: timedelta = DAY) -> Queries:
+def land_messages(stream: Stream, path: str, remember: timedelta = DAY) -> Queries:
     """Copy the raw messages into a table by arrival date, with their key decoded.
 
     A redelivered position is skipped for at least ``remember`` after it landed.
@@ -38,10 +38,11 @@ def land_messages(stream: Stream, table: str, remember: timedelta = DAY) -> Quer
         .drop("landed_at")
         .select("*", message_key(), utc_date("arrived_at").alias("arrival_date"))
     )
-    writer = fresh.writeStream.format("parquet").partitionBy("arrival_date").option("path", table)
-    return stream.run({"query": writer}, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    writer = fresh.writeStream.format("parquet").partitionBy("arrival_date").option("path", path)
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return stream.run({"query": writer}, settings)
 
 
-def read_landed(spark: SparkSession, table: str) -> DataFrame:
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The messages that ``land_messages`` has written."""
-    return spark.read.schema(f"{MESSAGE}, message_key string, arrival_date date").parquet(table)
+    return spark.read.schema(f"{MESSAGE}, message_key string, arrival_date date").parquet(path)

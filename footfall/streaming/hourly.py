@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.text import digest
 from footfall.functions.time import (
     HOUR,
     MINUTE,
@@ -18,7 +19,7 @@ from footfall.functions.time import (
 )
 from footfall.operators.counts import add_counts, count_views
 from footfall.operators.envelopes import decode, message_views
-from footfall.operators.events import count_events, is_view, views
+from footfall.operators.events import count_view_events, is_view, views
 from footfall.schemas import GROUP, GROUP_SCHEMA
 from footfall.storage.files import write_batch
 from footfall.storage.scratch import cached
@@ -51,10 +52,10 @@ def count_without_resends(stream: Stream, path: str, gap: timedelta = 10 * MINUT
     Its views are added once ``gap`` has passed without another copy.
     """
     table = deduplicated_table(stream.spark, path)
-    messages = stream.messages().withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
+    messages = stream.messages().withColumn("digest", digest("msg_value"))
     with_views = (
         decode(messages, GROUP)
-        .where(count_events(is_view) > 0)
+        .where(count_view_events() > 0)
         .select("digest", "arrived_at", F.filter("events", is_view).alias("events"))
     )
     originals = (

@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.envelopes import decode
 from footfall.operators.events import flat_views
 from footfall.operators.locations import count_message, located, unlocated
 from footfall.operators.trailing import TRAILING_HOUR, TrailingWindow, expand, viewed, within
-from footfall.schemas import FLAT_EVENT, GROUP
+from footfall.schemas import FLAT_EVENT, GROUP, GROUP_SCHEMA
 from footfall.sinks.archive import append_to_archive
 from footfall.sinks.publish import Destination
 from footfall.sinks.quarantine import rejection, write_quarantine
 from footfall.sources.lookup import LookupEditions, LookupFile
-from footfall.storage.files import write_batch
+from footfall.storage.files import read_batches, write_batch
 from footfall.storage.scratch import cached
 from footfall.streaming.stream import Queries, Stream
 from footfall.streaming.trailing_counts import view_steps
@@ -94,3 +94,9 @@ def _skipped_report(steps: DataFrame, window: TrailingWindow) -> DataFrame:
         "cnt",
         "reason",
     )
+
+
+def read_skipped(spark: SparkSession, skipped: str) -> DataFrame:
+    """The runs of windows in which the main job has skipped a group, and why."""
+    bounds = "first_window_end timestamp, last_window_end timestamp"
+    return read_batches(spark, skipped, f"{bounds}, {GROUP_SCHEMA}, cnt bigint, reason string")

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions.sketches import distinct_estimate, distinct_sketch
 from footfall.functions.text import empty_to_null, non_empty
-from footfall.functions.time import HOUR, MINUTE, interval_text
+from footfall.functions.time import MINUTE, interval_text
 from footfall.operators.counts import count_views
 from footfall.operators.envelopes import decode, message_views
 from footfall.operators.events import events
 from footfall.operators.locations import distinct_locations, located, with_location
+from footfall.operators.trailing import HOUR_BY_TEN_MINUTES, TrailingWindow
 from footfall.schemas import GROUP
 from footfall.streaming.stream import Queries, Stream
 
@@ -32,11 +33,11 @@ def _append(stream: Stream, rows: DataFrame, path: str) -> Queries:
 
 
 def write_increments(
-    stream: Stream, path: str, interval: timedelta = timedelta(seconds=10)
+    stream: Stream, path: str, period: timedelta = timedelta(seconds=10)
 ) -> Queries:
-    """The views that each interval adds per group, for consumers that sum their own periods."""
+    """The views that each period adds per group, for consumers that make their own sums."""
     views = stream.watermarked(message_views(stream.messages(), "arrived_at", *GROUP))
-    counts = count_views(views, _period(interval), *GROUP)
+    counts = count_views(views, _period(period), *GROUP)
     increments = counts.select(F.col("window.end").alias("interval_end"), *GROUP, "cnt")
     return _append(stream, increments, path)
 
@@ -85,7 +86,9 @@ def write_high_rate_addresses(stream: Stream, path: str, min_views: int = 10) ->
     values = views.where(non_empty("ipaddress")).unpivot(
         ["arrived_at", "ipaddress"], ["visitor_id", "products"], "field", "value"
     )
-    by_value = count_views(stream.watermarked(values), _period(MINUTE), "ipaddress", "field", "value")
+    by_value = count_views(
+        stream.watermarked(values), _period(MINUTE), "ipaddress", "field", "value"
+    )
     is_visitor = F.col("field") == "visitor_id"
     addresses = by_value.groupBy("window", "ipaddress").agg(
         F.sum(F.when(is_visitor, F.col("cnt"))).alias("views"),
@@ -103,22 +106,20 @@ def write_high_rate_addresses(stream: Stream, path: str, min_views: int = 10) ->
 
 
 def write_unique_visitors(
-    stream: Stream,
-    lookup: DataFrame,
-    path: str,
-    length: timedelta = HOUR,
-    slide: timedelta = 10 * MINUTE,
+    stream: Stream, lookup: DataFrame, path: str, window: TrailingWindow = HOUR_BY_TEN_MINUTES
 ) -> Queries:
     """Per sliding window and location: its views, and an estimate of their distinct visitors."""
     views = message_views(stream.messages(), "arrived_at", "visitor_id", "products")
+    length, slide = interval_text(window.length), interval_text(window.slide)
+    sketch = distinct_sketch(empty_to_null("visitor_id"))
     by_product = (
         stream.watermarked(views)
-        .groupBy(_period(slide), "products")
-        .agg(F.count("*").alias("views"), distinct_sketch(empty_to_null("visitor_id")).alias("sketch"))
+        .groupBy(_period(window.slide), "products")
+        .agg(F.count("*").alias("views"), sketch.alias("sketch"))
     )
     reach = (
         located(by_product, distinct_locations(lookup))
-        .groupBy(F.window("window", interval_text(length), interval_text(slide)), "location")
+        .groupBy(F.window("window", length, slide), "location")
         .agg(F.sum("views").alias("views"), distinct_estimate("sketch").alias("visitors_estimate"))
         .select(F.col("window.end").alias("window_end"), "location", "views", "visitors_estimate")
     )

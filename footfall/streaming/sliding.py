@@ -88,7 +88,8 @@ def _sum_panes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     while chunk := list(islice(batches, _ARROW_BATCHES_PER_SUM)):
         rows = pa.Table.from_batches(chunk)
-        sums = rows.group_by(["key", "pane", "aside"], use_threads=False).aggregate([("cnt", "sum")])
+        groups = rows.group_by(["key", "pane", "aside"], use_threads=False)
+        sums = groups.aggregate([("cnt", "sum")])
         latest = rows.group_by([], use_threads=False).aggregate([("arrived_at", "max")])
         both = pa.concat_tables([sums, latest], promote_options="default")
         yield from both.rename_columns(rows.column_names).to_batches()

@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import non_empty
-from footfall.functions.time import HOUR, MINUTE, interval_text, micros
+from footfall.functions.time import interval_text, micros
 from footfall.operators.envelopes import decode
 from footfall.operators.events import views
-from footfall.operators.trailing import TrailingWindow
+from footfall.operators.trailing import HOUR_BY_TEN_MINUTES, TrailingWindow
 from footfall.sinks.publish import Destination
 from footfall.storage.scratch import cached
 from footfall.streaming.stream import Queries, Stream
 
-HOUR_BEFORE = TrailingWindow(HOUR, 10 * MINUTE)
-
 
 def publish_spikes(
     stream: Stream,
     destination: Destination,
-    baseline: TrailingWindow = HOUR_BEFORE,
+    baseline: TrailingWindow = HOUR_BY_TEN_MINUTES,
     factor: int = 3,
     min_views: int = 5,
 ) -> Queries:
@@ -53,6 +51,7 @@ def _periods_with_baseline(stream: Stream, baseline: TrailingWindow) -> DataFram
     period, span = interval_text(baseline.slide), interval_text(baseline.length + baseline.slide)
     rows = views(decode(stream.messages(), ["products"]), "arrived_at", "products", outer=True)
     in_last_period = F.max_by("cnt", "period_start")
+    until_end = F.unix_micros("window.end") - F.unix_micros("period_start")
     return (
         stream.watermarked(rows)
         .groupBy(F.window("arrived_at", period), "products")
@@ -65,6 +64,6 @@ def _periods_with_baseline(stream: Stream, baseline: TrailingWindow) -> DataFram
             (F.sum("cnt") - in_last_period).alias("previous_hour"),
             F.min("first_arrival").alias("first_arrival"),
         )
-        .where(F.unix_micros("window.end") - F.unix_micros("period_start") == micros(baseline.slide))
+        .where(until_end == micros(baseline.slide))
         .select("period_start", "products", "cnt", "previous_hour", "first_arrival")
     )

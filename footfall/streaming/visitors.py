@@ -147,7 +147,8 @@ def _merge_batches(
         with cached(new):
             (latest,) = new.agg(F.unix_micros(F.max("arrived_at"))).first()
             if latest is not None:
-                merge(new.where("NOT tick").drop("tick"), F.lit(latest - micros(stream.delay)), batch)
+                settled = F.lit(latest - micros(stream.delay))
+                merge(new.where("NOT tick").drop("tick"), settled, batch)
         table.prune()
 
     return stream.for_each_batch(stream.with_ticks(rows), run)
