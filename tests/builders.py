@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 START = datetime(2025, 3, 31, 22, 0, tzinfo=UTC)
 
@@ -73,10 +74,19 @@ def envelope(envelope_id: int, seconds: float, *events: dict | None, **context:
     return (envelope_id, at(seconds), "web", list(events), context)
 
 
+def _table(name: str, rows: list[tuple]) -> pa.Table:
+    schema = pa.schema(ARROW_SCHEMAS[name])
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
+    """The rows as a DataFrame with the named table's columns."""
+    return spark.createDataFrame(_table(table, rows))
+
+
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
-    schema = pa.schema(ARROW_SCHEMAS[table])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
+    pq.write_table(_table(table, rows), path)
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:

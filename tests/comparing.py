@@ -8,8 +8,20 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from footfall.plans import catalog, counting
 from footfall.sources.tables import SCHEMAS
 
+# A query's name -> the DuckDB statement of its result.
+STATEMENTS = {
+    name.removesuffix("_SQL").lower(): statement
+    for module in catalog.MODULES
+    for name, statement in vars(module).items()
+    if name.endswith("_SQL")
+} | {
+    "statistics_from_sql": counting.ENRICH_WITH_LOCATION_SQL,
+    "sliding_counts_stream": counting.SLIDING_COUNTS_SQL,
+}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
@@ -36,8 +48,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     assert actual.columns == [row[0] for row in connection.sql("DESCRIBE expected").fetchall()]
     columns = ", ".join(map(_comparable, table.schema))
     for left, right in (("actual", "expected"), ("expected", "actual")):
-        difference = f"SELECT {columns} FROM {left} EXCEPT ALL SELECT {columns} FROM {right} LIMIT 5"
-        extra = connection.sql(difference).fetchall()
+        difference = f"SELECT {columns} FROM {left} EXCEPT ALL SELECT {columns} FROM {right}"
+        extra = connection.sql(f"{difference} LIMIT 5").fetchall()
         assert not extra, f"only in the {left} rows: {extra}"
 
 

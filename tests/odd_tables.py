@@ -21,6 +21,8 @@ PRODUCTS = [
 GENRES = [("7", "Jazz")] * 4 + [("7", "jazz "), ("8", "Jazz"), (None, None), ("", ""), ("9", None)]
 VISITORS = ["crawler"] * 5 + ["v1", "v2", "v3", "v4", "V1", "u1", " ", "", None]
 USERS = [None] * 30 + ["", "u1", "u2", "v2", "U1"]
+PAGES = ["home", "cart", "a\n", ""]
+EVENT_NAMES = ["productView"] * 3 + ["addToCart", "purchase", "Purchase", None]
 REFERERS = [
     None,
     "",
@@ -103,10 +105,10 @@ def _envelope(random: Random, seconds: float) -> dict:
             "genre": genre,
             "category": random.choice(["Music", "Music", "Sport", "", None]),
             "subCategory": random.choice(["Club", "Open air", "", None]),
-            random.choice(["pageName"] * 5 + ["pagename"]): random.choice(["home", "cart", "a\n", ""]),
+            random.choice(["pageName"] * 5 + ["pagename"]): random.choice(PAGES),
         }
         whole = {
-            "name": random.choice(["productView"] * 3 + ["addToCart", "purchase", "Purchase", None]),
+            "name": random.choice(EVENT_NAMES),
             "properties": random.choice([properties] * 20 + [None, {}]),
             "timestamp": random.choice(clocks),
         }
@@ -140,7 +142,8 @@ def _messages(random: Random) -> list[tuple]:
             partition = random.choice([0, 1])
             offsets[partition] += random.choice([1] * 8 + [2, 64])
             key = random.choice([None, b"", "vé".encode()])
-            row = (partition, offsets[partition], at(seconds) + timedelta(seconds=delay), key, value)
+            arrived_at = at(seconds) + timedelta(seconds=delay)
+            row = (partition, offsets[partition], arrived_at, key, value)
             rows += [row] * random.choice([1] * 9 + [3])
     rows += [(2, 0, at(-4000), None, b"first"), (3, 0, at(28_000), None, b"last")]
     random.shuffle(rows)
@@ -172,4 +175,5 @@ def _archive(random: Random) -> list[tuple]:
         }
         lines += [json.dumps(members)] * random.choice([1, 1, 2, 5])
     ids = random.sample(range(1000), len(lines))
-    return [(n, random.choice(["20250217", "20250218", "020"]), line) for n, line in zip(ids, lines)]
+    days = ["20250217", "20250218", "020"]
+    return [(n, random.choice(days), line) for n, line in zip(ids, lines)]

@@ -57,9 +57,11 @@ def test_unique_visitors_per_location(spark, data_dirs, data):
 def test_weekly_reach(spark, data_dirs, data):
     exact = f"""
         WITH {sql.HISTORY}
-        SELECT arrived_at::DATE + later::INT AS end_date, genre_id, count(*), count(DISTINCT visitor_id)
+        SELECT arrived_at::DATE + later::INT AS end_date, genre_id,
+               count(*), count(DISTINCT visitor_id)
         FROM product_views, range(7) AS days(later)
-        WHERE visitor_id <> '' AND genre_id <> '' AND end_date <= (SELECT max(arrived_at) FROM decoded)
+        WHERE visitor_id <> '' AND genre_id <> ''
+          AND end_date <= (SELECT max(arrived_at) FROM decoded)
         GROUP BY ALL"""
     estimates = visitors.approx_weekly_reach(spark, data_dirs[data]).collect()
     assert_close_counts(estimates, fetch(data_dirs[data], exact))
@@ -102,7 +104,8 @@ def test_lag_quantiles(spark, data_dirs, data):
     exact = f"""
         WITH {sql.TOPIC}
         SELECT account, clock, list_sort(list(epoch_us(arrived_at) // 1000 - declared::BIGINT))
-        FROM (SELECT account, 'collector' AS clock, arrived_at, collector_time AS declared FROM envelopes
+        FROM (SELECT account, 'collector' AS clock, arrived_at, collector_time AS declared
+              FROM envelopes
               UNION ALL SELECT account, 'device', arrived_at, device_time FROM flat)
         WHERE regexp_full_match(declared, '[0-9]{{13}}') GROUP BY ALL"""
     truth = {(account, clock): lags for account, clock, lags in fetch(data_dirs[data], exact)}
@@ -113,7 +116,8 @@ def test_lag_quantiles(spark, data_dirs, data):
         assert count == len(lags)
         assert quantiles == sorted(quantiles)
         for fraction, lag in zip((0.5, 0.95, 0.99), quantiles):
-            first, last, slack = bisect_left(lags, lag) + 1, bisect_right(lags, lag), 0.002 * count + 1
+            first, last = bisect_left(lags, lag) + 1, bisect_right(lags, lag)
+            slack = 0.002 * count + 1
             assert first <= last
             assert first - slack <= fraction * count <= last + slack
 

@@ -76,7 +76,8 @@ def test_buyers_outscore_others(spark, data_dirs, data):
 def test_purchase_scores_are_equal_without_earlier_purchases(spark, tmp_path):
     history = [envelope(n, n * DAY, view("p1"), visitorId=f"v{n % 3}") for n in range(20)]
     history.append(envelope(20, 20 * DAY, event("purchase", "p1"), visitorId="v1"))
-    result = predictions.purchase_propensity(spark, write_tables(tmp_path, envelope_history=history))
+    folder = write_tables(tmp_path, envelope_history=history)
+    result = predictions.purchase_propensity(spark, folder)
     assert len({row.score for row in result.collect()}) == 1
 
 
@@ -140,7 +141,9 @@ def test_segments_are_tight_clusters(spark, data_dirs, data):
     if not result:
         return
     axes = sorted(set().union(*counts.values()))
-    profiles = np.array([[counts[row.visitor_id][axis] / row.views for axis in axes] for row in result])
+    profiles = np.array(
+        [[counts[row.visitor_id][axis] / row.views for axis in axes] for row in result]
+    )
     segments = np.array([row.segment for row in result])
     distinct = len(np.unique(profiles, axis=0))
     assert set(segments) == set(range(min(8, distinct)))
@@ -162,13 +165,15 @@ def test_forecast_keeps_up_with_the_hourly_mean(spark, data_dirs, data):
             WHERE category <> '' AND arrived_at < day)
         SELECT grid.category, epoch(hour_start)::BIGINT,
                count(*) FILTER (date_trunc('hour', arrived_at) = hour_start),
-               count(*) FILTER (arrived_at < day) / (day - (SELECT min(arrived_at)::DATE FROM decoded))
+               count(*) FILTER (arrived_at < day)
+               / (day - (SELECT min(arrived_at)::DATE FROM decoded))
         FROM grid LEFT JOIN product_views v
             ON v.category = grid.category AND hour(arrived_at) = hour(hour_start)
         GROUP BY grid.category, hour_start, day"""
     truth = sorted(fetch(data_dirs[data], expected))
     result = predictions.hourly_views_forecast(spark, data_dirs[data])
-    rows = sorted(result.selectExpr("category", "unix_seconds(hour_start)", "actual", "forecast").collect())
+    columns = ("category", "unix_seconds(hour_start)", "actual", "forecast")
+    rows = sorted(result.selectExpr(*columns).collect())
     assert [row[:3] for row in rows] == [row[:3] for row in truth]
     assert all(0 <= row.forecast < float("inf") for row in rows)
     if data.startswith("sf"):

@@ -4,42 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from footfall.plans import (
-    archives,
-    audits,
-    counting,
-    decoding,
-    demand,
-    merges,
-    period_streams,
-    trailing_streams,
-    visitors,
-)
-from tests.comparing import assert_matches_sql
-
-MODULES = [
-    archives,
-    audits,
-    counting,
-    decoding,
-    demand,
-    merges,
-    period_streams,
-    trailing_streams,
-    visitors,
-]
-CASES = [
-    (getattr(module, name.removesuffix("_SQL").lower()), statement)
-    for module in MODULES
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
-] + [
-    (counting.statistics_from_sql, counting.ENRICH_WITH_LOCATION_SQL),
-    (trailing_streams.sliding_counts_stream, counting.SLIDING_COUNTS_SQL),
-]
+from footfall.plans.catalog import all_queries
+from tests.comparing import STATEMENTS, assert_matches_sql
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd", "empty"])
-@pytest.mark.parametrize(("query", "statement"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, data_dirs, data, query, statement):
-    assert_matches_sql(query(spark, data_dirs[data]), data_dirs[data], statement)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(spark, data_dirs, data, name):
+    result = all_queries()[name](spark, data_dirs[data])
+    assert_matches_sql(result, data_dirs[data], STATEMENTS[name])
