@@ -34,8 +34,8 @@ def recommend(envelopes: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.count("*").alias("taste"))
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("taste") + k)))
     )
-    # Summing decimals gives the same score, and so the same order, in any order of rows.
-    score = (weights[F.col("kind")] * F.col("taste") * F.col("share")).cast("decimal(28, 15)")
+    # Summing whole numbers gives the same score, and so the same order, in any order of rows.
+    score = (weights[F.col("kind")] * F.col("taste") * F.col("share") * 1e9).cast("bigint")
     scored = (
         reach.join(materialize(_ranked_shelves(shelved), "shelves"), [*_SHELF, "position"])
         .groupBy("visitor_id", "products")

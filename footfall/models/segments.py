@@ -20,20 +20,19 @@ from footfall.storage.scratch import cached, materialize
 def segment_visitors(envelopes: DataFrame, k: int = 8, starts: int = 2) -> DataFrame:
     """Each visitor's ``segment`` from 0 to ``k - 1``, by k-means over their profiles.
 
-    A profile is the share of a visitor's views in each subcategory. Equal profiles
-    are clustered as one weighted point, and the best of several ``starts`` is kept.
+    A profile is the share of a visitor's views in each subcategory. The best of
+    several ``starts`` is kept. Up to ``k`` different profiles get a segment each.
     """
     keys = ("visitor_id", "sub_category")
     named = views(envelopes, *keys).where(non_empty("visitor_id") & non_empty("sub_category"))
     with cached(count_views(named, *keys)) as counts:
         profiles = materialize(_profiles(counts), "profiles")
+    few = sorted(row.profile for row in profiles.select("profile").distinct().head(k + 1))
+    if len(few) <= k:
+        return profiles.select("visitor_id", _index_in(few).alias("segment"), "views")
     features = array_to_vector("profile").alias("features")
-    with cached(profiles.groupBy("profile").count().select("*", features)) as points:
-        few = sorted(row.profile for row in points.select("profile").head(k + 1))
-        if len(few) <= k:
-            return profiles.select("visitor_id", _index_in(few).alias("segment"), "views")
-        models = islice(_full_clusterings(points, k), starts)
-        best = min(models, key=lambda model: model.summary.trainingCost)
+    models = islice(_full_clusterings(profiles.select(features), k), starts)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     assigned = best.transform(profiles.select("visitor_id", "views", features))
     return assigned.select("visitor_id", F.col("prediction").alias("segment"), "views")
 
@@ -41,17 +40,16 @@ def segment_visitors(envelopes: DataFrame, k: int = 8, starts: int = 2) -> DataF
 def _full_clusterings(points: DataFrame, k: int) -> Iterator[KMeansModel]:
     """Clusterings from one seed after another, skipping those that leave a cluster empty.
 
-    Among few or very uneven points, k-means|| can start with fewer than ``k``
-    centres. From then on the start is ``k`` random points, which are all different.
+    Among few or very uneven points, k-means|| can find fewer than ``k`` centres to
+    start from. It then gets more sampling steps.
     """
-    start = "k-means||"
+    steps = 2
     for seed in count():
-        k_means = KMeans(k=k, seed=seed, initMode=start, weightCol="count", maxIter=100, tol=1e-3)
-        model = k_means.fit(points)
+        model = KMeans(k=k, seed=seed, initSteps=steps, maxIter=100, tol=1e-3).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             yield model
         else:
-            start = "random"
+            steps += k
 
 
 def _profiles(counts: DataFrame) -> DataFrame:

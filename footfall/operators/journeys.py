@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.text import empty_to_null, non_empty
+from footfall.functions.text import count_distinct_non_empty, non_empty
 from footfall.functions.time import MINUTE, WEEK, micros, week_start
 from footfall.functions.urls import referer_host
 from footfall.operators.counts import count_views
@@ -20,17 +20,17 @@ from footfall.operators.events import (
     events,
     views,
 )
-from footfall.operators.timelines import with_previous
+from footfall.operators.timelines import history_slices, with_previous
 from footfall.storage.scratch import materialize
 
 
-def _moves(steps: DataFrame, column: str, gap: timedelta) -> DataFrame:
+def _moves(steps: DataFrame, column: str, gap: timedelta, slices: list[Column]) -> DataFrame:
     """Count the visitors' moves from one value of ``column`` (``source``) to the next.
 
     ``source`` is null if no step came at most ``gap`` before.
     """
     known = steps.where(non_empty("visitor_id") & non_empty(column))
-    linked = with_previous(known, "visitor_id", EVENT_ORDER, F.struct("arrived_at", column))
+    linked = with_previous(known, "visitor_id", EVENT_ORDER, F.struct("arrived_at", column), slices)
     pause = F.unix_micros("arrived_at") - F.unix_micros("previous.arrived_at")
     source = F.when(pause <= micros(gap), F.col("previous")[column])
     return count_views(linked, source.alias("source"), F.col(column).alias("target"))
@@ -38,7 +38,8 @@ def _moves(steps: DataFrame, column: str, gap: timedelta) -> DataFrame:
 
 def page_moves(envelopes: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
     """Transitions from page to page, with entries from null and exits to null."""
-    moves = _moves(events(envelopes, "visitor_id", "page_name", *EVENT_ORDER), "page_name", gap)
+    steps = events(envelopes, "visitor_id", "page_name", *EVENT_ORDER)
+    moves = _moves(steps, "page_name", gap, history_slices(envelopes))
     source, target, count = F.col("source"), F.col("target"), F.col("cnt")
     nowhere = F.lit(None).cast("string")
     # A page's exits are the moves onto it less the moves off it.
@@ -60,7 +61,8 @@ def page_moves(envelopes: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
 
 def product_moves(envelopes: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
     """How often (``weight``) a view of ``source`` was followed by one of another ``target``."""
-    moves = _moves(views(envelopes, "visitor_id", "products", *EVENT_ORDER), "products", gap)
+    steps = views(envelopes, "visitor_id", "products", *EVENT_ORDER)
+    moves = _moves(steps, "products", gap, history_slices(envelopes))
     return moves.where(F.col("source") != F.col("target")).withColumnRenamed("cnt", "weight")
 
 
@@ -117,13 +119,9 @@ def attribute_purchases(
 ) -> DataFrame:
     """Purchases and buyers per outside host that last sent the visitor; null if none did."""
     host, visitor = F.col("host"), F.col("visitor_id")
-    parts = F.stack(
-        F.lit(2),
-        *(F.lit(False), F.when(~host.isin("", own_host) & (visitor != ""), host), F.lit(None)),
-        *(F.lit(True), F.lit(None), F.col("purchases")),
-    )
-    # A touch sorts before the purchases of the same instant, which may be credited to it.
-    timeline = materialize(
+    is_touch = ~host.isin("", own_host) & (visitor != "")
+    touch = F.when(is_touch, F.struct("envelope_id", "arrived_at", host))
+    instants = materialize(
         envelopes.select(
             F.coalesce(context_field("visitor_id"), F.lit("")).alias("visitor_id"),
             "arrived_at",
@@ -131,19 +129,20 @@ def attribute_purchases(
             referer_host(context_field("referer")).alias("host"),
             count_events(PURCHASE).alias("purchases"),
         )
-        .select("visitor_id", "arrived_at", "envelope_id", parts.alias("buys", "touch", "bought"))
-        .where("touch IS NOT NULL OR bought > 0"),
+        .where(is_touch | (F.col("purchases") > 0))
+        .groupBy(visitor, "arrived_at")
+        .agg(F.max(touch).alias("touch"), F.sum("purchases").alias("purchases")),
         "touches",
     )
-    touch = F.when(~F.col("buys"), F.struct("arrived_at", "touch"))
-    linked = with_previous(timeline, "visitor_id", ["arrived_at", "buys", "envelope_id"], touch)
-    age = F.unix_micros("arrived_at") - F.unix_micros("previous.arrived_at")
+    latest = F.coalesce("touch", "previous")
+    age = F.unix_micros("arrived_at") - F.unix_micros(latest["arrived_at"])
     return (
-        linked.where("buys")
-        .groupBy(F.when(age <= micros(lookback), F.col("previous.touch")).alias("host"))
+        with_previous(instants, "visitor_id", ["arrived_at"], F.col("touch"))
+        .where("purchases > 0")
+        .groupBy(F.when(age <= micros(lookback), latest["host"]).alias("host"))
         .agg(
-            F.sum("bought").alias("purchases"),
-            F.count_distinct(empty_to_null(visitor)).alias("buyers"),
+            F.sum("purchases").alias("purchases"),
+            count_distinct_non_empty(visitor).alias("buyers"),
         )
     )
 

@@ -14,29 +14,51 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.functions.time import MINUTE, floor_div, micros, period_number
+from footfall.functions.time import MINUTE, floor_div, micros, period_number, period_start
 
 _SLICE = MINUTE
+_CROWDED_SHARE = 0.01
+_ENVELOPES_PER_SLICE = 1024
 
 
-def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: Column) -> DataFrame:
+def history_slices(envelopes: DataFrame) -> list[Column]:
+    """Slices for ``with_previous`` that follow the order of arrival time and envelope id.
+
+    A slice is a minute. The at most 100 minutes that may hold 1% of all envelopes
+    each, as a burst or a flood of copies would, are cut by instant and id instead.
+    """
+    time = F.unix_micros("arrived_at")
+    minute = F.unix_micros(period_start("arrived_at", _SLICE))
+    minutes = envelopes.select(minute.alias("minute"))
+    is_crowded = minute.isin(minutes.freqItems(["minute"], _CROWDED_SHARE).first()[0])
+    return [
+        F.when(is_crowded, time).otherwise(minute),
+        F.when(is_crowded, floor_div(F.col("envelope_id"), _ENVELOPES_PER_SLICE)).otherwise(0),
+    ]
+
+
+def with_previous(
+    rows: DataFrame, key: str, order: Sequence[str], value: Column, slices: Sequence[Column] = ()
+) -> DataFrame:
     """Add ``previous``: the last non-null ``value`` among the key's earlier rows.
 
-    ``order`` starts with a timestamp and has no ties among a key's rows that have a value.
+    ``order`` starts with a timestamp and has no ties among a key's rows. ``slices``
+    must rise with it, and are by default the minutes of that timestamp.
     """
+    cuts = {f"slice{n}": cut for n, cut in enumerate(slices or [period_number(order[0], _SLICE)])}
     earlier = (Window.unboundedPreceding, -1)
-    in_slice = Window.partitionBy(key, "slice").orderBy(*order).rowsBetween(*earlier)
-    across_slices = Window.partitionBy(key).orderBy("slice").rowsBetween(*earlier)
-    sliced = rows.withColumn("slice", period_number(order[0], _SLICE)).repartition(key, "slice")
+    in_slice = Window.partitionBy(key, *cuts).orderBy(*order).rowsBetween(*earlier)
+    across_slices = Window.partitionBy(key).orderBy(*cuts).rowsBetween(*earlier)
+    sliced = rows.withColumns(cuts).repartition(key, *cuts)
     position = F.when(value.isNotNull(), F.struct(*order))
     inherited = (
-        sliced.groupBy(key, "slice")
+        sliced.groupBy(key, *cuts)
         .agg(F.max_by(value, position).alias("closing"))
-        .select(key, "slice", F.last("closing", True).over(across_slices).alias("inherited"))
+        .select(key, *cuts, F.last("closing", True).over(across_slices).alias("inherited"))
     )
     return (
         sliced.withColumn("previous", F.last(value, True).over(in_slice))
-        .join(inherited, [key, "slice"], "left")
+        .join(inherited, [key, *cuts], "left")
         .select(*rows.columns, F.coalesce("previous", "inherited").alias("previous"))
     )
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -41,3 +43,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     if is_single_machine(spark):
         return cores
     return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so executors need not install the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

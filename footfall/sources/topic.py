@@ -16,7 +16,8 @@ from footfall.storage import files
 # The topic that trackers send their envelopes to.
 TRACKING_TOPIC = "tracking_events"
 
-_SMALL_INPUT_BYTES_PER_CORE = 4 * 2**20
+# Spark reads at least 4 MB per task, so below this half of the cores would be idle.
+_SMALL_INPUT_BYTES_PER_CORE = 2 * 2**20
 _STORED_BYTES_PER_TASK = 2**19
 
 

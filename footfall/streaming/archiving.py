@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.time import DAY, interval_text, utc_date
 from footfall.operators.envelopes import message_key
 from footfall.schemas import MESSAGE
+from footfall.session import ship_with_tasks
 from footfall.sinks.archive import archive_messages
 from footfall.streaming.stream import Queries, Stream
 
+ship_with_tasks(__name__)
+
+_POSITION = ["log_partition", "log_offset"]
+
 
 def archive_views(stream: Stream, archive: str, quarantine: str) -> Queries:
     """Append each view exactly once to the daily archive, and set malformed messages aside."""
@@ -32,9 +39,10 @@ def land_messages(stream: Stream, path: str, remember: timedelta = DAY) -> Queri
     """
     fresh = (
         stream.messages()
+        .mapInArrow(_first_deliveries, MESSAGE)
         .withColumn("landed_at", F.current_timestamp())
         .withWatermark("landed_at", interval_text(remember))
-        .dropDuplicatesWithinWatermark(["log_partition", "log_offset"])
+        .dropDuplicatesWithinWatermark(_POSITION)
         .drop("landed_at")
         .select("*", message_key(), utc_date("arrived_at").alias("arrival_date"))
     )
@@ -43,6 +51,16 @@ def land_messages(stream: Stream, path: str, remember: timedelta = DAY) -> Queri
     return stream.run({"query": writer}, settings)
 
 
+def _first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the copies within each Arrow batch.
+
+    Streaming deduplication combines nothing before its shuffle, so a flood of one
+    message would otherwise reach a single task in full.
+    """
+    for batch in batches:
+        yield batch.filter(pa.array(~batch.select(_POSITION).to_pandas().duplicated()))
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The messages that ``land_messages`` has written."""
     return spark.read.schema(f"{MESSAGE}, message_key string, arrival_date date").parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,6 +23,8 @@ from footfall.storage.scratch import cached
 from footfall.streaming.stream import Queries, Stream
 from footfall.streaming.trailing_counts import view_steps
 
+log = logging.getLogger(__name__)
+
 
 def publish_located_counts(
     stream: Stream,
@@ -54,14 +57,19 @@ def publish_located_counts(
         found = reduce(DataFrame.union, [located(*part) for part in parts])
         destination.publish(expand(found.withColumn("message", count_message()), window), batch)
         missed = reduce(DataFrame.union, [unlocated(*part) for part in parts])
-        write_batch(_skipped_report(missed, window), skipped, batch)
+        write_batch(_skipped_report(missed, window).hint("rebalance"), skipped, batch)
 
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            first, last = rows.agg(F.min("first_window"), F.max("last_window")).first()
-            write_quarantine(rows.select("aside"), quarantine, batch)
-            if first is not None:
-                publish(viewed(rows.drop("aside")), range(first, last + 1), batch)
+            first, last, rejects = rows.agg(
+                F.min("first_window"), F.max("last_window"), F.count("aside")
+            ).first()
+            due = range(0) if first is None else range(first, last + 1)
+            log.info("batch %s: %d windows closed, %d messages rejected", batch, len(due), rejects)
+            if rejects:
+                write_quarantine(rows.select("aside"), quarantine, batch)
+            if due:
+                publish(viewed(rows.drop("aside")), due, batch)
 
     writers = {"counts": stream.writer(view_steps(stream, GROUP, window, rejection()), write)}
     if archive:

@@ -13,14 +13,12 @@ State is kept per *shard*, a hash bucket of keys, which are advanced together.
 from __future__ import annotations
 
 import io
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,11 +26,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from footfall.functions.time import micros
 from footfall.operators.trailing import TrailingWindow
 from footfall.schemas import text_struct
-from footfall.session import shuffle_partitions
-from footfall.streaming.stream import Stream
+from footfall.session import ship_with_tasks, shuffle_partitions
+from footfall.streaming.stream import Mode, Stream
 
-# The functions that run in tasks travel with the query, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _SHARDS_PER_TASK = 8
 _ARROW_BATCHES_PER_SUM = 50
@@ -66,9 +63,16 @@ def sliding_steps(
     shards = int(stream.remember("shards", shuffle_partitions(stream.spark) * _SHARDS_PER_TASK))
     key = F.to_json(F.struct(*keys), {"ignoreNullFields": "true"}).alias("key")
     panes = rows.select(key, window.pane("arrived_at"), "aside", "cnt", "arrived_at")
+    sums = panes.mapInArrow(_sum_panes, _PANES)
+    if not keep_idle:
+        sums = sums.where("cnt IS DISTINCT FROM 0 OR aside IS NOT NULL")
+    if stream.mode is not Mode.LIVE:
+        # A backlog can span thousands of panes and tasks, each with a row of the hot key.
+        spread = sums.repartition(shuffle_partitions(stream.spark), "key", "pane", "aside")
+        sums = spread.mapInArrow(_sum_panes, _PANES)
     counter = _SlidingCounter(window.size, micros(window.slide), keep_idle)
     steps = (
-        stream.watermarked(panes.mapInArrow(_sum_panes, _PANES))
+        stream.watermarked(sums)
         .where(F.col("arrived_at").isNull())
         .withColumn("shard", F.pmod(F.xxhash64("key", "aside"), F.lit(shards)))
         .groupBy("shard")
@@ -88,7 +92,8 @@ def _sum_panes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     while chunk := list(islice(batches, _ARROW_BATCHES_PER_SUM)):
         rows = pa.Table.from_batches(chunk)
-        groups = rows.group_by(["key", "pane", "aside"], use_threads=False)
+        counted = rows.filter(rows["key"].is_valid())
+        groups = counted.group_by(["key", "pane", "aside"], use_threads=False)
         sums = groups.aggregate([("cnt", "sum")])
         latest = rows.group_by([], use_threads=False).aggregate([("arrived_at", "max")])
         both = pa.concat_tables([sums, latest], promote_options="default")

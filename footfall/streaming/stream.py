@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,7 @@ _STATE_ON_DISK = {
 }
 
 Queries = list[StreamingQuery]
+Writers = Mapping[str, DataStreamWriter]
 BatchAction = Callable[[DataFrame, str], None]
 
 
@@ -53,8 +56,9 @@ class Stream:
 
     Windows go by arrival time and close ``delay`` after their end. Time advances
     with the messages and with *ticks*, rows that carry nothing but a time: one at
-    the end of a ``FINAL`` run and, with ``wall_clock``, one every second, so that
-    windows also close while the topic is silent.
+    the end of a ``FINAL`` run and, with ``wall_clock``, one in every ``LIVE`` batch,
+    so that windows also close while the topic is silent. ``wall_clock`` cannot be
+    changed on an existing checkpoint.
     """
 
     spark: SparkSession
@@ -79,8 +83,12 @@ class Stream:
         closing = self.spark.readStream.text(self._tick_folder)
         ticks = closing.select(F.timestamp_micros(F.col("value").cast("bigint")))
         if self.wall_clock:
-            seconds = self.spark.readStream.load(format="rate", numPartitions=1)
-            ticks = ticks.union(seconds.select("timestamp"))
+            # A checkpoint needs the same sources in every mode, so this one is only muted.
+            beats = self.spark.readStream.load(
+                format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
+            )
+            beats = beats.where(F.lit(self.mode is Mode.LIVE))
+            ticks = ticks.union(beats.select(F.current_timestamp()))
         return rows.withColumn("tick", F.lit(False)).unionByName(
             ticks.toDF("arrived_at").withColumn("tick", F.lit(True)), allowMissingColumns=True
         )
@@ -114,9 +122,7 @@ class Stream:
         """Run a single query with ``writer(rows, action)``."""
         return self.run({"query": self.writer(rows, action)})
 
-    def run(
-        self, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, str] | None = None
-    ) -> Queries:
+    def run(self, writers: Writers, settings: Mapping[str, str] | None = None) -> Queries:
         """Start one query per named writer. Unless the mode is ``LIVE``, wait for their end.
 
         ``settings`` apply to these queries where the session leaves them unset.
@@ -124,22 +130,27 @@ class Stream:
         if self.mode is not Mode.FINAL and files.exists(self.spark, f"{self._tick_folder}/end"):
             raise RuntimeError(f"a final run has used up the checkpoint {self.checkpoint}")
         partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
-
-        def start(**trigger: object) -> Queries:
-            with default_settings(self.spark, {**_STATE_ON_DISK, **partitions, **(settings or {})}):
-                return [
-                    writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
-                    for name, writer in writers.items()
-                ]
-
+        start = partial(self._start, writers, {**_STATE_ON_DISK, **partitions, **(settings or {})})
         if self.mode is Mode.LIVE:
             return start(processingTime=interval_text(self.interval))
         if self.mode is Mode.FINAL:
+            # The closing tick must not be read before the last of several batches.
             if self.source.throttled:
                 await_all(start(availableNow=True))
             files.write_text_once(self.spark, self._tick_folder, "end", str(END_OF_TIME))
         return await_all(start(availableNow=True))
 
+    def _start(self, writers: Writers, settings: Mapping[str, str], **trigger: object) -> Queries:
+        """Start all the queries or, if one of them cannot start, none."""
+        queries = []
+        with default_settings(self.spark, settings), ExitStack() as on_error:
+            for name, writer in writers.items():
+                location = f"{self.checkpoint}/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
+                on_error.callback(queries[-1].stop)
+            on_error.pop_all()
+        return queries
+
     @property
     def _tick_folder(self) -> str:
         return f"{self.checkpoint}/ticks"

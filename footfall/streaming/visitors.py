@@ -7,7 +7,6 @@ it with DataFrame code that spreads a visitor over the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall.functions.text import empty_to_null, non_empty
 from footfall.functions.time import HOUR, MINUTE, micros, period_number
 from footfall.operators.envelopes import decode
-from footfall.operators.events import PURCHASE, events
+from footfall.operators.events import PURCHASE, events, views
 from footfall.operators.timelines import recent_activity, with_session
 from footfall.sinks.publish import Destination
 from footfall.storage.scratch import cached
@@ -25,6 +24,7 @@ from footfall.streaming.stream import Queries, Stream
 
 _PAIR = ("visitor_id", "products")
 _POSITION = ("log_partition", "log_offset", "event_index")
+_STRETCH = 10 * MINUTE
 
 _OPEN_SESSIONS = (
     "visitor_id string, session_start timestamp, session_end timestamp, products string, "
@@ -36,6 +36,15 @@ _RECENT_EVENTS = (
 )
 
 
+def _settled(stream: Stream, rows: DataFrame, time: str) -> Column:
+    """The rows' latest time less the stream's delay, in epoch microseconds.
+
+    Whatever arrived before that is taken to have been read.
+    """
+    (latest,) = rows.agg(F.unix_micros(F.max(time))).first()
+    return F.lit(latest).cast("bigint") - micros(stream.delay)
+
+
 def publish_sessions(
     stream: Stream, destination: Destination, gap: timedelta = 30 * MINUTE
 ) -> Queries:
@@ -48,11 +57,15 @@ def publish_sessions(
     session = ("visitor_id", "session_start", "session_end")
     totals = [F.sum(name).alias(name) for name in ("messages", "views")]
 
-    def merge(new: DataFrame, settled: Column, batch: str) -> None:
-        is_over = F.unix_micros("session_end") + micros(gap) < settled
-        spans = _spans(new.where(non_empty("visitor_id")), gap).unionByName(open_sessions.read())
-        widened = with_session(spans, "visitor_id", gap)
-        with cached(widened.groupBy(*session, "products").agg(*totals)) as by_product:
+    def merge(entries: DataFrame, batch: str) -> None:
+        if open_sessions.holds(batch):
+            return
+        spans = _spans(entries, gap).unionByName(open_sessions.read())
+        widened = with_session(spans.where(non_empty("visitor_id")), "visitor_id", gap)
+        by_product = widened.groupBy(*session, "products").agg(*totals)
+        with cached(spans), cached(by_product):
+            settled = _settled(stream, spans, "session_end")
+            is_over = F.unix_micros("session_end") + micros(gap) < settled
             ended = (
                 by_product.where(is_over)
                 .groupBy(*session)
@@ -60,25 +73,25 @@ def publish_sessions(
             )
             destination.publish(ended, batch)
             open_sessions.replace(by_product.where(~is_over), batch)
+        open_sessions.prune(keep=2)
 
     decoded = decode(stream.messages(), _PAIR)
-    entries = events(decoded, *_PAIR, "arrived_at", "event_index", "is_view", outer=True)
-    rows = entries.withColumn("is_first", F.coalesce("event_index", F.lit(0)) == 0)
-    return _merge_batches(stream, rows.where("is_first OR is_view"), open_sessions, merge)
+    entries = views(decoded, *_PAIR, "arrived_at", "event_index", outer=True)
+    return stream.for_each_batch(stream.with_ticks(entries), merge)
 
 
 def _spans(entries: DataFrame, gap: timedelta) -> DataFrame:
-    """Events summed per visitor, viewed product and stretch of time too short to hold a gap."""
-    viewed = F.when(F.col("is_view"), empty_to_null("products")).alias("products")
+    """Totals per visitor, viewed product and period too short to hold a gap."""
+    product = empty_to_null("products").alias("products")
     return (
-        entries.groupBy("visitor_id", viewed, period_number("arrived_at", gap).alias("stretch"))
+        entries.groupBy("visitor_id", product, period_number("arrived_at", gap).alias("period"))
         .agg(
             F.min("arrived_at").alias("session_start"),
             F.max("arrived_at").alias("session_end"),
-            F.count_if("is_first").alias("messages"),
-            F.count_if("is_view").alias("views"),
+            F.count_if(F.coalesce("event_index", F.lit(0)) == 0).alias("messages"),
+            F.count("event_index").alias("views"),
         )
-        .drop("stretch")
+        .drop("period")
     )
 
 
@@ -92,22 +105,21 @@ def publish_views_before_purchases(
     recent = VersionedTable(stream.spark, f"{stream.checkpoint}/events", _RECENT_EVENTS)
     time, unreported = F.unix_micros("arrived_at"), F.col("unreported")
 
-    def merge(new: DataFrame, settled: Column, batch: str) -> None:
-        known = new.unionByName(recent.read())
-        is_due = unreported & (time < settled)
-        with cached(_events_of_buyers(known, is_due)) as relevant:
-            activity = recent_activity(relevant, _PAIR, F.col("is_view"), is_due, lookback)
-            purchases = relevant.where(is_due).join(activity, [*_PAIR, "arrived_at"])
-            matched = purchases.select(
-                *_POSITION,
-                *_PAIR,
-                F.col("arrived_at").alias("purchased_at"),
-                F.col("hits").alias("views"),
-                F.col("first_hit_at").alias("first_view_at"),
-            )
-            destination.publish(matched, batch)
-        kept = known.where(time >= settled - micros(lookback))
-        recent.replace(kept.withColumn("unreported", unreported & ~is_due), batch)
+    def merge(new: DataFrame, batch: str) -> None:
+        if recent.holds(batch):
+            return
+        distinct = (
+            new.unionByName(recent.read().withColumn("tick", F.lit(False)))
+            .groupBy(*_POSITION, *_PAIR, "arrived_at", "is_view", "tick")
+            .agg(F.every(unreported).alias("unreported"))
+        )
+        with cached(distinct):
+            known, settled = distinct.where("NOT tick"), _settled(stream, distinct, "arrived_at")
+            is_due = unreported & (time < settled)
+            destination.publish(_with_earlier_views(known, is_due, lookback), batch)
+            kept = known.where(time >= settled - micros(lookback))
+            recent.replace(kept.withColumn("unreported", unreported & ~is_due), batch)
+        recent.prune(keep=2)
 
     decoded = decode(stream.messages(), [*_PAIR, "event_name"])
     rows = (
@@ -117,38 +129,26 @@ def publish_views_before_purchases(
         .where("is_view OR unreported")
         .drop("event_name")
     )
-    return _merge_batches(stream, rows, recent, merge)
+    return stream.for_each_batch(stream.with_ticks(rows), merge)
 
 
-def _events_of_buyers(known: DataFrame, is_due: Column) -> DataFrame:
-    """Each event, once, of the visitors and products that have a purchase to report."""
-    return (
-        known.join(known.where(is_due).select(*_PAIR).distinct(), list(_PAIR), "left_semi")
-        .groupBy(*_POSITION, *_PAIR, "arrived_at", "is_view")
-        .agg(F.every("unreported").alias("unreported"))
-    )
-
-
-def _merge_batches(
-    stream: Stream,
-    rows: DataFrame,
-    table: VersionedTable,
-    merge: Callable[[DataFrame, Column, str], None],
-) -> Queries:
-    """Call ``merge(new rows, settled, batch name)`` on each micro-batch that the table lacks.
+def _with_earlier_views(known: DataFrame, is_due: Column, lookback: timedelta) -> DataFrame:
+    """The due purchases among the events, each with the number and the first of its views.
 
-    ``settled`` is the batch's latest arrival or tick less the stream's delay, in
-    epoch microseconds: what arrived before it is taken to have been read.
+    Most views lead to no purchase and are left out first. That join is also by
+    stretch of time, which splits a visitor who keeps viewing one product.
     """
-
-    def run(new: DataFrame, batch: str) -> None:
-        if table.holds(batch):
-            return
-        with cached(new):
-            (latest,) = new.agg(F.unix_micros(F.max("arrived_at"))).first()
-            if latest is not None:
-                settled = F.lit(latest - micros(stream.delay))
-                merge(new.where("NOT tick").drop("tick"), settled, batch)
-        table.prune()
-
-    return stream.for_each_batch(stream.with_ticks(rows), run)
+    purchases = known.where(is_due)
+    stretch = period_number("arrived_at", _STRETCH)
+    earliest = F.timestamp_micros(F.unix_micros("arrived_at") - micros(lookback))
+    stretches = F.sequence(period_number(earliest, _STRETCH), stretch)
+    reached = purchases.select(*_PAIR, F.explode(stretches).alias("stretch")).distinct()
+    relevant = known.withColumn("stretch", stretch).join(reached, reached.columns, "left_semi")
+    activity = recent_activity(relevant, _PAIR, F.col("is_view"), is_due, lookback)
+    return purchases.join(activity, [*_PAIR, "arrived_at"]).select(
+        *_POSITION,
+        *_PAIR,
+        F.col("arrived_at").alias("purchased_at"),
+        F.col("hits").alias("views"),
+        F.col("first_hit_at").alias("first_view_at"),
+    )

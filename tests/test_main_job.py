@@ -161,8 +161,9 @@ def test_a_live_job_closes_windows_by_the_wall_clock_while_the_topic_is_silent(j
     now = (datetime.now(UTC) - START) // SECOND
     job.send(message(0, now, body(view("p1"))))
     stream = job.stream(Mode.LIVE, interval=SECOND, wall_clock=True)
-    (query,) = job.run(stream, window=TrailingWindow(3 * SECOND, SECOND))
-    (job.root / "lookup.txt").write_text("p1,Changed after the start")
+    window = TrailingWindow(3 * SECOND, SECOND)
+    (query,) = job.run(stream, window=window)
+    (job.root / "lookup.txt").write_text("p1,Arena")
     try:
         deadline = time.monotonic() + 120
         while len(job.published()) < 3 and time.monotonic() < deadline:
@@ -171,6 +172,10 @@ def test_a_live_job_closes_windows_by_the_wall_clock_while_the_topic_is_silent(j
         query.stop()
     assert job.published() == [(now + later, "Hall", 1) for later in (1, 2, 3)]
 
+    job.send(message(1, now + 600, body(view("p1"))))
+    job.run(job.stream(Mode.FINAL, wall_clock=True), window=window)
+    assert job.published()[3:] == [(now + later, "Arena", 1) for later in (601, 602, 603)]
+
 
 def test_the_wall_clock_is_refused_for_a_throttled_source(job):
     with pytest.raises(ValueError, match="overtake"):

@@ -98,7 +98,10 @@ def test_the_last_week_does_not_influence_predictions(spark, data_dirs, tmp_path
         return {row[:-1]: row[-1] for row in rows}
 
     changed = predicted(write_tables(tmp_path, envelope_history=blanked))
-    assert changed and changed == pytest.approx(predicted(data_dirs["odd"]), rel=1e-9)
+    assert changed and changed == {
+        key: pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+        for key, value in predicted(data_dirs["odd"]).items()
+    }
 
 
 @on_all_data
@@ -155,6 +158,16 @@ def test_segments_are_tight_clusters(spark, data_dirs, data):
     assert own.sum() <= 0.65 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_all_segments_are_used_even_if_most_profiles_are_nearly_equal(spark, tmp_path):
+    tastes = [["Club"] * (150 + n) + ["Opera"] for n in range(7)] + [["Derby"], ["Circus"]] * 40
+    history = [
+        envelope(n, 0, *[view("p1", subCategory=name) for name in viewed], visitorId=f"v{n}")
+        for n, viewed in enumerate(tastes)
+    ]
+    result = predictions.visitor_segments(spark, write_tables(tmp_path, envelope_history=history))
+    assert {row.segment for row in result.collect()} == set(range(8))
+
+
 @on_all_data
 def test_forecast_keeps_up_with_the_hourly_mean(spark, data_dirs, data):
     expected = f"""

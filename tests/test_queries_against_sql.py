@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from footfall.plans.catalog import all_queries
 from tests.comparing import STATEMENTS, assert_matches_sql
 
+DATA = ["sf0.01", "odd", "empty"]
+
+
+@pytest.fixture(scope="module", params=STATEMENTS)
+def comparisons(request, spark, data_dirs) -> dict[str, Future]:
+    """One query's comparison on each data set. They run side by side to save time."""
+    query, statement = all_queries()[request.param], STATEMENTS[request.param]
+
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(query(spark.newSession(), data_dir), data_dir, statement)
+
+    with ThreadPoolExecutor() as pool:
+        return {data: pool.submit(compare, data_dirs[data]) for data in DATA}
+
 
-@pytest.mark.parametrize("data", ["sf0.01", "odd", "empty"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dirs, data, name):
-    result = all_queries()[name](spark, data_dirs[data])
-    assert_matches_sql(result, data_dirs[data], STATEMENTS[name])
+@pytest.mark.parametrize("data", DATA)
+def test_query_matches_its_sql(comparisons, data):
+    comparisons[data].result()
