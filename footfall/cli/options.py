@@ -122,6 +122,7 @@ OPTIONS = {
     "loads": Option("into how many loads to cut the history", int),
     "factor": Option("how many times the earlier rate a spike exceeds", int),
     "min_views": Option("fewest views worth reporting", int),
+    "statement": Option("Spark SQL to run"),
     "own_host": Option("the shop's own host name"),
     "delimiter": Option("text between two fields"),
 }

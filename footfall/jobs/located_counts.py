@@ -44,9 +44,11 @@ def publish_located_totals(
         counts = summary.where(F.col("cnt") > 0).drop("rejection")
         destination.publish(located(counts, lookup).withColumn("message", count_message()), batch)
         write_batch(unlocated(counts, lookup), skipped, batch)
-        write_quarantine(summary.select("rejection"), quarantine, batch)
+        write_quarantine(summary.select("rejection").dropna(), quarantine, batch)
 
 
 def quarantine_messages(messages: DataFrame, quarantine: str, batch: str) -> None:
     """Write every malformed delivery, with its original bytes, to the folder ``quarantine``."""
-    write_quarantine(decode(messages, []).select(rejection()), quarantine, batch)
+    rejections = decode(messages, []).where("NOT well_formed").select(rejection())
+    # Rejects are rare, so without rebalancing every task would leave a tiny file.
+    write_quarantine(rejections.hint("rebalance"), quarantine, batch)

@@ -19,10 +19,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.rows import stacked
 from footfall.operators.ranking import top_k
 from footfall.storage.scratch import materialize, temporary_tables
 
-_PAIR = ["products", "other_products"]
+_PAIR = ("products", "other_products")
 _TIER_RATIO = 8.0
 
 
@@ -42,7 +43,7 @@ def co_viewed(
         if tiers:
             heavy_edges = table(edges.join(heavy, "visitor_id").drop("visitor_id"))
             pairs = _plus_heavy(pairs, heavy_edges)
-        mirrored = F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR)
+        mirrored = stacked(_PAIR, _PAIR[::-1]).alias(*_PAIR)
         best = _best(pairs.select(mirrored, "shared"), k, min_shared)
         for tier in tiers:
             best = table(best)

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.rows import stacked
 from footfall.functions.text import count_distinct_non_empty, non_empty
 from footfall.functions.time import MINUTE, WEEK, micros, week_start
 from footfall.functions.urls import referer_host
@@ -43,11 +44,10 @@ def page_moves(envelopes: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
     source, target, count = F.col("source"), F.col("target"), F.col("cnt")
     nowhere = F.lit(None).cast("string")
     # A page's exits are the moves onto it less the moves off it.
-    entries = F.stack(
-        F.lit(3),
-        *(source, target, count),
-        *(target, nowhere, count),
-        *(source, nowhere, F.when(source.isNotNull(), -count)),
+    entries = stacked(
+        (source, target, count),
+        (target, nowhere, count),
+        (source, nowhere, F.when(source.isNotNull(), -count)),
     )
     from_page_total = F.sum("transitions").over(Window.partitionBy("from_page"))
     return (
@@ -77,10 +77,9 @@ def funnel(envelopes: DataFrame) -> DataFrame:
     pair = ["visitor_id", "products"]
     name, position, cart = F.col("event_name"), F.struct(*EVENT_ORDER), F.col("cart")
     # An event can be a view and a cart event at once.
-    roles = F.stack(
-        F.lit(2),
-        *(F.lit(None), F.when(F.col("is_view"), position), F.when(name == PURCHASE, position)),
-        *(F.when(name == ADD_TO_CART, position), F.lit(None), F.lit(None)),
+    roles = stacked(
+        (F.lit(None), F.when(F.col("is_view"), position), F.when(name == PURCHASE, position)),
+        (F.when(name == ADD_TO_CART, position), F.lit(None), F.lit(None)),
     )
     marks = materialize(
         events(envelopes, *pair, *EVENT_ORDER, "event_name", "is_view")

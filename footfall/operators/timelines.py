@@ -14,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.functions.rows import stacked
 from footfall.functions.time import MINUTE, floor_div, micros, period_number, period_start
 
 _SLICE = MINUTE
@@ -100,7 +101,7 @@ def recent_activity(
         return [F.sum("hits").over(frame).alias("hits"), F.min("first").over(frame).alias("first")]
 
     time, at, no = F.unix_micros("arrived_at"), F.col("at"), F.lit(False)
-    marks = F.stack(F.lit(2), *(time, is_hit, no, asks), *(time - micros(lookback), no, asks, no))
+    marks = stacked((time, is_hit, no, asks), (time - micros(lookback), no, asks, no))
     instants = (
         rows.select(*keys, marks.alias("at", "hit", "opens", "closes"))
         .where("hit OR opens OR closes")

@@ -20,6 +20,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.rows import stacked
 from footfall.functions.time import HOUR, floor_div, micros, period_number
 from footfall.operators.counts import count_views
 from footfall.operators.ranking import top_k
@@ -68,7 +69,7 @@ def count_steps(views: DataFrame, keys: Sequence[str], window: TrailingWindow) -
     """
     count, pane = F.col("cnt"), F.col("pane")
     next_block = (floor_div(pane, window.size) + 1) * window.size
-    edges = F.stack(F.lit(3), *(pane, count), *(next_block, count), *(pane + window.size, -count))
+    edges = stacked((pane, count), (next_block, count), (pane + window.size, -count))
     in_block = Window.partitionBy(*keys, "block").orderBy("first_window")
     block_stop = (F.col("block") + 1) * window.size
     next_step = F.coalesce(F.lead("first_window").over(in_block), block_stop)

@@ -43,11 +43,16 @@ FROM counts JOIN lookup ON products = product WHERE location <> ''
 """
 
 
-def statistics_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the stored views and the lookup as tables, and answer the statistic in Spark SQL."""
+def statistics_from_sql(
+    spark: SparkSession, data_dir: str, statement: str = STATISTICS_STATEMENT
+) -> DataFrame:
+    """Answer Spark SQL over the stored views and the lookup; by default, the located counts.
+
+    The tables are named MT_EVENT_INCREMENT and MT_TABLE_PRODUCTLOCATION.
+    """
     tables = Tables(spark, data_dir)
     register_tables(flat_views(tables.history()), tables.lookup())
-    return spark.sql(STATISTICS_STATEMENT)
+    return spark.sql(statement)
 
 
 def enrich_with_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,8 @@ def rejection() -> Column:
 
 
 def write_quarantine(rejections: DataFrame, path: str, batch: str) -> None:
-    """Add the non-null values of a single column of ``rejection`` lines, once per batch name."""
-    # Rejects are rare, so without rebalancing every task would leave a tiny file.
-    files.write_batch(rejections.dropna().hint("rebalance"), path, batch, "text")
+    """Add a single column of ``rejection`` lines, once per batch name."""
+    files.write_batch(rejections, path, batch, "text")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,13 @@
-"""The daily JSON-lines archive of flat views."""
+"""The daily JSON-lines archive of flat views.
+
+A day is a folder ``dt=<yyyyMMdd>``. Older writers appended to one file per day,
+such as ``person_<yyyyMMdd>.nb``; those are read too if they lie in the archive.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +16,33 @@ from footfall.storage import files
 
 DAY_COLUMN = "dt"
 
+_DAY_FOLDER = rf"^{DAY_COLUMN}=(.*)$"
+_DAY_FILE = r"^[A-Za-z]\w*_([0-9]{8})\.\w+$"
+
 
-def read_archive(spark: SparkSession, path: str, days: Sequence[str] | None = None) -> DataFrame:
-    """Every ``line`` below ``path/dt=<yyyyMMdd>/`` with its ``file_day``, or those of some days."""
-    days = archived_days(spark, path) if days is None else days
-    if not days:
-        return spark.createDataFrame([], "file_day string, line string").limit(0)
-    reader = spark.read.schema(f"line string, {DAY_COLUMN} string").option("basePath", path)
-    lines = reader.text([f"{path}/{DAY_COLUMN}={day}" for day in days], lineSep="\n")
-    # Spark reads a partition named after "" as null.
-    return lines.select(F.coalesce(DAY_COLUMN, F.lit("")).alias("file_day"), "line")
+def read_archive(spark: SparkSession, path: str, days: Collection[str] | None = None) -> DataFrame:
+    """Every ``line`` of the archive with its ``file_day``, or those of some days only."""
+    folders, single_files = (
+        [name for name, day in _entries(spark, path, form).items() if days is None or day in days]
+        for form in (_DAY_FOLDER, _DAY_FILE)
+    )
+    day_of_file = F.regexp_extract("_metadata.file_name", _DAY_FILE, 1)
+    lines = spark.read.text(single_files, lineSep="\n").select(day_of_file, "value")
+    if folders:
+        reader = spark.read.schema(f"value string, {DAY_COLUMN} string").option("basePath", path)
+        # Spark reads a partition named after "" as null.
+        day_of_folder = F.coalesce(DAY_COLUMN, F.lit(""))
+        lines = lines.union(reader.text(folders, lineSep="\n").select(day_of_folder, "value"))
+    return lines.toDF("file_day", "line")
 
 
 def archived_days(spark: SparkSession, path: str) -> list[str]:
-    """The days that the archive has a folder for, in order."""
-    prefix = f"{DAY_COLUMN}="
-    return [name.removeprefix(prefix) for name in files.list_names(spark, path, prefix)]
+    """The days that the archive has a folder or file for, in order."""
+    forms = (_DAY_FOLDER, _DAY_FILE)
+    return sorted({day for form in forms for day in _entries(spark, path, form).values()})
+
+
+def _entries(spark: SparkSession, path: str, form: str) -> dict[str, str]:
+    """The path of each entry whose name has that form -> its day."""
+    matches = (re.match(form, name) for name in files.list_names(spark, path))
+    return {f"{path}/{match[0]}": match[1] for match in matches if match}

@@ -82,7 +82,7 @@ class VersionedTable:
         """
         if self.holds(load):
             return
-        if self.day_column is None:
+        if self.day_column is None or not self._versions():
             self.replace(combine(self.read(), changes), load)
             return
         with cached(changes):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -25,6 +26,8 @@ from footfall.streaming.trailing_counts import view_steps
 
 log = logging.getLogger(__name__)
 
+_ROWS_PER_FILE = 100_000
+
 
 def publish_located_counts(
     stream: Stream,
@@ -49,7 +52,7 @@ def publish_located_counts(
     """
     initial = lookup_file.snapshot(stream.spark)
 
-    def publish(steps: DataFrame, due: range, batch: str) -> None:
+    def publish(steps: DataFrame, size: int, due: range, batch: str) -> None:
         parts = [
             (within(steps, numbers), lookup)
             for numbers, lookup in _lookups_in_force(initial, editions, window, due)
@@ -57,21 +60,23 @@ def publish_located_counts(
         found = reduce(DataFrame.union, [located(*part) for part in parts])
         destination.publish(expand(found.withColumn("message", count_message()), window), batch)
         missed = reduce(DataFrame.union, [unlocated(*part) for part in parts])
-        write_batch(_skipped_report(missed, window).hint("rebalance"), skipped, batch)
+        write_batch(_in_few_files(_skipped_report(missed, window), size), skipped, batch)
 
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            first, last, rejects = rows.agg(
-                F.min("first_window"), F.max("last_window"), F.count("aside")
+            rejects, steps, first, last = rows.agg(
+                F.count("aside"), F.count("cnt"), F.min("first_window"), F.max("last_window")
             ).first()
-            due = range(0) if first is None else range(first, last + 1)
-            log.info("batch %s: %d windows closed, %d messages rejected", batch, len(due), rejects)
+            due = range(first, last + 1) if steps else range(0)
+            log.info("batch %s: %d windows due, %d messages rejected", batch, len(due), rejects)
             if rejects:
-                write_quarantine(rows.select("aside"), quarantine, batch)
-            if due:
-                publish(viewed(rows.drop("aside")), due, batch)
+                rejections = rows.select("aside").dropna()
+                write_quarantine(_in_few_files(rejections, rejects), quarantine, batch)
+            if steps:
+                publish(viewed(rows.drop("aside")), steps, due, batch)
 
-    writers = {"counts": stream.writer(view_steps(stream, GROUP, window, rejection()), write)}
+    counts = view_steps(stream, GROUP, window, rejection()).where("cnt > 0 OR aside IS NOT NULL")
+    writers = {"counts": stream.writer(counts, write)}
     if archive:
         writers["archive"] = stream.writer(
             flat_views(decode(stream.messages(), FLAT_EVENT)),
@@ -80,6 +85,11 @@ def publish_located_counts(
     return stream.run(writers)
 
 
+def _in_few_files(rows: DataFrame, size: int) -> DataFrame:
+    """Spare a side output a file per task; adaptive execution is off in a stateful stream."""
+    return rows.coalesce(math.ceil(size / _ROWS_PER_FILE))
+
+
 def _lookups_in_force(
     initial: DataFrame, editions: LookupEditions | None, window: TrailingWindow, due: range
 ) -> Iterator[tuple[range, DataFrame]]:

@@ -105,6 +105,15 @@ def test_a_pair_that_vanishes_and_returns_gets_two_spans(spark, tmp_path):
     assert rows(bounds) == Counter([("Hall", None, 10), ("Arena", 10, 20), ("Hall", 20, None)])
 
 
+def test_the_single_daily_files_of_older_writers_are_part_of_the_archive(spark, tmp_path):
+    folder = write_archive(tmp_path, **{"20250218": ["new"]})
+    for name in ("person_20250217.nb", "person_20250218.nb", "notes.txt"):
+        (tmp_path / name).write_text("old\n")
+    lines = [("20250217", "old"), ("20250218", "new"), ("20250218", "old")]
+    assert sorted(read_archive(spark, folder).collect()) == lines
+    assert read_archive(spark, folder, ["20250217"]).collect() == lines[:1]
+
+
 def test_a_backfill_replaces_the_days_it_covers(spark, tmp_path):
     folder = write_archive(
         tmp_path / "archive",

@@ -146,6 +146,23 @@ def test_a_restart_on_more_partitions_after_a_failure_repeats_nothing(job):
         job.run(job.stream(Mode.CATCH_UP))
 
 
+@dataclass(frozen=True)
+class LosingCachedRows(ParquetFolder):
+    def publish(self, rows, batch):
+        for held in rows.sparkSession.sparkContext._jsc.getPersistentRDDs().values():
+            held.unpersist(True)
+        super().publish(rows, batch)
+
+
+def test_a_batch_whose_cached_rows_are_lost_is_computed_again_from_the_same_state(job):
+    output = LosingCachedRows(job.path("output"))
+    job.send(message(0, 0, body(view("p1"))), message(1, 15, body()))
+    job.run(job.stream(Mode.CATCH_UP), destination=output)
+    job.send(message(2, 16, body(view("p1"))))
+    job.run(job.stream(Mode.FINAL), destination=output)
+    assert job.published() == [(10, "Hall", 1), (20, "Hall", 2), (30, "Hall", 2), (40, "Hall", 1)]
+
+
 def test_an_edition_that_appears_later_applies_to_earlier_views(job):
     editions = LookupEditions(job.path("editions"))
     job.send(message(0, 0, body(view("p1"))), message(1, 15, body()))
