@@ -28,7 +28,7 @@ _TIER_RATIO = 8.0
 
 
 def co_viewed(
-    viewers: DataFrame, k: int = 10, min_shared: int = 2, light_limit: int = 1024
+    viewers: DataFrame, k: int = 10, min_shared: int = 2, light_limit: int = 512
 ) -> DataFrame:
     """The ``k`` best partners with at least ``min_shared`` shared visitors, ties going by name.
 

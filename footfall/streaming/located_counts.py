@@ -50,7 +50,7 @@ def publish_located_counts(
     is located by the edition in force at its end. The state holds no locations, so
     a new edition applies to the whole trailing hour at once.
     """
-    initial = lookup_file.snapshot(stream.spark)
+    initial, is_step = lookup_file.snapshot(stream.spark), F.col("cnt") > 0
 
     def publish(steps: DataFrame, size: int, due: range, batch: str) -> None:
         parts = [
@@ -65,7 +65,10 @@ def publish_located_counts(
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows):
             rejects, steps, first, last = rows.agg(
-                F.count("aside"), F.count("cnt"), F.min("first_window"), F.max("last_window")
+                F.count("aside"),
+                F.count_if(is_step),
+                F.min(F.when(is_step, F.col("first_window"))),
+                F.max(F.when(is_step, F.col("last_window"))),
             ).first()
             due = range(first, last + 1) if steps else range(0)
             log.info("batch %s: %d windows due, %d messages rejected", batch, len(due), rejects)
@@ -75,8 +78,8 @@ def publish_located_counts(
             if steps:
                 publish(viewed(rows.drop("aside")), steps, due, batch)
 
-    counts = view_steps(stream, GROUP, window, rejection()).where("cnt > 0 OR aside IS NOT NULL")
-    writers = {"counts": stream.writer(counts, write)}
+    counts = view_steps(stream, GROUP, window, aside=rejection())
+    writers = {"counts": stream.writer(counts.where(is_step | F.col("aside").isNotNull()), write)}
     if archive:
         writers["archive"] = stream.writer(
             flat_views(decode(stream.messages(), FLAT_EVENT)),

@@ -36,10 +36,8 @@ _ARROW_BATCHES_PER_SUM = 50
 _BEFORE_ALL_WINDOWS = -(2**62)
 
 _PANES = "key string, pane bigint, aside string, cnt bigint, arrived_at timestamp"
-_STEP_COLUMNS = ["key", "cnt", "change", "first_window", "last_window", "aside"]
-_STEPS = (
-    "key string, cnt bigint, change bigint, first_window bigint, last_window bigint, aside string"
-)
+_NUMBERS = ["cnt", "change", "first_window", "last_window"]
+_STEPS = ", ".join(["key string", "aside string", *[f"{name} bigint" for name in _NUMBERS]])
 
 
 def sliding_steps(
@@ -57,7 +55,7 @@ def sliding_steps(
     with the next open window and leaves at its proper time.
 
     A row with a non-null text ``aside`` is not counted. That text comes out in the
-    same micro-batch, in a row without a step, so that a side output needs no
+    same micro-batch, in a row whose numbers are 0, so that a side output needs no
     second pass over the source. Equal asides may come out as one.
     """
     shards = int(stream.remember("shards", shuffle_partitions(stream.spark) * _SHARDS_PER_TASK))
@@ -81,7 +79,7 @@ def sliding_steps(
         )
     )
     named = steps.withColumn("key", F.from_json("key", text_struct(keys)))
-    return named.select(*[F.col("key")[name].alias(name) for name in keys], *_STEP_COLUMNS[1:])
+    return named.select(*[F.col("key")[name].alias(name) for name in keys], *_NUMBERS, "aside")
 
 
 def _sum_panes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,12 +121,13 @@ class _SlidingCounter:
             is_due = changes.first_window < first_open
             steps = _running_counts(changes[is_due], first_open)
             pending += [self._carried_over(steps, first_open), changes[~is_due]]
-            yield steps.assign(aside=None)[_STEP_COLUMNS]
+            yield steps[["key", *_NUMBERS]].assign(aside=None)
         if not state.hasTimedOut:
             for chunk in chunks:
                 is_aside = chunk.aside.notna()
                 pending.append(self._changes(chunk[~is_aside], first_open))
-                yield pd.DataFrame({"aside": chunk.aside[is_aside]}, columns=_STEP_COLUMNS)
+                if is_aside.any():
+                    yield chunk.loc[is_aside, ["key", "aside"]].assign(**dict.fromkeys(_NUMBERS, 0))
         self._store(_net(pd.concat(pending)), state)
 
     def _changes(self, panes: pd.DataFrame, first_open: int) -> pd.DataFrame:

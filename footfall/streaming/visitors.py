@@ -116,7 +116,8 @@ def publish_views_before_purchases(
         with cached(distinct):
             known, settled = distinct.where("NOT tick"), _settled(stream, distinct, "arrived_at")
             is_due = unreported & (time < settled)
-            destination.publish(_with_earlier_views(known, is_due, lookback), batch)
+            with cached(_near_purchases(known, is_due, lookback)) as relevant:
+                destination.publish(_with_earlier_views(relevant, is_due, lookback), batch)
             kept = known.where(time >= settled - micros(lookback))
             recent.replace(kept.withColumn("unreported", unreported & ~is_due), batch)
         recent.prune(keep=2)
@@ -132,20 +133,23 @@ def publish_views_before_purchases(
     return stream.for_each_batch(stream.with_ticks(rows), merge)
 
 
-def _with_earlier_views(known: DataFrame, is_due: Column, lookback: timedelta) -> DataFrame:
-    """The due purchases among the events, each with the number and the first of its views.
+def _near_purchases(known: DataFrame, is_due: Column, lookback: timedelta) -> DataFrame:
+    """The events that a due purchase may reach back to, which leaves out most views.
 
-    Most views lead to no purchase and are left out first. That join is also by
-    stretch of time, which splits a visitor who keeps viewing one product.
+    The join is also by stretch of time, to split a visitor who keeps viewing one product.
     """
-    purchases = known.where(is_due)
     stretch = period_number("arrived_at", _STRETCH)
     earliest = F.timestamp_micros(F.unix_micros("arrived_at") - micros(lookback))
-    stretches = F.sequence(period_number(earliest, _STRETCH), stretch)
-    reached = purchases.select(*_PAIR, F.explode(stretches).alias("stretch")).distinct()
-    relevant = known.withColumn("stretch", stretch).join(reached, reached.columns, "left_semi")
-    activity = recent_activity(relevant, _PAIR, F.col("is_view"), is_due, lookback)
-    return purchases.join(activity, [*_PAIR, "arrived_at"]).select(
+    stretches = F.explode(F.sequence(period_number(earliest, _STRETCH), stretch))
+    reached = known.where(is_due).select(*_PAIR, stretches.alias("stretch")).distinct()
+    return known.withColumn("stretch", stretch).join(reached, reached.columns, "left_semi")
+
+
+def _with_earlier_views(known: DataFrame, is_due: Column, lookback: timedelta) -> DataFrame:
+    """The due purchases among the events, each with the number and the first of its views."""
+    activity = recent_activity(known, _PAIR, F.col("is_view"), is_due, lookback)
+    purchases = known.where(is_due).join(activity, [*_PAIR, "arrived_at"])
+    return purchases.select(
         *_POSITION,
         *_PAIR,
         F.col("arrived_at").alias("purchased_at"),
