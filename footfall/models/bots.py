@@ -54,4 +54,4 @@ def score_bots(envelopes: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every visitor's probability of being a bot, learned from the decided ``verdicts``."""
     features = materialize(traffic_features(envelopes), "bot-features")
     labels = verdicts.select("visitor_id", F.col("is_bot").alias("label")).dropna()
-    return score_visitors(features.join(labels, "visitor_id"), features, regularization=0.02)
+    return score_visitors(features.join(labels, "visitor_id"), features)

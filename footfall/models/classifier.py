@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from footfall.storage.scratch import cached
 
+_REGULARIZATION = 0.02
 
-def score_visitors(examples: DataFrame, visitors: DataFrame, regularization: float) -> DataFrame:
+
+def score_visitors(examples: DataFrame, visitors: DataFrame) -> DataFrame:
     """Learn the boolean ``label`` of the examples and give each visitor its probability, ``score``.
 
     All columns of ``visitors`` but ``visitor_id`` are numeric features. If the
@@ -23,6 +25,6 @@ def score_visitors(examples: DataFrame, visitors: DataFrame, regularization: flo
         if positives in (0, total):
             prior = (positives + 1) / (total + 2)
             return visitors.select("visitor_id", F.lit(prior).alias("score"))
-        model = LogisticRegression(regParam=regularization, maxIter=50, tol=1e-4).fit(training)
+        model = LogisticRegression(regParam=_REGULARIZATION, maxIter=50, tol=1e-4).fit(training)
     scored = model.transform(visitors.select("visitor_id", features))
     return scored.select("visitor_id", vector_to_array("probability")[1].alias("score"))

@@ -12,7 +12,9 @@ from footfall.models.classifier import score_visitors
 from footfall.models.holdout import Cutoff
 from footfall.operators.events import (
     ADD_TO_CART,
+    CHECKOUT,
     PURCHASE,
+    SEAT_MAP,
     context_field,
     count_events,
     count_view_events,
@@ -27,7 +29,9 @@ def daily_activity(envelopes: DataFrame) -> DataFrame:
     per_envelope = {
         "envelopes": F.lit(1),
         "views": count_view_events(),
+        "seat_maps": count_events(SEAT_MAP),
         "carts": count_events(ADD_TO_CART),
+        "checkouts": count_events(CHECKOUT),
         "purchases": count_events(PURCHASE),
         "logged_in": non_empty(context_field("user_id")),
         "declared_bot": declares_bot(context_field("user_agent")),
@@ -43,7 +47,7 @@ def daily_activity(envelopes: DataFrame) -> DataFrame:
 def _features(activity: DataFrame, cutoff: Cutoff) -> DataFrame:
     """The visitors as known at the cutoff. Rates per week make different cutoffs comparable."""
     weeks = max(cutoff.known_days, 1) / 7
-    rates = ("envelopes", "views", "carts", "purchases")
+    rates = ("envelopes", "views", "seat_maps", "carts", "checkouts", "purchases")
     return (
         activity.where(F.col("day") < cutoff.day)
         .groupBy("visitor_id")
@@ -75,5 +79,5 @@ def score_buyers(envelopes: DataFrame, cutoff: Cutoff) -> DataFrame:
     past = activity.where(F.col("day") < cutoff.day)
     rehearsal = cutoff.earlier(min(_HORIZON_DAYS, cutoff.known_days // 2))
     examples = _with_outcome(_features(past, rehearsal), past, rehearsal, "label")
-    scores = score_visitors(examples, _features(past, cutoff), regularization=0.1)
+    scores = score_visitors(examples, _features(past, cutoff))
     return _with_outcome(scores, activity, cutoff, "bought")

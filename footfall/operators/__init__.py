@@ -1 +1 @@
-"""DataFrame-to-DataFrame transformations, free of input and output locations."""
+"""DataFrame-to-DataFrame transformations. They write nothing but scratch tables."""

@@ -13,7 +13,9 @@ from footfall.schemas import CONTEXT_KEYS, EVENT_MEMBERS, FLAT_EVENT, PROPERTY_K
 
 # The value of core:productView that marks a product view, and the names of buying events.
 VIEW_FLAG = "1"
+SEAT_MAP = "seatMapOpen"
 ADD_TO_CART = "addToCart"
+CHECKOUT = "checkout"
 PURCHASE = "purchase"
 
 # The order of events in the stored history.

@@ -12,6 +12,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.session import no_rows
 from footfall.storage import files
 
 DAY_COLUMN = "dt"
@@ -26,14 +27,16 @@ def read_archive(spark: SparkSession, path: str, days: Collection[str] | None =
         [name for name, day in _entries(spark, path, form).items() if days is None or day in days]
         for form in (_DAY_FOLDER, _DAY_FILE)
     )
-    day_of_file = F.regexp_extract("_metadata.file_name", _DAY_FILE, 1)
-    lines = spark.read.text(single_files, lineSep="\n").select(day_of_file, "value")
+    lines = no_rows(spark, "file_day string, line string")
     if folders:
         reader = spark.read.schema(f"value string, {DAY_COLUMN} string").option("basePath", path)
         # Spark reads a partition named after "" as null.
-        day_of_folder = F.coalesce(DAY_COLUMN, F.lit(""))
-        lines = lines.union(reader.text(folders, lineSep="\n").select(day_of_folder, "value"))
-    return lines.toDF("file_day", "line")
+        day = F.coalesce(DAY_COLUMN, F.lit(""))
+        lines = lines.union(reader.text(folders, lineSep="\n").select(day, "value"))
+    if single_files:
+        day = F.regexp_extract("_metadata.file_name", _DAY_FILE, 1)
+        lines = lines.union(spark.read.text(single_files, lineSep="\n").select(day, "value"))
+    return lines
 
 
 def archived_days(spark: SparkSession, path: str) -> list[str]:

@@ -9,6 +9,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.schemas import MESSAGE
 from footfall.storage import files
@@ -86,7 +87,7 @@ class StoredMessages:
         return self.files_per_batch is not None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._spread(spark.read.schema(MESSAGE).parquet(self.path))
+        return self._prepared(spark.read.schema(MESSAGE).parquet(self.path))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE).option("maxFileAge", "36500d")
@@ -97,11 +98,11 @@ class StoredMessages:
             # The file source takes folders and patterns only.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return self._spread(reader.parquet(path))
+        return self._prepared(reader.parquet(path))
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Share the decoding among the cores if the input is too small to split by itself."""
-        spark = messages.sparkSession
+    def _prepared(self, stored: DataFrame) -> DataFrame:
+        """Drop partition columns, and spread an input that is too small to split by itself."""
+        spark, messages = stored.sparkSession, stored.select(StructType.fromDDL(MESSAGE).names)
         cores = spark.sparkContext.defaultParallelism
         size = files.size_in_bytes(spark, self.path)
         if not _STORED_BYTES_PER_TASK < size < cores * _SMALL_INPUT_BYTES_PER_CORE:

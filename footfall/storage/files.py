@@ -13,6 +13,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.session import no_rows
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -160,5 +162,6 @@ def read_batches(
     spark: SparkSession, root: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """The rows of all batches written below ``root``; none before the first."""
-    paths = [root] if list_names(spark, root, "batch=") else []
-    return spark.read.load(paths, file_format, schema, **options).drop("batch")
+    if not list_names(spark, root, "batch="):
+        return no_rows(spark, schema)
+    return spark.read.load(root, file_format, schema, **options).drop("batch")

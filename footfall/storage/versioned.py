@@ -15,6 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.session import no_rows
 from footfall.storage import files
 from footfall.storage.scratch import cached
 
@@ -30,7 +31,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.day_column = day_column
-        self._empty = spark.read.schema(schema).parquet()
+        self._empty = no_rows(spark, schema)
         self._own_versions: list[files.OwnFolder] = []
 
     def holds(self, load: str) -> bool:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,36 +50,23 @@ def publish_located_counts(
     is located by the edition in force at its end. The state holds no locations, so
     a new edition applies to the whole trailing hour at once.
     """
-    initial, is_step = lookup_file.snapshot(stream.spark), F.col("cnt") > 0
-
-    def publish(steps: DataFrame, size: int, due: range, batch: str) -> None:
-        parts = [
-            (within(steps, numbers), lookup)
-            for numbers, lookup in _lookups_in_force(initial, editions, window, due)
-        ]
-        found = reduce(DataFrame.union, [located(*part) for part in parts])
-        destination.publish(expand(found.withColumn("message", count_message()), window), batch)
-        missed = reduce(DataFrame.union, [unlocated(*part) for part in parts])
-        write_batch(_in_few_files(_skipped_report(missed, window), size), skipped, batch)
+    initial = lookup_file.snapshot(stream.spark)
 
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            rejects, steps, first, last = rows.agg(
-                F.count("aside"),
-                F.count_if(is_step),
-                F.min(F.when(is_step, F.col("first_window"))),
-                F.max(F.when(is_step, F.col("last_window"))),
-            ).first()
-            due = range(first, last + 1) if steps else range(0)
+            rejects, steps, due = _contents(rows)
             log.info("batch %s: %d windows due, %d messages rejected", batch, len(due), rejects)
             if rejects:
                 rejections = rows.select("aside").dropna()
                 write_quarantine(_in_few_files(rejections, rejects), quarantine, batch)
-            if steps:
-                publish(viewed(rows.drop("aside")), steps, due, batch)
+            if due:
+                lookups = _lookups_in_force(initial, editions, window, due)
+                messages, missed = _locate(viewed(rows.drop("aside")), lookups, window)
+                destination.publish(messages, batch)
+                write_batch(_in_few_files(missed, steps), skipped, batch)
 
     counts = view_steps(stream, GROUP, window, aside=rejection())
-    writers = {"counts": stream.writer(counts.where(is_step | F.col("aside").isNotNull()), write)}
+    writers = {"counts": stream.writer(counts.where("cnt > 0 OR aside IS NOT NULL"), write)}
     if archive:
         writers["archive"] = stream.writer(
             flat_views(decode(stream.messages(), FLAT_EVENT)),
@@ -88,9 +75,22 @@ def publish_located_counts(
     return stream.run(writers)
 
 
-def _in_few_files(rows: DataFrame, size: int) -> DataFrame:
-    """Spare a side output a file per task; adaptive execution is off in a stateful stream."""
-    return rows.coalesce(math.ceil(size / _ROWS_PER_FILE))
+def read_skipped(spark: SparkSession, skipped: str) -> DataFrame:
+    """The runs of windows in which the main job has skipped a group, and why."""
+    bounds = "first_window_end timestamp, last_window_end timestamp"
+    return read_batches(spark, skipped, f"{bounds}, {GROUP_SCHEMA}, cnt bigint, reason string")
+
+
+def _contents(rows: DataFrame) -> tuple[int, int, range]:
+    """How many rejections and steps a batch holds, and which windows the steps cover."""
+    is_step = F.col("aside").isNull()
+    rejects, steps, first, last = rows.agg(
+        F.count("aside"),
+        F.count_if(is_step),
+        F.min(F.when(is_step, F.col("first_window"))),
+        F.max(F.when(is_step, F.col("last_window"))),
+    ).first()
+    return rejects, steps, range(first, last + 1) if steps else range(0)
 
 
 def _lookups_in_force(
@@ -107,17 +107,22 @@ def _lookups_in_force(
         yield range(due.start, stop), initial
 
 
-def _skipped_report(steps: DataFrame, window: TrailingWindow) -> DataFrame:
-    return steps.select(
+def _locate(
+    steps: DataFrame, lookups: Iterable[tuple[range, DataFrame]], window: TrailingWindow
+) -> tuple[DataFrame, DataFrame]:
+    """The messages of each window, and the report of the steps that have no location."""
+    parts = [(within(steps, numbers), lookup) for numbers, lookup in lookups]
+    found = reduce(DataFrame.union, [located(*part) for part in parts])
+    missed = reduce(DataFrame.union, [unlocated(*part) for part in parts]).select(
         window.end("first_window").alias("first_window_end"),
         window.end("last_window").alias("last_window_end"),
         *GROUP,
         "cnt",
         "reason",
     )
+    return expand(found.withColumn("message", count_message()), window), missed
 
 
-def read_skipped(spark: SparkSession, skipped: str) -> DataFrame:
-    """The runs of windows in which the main job has skipped a group, and why."""
-    bounds = "first_window_end timestamp, last_window_end timestamp"
-    return read_batches(spark, skipped, f"{bounds}, {GROUP_SCHEMA}, cnt bigint, reason string")
+def _in_few_files(rows: DataFrame, at_most: int) -> DataFrame:
+    """Spare a side output a file per task; adaptive execution is off in a stateful stream."""
+    return rows.coalesce(math.ceil(at_most / _ROWS_PER_FILE))

@@ -58,6 +58,9 @@ def sliding_steps(
     same micro-batch, in a row whose numbers are 0, so that a side output needs no
     second pass over the source. Equal asides may come out as one.
     """
+    layout = f"{list(keys)} over {window.length} every {window.slide}"
+    if (kept := stream.remember("sliding-window", layout)) != layout:
+        raise ValueError(f"the checkpoint holds counts of {kept}, not of {layout}")
     shards = int(stream.remember("shards", shuffle_partitions(stream.spark) * _SHARDS_PER_TASK))
     key = F.to_json(F.struct(*keys), {"ignoreNullFields": "true"}).alias("key")
     panes = rows.select(key, window.pane("arrived_at"), "aside", "cnt", "arrived_at")

@@ -94,13 +94,12 @@ class Stream:
         )
 
     def watermarked(self, rows: DataFrame) -> DataFrame:
-        """The rows under a watermark on ``arrived_at`` that the ticks move too.
-
-        Filter before this call: Spark would push a later filter below the watermark,
-        where it would remove the ticks. The one here names ``arrived_at`` to stay above.
-        """
+        """The rows under a watermark on ``arrived_at`` that the ticks move too."""
         marked = self.with_ticks(rows).withWatermark("arrived_at", interval_text(self.delay))
-        return marked.where(F.when(F.col("tick"), F.col("arrived_at")).isNull()).drop("tick")
+        # Spark pushes filters below a watermark, even those it infers from a join, and there
+        # they would remove the ticks. A generator drops the ticks and lets no filter through.
+        others = F.struct(*[name for name in rows.columns if name != "arrived_at"])
+        return marked.select("arrived_at", F.inline(F.when(~F.col("tick"), F.array(others))))
 
     def remember(self, name: str, value: object) -> str:
         """The first value, as text, that any run on this checkpoint has given under the name."""

@@ -20,6 +20,7 @@ from footfall.sinks.quarantine import read_quarantine
 from footfall.sources.archive import read_archive
 from footfall.sources.lookup import LookupEditions, LookupFile
 from footfall.sources.topic import StoredMessages
+from footfall.streaming.archiving import land_messages
 from footfall.streaming.located_counts import publish_located_counts
 from footfall.streaming.stream import Mode, Stream
 from tests.builders import START, at, body, message, view, write_rows
@@ -194,6 +195,22 @@ def test_a_live_job_closes_windows_by_the_wall_clock_while_the_topic_is_silent(j
     assert job.published()[3:] == [(now + later, "Arena", 1) for later in (601, 602, 603)]
 
 
+def test_a_checkpoint_cannot_be_resumed_with_another_window(job):
+    job.run(job.stream(Mode.CATCH_UP))
+    with pytest.raises(ValueError, match="the checkpoint holds"):
+        job.run(job.stream(Mode.CATCH_UP), window=TrailingWindow(30 * SECOND, 5 * SECOND))
+
+
+def test_the_job_can_be_replayed_from_the_landed_table(job):
+    redelivered = message(0, 0, body(view("p1")))
+    for sent in ([redelivered], [redelivered, message(1, 86_400, body(view("p1")))]):
+        job.send(*sent)
+        land_messages(job.stream(Mode.CATCH_UP), job.path("landed"))
+    job.run(Stream(job.spark, StoredMessages(job.path("landed")), job.path("replay"), Mode.FINAL))
+    ends = [day + end for day in (0, 86_400) for end in (10, 20, 30)]
+    assert job.published() == [(end, "Hall", 1) for end in ends]
+
+
 def test_the_wall_clock_is_refused_for_a_throttled_source(job):
     with pytest.raises(ValueError, match="overtake"):
         job.stream(Mode.LIVE, files_per_batch=1, wall_clock=True)

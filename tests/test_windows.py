@@ -49,6 +49,17 @@ def test_trailing_counts_equal_a_windowed_aggregation(spark, tmp_path, window, o
     assert rows(output.read(spark, "window_end timestamp, products string, cnt bigint")) == expected
 
 
+def test_a_filter_after_the_watermark_does_not_keep_the_last_window_open(spark, tmp_path):
+    write_rows(tmp_path / "topic.parquet", "tracking_messages", [message(0, 0, body(view("p1")))])
+    topic = StoredMessages(str(tmp_path / "topic.parquet"))
+    stream = Stream(spark, topic, str(tmp_path / "checkpoint"), Mode.FINAL)
+    views = stream.watermarked(message_views(stream.messages(), "arrived_at", "products"))
+    counts = views.where("products = 'p1'").groupBy(F.window("arrived_at", "1 minute")).count()
+    output = ParquetFolder(str(tmp_path / "output"))
+    stream.for_each_batch(counts, output.publish)
+    assert output.read(spark, "count bigint").collect() == [(1,)]
+
+
 @pytest.mark.parametrize(("length", "slide"), [(60, 0), (60, -10), (10, 60), (60, 7)])
 def test_the_length_must_be_a_multiple_of_the_slide(length, slide):
     with pytest.raises(ValueError, match="multiple"):
