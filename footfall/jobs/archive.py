@@ -15,12 +15,19 @@ from footfall.operators.locations import located
 from footfall.schemas import FLAT_EVENT, GROUP_SCHEMA
 from footfall.sinks.archive import append_to_archive
 from footfall.sources.archive import DAY_COLUMN, archived_days, read_archive
+from footfall.storage import files
 from footfall.storage.scratch import temporary_tables
 from footfall.storage.versioned import VersionedTable
 
 _ORIGIN = "line_id bigint, file_day string, copies bigint"
 
 
+def _require(spark: SparkSession, archive: str) -> None:
+    """A mistyped path must not pass for an empty archive."""
+    if not files.exists(spark, archive):
+        raise FileNotFoundError(f"no archive at {archive}")
+
+
 def archive_history(envelopes: DataFrame, archive: str, batch: str) -> None:
     """Append the views of stored envelopes to the archive, as for days that the stream missed."""
     append_to_archive(flat_views(envelopes), archive, batch)
@@ -45,6 +52,7 @@ def backfill_counts(
     is not a view of the later day.
     """
     spark = lookup.sparkSession
+    _require(spark, archive)
     days = [day for day in archived_days(spark, archive) if not last_day or day <= last_day]
     counts = daily_counts(read_archive(spark, archive, days))
     if first_day:
@@ -78,6 +86,7 @@ def compact_lines(lines: DataFrame, path: str, broken_lines: str) -> None:
 
 def compact_archive(spark: SparkSession, archive: str, path: str, broken_lines: str) -> None:
     """Rewrite the archive as a typed table by day, without repeated or broken lines."""
+    _require(spark, archive)
     lines = read_archive(spark, archive).withColumn("line_id", F.lit(None).cast("bigint"))
     compact_lines(lines, path, broken_lines)
 
@@ -98,5 +107,6 @@ def erase_from_archive(archive: str, requests: DataFrame, path: str) -> None:
 
     Putting the copy in the original's place is left to the caller.
     """
+    _require(requests.sparkSession, archive)
     kept = without_users(read_archive(requests.sparkSession, archive), requests)
     kept.withColumnRenamed("file_day", DAY_COLUMN).write.partitionBy(DAY_COLUMN).text(path)

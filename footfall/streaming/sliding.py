@@ -71,7 +71,7 @@ def sliding_steps(
         # A backlog can span thousands of panes and tasks, each with a row of the hot key.
         spread = sums.repartition(shuffle_partitions(stream.spark), "key", "pane", "aside")
         sums = spread.mapInArrow(_sum_panes, _PANES)
-    counter = _SlidingCounter(window.size, micros(window.slide), keep_idle)
+    counter = SlidingCounter(window.size, micros(window.slide), keep_idle)
     steps = (
         stream.watermarked(sums)
         .where(F.col("arrived_at").isNull())
@@ -102,7 +102,7 @@ def _sum_panes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @dataclass(frozen=True)
-class _SlidingCounter:
+class SlidingCounter:
     """The state function. A shard's state is a table of pending changes.
 
     From ``first_window`` on, the running count of ``key`` is ``delta`` higher.

@@ -1,4 +1,7 @@
-"""The batch jobs write all their outputs, and running one again changes nothing."""
+"""The batch jobs write all their outputs, and running one again changes nothing.
+
+All names and ids are made up, and the broken messages and lines are broken on purpose.
+"""
 
 from __future__ import annotations
 
@@ -130,7 +133,6 @@ def test_a_backfill_replaces_the_days_it_covers(spark, tmp_path):
 
 
 def test_compacting_again_leaves_the_same_tables(spark, tmp_path):
-    # One line is cut off on purpose.
     folder = write_archive(tmp_path / "archive", a=[line()[:9], "", line()], b=[line()])
     for _ in range(2):
         archive.compact_archive(spark, folder, f"{tmp_path}/views", f"{tmp_path}/broken")
@@ -151,3 +153,10 @@ def test_erasure_leaves_no_trace_in_the_copy_and_can_be_repeated(spark, tmp_path
         assert rows(lines) == Counter(("a", text) for text in kept)
     stored = [file.read_bytes() for file in (tmp_path / "1").rglob("*") if file.is_file()]
     assert b"leaver" not in b"".join(stored)
+
+
+def test_erasure_refuses_a_missing_archive_instead_of_writing_an_empty_copy(spark, tmp_path):
+    requests = spark.sql("SELECT 'leaver' AS user_id")
+    with pytest.raises(FileNotFoundError):
+        archive.erase_from_archive(f"{tmp_path}/mistyped", requests, f"{tmp_path}/copy")
+    assert not (tmp_path / "copy").exists()
