@@ -11,9 +11,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.session import is_single_machine
+from footfall.session import default_settings, is_single_machine
 from footfall.storage.files import OwnFolder
 
+# A written table replaces the shuffles that made it, so their files need not wait for the
+# driver's garbage collector.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
@@ -39,7 +43,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
