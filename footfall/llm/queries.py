@@ -45,6 +45,31 @@ def boilerplate_free_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "source", "n_lines", "n_lines_removed", "text")
 
 
+BOILERPLATE_FREE_TEXTS_SQL = """
+WITH pages AS (SELECT DISTINCT source, text FROM documents WHERE text IS NOT NULL),
+lines AS (
+    SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
+    FROM (SELECT source, text, site_pages, unnest(string_split(text, chr(10))) AS line
+          FROM (SELECT *, count(*) OVER (PARTITION BY source) AS site_pages FROM pages))
+),
+common AS (
+    SELECT source, unnest(list(DISTINCT line)) AS line FROM lines WHERE content <> ''
+    GROUP BY source, site_pages, content
+    HAVING count(DISTINCT text) >= 4 AND count(DISTINCT text) / site_pages > 0.02
+),
+cleaned AS (
+    SELECT doc_id, documents.source, string_split(text, chr(10)) AS all_lines,
+           list_filter(all_lines, lambda line: line IN coalesce(dropped, []) IS FALSE) AS kept
+    FROM documents LEFT JOIN (SELECT source, list(line) AS dropped FROM common GROUP BY ALL) sites
+        ON documents.source IS NOT DISTINCT FROM sites.source
+)
+SELECT doc_id, source, coalesce(len(all_lines), 0) AS n_lines,
+       coalesce(len(all_lines) - len(kept), 0) AS n_lines_removed,
+       if(len(kept) = 0, '', array_to_string(kept, chr(10))) AS text
+FROM cleaned
+"""
+
+
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses to 200-byte strings that occur twice, and a digest of the rest."""
     return remove_repeated_bytes(documents(spark, sf_dir), min_length=200).select(
@@ -116,6 +141,21 @@ def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return search_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, scale=256)
 
 
+BEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts that share 80% of their four-word shingles."""
     grouped = group_near_duplicates(documents(spark, sf_dir), Likeness(shingle_words=4))
