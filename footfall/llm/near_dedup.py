@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.names import unused_name
+from footfall.functions.names import quoted, unused_name
 from footfall.llm import hyperminhash
 from footfall.llm.hyperminhash import Likeness
 from footfall.llm.texts import distinct_texts, fingerprint, utf8
@@ -81,10 +81,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``group_near_duplicates`` keeps, unchanged, and repeated ones only once."""
     row = unused_name("row", docs)
-    packed = docs.select(doc_id, text, F.struct(*docs.drop(doc_id, text)).alias(row))
+    others = F.struct(*map(quoted, docs.drop(doc_id, text).columns)).alias(row)
+    packed = docs.select(doc_id, text, others)
     kept = group_near_duplicates(packed, likeness, text=text, doc_id=doc_id).where("kept")
-    once = kept.select(doc_id, text, f"{row}.*").dropDuplicates([doc_id, text])
-    return once.to(docs.schema.toNullable())
+    once = kept.dropDuplicates([doc_id, text]).select(doc_id, text, f"{row}.*")
+    return once.select(*map(quoted, docs.columns))
 
 
 def _band_members(sketches: DataFrame, table: Callable) -> DataFrame:
