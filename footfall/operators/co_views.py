@@ -3,71 +3,64 @@
 Pairing all products of a visitor is quadratic, and a crawler views the whole
 catalogue. Only *light* visitors, with a bounded number of products, are paired.
 *Heavy* visitors become bits in a bitmap per product, which adds their share to
-the count of any pair. Pairs that no light visitor shares are searched through the
-heavy ones, tier by tier from the least active up, under two rules that lose nothing:
+the count of any pair. Pairs that only heavy visitors share are never listed: a task
+counts them in place for two blocks of products, and passes on each product's best few.
+Two rules, which lose nothing, keep products out of that search:
 
-* A product is finished once it has fewer viewers in the remaining tiers than a
-  new partner would need to enter its list.
-* Products with the same remaining viewers are interchangeable there. One of them
+* A product is finished if it has fewer heavy viewers than a new partner would need
+  to enter its list, and no partner has fewer than the least that any list needs.
+* Products with the same heavy viewers are interchangeable there. One of them
   searches for all, and only the first few by name can win a place in a list.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.rows import stacked
 from footfall.operators.ranking import top_k
+from footfall.session import ship_with_tasks
 from footfall.storage.scratch import materialize, temporary_tables
 
+ship_with_tasks(__name__)
+
 _PAIR = ("products", "other_products")
-_TIER_RATIO = 8.0
+_VIEWS_PER_BLOCK = 500_000
 
 
 def co_viewed(
-    viewers: DataFrame, k: int = 10, min_shared: int = 2, light_limit: int = 512
+    viewers: DataFrame,
+    k: int = 10,
+    min_shared: int = 2,
+    light_limit: int = 512,
+    block_products: int = 2048,
 ) -> DataFrame:
     """The ``k`` best partners with at least ``min_shared`` shared visitors, ties going by name.
 
     ``viewers`` has a ``visitor_id`` and ``products`` per view. ``light_limit``, the
-    most products of a light visitor, affects the cost only.
+    most products of a light visitor, and ``block_products`` affect the cost only.
     """
     with temporary_tables(viewers.sparkSession) as table:
         edges = table(viewers.select("visitor_id", "products").distinct())
-        heavy = table(_heavy_visitors(edges, light_limit))
-        pairs = _light_pairs(edges.join(heavy, "visitor_id", "left_anti"))
-        tiers = sorted(row.tier for row in heavy.select("tier").distinct().collect())
-        if tiers:
-            heavy_edges = table(edges.join(heavy, "visitor_id").drop("visitor_id"))
-            pairs = _plus_heavy(pairs, heavy_edges)
+        degrees = edges.groupBy("visitor_id").count().where(F.col("count") > light_limit)
+        heavy = table(degrees.select("visitor_id", F.monotonically_increasing_id().alias("bit")))
+        heavy_edges = table(edges.join(heavy, "visitor_id").drop("visitor_id"))
+        pairs = _plus_heavy(_light_pairs(edges.join(heavy, "visitor_id", "anti")), heavy_edges)
         mirrored = stacked(_PAIR, _PAIR[::-1]).alias(*_PAIR)
-        best = _best(pairs.select(mirrored, "shared"), k, min_shared)
-        for tier in tiers:
-            best = table(best)
-            remaining = heavy_edges.where(F.col("tier") >= tier)
-            products = table(_standing(remaining, best, k, min_shared))
-            if products.where("unfinished").isEmpty():
-                break
-            found = _search(products, remaining, tier, k, min_shared, table)
-            both = best.drop("rank").unionByName(found)
-            best = _best(both.groupBy(*_PAIR).agg(F.max("shared").alias("shared")), k, min_shared)
+        best = table(_best(pairs.select(mirrored, "shared"), k, min_shared))
+        products = table(_standing(heavy_edges, best, k, min_shared))
+        both = best.drop("rank").union(_search(products, heavy_edges, k, block_products, table))
+        best = _best(both.groupBy(*_PAIR).agg(F.max("shared").alias("shared")), k, min_shared)
         shared = F.col("shared").alias("shared_visitors")
         return materialize(best.select("products", "rank", "other_products", shared), "co-views")
 
 
-def _heavy_visitors(edges: DataFrame, light_limit: int) -> DataFrame:
-    """The heavy visitors with their ``tier`` and the number of their ``bit``."""
-    degrees = edges.groupBy("visitor_id").count().where(F.col("count") > light_limit)
-    return degrees.select(
-        "visitor_id",
-        F.floor(F.log(_TIER_RATIO, F.col("count") / light_limit)).alias("tier"),
-        F.monotonically_increasing_id().alias("bit"),
-    )
-
-
 def _light_pairs(light_edges: DataFrame) -> DataFrame:
     """How many light visitors each pair has ``shared``, with the smaller product first."""
     later = F.slice("basket", F.col("position") + 2, F.size("basket"))
@@ -97,46 +90,82 @@ def _plus_heavy(pairs: DataFrame, heavy_edges: DataFrame) -> DataFrame:
 
 
 def _best(pairs: DataFrame, k: int, min_shared: int) -> DataFrame:
-    enough = pairs.where(F.col("shared") >= min_shared)
+    enough = pairs.where(F.col("shared") >= max(min_shared, 1))
     return top_k(enough, ["products"], [F.desc("shared"), "other_products"], k)
 
 
-def _standing(remaining: DataFrame, best: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """Per product, a 128-bit fingerprint of its remaining viewers, and if it is unfinished."""
+def _standing(heavy_edges: DataFrame, best: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Per product, its heavy ``viewers``, a 128-bit fingerprint of them, and what is ``needed``."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "bit")).alias(half) for half in ("low", "high")]
     last_places = best.where(F.col("rank") == k).select("products", "shared")
-    needed = F.coalesce("shared", F.lit(min_shared))
+    needed = F.coalesce("shared", F.lit(min_shared)).alias("needed")
     return (
-        remaining.groupBy("products")
+        heavy_edges.groupBy("products")
         .agg(F.struct(*halves).alias("audience"), F.count("*").alias("viewers"))
         .join(last_places, "products", "left")
-        .select("products", "audience", (F.col("viewers") >= needed).alias("unfinished"))
+        .select("products", "audience", "viewers", needed)
     )
 
 
 def _search(
     products: DataFrame,
-    remaining: DataFrame,
-    tier: int,
+    heavy_edges: DataFrame,
     k: int,
-    min_shared: int,
+    block_products: int,
     table: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The unfinished products' best partners through this tier, by their remaining viewers.
+    """The unfinished products' best partners by their heavy viewers alone.
 
     One more than ``k`` is kept throughout, because a product finds itself too.
     """
-    unfinished = products.where("unfinished")
-    searchers = table(unfinished.groupBy("audience").agg(F.min("products").alias("products")))
-    eligible = top_k(products, ["audience"], ["products"], k + 1)
-    in_tier = remaining.where(F.col("tier") == tier).select("products", "bit")
-    candidates = (
-        in_tier.join(searchers, "products", "left_semi")
-        .join(in_tier.join(eligible, "products", "left_semi").toDF("other_products", "bit"), "bit")
-        .select(*_PAIR, F.lit(0).alias("shared"))
-        .distinct()
+    unfinished = products.where("viewers >= needed")
+    (least_needed,) = unfinished.agg(F.min("needed")).first()
+    searchers = table(top_k(unfinished, ["audience"], ["products"], 1))
+    able = products.where(F.col("viewers") >= F.lit(least_needed))
+    partners = table(top_k(able, ["audience"], ["products"], k + 1))
+
+    def blocks_of(chosen: DataFrame) -> int:
+        count, views = chosen.agg(F.count("*"), F.sum("viewers")).first()
+        return math.ceil(max(count / block_products, (views or 1) / _VIEWS_PER_BLOCK))
+
+    def own(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("products"), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def by_tile(chosen: DataFrame, row: Column, column: Column):
+        views = heavy_edges.join(chosen, "products", "semi")
+        tiled = views.select("products", "bit", row, column).toDF("products", "bit", "row", "column")
+        return tiled.groupBy("row", "column")
+
+    def best_in_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        return _best_in_tile(left, right, k + 1)
+
+    rows, columns = blocks_of(searchers), blocks_of(partners)
+    found = (
+        by_tile(searchers, own(rows), every(columns))
+        .cogroup(by_tile(partners, every(rows), own(columns)))
+        .applyInPandas(best_in_tile, "products string, other_products string, shared bigint")
+    )
+    by_audience = _best(found, k + 1, 1).join(searchers.select("products", "audience"), "products")
+    spread = unfinished.join(by_audience.drop("products"), "audience")
+    return spread.where("products <> other_products").select(*_PAIR, "shared")
+
+
+def _best_in_tile(left: pd.DataFrame, right: pd.DataFrame, k: int) -> pd.DataFrame:
+    """For each product in the left views, the ``k`` on the right that share most viewers."""
+    (rows, names), (columns, others) = (pd.factorize(side.products, True) for side in (left, right))
+    shared = np.zeros((len(names), len(others)), np.int32)
+    on_the_right = right.groupby("bit").indices
+    for bit, views in left.groupby("bit").indices.items():
+        if bit in on_the_right:
+            shared[np.ix_(rows[views], columns[on_the_right[bit]])] += 1
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :k]
+    return pd.DataFrame(
+        {
+            "products": names.repeat(best.shape[1]),
+            "other_products": others[best.ravel()],
+            "shared": np.take_along_axis(shared, best, axis=1).ravel(),
+        }
     )
-    partners = _best(_plus_heavy(candidates, remaining), k + 1, min_shared)
-    by_audience = partners.join(searchers, "products").drop("products", "rank")
-    found = unfinished.join(by_audience, "audience").where("products <> other_products")
-    return found.select(*_PAIR, "shared")

@@ -12,7 +12,8 @@ from footfall.functions.names import quoted, unused_name
 from footfall.session import shuffle_partitions
 
 _HOT_KEYS = 2048
-_ROWS_PER_SALT = 256
+# A key with more rows is split, into parts of about this many.
+BUSY_ROWS = 256
 
 
 def salted_join(
@@ -44,7 +45,7 @@ def _salts(table: DataFrame, keys: Sequence[str], matches: str) -> Column | None
     """Into how many parts a row's key is split, or None if no key is busy."""
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     busiest = (
-        table.where(F.col(matches) > _ROWS_PER_SALT)
+        table.where(F.col(matches) > BUSY_ROWS)
         .select(F.expr(key_hash), matches)
         .orderBy(F.desc(matches))
         .take(_HOT_KEYS)
@@ -52,6 +53,6 @@ def _salts(table: DataFrame, keys: Sequence[str], matches: str) -> Column | None
     most = 2 * shuffle_partitions(table.sparkSession)
     by_parts = defaultdict(list)
     for hashed, count in busiest:
-        by_parts[1 << min(count // _ROWS_PER_SALT, most).bit_length()].append(f"{hashed}L")
+        by_parts[1 << min(count // BUSY_ROWS, most).bit_length()].append(f"{hashed}L")
     cases = [f"WHEN {key_hash} IN ({', '.join(held)}) THEN {n}" for n, held in by_parts.items()]
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None

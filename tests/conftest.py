@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of tables by name: the stored scales, small odd tables and empty ones."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{scale: str(root / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},

@@ -45,4 +45,5 @@ def test_co_views_are_exact_whoever_counts_as_a_heavy_visitor(spark, light_limit
 
     views = [(f"v{n}", product) for n, basket in enumerate(baskets) for product in basket * 2]
     viewers = spark.createDataFrame(views, "visitor_id string, products string")
-    assert rows(co_viewed(viewers, k=4, light_limit=light_limit)) == Counter(expected)
+    result = co_viewed(viewers, k=4, light_limit=light_limit, block_products=16)
+    assert rows(result) == Counter(expected)
