@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -15,12 +17,15 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# No sender can know this, and so none can imitate the frame around a text.
+_SEAL = secrets.token_hex(8)
+
 # How Spark prints a JSON fraction that it reads as text.
 _PRINTED_DOUBLE = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z'
 
-# Everything up to the next member whose value is a fraction, skipping strings; then that value.
+# Everything up to the next member whose value is a fraction or -0, skipping strings; then that.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FRACTION = r"-?\d++[.eE][-+.eE\d]*+"
+_FRACTION = r"(?:-?\d++[.eE][-+.eE\d]*+|-0\b)"
 _NEXT_FRACTION_MEMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
 
 
@@ -29,41 +34,65 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
     Bytes are read as UTF-8, invalid ones becoming U+FFFD.
 
-    ``from_json`` ignores whatever follows the first value and keeps the good
-    members beside a mistyped one. The text is therefore parsed inside a frame
-    that ends with its own hash: the parser reads that hash without an error only
-    if it took the whole text as a single element.
+    ``from_json`` ignores whatever follows the first value and keeps the good members
+    beside a mistyped one. The text is therefore parsed as the middle of a list between
+    two secret seals. Only if the parser finds both in one list, without an error and with
+    one element between them, has it taken the whole text as that element.
     """
-    text = text.cast("string")
-    seal = F.xxhash64(text)
-    framed = F.concat(
-        F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
-    )
-    frame = (
-        StructType()
-        .add("items", ArrayType(schema))
-        .add("seal", LongType())
-        .add("corrupt", StringType())
-    )
+    sealed = StructType(list(schema)).add("seal", StringType())
+
+    def unsealed(item: Column) -> Column:
+        return F.when(item.isNotNull(), F.struct(*[item[name].alias(name) for name in schema.names]))
+
+    return _framed(text, sealed, lambda item: item["seal"], unsealed)
+
+
+def parse_value(text: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one JSON value.
+
+    Members that are fractions come as strings, so that they keep their spelling.
+    """
+
+    def parsed(text: Column) -> Column:
+        return _framed(text, VariantType(), seal_of, lambda item: item)
+
+    def seal_of(item: Column) -> Column:
+        return F.try_variant_get(item, "$.seal", "string")
+
+    return F.when(parsed(text).isNotNull(), parsed(_fractions_quoted(text)))
+
 
-    def only_item(parsed: Column) -> Column:
-        whole = parsed.corrupt.isNull() & (parsed.seal == seal) & (F.size(parsed.items) == 1)
-        return F.when(whole, F.get(parsed.items, 0))
+def _framed(text: Column, kind: DataType, seal_of: Callable, result: Callable) -> Column:
+    seal = f'{{"seal":"{_SEAL}"}}'
+    framed = F.concat(F.lit(f'{{"items":[{seal},'), text.cast("string"), F.lit(f",{seal}]}}"))
+    frame = StructType().add("items", ArrayType(kind)).add("corrupt", StringType())
+
+    def middle(parsed: Column) -> Column:
+        first, item, last = (F.get(parsed["items"], index) for index in range(3))
+        sealed = (seal_of(first) == _SEAL) & (seal_of(last) == _SEAL)
+        whole = parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 3) & sealed
+        return F.when(whole, result(item))
 
     # As the argument of a lambda, the frame is parsed once however often it is looked at.
-    return F.transform(F.array(F.from_json(framed, frame, _OPTIONS)), only_item)[0]
+    return F.transform(F.array(F.from_json(framed, frame, _OPTIONS)), middle)[0]
+
+
+def _fractions_quoted(text: Column) -> Column:
+    return F.regexp_replace(text.cast("string"), _NEXT_FRACTION_MEMBER, '$1"$2"')
 
 
 def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add the column ``name``, holding ``parse_object`` of the text.
 
     A number in place of text keeps its spelling. Spark would print ``1.50`` as
-    ``1.5``, so the rare objects that hold a fraction are parsed again with their
-    fractions quoted.
+    ``1.5`` and ``-0`` as ``0``, so the rare objects that hold such a number are parsed
+    again with those numbers quoted.
     """
     parsed = F.col("_object")
-    quoted = F.regexp_replace(text.cast("string"), _NEXT_FRACTION_MEMBER, '$1"$2"')
-    exact = F.when(_holds_fraction(parsed, schema), F.from_json(quoted, schema)).otherwise(parsed)
+    text = text.cast("string")
+    respelled = _holds_fraction(parsed, schema) | (text.contains("-0") & text.rlike(r":\s*-0\b"))
+    again = F.from_json(_fractions_quoted(text), schema)
+    exact = F.when(parsed.isNotNull() & respelled, again).otherwise(parsed)
     # No filter is pushed through a generator, so later filters do not parse the text again.
     return rows.withColumn("_object", parse_object(text, schema)).select(
         *rows.columns, F.explode(F.array(exact)).alias(name)

@@ -29,6 +29,12 @@ ALSO_MALFORMED = [
     b"{},",
     b"{}]}",
     b'{}],"seal":0}',
+    b'{}],"x":[',
+    b'{}],"x":[{"userId":"u"}',
+    b'],"items":[{}',
+    b'{}],"items":[{},{}',
+    b'{},{}],"x":[{}',
+    b"{},{}]}",
     b"{'account':'web'}",
     b'{"account":NaN}',
     b'{"account":01}',
@@ -77,6 +83,8 @@ def damaged(random: Random) -> bytes:
         start = random.randrange(len(value) + 1)
         piece = random.choice([b"", b"null", b"{}", b"[]", b"1.5", b"\\u", b"\xc3", b"\0"])
         piece = random.choice([piece, bytes([random.choice(b'{}[]",:\\ \n1')])])
+        piece = random.choice([piece] * 5 + [b'],"x":[', b'],"items":[', b"]}", b",{}"])
+        start = random.choice([start] * 6 + [0, len(value)])
         value[start : start + random.choice([0, 1, 1, 4, 30])] = piece
     return bytes(value)
 
@@ -96,6 +104,7 @@ def test_the_same_messages_are_accepted_whichever_fields_are_decoded(spark, fiel
 @pytest.mark.parametrize("fields", [None, ["products", "genre", "user_id"]])
 def test_numbers_and_booleans_read_as_their_json_text(spark, fields):
     texts = ["1", "-7", "1.50", "1e3", "-2E-07", "1e999", "0.1234567890123456789", "9" * 30, "true"]
+    texts += ["-0", "0", "-0.0", "-0e1"]
     form = '{"events":[{"properties":{"genre":"\\": 1.0","products": @}}],"context":{"userId":@}}'
     decoded = decode(messages(spark, [form.replace("@", t).encode() for t in texts]), fields)
     values = decoded.orderBy("log_offset").selectExpr(
