@@ -122,11 +122,11 @@ def score_texts(
     sums = _mapped(encoded, class_counts.sum_logs, schema, np.log10(model.steps()))
     tokens, known = F.col("n_tokens"), F.col("n_known")
     score = F.col("log_steps") + F.col("log_counts")
-    unigram = F.col("log_padded_counts") + known * math.log10(2) + tokens * math.log10(model.unknown)
+    above_unknown = F.col("log_padded_counts") - known * math.log10(0.5)
     results = {
         "n_tokens": tokens,
         "n_known": known,
-        "base_score": unigram,
+        "base_score": tokens * math.log10(model.unknown) + above_unknown,
         "score": score,
         "perplexity": F.pow(10, -score / tokens),
     }

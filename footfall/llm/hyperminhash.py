@@ -74,7 +74,7 @@ class Shingled:
 
     def shared(self, one: int, other: int) -> int:
         """The exact number of shingles that two texts have in common."""
-        own, others = (self._shingles[self._offsets[i] : self._offsets[i + 1]] for i in (one, other))
+        own, others = (self._shingles[slice(*self._offsets[i : i + 2])] for i in (one, other))
         self._marked[own] = True
         count = np.count_nonzero(self._marked[others])
         self._marked[own] = False

@@ -274,7 +274,7 @@ def _word_counts(all_words: Column, common: Column) -> Column:
     """How often each common word occurs, and then all other words."""
 
     def counts(short: Column) -> Column:
-        found = F.transform(common, lambda word: F.size(short) - F.size(F.array_remove(short, word)))
+        found = F.transform(common, lambda one: F.size(short) - F.size(F.array_remove(short, one)))
         return let(found, lambda n: F.array_append(n, F.size(all_words) - _total(n).cast("int")))
 
     def up_to(longest: Column) -> Column:

@@ -56,10 +56,8 @@ def test_odd_documents_meet_their_targets_to_the_word(spark):
 
 def test_whole_documents_fill_even_shards_and_do_not_depend_on_the_partitions(spark):
     random = Random(2)
-    docs = [
-        (n, prose(random, random.randint(5, 35)), None, random.choice(["web"] * 4 + ["books", "ads"]))
-        for n in range(3000)
-    ]
+    sources = random.choices(["web", "books", "ads"], [4, 1, 1], k=3000)
+    docs = [(n, prose(random, random.randint(5, 35)), None, name) for n, name in enumerate(sources)]
     recipe = Recipe(by_name({"web": 1, "books": 1}), share=0.5, shards=4, block_words=50)
     result = mix_sources(frame(spark, docs), recipe).collect()
 

@@ -73,8 +73,8 @@ def test_every_stage_takes_odd_documents(spark):
         return stage(session, table, "").count()
 
     with ThreadPoolExecutor() as pool:
-        good, cleaned, distinct, mixed, samples = pool.map(count, dict(corpus_pipeline.STAGES).values())
-    assert (good, cleaned, distinct, mixed) == (9, 18, 12, 14)
+        *counts, samples = pool.map(count, dict(corpus_pipeline.STAGES).values())
+    assert counts == [9, 18, 12, 14]
     assert len(docs) < samples < 2 * len(docs)
 
 
