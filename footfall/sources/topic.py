@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +16,9 @@ from footfall.storage import files
 # The topic that trackers send their envelopes to.
 TRACKING_TOPIC = "tracking_events"
 
-# Spark reads at least 4 MB per task, so below this half of the cores would be idle.
-_SMALL_INPUT_BYTES_PER_CORE = 2 * 2**20
-_STORED_BYTES_PER_TASK = 2**19
+# Kafka's timestampType of a time that the broker has set.
+_LOG_APPEND_TIME = 1
+_THROTTLE = "maxoffsetspertrigger"
 
 
 class MessageSource(Protocol):
@@ -29,6 +28,13 @@ class MessageSource(Protocol):
     def throttled(self) -> bool:
         """Whether a micro-batch may take less than all that is available."""
 
+    @property
+    def stamps_on_arrival(self) -> bool:
+        """Whether a message that is not there yet will have a later arrival time than now."""
+
+    def unthrottled(self) -> MessageSource:
+        """The same source, with every micro-batch taking all that is available."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are there now."""
 
@@ -40,9 +46,9 @@ class MessageSource(Protocol):
 class KafkaSource:
     """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package.
 
-    The record timestamp is taken as the arrival time, so the topic should use
-    ``message.timestamp.type=LogAppendTime``. A new stream starts at the latest
-    offsets and a batch read at the earliest, unless ``options`` say otherwise.
+    The record timestamp is taken as the arrival time, so the topic must use
+    ``message.timestamp.type=LogAppendTime``; a producer's time fails the job. A new stream
+    starts at the latest offsets and a batch read at the earliest, unless ``options`` say otherwise.
     """
 
     servers: str
@@ -51,7 +57,15 @@ class KafkaSource:
 
     @property
     def throttled(self) -> bool:
-        return "maxoffsetspertrigger" in map(str.lower, self.options)
+        return _THROTTLE in map(str.lower, self.options)
+
+    @property
+    def stamps_on_arrival(self) -> bool:
+        return True
+
+    def unthrottled(self) -> KafkaSource:
+        kept = {name: value for name, value in self.options.items() if name.lower() != _THROTTLE}
+        return replace(self, options=kept)
 
     def reader_options(self) -> dict[str, str]:
         """The options given to Spark's Kafka connector."""
@@ -66,10 +80,12 @@ class KafkaSource:
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka connector to those of a message."""
+    refusal = F.raise_error("the topic must have message.timestamp.type=LogAppendTime")
+    time = F.when(F.col("timestampType") == _LOG_APPEND_TIME, F.col("timestamp")).otherwise(refusal)
     return records.select(
         F.col("partition").cast("bigint").alias("log_partition"),
         F.col("offset").alias("log_offset"),
-        F.col("timestamp").alias("arrived_at"),
+        time.alias("arrived_at"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
@@ -77,15 +93,26 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredMessages:
-    """Messages in a Parquet file or folder; as a stream, new files are picked up as they come."""
+    """Messages in a Parquet file, folder or glob, in any order. A stream picks up new files.
+
+    ``partitions`` deals each read out to that many tasks, for files that are too few to split.
+    """
 
     path: str
     files_per_batch: int | None = None
+    partitions: int | None = None
 
     @property
     def throttled(self) -> bool:
         return self.files_per_batch is not None
 
+    @property
+    def stamps_on_arrival(self) -> bool:
+        return False
+
+    def unthrottled(self) -> StoredMessages:
+        return replace(self, files_per_batch=None)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return self._prepared(spark.read.schema(MESSAGE).parquet(self.path))
 
@@ -101,11 +128,6 @@ class StoredMessages:
         return self._prepared(reader.parquet(path))
 
     def _prepared(self, stored: DataFrame) -> DataFrame:
-        """Drop partition columns, and spread an input that is too small to split by itself."""
-        spark, messages = stored.sparkSession, stored.select(StructType.fromDDL(MESSAGE).names)
-        cores = spark.sparkContext.defaultParallelism
-        size = files.size_in_bytes(spark, self.path)
-        if not _STORED_BYTES_PER_TASK < size < cores * _SMALL_INPUT_BYTES_PER_CORE:
-            return messages
-        tasks = min(cores, math.ceil(size / _STORED_BYTES_PER_TASK))
-        return messages.repartition(tasks)
+        """The messages without the columns of partition folders."""
+        messages = stored.select(StructType.fromDDL(MESSAGE).names)
+        return messages if self.partitions is None else messages.repartition(self.partitions)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.cli import options
@@ -21,6 +24,7 @@ def test_a_source_address_gives_the_reader_options():
         "subscribe": "tracking_events",
         "maxOffsetsPerTrigger": "500",
     }
+    assert not source.unthrottled().throttled
 
 
 def test_a_destination_address_gives_the_writer_options():
@@ -42,6 +46,8 @@ def test_connector_records_become_messages(spark):
     messages = from_kafka_records(records)
     assert messages.schema == StructType.fromDDL(MESSAGE)
     assert messages.drop("arrived_at").collect() == [(3, 17, b"key", b"value")]
+    with pytest.raises(PySparkException, match="LogAppendTime"):
+        from_kafka_records(records.withColumn("timestampType", F.lit(0))).collect()
 
 
 def test_a_message_is_sent_without_a_key_and_with_its_window_in_a_header(spark):

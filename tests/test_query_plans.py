@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from footfall.plans import audits, counting, decoding, demand
+from footfall.sources.topic import StoredMessages
 
 
 def plan_of(frame) -> str:
@@ -44,3 +45,12 @@ def test_the_lookup_is_broadcast_only_while_it_is_small(spark, data_dirs):
 
 def test_rankings_are_cut_before_their_shuffle(spark, data_dirs):
     assert "20, Partial" in plan_of(demand.trending_products(spark, data_dirs["sf0.001"]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_stored_topic_is_shuffled_only_on_request_and_may_be_a_glob(spark, data_dirs, scale):
+    path = f"{data_dirs[scale]}/tracking_m*.parquet"
+    assert "Exchange" not in plan_of(StoredMessages(path).read(spark))
+    assert "RoundRobinPartitioning(3)" in plan_of(StoredMessages(path, partitions=3).read(spark))
+    assert not StoredMessages(path).read(spark).isEmpty()
+    assert StoredMessages(path).read_stream(spark).isStreaming
