@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from footfall.cli import options
 from footfall.jobs import archive, merges
 from footfall.jobs.located_counts import publish_located_totals, quarantine_messages
+from footfall.jobs.quarantine import replay_quarantine
 from footfall.plans.catalog import all_queries
 from footfall.sinks.lines import append_lines
 from footfall.streaming import archiving, hourly, periods, trailing_counts, visitors
@@ -40,6 +41,7 @@ STREAMING_JOBS = {
     "device-time-counts": hourly.count_by_device_time,
     "sessions": visitors.publish_sessions,
     "views-before-purchases": visitors.publish_views_before_purchases,
+    "abandoned-carts": visitors.publish_abandoned_carts,
     "archive": archiving.archive_views,
     "land": archiving.land_messages,
 }
@@ -47,6 +49,7 @@ STREAMING_JOBS = {
 BATCH_JOBS = {
     "located-counts": publish_located_totals,
     "quarantine": quarantine_messages,
+    "replay-quarantine": replay_quarantine,
     "append-lines": append_lines,
     "archive": archive.archive_history,
     "backfill-counts": archive.backfill_counts,
@@ -93,7 +96,7 @@ def _stream_options() -> ArgumentParser:
     add("--mode", type=Mode, default=Stream.mode, help="live (default), catch-up or final")
     add("--trigger", type=options.duration, default=Stream.interval, help="time between batches")
     add("--delay", type=options.duration, default=Stream.delay, help="wait for late messages")
-    add("--wall-clock", action="store_true", help="close windows while the topic is silent")
+    add("--complete-until", type=options.instant, help="time that a catch-up run may advance to")
     return parser
 
 
@@ -126,8 +129,8 @@ def run(spark: SparkSession, args: Namespace) -> None:
     if "spark" in parameters:
         arguments["spark"] = spark
     if "stream" in parameters:
-        timing = {"delay": args.delay, "interval": args.trigger, "wall_clock": args.wall_clock}
-        arguments["stream"] = Stream(spark, args.source, args.checkpoint, args.mode, **timing)
+        timing = args.mode, args.delay, args.trigger, args.complete_until
+        arguments["stream"] = Stream(spark, args.source, args.checkpoint, *timing)
     result = args.job(**arguments)
     if args.kind == "stream" and args.mode is Mode.LIVE:
         await_all(result)

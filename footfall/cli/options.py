@@ -97,6 +97,7 @@ OPTIONS = {
     "destination": Option("kafka://SERVERS[/TOPIC], jsonl:FOLDER or a Parquet folder", destination),
     "path": Option("folder of the output"),
     "quarantine": Option("folder for malformed messages"),
+    "unrepairable": Option("folder for messages that cannot be repaired"),
     "skipped": Option("folder for groups without a location"),
     "late_views": Option("folder for views that came late"),
     "broken_lines": Option("folder for lines that are not whole"),
@@ -111,7 +112,6 @@ OPTIONS = {
     "gap": Option("longest pause that still links two messages", duration),
     "lookback": Option("how far back views count", duration),
     "allowed_lag": Option("lag beyond which a view is late", duration),
-    "remember": Option("how long a redelivery is recognised", duration),
     "first_day": Option("first day to cover, as yyyyMMdd"),
     "last_day": Option("last day to cover, as yyyyMMdd"),
     "published_micros": Option("publication time in epoch microseconds; none at first", int),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def epoch_micros(instant: datetime) -> int:
+    """An instant that knows its time zone, in microseconds since the epoch."""
+    return micros(instant - datetime.fromtimestamp(0, UTC))
+
+
 def interval_text(span: timedelta) -> str:
     """A duration as the text that windows, watermarks and triggers take."""
     return f"{micros(span)} microseconds"

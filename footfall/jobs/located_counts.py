@@ -31,7 +31,7 @@ def publish_located_totals(
     same ``batch`` name writes only the folders that an interrupted run left out.
 
     The rejections pass through the aggregation beside the counts, so the messages
-    are parsed once and only its small result is cached.
+    are parsed once and only the counts and the rejections are cached.
     """
     lookup = lookup_file.read(messages.sparkSession)
     decoded = decode(messages, GROUP).withColumn("rejection", rejection())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.text import empty_to_null, non_empty
 from footfall.functions.time import utc_date
 from footfall.operators.audiences import daily_reach
-from footfall.operators.counts import add_counts, count_views
+from footfall.operators.counts import count_views, sum_counts
 from footfall.operators.events import context_field, count_view_events, views
 from footfall.operators.locations import distinct_locations
 from footfall.schemas import GROUP, GROUP_SCHEMA
@@ -25,7 +25,7 @@ def merge_daily_counts(envelopes: DataFrame, path: str, load: str) -> None:
     day = utc_date("arrived_at").alias("view_date")
     counts = count_views(views(envelopes, "arrived_at", *GROUP), day, *GROUP)
     table = daily_counts_table(envelopes.sparkSession, path)
-    table.merge(load, counts, lambda current, new: add_counts(current, new, ["cnt"]))
+    table.merge(load, counts, lambda current, new: sum_counts(current.unionByName(new), ["cnt"]))
 
 
 def daily_reach_table(spark: SparkSession, path: str) -> VersionedTable:

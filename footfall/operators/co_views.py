@@ -136,8 +136,8 @@ def _search(
 
     def by_tile(chosen: DataFrame, row: Column, column: Column):
         views = heavy_edges.join(chosen, "products", "semi")
-        tiled = views.select("products", "bit", row, column).toDF("products", "bit", "row", "column")
-        return tiled.groupBy("row", "column")
+        tiled = views.select("products", "bit", row, column)
+        return tiled.toDF("products", "bit", "row", "column").groupBy("row", "column")
 
     def best_in_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return _best_in_tile(left, right, k + 1)

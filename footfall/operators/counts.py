@@ -29,10 +29,10 @@ def count_views(views: DataFrame, *keys: Column | str) -> DataFrame:
     return views.groupBy(*keys).agg(F.count("*").alias("cnt"))
 
 
-def add_counts(current: DataFrame, new: DataFrame, counters: Sequence[str]) -> DataFrame:
-    """Add two tables of counts. All other columns are the key, in which null equals null."""
-    keys = [name for name in current.columns if name not in counters]
-    return current.unionByName(new).groupBy(*keys).agg(*[F.sum(n).alias(n) for n in counters])
+def sum_counts(counts: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """Add up the rows of each key. All other columns are the key, in which null equals null."""
+    keys = [name for name in counts.columns if name not in counters]
+    return counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counters])
 
 
 def register_tables(flat_views: DataFrame, lookup: DataFrame) -> None:

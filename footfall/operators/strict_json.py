@@ -42,7 +42,8 @@ def parse_object(text: Column, schema: StructType) -> Column:
     sealed = StructType(list(schema)).add("seal", StringType())
 
     def unsealed(item: Column) -> Column:
-        return F.when(item.isNotNull(), F.struct(*[item[name].alias(name) for name in schema.names]))
+        members = [item[name].alias(name) for name in schema.names]
+        return F.when(item.isNotNull(), F.struct(*members))
 
     return _framed(text, sealed, lambda item: item["seal"], unsealed)
 

@@ -64,27 +64,6 @@ def with_previous(
     )
 
 
-def with_session(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    """Widen each row's ``session_start`` and ``session_end`` to those of its whole session.
-
-    Rows of a key belong to one session if they are at most ``gap`` apart, directly
-    or through other rows.
-    """
-    sliced = spans.withColumn("slice", period_number("session_start", gap))
-    in_order = Window.partitionBy(key).orderBy("slice")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.unix_micros("start") - F.unix_micros(reached) <= micros(gap)
-    sessions = (
-        sliced.groupBy(key, "slice")
-        .agg(F.min("session_start").alias("start"), F.max("session_end").alias("end"))
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("start")))
-        .withColumn("session_start", F.max("opening").over(in_order))
-        .withColumn("session_end", F.max("end").over(Window.partitionBy(key, "session_start")))
-        .select(key, "slice", "session_start", "session_end")
-    )
-    return sliced.drop("session_start", "session_end").join(sessions, [key, "slice"]).drop("slice")
-
-
 def recent_activity(
     rows: DataFrame, keys: Sequence[str], is_hit: Column, asks: Column, lookback: timedelta
 ) -> DataFrame:

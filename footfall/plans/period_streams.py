@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import sql_terms as sql
 from footfall.plans.replay import Replay
-from footfall.streaming import hourly, periods
+from footfall.streaming import hourly, periods, visitors
 from footfall.streaming.spikes import publish_spikes
-from footfall.streaming.visitors import publish_sessions, publish_views_before_purchases
 
 
 def increment_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that each 10 seconds add per group."""
     replay = Replay(spark, data_dir)
     periods.write_increments(replay.stream, replay.path("increments"))
-    return spark.read.parquet(replay.path("increments"))
+    return periods.increments_table(spark, replay.path("increments")).read()
 
 
 INCREMENT_COUNTS_STREAM_SQL = f"""
@@ -106,7 +105,7 @@ def deduplicated_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly views per group, without redelivered messages and quick resends."""
     replay = Replay(spark, data_dir)
     hourly.count_without_resends(replay.stream, replay.path("counts"))
-    return hourly.deduplicated_table(spark, replay.path("counts")).read().drop("view_date")
+    return hourly.deduplicated_table(spark, replay.path("counts")).read()
 
 
 DEDUPLICATED_COUNTS_STREAM_SQL = f"""
@@ -131,7 +130,7 @@ def event_time_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per group and hour of the device's clock, on time and late."""
     replay = Replay(spark, data_dir)
     hourly.count_by_device_time(replay.stream, replay.path("counts"), replay.path("late"))
-    return hourly.device_time_table(spark, replay.path("counts")).read().drop("view_date")
+    return hourly.device_time_table(spark, replay.path("counts")).read()
 
 
 EVENT_TIME_COUNTS_STREAM_SQL = f"""
@@ -151,7 +150,7 @@ FROM timed GROUP BY ALL
 def visitor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's sessions, which end after more than 30 minutes of silence."""
     replay = Replay(spark, data_dir)
-    publish_sessions(replay.stream, replay.output)
+    visitors.publish_sessions(replay.stream, replay.output)
     return replay.published(
         "visitor_id string, session_start timestamp, session_end timestamp, "
         "messages bigint, views bigint, distinct_products bigint"
@@ -182,7 +181,7 @@ GROUP BY ALL
 def view_to_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the same visitor's views of that product in the hour before."""
     replay = Replay(spark, data_dir)
-    publish_views_before_purchases(replay.stream, replay.output)
+    visitors.publish_views_before_purchases(replay.stream, replay.output)
     return replay.published(
         "log_partition bigint, log_offset bigint, event_index int, visitor_id string, "
         "products string, purchased_at timestamp, views bigint, first_view_at timestamp"
@@ -202,3 +201,27 @@ LEFT JOIN (FROM once WHERE core_product_view = '1') v
 WHERE p.event_name = 'purchase'
 GROUP BY ALL
 """
+
+
+def abandoned_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carts that were neither bought nor renewed within 30 minutes."""
+    replay = Replay(spark, data_dir)
+    visitors.publish_abandoned_carts(replay.stream, replay.output)
+    return replay.published(
+        "visitor_id string, products string, carted_at timestamp, abandoned_at timestamp"
+    )
+
+
+ABANDONED_CARTS_STREAM_SQL = f"""
+WITH {sql.TOPIC},
+carts AS (
+    SELECT DISTINCT visitor_id, products, arrived_at AS carted_at,
+           arrived_at + INTERVAL 30 MINUTE AS abandoned_at
+    FROM flat WHERE event_name = 'addToCart' AND visitor_id <> '' AND products <> ''
+)
+SELECT carts.* FROM carts
+ANTI JOIN flat ON flat.visitor_id = carts.visitor_id AND flat.products = carts.products
+    AND arrived_at BETWEEN carted_at AND abandoned_at
+    AND (event_name = 'purchase' OR event_name = 'addToCart' AND arrived_at > carted_at)
+WHERE abandoned_at < (SELECT max(arrived_at) FROM messages)
+"""

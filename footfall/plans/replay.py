@@ -11,11 +11,7 @@ from footfall.streaming.stream import Mode, Stream
 
 
 class Replay:
-    """A data folder's topic as a ``stream``, and a scratch folder with one job's ``output``.
-
-    Stored messages come in no particular order. They are read in one micro-batch,
-    so none of them is late.
-    """
+    """A data folder's topic as a ``stream``, and a scratch folder with one job's ``output``."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.tables = Tables(spark, data_dir)

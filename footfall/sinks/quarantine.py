@@ -9,7 +9,7 @@ from footfall.functions.time import JSON_TIMES
 from footfall.operators.envelopes import rejection_reason
 from footfall.storage import files
 
-_SCHEMA = (
+REJECTION = (
     "log_partition bigint, log_offset bigint, arrived_at timestamp, msg_value binary, reason string"
 )
 
@@ -33,4 +33,4 @@ def write_quarantine(rejections: DataFrame, path: str, batch: str) -> None:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Each rejected message's position, arrival time, original ``msg_value`` and ``reason``."""
-    return files.read_batches(spark, path, _SCHEMA, "json", **JSON_TIMES)
+    return files.read_batches(spark, path, REJECTION, "json", **JSON_TIMES)

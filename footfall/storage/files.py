@@ -34,12 +34,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(resolved)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    system, resolved = _resolve(spark, path)
-    return system.getContentSummary(resolved).getLength()
-
-
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with the prefix; none if the folder is missing."""
     system, resolved = _resolve(spark, folder)
@@ -126,6 +120,21 @@ def _adopt(spark: SparkSession, staged: str, target: str) -> None:
         _rename(spark, staged, target)
 
 
+def batch_name(stream: str, number: int) -> str:
+    """The name of a stream's micro-batch. One stream's names sort by number."""
+    return f"{stream}-{number:010d}"
+
+
+def batch_stream(batch: str) -> str:
+    """The stream in a ``batch_name``."""
+    return batch.rpartition("-")[0]
+
+
+def batch_number(batch: str) -> int:
+    """The number in a ``batch_name``."""
+    return int(batch.rpartition("-")[2])
+
+
 def write_batch(rows: DataFrame, root: str, batch: str, file_format: str = "parquet") -> None:
     """Write the rows to ``root/batch=<batch>``, unless that batch is there already.
 

@@ -32,7 +32,6 @@ class VersionedTable:
         self.path = path
         self.day_column = day_column
         self._empty = no_rows(spark, schema)
-        self._own_versions: list[files.OwnFolder] = []
 
     def holds(self, load: str) -> bool:
         """Whether a load of this name has been written."""
@@ -72,7 +71,6 @@ class VersionedTable:
         for day in days:
             files.make_folder(self.spark, f"{folder.path}/{self._day_folder(day)}")
         folder.move_to(f"{self.path}/{_PREFIX}{number:010d}-{load}")
-        self._own_versions.append(folder)
 
     def merge(
         self, load: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -90,21 +88,6 @@ class VersionedTable:
             days = [row[0] for row in changes.select(self.day_column).distinct().collect()]
             self.replace(combine(self.read(days), changes), load)
 
-    def prune(self, keep: int = 30) -> None:
-        """Remove superseded versions that this object wrote, except its ``keep`` latest.
-
-        Their load names are forgotten, so this suits streams, where only the latest
-        batch can come again.
-        """
-        candidates = self._own_versions[:-keep]
-        if not candidates:
-            return
-        in_use = self._current_folders().values()
-        for version in candidates:
-            if not any(folder.startswith(version.path) for folder in in_use):
-                version.remove()
-                self._own_versions.remove(version)
-
     def _versions(self) -> list[str]:
         return files.list_names(self.spark, self.path, _PREFIX)
 

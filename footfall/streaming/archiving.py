@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from footfall.functions.time import DAY, interval_text, utc_date
+from footfall.functions.time import floor_div, utc_date
 from footfall.operators.envelopes import message_key
 from footfall.schemas import MESSAGE
 from footfall.session import ship_with_tasks
@@ -19,6 +21,9 @@ from footfall.streaming.stream import Queries, Stream
 ship_with_tasks(__name__)
 
 _POSITION = ["log_partition", "log_offset"]
+_OFFSETS_PER_BLOCK = 8192
+# Times pass through pandas as numbers, which no time zone can shift.
+_IN_TRANSIT = MESSAGE.replace("timestamp", "bigint")
 
 
 def archive_views(stream: Stream, archive: str, quarantine: str) -> Queries:
@@ -30,31 +35,45 @@ def archive_views(stream: Stream, archive: str, quarantine: str) -> Queries:
     return stream.for_each_batch(stream.messages(), write)
 
 
-def land_messages(stream: Stream, path: str, remember: timedelta = DAY) -> Queries:
+def land_messages(stream: Stream, path: str) -> Queries:
     """Copy the raw messages into a table by arrival date, with their key decoded.
 
-    A redelivered position is skipped for at least ``remember`` after it landed.
-    That time runs on the clock and not on arrival times, so that no message is
-    ever too late to land. ``StoredMessages`` can replay the table.
+    The state has one bit for every position that has landed, so a redelivery is skipped
+    however late it comes. ``StoredMessages`` can replay the table.
     """
     fresh = (
         stream.messages()
-        .mapInArrow(_first_deliveries, MESSAGE)
-        .withColumn("landed_at", F.current_timestamp())
-        .withWatermark("landed_at", interval_text(remember))
-        .dropDuplicatesWithinWatermark(_POSITION)
-        .drop("landed_at")
+        .withColumn("arrived_at", F.unix_micros("arrived_at"))
+        .mapInArrow(_first_deliveries, _IN_TRANSIT)
+        .withColumn("block", floor_div(F.col("log_offset"), _OFFSETS_PER_BLOCK))
+        .groupBy("log_partition", "block")
+        .applyInPandasWithState(
+            _not_landed, _IN_TRANSIT, "landed binary", "append", GroupStateTimeout.NoTimeout
+        )
+        .withColumn("arrived_at", F.timestamp_micros("arrived_at"))
         .select("*", message_key(), utc_date("arrived_at").alias("arrival_date"))
     )
     writer = fresh.writeStream.format("parquet").partitionBy("arrival_date").option("path", path)
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return stream.run({"query": writer}, settings)
+    return stream.run({"query": writer})
+
+
+def _not_landed(
+    block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    bits = state.get[0] if state.exists else bytes(_OFFSETS_PER_BLOCK // 8)
+    landed = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
+    for chunk in chunks:
+        chunk = chunk.drop_duplicates("log_offset")
+        places = chunk["log_offset"].to_numpy() % _OFFSETS_PER_BLOCK
+        yield chunk[~landed[places]].drop(columns="block")
+        landed[places] = True
+    state.update((np.packbits(landed).tobytes(),))
 
 
 def _first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the copies within each Arrow batch.
 
-    Streaming deduplication combines nothing before its shuffle, so a flood of one
+    A stateful operator combines nothing before its shuffle, so a flood of one
     message would otherwise reach a single task in full.
     """
     for batch in batches:

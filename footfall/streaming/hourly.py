@@ -15,36 +15,33 @@ from footfall.functions.time import (
     interval_text,
     micros,
     period_start,
-    utc_date,
 )
-from footfall.operators.counts import add_counts, count_views
+from footfall.operators.counts import count_views, sum_counts
 from footfall.operators.envelopes import decode, message_views
 from footfall.operators.events import count_view_events, is_view, views
 from footfall.schemas import GROUP, GROUP_SCHEMA
+from footfall.storage.deltas import DeltaTable
 from footfall.storage.files import write_batch
 from footfall.storage.scratch import cached
-from footfall.storage.versioned import VersionedTable
-from footfall.streaming.stream import Queries, Stream
+from footfall.streaming.stream import Queries, Stream, backlog_first
 
-_KEYS = f"view_date date, hour_start timestamp, {GROUP_SCHEMA}"
 
-
-def deduplicated_table(spark: SparkSession, path: str) -> VersionedTable:
+def deduplicated_table(spark: SparkSession, path: str) -> DeltaTable:
     """The table that ``count_without_resends`` keeps."""
-    return VersionedTable(spark, path, f"{_KEYS}, cnt bigint", "view_date")
+    return _hourly_table(spark, path, ["cnt"])
 
 
-def device_time_table(spark: SparkSession, path: str) -> VersionedTable:
+def device_time_table(spark: SparkSession, path: str) -> DeltaTable:
     """The table that ``count_by_device_time`` keeps."""
-    return VersionedTable(spark, path, f"{_KEYS}, on_time bigint, late bigint", "view_date")
+    return _hourly_table(spark, path, ["on_time", "late"])
 
 
-def _add(table: VersionedTable, counts: DataFrame, counters: list[str], batch: str) -> None:
-    dated = counts.withColumn("view_date", utc_date("hour_start"))
-    table.merge(batch, dated, lambda current, new: add_counts(current, new, counters))
-    table.prune()
+def _hourly_table(spark: SparkSession, path: str, counters: list[str]) -> DeltaTable:
+    columns = ["hour_start timestamp", GROUP_SCHEMA, *[f"{name} bigint" for name in counters]]
+    return DeltaTable(spark, path, ", ".join(columns), lambda rows: sum_counts(rows, counters))
 
 
+@backlog_first
 def count_without_resends(stream: Stream, path: str, gap: timedelta = 10 * MINUTE) -> Queries:
     """Hourly views per group, without messages whose value was seen at most ``gap`` before.
 
@@ -66,15 +63,9 @@ def count_without_resends(stream: Stream, path: str, gap: timedelta = 10 * MINUT
     )
 
     def add(closed: DataFrame, batch: str) -> None:
-        # Counting reads the whole batch, which the state store needs even if the table has it.
-        with cached(closed):
-            if closed.count():
-                counts = count_views(views(closed, "hour_start", *GROUP), "hour_start", *GROUP)
-                _add(table, counts, ["cnt"], batch)
+        table.add(count_views(views(closed, "hour_start", *GROUP), "hour_start", *GROUP), batch)
 
-    # Copies are merged before the shuffle, so that a flood of one value cannot swamp a task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return stream.run({"query": stream.writer(originals, add)}, settings)
+    return stream.for_each_batch(originals, add)
 
 
 def count_by_device_time(
@@ -104,6 +95,6 @@ def count_by_device_time(
             counts = batch_views.groupBy(hour, *GROUP).agg(
                 F.count_if(~F.col("is_late")).alias("on_time"), F.count_if("is_late").alias("late")
             )
-            _add(table, counts, ["on_time", "late"], batch)
+            table.add(counts, batch)
 
     return stream.for_each_batch(timed, add)

@@ -10,18 +10,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.envelopes import decode
-from footfall.operators.events import flat_views
+from footfall.jobs.located_counts import quarantine_messages
 from footfall.operators.locations import count_message, located, unlocated
 from footfall.operators.trailing import TRAILING_HOUR, TrailingWindow, expand, viewed, within
-from footfall.schemas import FLAT_EVENT, GROUP, GROUP_SCHEMA
-from footfall.sinks.archive import append_to_archive
+from footfall.schemas import GROUP, GROUP_SCHEMA
+from footfall.sinks.archive import archive_messages
 from footfall.sinks.publish import Destination
-from footfall.sinks.quarantine import rejection, write_quarantine
 from footfall.sources.lookup import LookupEditions, LookupFile
 from footfall.storage.files import read_batches, write_batch
 from footfall.storage.scratch import cached
-from footfall.streaming.stream import Queries, Stream
+from footfall.streaming.stream import Queries, Stream, backlog_first
 from footfall.streaming.trailing_counts import view_steps
 
 log = logging.getLogger(__name__)
@@ -29,6 +27,7 @@ log = logging.getLogger(__name__)
 _ROWS_PER_FILE = 100_000
 
 
+@backlog_first
 def publish_located_counts(
     stream: Stream,
     lookup_file: LookupFile,
@@ -43,8 +42,8 @@ def publish_located_counts(
 
     A window without views publishes nothing. Malformed messages go to the folder
     ``quarantine``. Groups without a location go to the folder ``skipped``, one row
-    per run of windows with the same count. With ``archive``, a second query appends
-    every view to the daily archive in that folder.
+    per run of windows with the same count. With ``archive``, every view is appended to
+    the daily archive in that folder. The quarantine and the archive share a second query.
 
     The lookup file is read once, when the job starts. With ``editions``, each window
     is located by the edition in force at its end. The state holds no locations, so
@@ -52,27 +51,24 @@ def publish_located_counts(
     """
     initial = lookup_file.snapshot(stream.spark)
 
-    def write(rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            rejects, steps, due = _contents(rows)
-            log.info("batch %s: %d windows due, %d messages rejected", batch, len(due), rejects)
-            if rejects:
-                rejections = rows.select("aside").dropna()
-                write_quarantine(_in_few_files(rejections, rejects), quarantine, batch)
+    def publish(steps: DataFrame, batch: str) -> None:
+        with cached(steps):
+            count, due = _contents(steps)
+            log.info("batch %s: %d windows due", batch, len(due))
             if due:
                 lookups = _lookups_in_force(initial, editions, window, due)
-                messages, missed = _locate(viewed(rows.drop("aside")), lookups, window)
+                messages, missed = _locate(steps, lookups, window)
                 destination.publish(messages, batch)
-                write_batch(_in_few_files(missed, steps), skipped, batch)
+                write_batch(_in_few_files(missed, count), skipped, batch)
 
-    counts = view_steps(stream, GROUP, window, aside=rejection())
-    writers = {"counts": stream.writer(counts.where("cnt > 0 OR aside IS NOT NULL"), write)}
-    if archive:
-        writers["archive"] = stream.writer(
-            flat_views(decode(stream.messages(), FLAT_EVENT)),
-            lambda flat, batch: append_to_archive(flat, archive, batch),
-        )
-    return stream.run(writers)
+    def set_aside(messages: DataFrame, batch: str) -> None:
+        if archive:
+            archive_messages(messages, archive, quarantine, batch)
+        else:
+            quarantine_messages(messages, quarantine, batch)
+
+    counts = stream.writer(viewed(view_steps(stream, GROUP, window)), publish)
+    return stream.run({"counts": counts, "messages": stream.writer(stream.messages(), set_aside)})
 
 
 def read_skipped(spark: SparkSession, skipped: str) -> DataFrame:
@@ -81,16 +77,11 @@ def read_skipped(spark: SparkSession, skipped: str) -> DataFrame:
     return read_batches(spark, skipped, f"{bounds}, {GROUP_SCHEMA}, cnt bigint, reason string")
 
 
-def _contents(rows: DataFrame) -> tuple[int, int, range]:
-    """How many rejections and steps a batch holds, and which windows the steps cover."""
-    is_step = F.col("aside").isNull()
-    rejects, steps, first, last = rows.agg(
-        F.count("aside"),
-        F.count_if(is_step),
-        F.min(F.when(is_step, F.col("first_window"))),
-        F.max(F.when(is_step, F.col("last_window"))),
-    ).first()
-    return rejects, steps, range(first, last + 1) if steps else range(0)
+def _contents(steps: DataFrame) -> tuple[int, range]:
+    """How many steps a batch holds, and which windows they cover."""
+    summary = steps.agg(F.count("*"), F.min("first_window"), F.max("last_window"))
+    count, first, last = summary.first()
+    return count, range(first, last + 1) if count else range(0)
 
 
 def _lookups_in_force(

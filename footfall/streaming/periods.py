@@ -1,6 +1,6 @@
-"""Jobs that append one final row per closed period and key to a Parquet folder.
+"""Jobs that write one row per period and key to a Parquet folder.
 
-They are plain watermarked aggregations. Where they need the lookup or a distinct
+Most are plain watermarked aggregations. Where they need the lookup or a distinct
 count, a first aggregation by product or value comes before it, so a hot key is
 combined on the map side and no state entry holds a set of values.
 """
@@ -9,19 +9,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.sketches import distinct_estimate, distinct_sketch
 from footfall.functions.text import empty_to_null, non_empty
 from footfall.functions.time import MINUTE, interval_text
-from footfall.operators.counts import count_views
+from footfall.operators.counts import count_views, sum_counts
 from footfall.operators.envelopes import decode, message_views
 from footfall.operators.events import events
 from footfall.operators.locations import distinct_locations, located, with_location
 from footfall.operators.trailing import HOUR_BY_TEN_MINUTES, TrailingWindow
-from footfall.schemas import GROUP
-from footfall.streaming.stream import Queries, Stream
+from footfall.schemas import GROUP, GROUP_SCHEMA
+from footfall.storage.deltas import DeltaTable
+from footfall.streaming.stream import Queries, Stream, backlog_first
 
 
 def _period(length: timedelta) -> Column:
@@ -32,16 +33,29 @@ def _append(stream: Stream, rows: DataFrame, path: str) -> Queries:
     return stream.run({"query": rows.writeStream.format("parquet").option("path", path)})
 
 
+def increments_table(spark: SparkSession, path: str) -> DeltaTable:
+    """The table that ``write_increments`` keeps."""
+    schema = f"interval_end timestamp, {GROUP_SCHEMA}, cnt bigint"
+    return DeltaTable(spark, path, schema, lambda changes: sum_counts(changes, ["cnt"]))
+
+
 def write_increments(
     stream: Stream, path: str, period: timedelta = timedelta(seconds=10)
 ) -> Queries:
-    """The views that each period adds per group, for consumers that make their own sums."""
-    views = stream.watermarked(message_views(stream.messages(), "arrived_at", *GROUP))
-    counts = count_views(views, _period(period), *GROUP)
-    increments = counts.select(F.col("window.end").alias("interval_end"), *GROUP, "cnt")
-    return _append(stream, increments, path)
+    """The views that each period adds per group, for consumers that make their own sums.
+
+    Each batch is counted by itself, and the table adds up a period's parts. Nothing waits
+    for a period to close, so no view is too late.
+    """
+    table = increments_table(stream.spark, path)
+
+    def add(views: DataFrame, batch: str) -> None:
+        table.add(count_views(views, _period(period)["end"].alias("interval_end"), *GROUP), batch)
+
+    return stream.for_each_batch(message_views(stream.messages(), "arrived_at", *GROUP), add)
 
 
+@backlog_first
 def write_feed_health(
     stream: Stream, lookup: DataFrame, path: str, period: timedelta = 10 * MINUTE
 ) -> Queries:
@@ -80,6 +94,7 @@ def write_feed_health(
     return _append(stream, health, path)
 
 
+@backlog_first
 def write_high_rate_addresses(stream: Stream, path: str, min_views: int = 10) -> Queries:
     """The addresses with at least ``min_views`` views in a minute, and how varied those were."""
     views = message_views(stream.messages(), "arrived_at", "ipaddress", "visitor_id", "products")
@@ -105,6 +120,7 @@ def write_high_rate_addresses(stream: Stream, path: str, min_views: int = 10) ->
     return _append(stream, flagged, path)
 
 
+@backlog_first
 def write_unique_visitors(
     stream: Stream, lookup: DataFrame, path: str, window: TrailingWindow = HOUR_BY_TEN_MINUTES
 ) -> Queries:

@@ -2,66 +2,111 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from footfall.functions.time import micros
 from footfall.operators.envelopes import decode
 from footfall.operators.events import views
 from footfall.operators.locations import distinct_locations, located
 from footfall.operators.trailing import TRAILING_HOUR, TrailingWindow
 from footfall.schemas import GROUP, GROUP_SCHEMA
-from footfall.storage.scratch import cached
-from footfall.storage.versioned import VersionedTable
+from footfall.session import ship_with_tasks
+from footfall.storage.deltas import DeltaTable
 from footfall.streaming.stream import Queries, Stream
 
-_MEASURES = "cnt bigint, last_view_at timestamp"
+ship_with_tasks(__name__)
+
+_PANES = f"{GROUP_SCHEMA}, pane bigint, cnt bigint, latest bigint, clock timestamp"
+_CHANGES = f"{GROUP_SCHEMA}, cnt bigint, latest bigint"
+_STATE = "panes array<bigint>, counts array<bigint>, latest bigint"
 
 
-def serving_table(spark: SparkSession, path: str) -> VersionedTable:
+def serving_table(spark: SparkSession, path: str) -> DeltaTable:
     """The table that ``upsert_latest_counts`` keeps."""
-    return VersionedTable(spark, path, f"{GROUP_SCHEMA}, location string, {_MEASURES}")
+
+    def combine(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*GROUP, "location").agg(
+            F.sum("cnt").alias("cnt"), F.max("last_view_at").alias("last_view_at")
+        )
+
+    schema = f"{GROUP_SCHEMA}, location string, cnt bigint, last_view_at timestamp"
+    return DeltaTable(spark, path, schema, combine)
 
 
 def upsert_latest_counts(
     stream: Stream, lookup: DataFrame, path: str, window: TrailingWindow = TRAILING_HOUR
 ) -> Queries:
-    """After each batch, the table holds the window that ends next after the latest arrival.
+    """Keep the counts of the window that ends next after the latest arrival.
 
-    The counts are summed from a second table with the panes of that window. Nothing
-    waits for a watermark, so the order of reading does not matter.
+    Each group's panes are in Spark's state, and a batch writes only the groups that got
+    views or whose views expired. No view is too late, so the order of reading does not
+    matter. A table belongs to one lookup: start a new one to change that.
     """
-    served = serving_table(stream.spark, path)
-    recent = VersionedTable(
-        stream.spark, f"{stream.checkpoint}/panes", f"{GROUP_SCHEMA}, pane bigint, {_MEASURES}"
+    table = serving_table(stream.spark, path)
+    # A message without views stays as a row of the null group, which no lookup line locates.
+    rows = views(decode(stream.messages(), GROUP), "arrived_at", *GROUP, outer=True)
+    rows = rows.select(*GROUP, window.pane("arrived_at"), "arrived_at")
+    counter = _LatestCount(window.size, micros(window.slide))
+    changes = (
+        rows.mapInArrow(_sum_panes, _PANES)
+        .withWatermark("clock", "0 seconds")
+        .where(F.isnull("clock"))
+        .groupBy(*GROUP)
+        .applyInPandasWithState(
+            counter.update, _CHANGES, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        )
+        .withColumn("last_view_at", F.timestamp_micros("latest"))
     )
+    return stream.for_each_batch(located(changes, distinct_locations(lookup)), table.add)
 
-    def upsert(new: DataFrame, batch: str) -> None:
-        with cached(_totals(new.unionByName(recent.read()), *GROUP, "pane")) as panes:
-            (latest,) = panes.agg(F.max("pane")).first()
-            inside = F.col("pane") > F.lit(latest) - window.size
-            current = panes.withColumn("cnt", F.when(inside, F.col("cnt")).otherwise(0))
-            counts = located(_totals(current, *GROUP), distinct_locations(lookup))
-            served.merge(batch, counts, _upsert)
-            recent.replace(panes.where(inside), batch)
-        served.prune()
-        recent.prune()
 
-    # A message without views stays as a row of the null group, which no lookup line locates.
-    rows = views(decode(stream.messages(), GROUP), "arrived_at", *GROUP, outer=True).select(
-        *GROUP,
-        window.pane("arrived_at"),
-        F.lit(1).alias("cnt"),
-        F.col("arrived_at").alias("last_view_at"),
-    )
-    return stream.for_each_batch(rows, upsert)
+def _sum_panes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count a task's rows per group and pane, so that a hot group sends few.
 
+    The sums have no ``clock``, so the watermark never drops them. It moves with one
+    extra row that holds nothing but the latest arrival.
+    """
+    for batch in batches:
+        rows = pa.table(batch).append_column("micros", batch["arrived_at"].cast(pa.int64()))
+        groups = rows.group_by([*GROUP, "pane"], use_threads=False)
+        sums = groups.aggregate([("micros", "count"), ("micros", "max")])
+        clock = rows.group_by([], use_threads=False).aggregate([("arrived_at", "max")])
+        both = pa.concat_tables([sums, clock], promote_options="default")
+        yield from both.rename_columns([*GROUP, "pane", "cnt", "latest", "clock"]).to_batches()
 
-def _totals(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.sum("cnt").alias("cnt"), F.max("last_view_at").alias("last_view_at")
-    )
 
+@dataclass(frozen=True)
+class _LatestCount:
+    """The state function, which reports by how much a group's count has changed."""
+
+    size: int
+    slide_micros: int
 
-def _upsert(served: DataFrame, current: DataFrame) -> DataFrame:
-    """Insert or update the current rows; all other rows have expired and fall to 0."""
-    return _totals(served.withColumn("cnt", F.lit(0)).unionByName(current), *GROUP, "location")
+    def update(
+        self, group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        panes, counts, latest = state.get if state.exists else ([], [], -(2**63))
+        held = Counter(dict(zip(panes, counts)))
+        for chunk in () if state.hasTimedOut else chunks:
+            latest = max([latest, *chunk["latest"].tolist()])
+            for pane, count in zip(chunk["pane"].tolist(), chunk["cnt"].tolist()):
+                held[pane] += count
+        expired = state.getCurrentWatermarkMs() * 1000 // self.slide_micros + 1 - self.size
+        held = {pane: count for pane, count in held.items() if pane > expired}
+        if held:
+            state.update((list(held), list(held.values()), latest))
+            # A timeout fires once the watermark is past it.
+            leaves_at = (min(held) + self.size - 1) * self.slide_micros
+            state.setTimeoutTimestamp((leaves_at - 1) // 1000)
+        else:
+            state.remove()
+        change = sum(held.values()) - sum(counts)
+        yield pd.DataFrame([(*group, change, latest)], columns=[*GROUP, "cnt", "latest"])

@@ -1,43 +1,43 @@
-"""Counts over a sliding window on a stream, as one stateful operator.
+"""Counts over a sliding window on a stream.
 
 A windowed aggregation would keep 360 state entries per key for an hour that slides
-every ten seconds, and update all of them with every pane. The state here holds two
-pending *changes* per pane instead: up where it enters the window, down where it
-leaves. As the watermark passes window ends, their running sum comes out as the
-same steps that ``footfall.operators.trailing`` computes in batch.
-
-Each task adds up its rows before the shuffle, so a hot key sends one row per pane.
-State is kept per *shard*, a hash bucket of keys, which are advanced together.
+every ten seconds, and update all of them with every pane. Here a plain aggregation
+sums each key's rows per pane, in the JVM and before the shuffle, and lets a pane out
+when it closes. A second operator turns those sums into the same steps that
+``footfall.operators.trailing`` computes in batch: up where a pane enters the window,
+down where it leaves.
+
+The second operator advances a *shard*, a hash bucket of keys, at a time. It keeps the
+shard's current counts and one entry per pane, so a slide writes the entering pane and
+the counts it publishes, and does not touch the rest of the hour.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
 
 from footfall.functions.time import micros
 from footfall.operators.trailing import TrailingWindow
 from footfall.schemas import text_struct
 from footfall.session import ship_with_tasks, shuffle_partitions
-from footfall.streaming.stream import Mode, Stream
+from footfall.streaming.stream import Stream
 
 ship_with_tasks(__name__)
 
-_SHARDS_PER_TASK = 8
-_ARROW_BATCHES_PER_SUM = 50
-_BEFORE_ALL_WINDOWS = -(2**62)
-
-_PANES = "key string, pane bigint, aside string, cnt bigint, arrived_at timestamp"
+_SHARDS_PER_TASK = 4
 _NUMBERS = ["cnt", "change", "first_window", "last_window"]
-_STEPS = ", ".join(["key string", "aside string", *[f"{name} bigint" for name in _NUMBERS]])
+_STEPS = ", ".join(["key string", *[f"{name} bigint" for name in _NUMBERS]])
 
 
 def sliding_steps(
@@ -51,121 +51,111 @@ def sliding_steps(
 
     The result has the keys, ``cnt``, ``change``, ``first_window`` and ``last_window``.
     All keys report a window in the same micro-batch. A key falls silent after a
-    step of 0, unless ``keep_idle`` is set. A late row is not dropped: it enters
-    with the next open window and leaves at its proper time.
-
-    A row with a non-null text ``aside`` is not counted. That text comes out in the
-    same micro-batch, in a row whose numbers are 0, so that a side output needs no
-    second pass over the source. Equal asides may come out as one.
+    step of 0, unless ``keep_idle`` is set. A late row enters with the next open
+    window and leaves at its proper time.
     """
     layout = f"{list(keys)} over {window.length} every {window.slide}"
     if (kept := stream.remember("sliding-window", layout)) != layout:
         raise ValueError(f"the checkpoint holds counts of {kept}, not of {layout}")
     shards = int(stream.remember("shards", shuffle_partitions(stream.spark) * _SHARDS_PER_TASK))
-    key = F.to_json(F.struct(*keys), {"ignoreNullFields": "true"}).alias("key")
-    panes = rows.select(key, window.pane("arrived_at"), "aside", "cnt", "arrived_at")
-    sums = panes.mapInArrow(_sum_panes, _PANES)
-    if not keep_idle:
-        sums = sums.where("cnt IS DISTINCT FROM 0 OR aside IS NOT NULL")
-    if stream.mode is not Mode.LIVE:
-        # A backlog can span thousands of panes and tasks, each with a row of the hot key.
-        spread = sums.repartition(shuffle_partitions(stream.spark), "key", "pane", "aside")
-        sums = spread.mapInArrow(_sum_panes, _PANES)
+    # A sum is due when its pane closes, but never before the next tick, so that none is too late.
+    due = F.greatest(window.end("pane"), stream.next_watermark())
+    timed = rows.select(*keys, window.pane("arrived_at"), "cnt").withColumn("due", due)
+    key = F.to_json(F.struct(*keys), {"ignoreNullFields": "true"})
     counter = SlidingCounter(window.size, micros(window.slide), keep_idle)
     steps = (
-        stream.watermarked(sums)
-        .where(F.col("arrived_at").isNull())
-        .withColumn("shard", F.pmod(F.xxhash64("key", "aside"), F.lit(shards)))
+        stream.watermarked(timed, "due")
+        .groupBy("due", "pane", *keys)
+        .agg(F.sum("cnt").alias("delta"))
+        .select(key.alias("key"), F.col("pane").alias("first_window"), "delta")
+        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
         .groupBy("shard")
-        .applyInPandasWithState(
-            counter.advance, _STEPS, "changes binary", "append", GroupStateTimeout.EventTimeTimeout
-        )
+        .transformWithStateInPandas(counter, _STEPS, "append", "eventTime")
     )
     named = steps.withColumn("key", F.from_json("key", text_struct(keys)))
-    return named.select(*[F.col("key")[name].alias(name) for name in keys], *_NUMBERS, "aside")
+    return named.select(*[F.col("key")[name].alias(name) for name in keys], *_NUMBERS)
 
 
-def _sum_panes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a task's rows per key and pane.
+class SlidingCounter(StatefulProcessor):
+    """Turns a shard's closed panes into steps.
 
-    The sums carry no time, so the watermark never drops them. It moves with one
-    extra row that holds nothing but the latest arrival.
-    """
-    while chunk := list(islice(batches, _ARROW_BATCHES_PER_SUM)):
-        rows = pa.Table.from_batches(chunk)
-        counted = rows.filter(rows["key"].is_valid())
-        groups = counted.group_by(["key", "pane", "aside"], use_threads=False)
-        sums = groups.aggregate([("cnt", "sum")])
-        latest = rows.group_by([], use_threads=False).aggregate([("arrived_at", "max")])
-        both = pa.concat_tables([sums, latest], promote_options="default")
-        yield from both.rename_columns(rows.column_names).to_batches()
-
-
-@dataclass(frozen=True)
-class SlidingCounter:
-    """The state function. A shard's state is a table of pending changes.
-
-    From ``first_window`` on, the running count of ``key`` is ``delta`` higher.
-    ``change`` is the part of that which is news, and not a count carried over.
+    It works on tables of changes: from ``first_window`` on, the running count of ``key`` is
+    ``delta`` higher. ``change`` is the part of that which is news, not a count carried over.
     """
 
-    size: int
-    slide_micros: int
-    keep_idle: bool
+    def __init__(self, size: int, slide_micros: int, keep_idle: bool) -> None:
+        self._size, self._slide_micros, self._keep_idle = size, slide_micros, keep_idle
 
-    def advance(
-        self, shard: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._current = handle.getValueState("current", "first_open bigint, counts binary")
+        self._leaving = handle.getMapState("leaving", "first_window bigint", "changes binary")
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        panes = [chunk[["key", "first_window", "delta"]] for chunk in rows]
+        yield from self._advance(panes, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[pd.DataFrame]:
-        watermark = state.getCurrentWatermarkMs() * 1000
-        first_open = watermark // self.slide_micros + 1 if watermark else _BEFORE_ALL_WINDOWS
-        pending = []
-        if state.exists:
-            changes = pd.read_parquet(io.BytesIO(state.get[0]), use_threads=False)
-            is_due = changes.first_window < first_open
-            steps = _running_counts(changes[is_due], first_open)
-            pending += [self._carried_over(steps, first_open), changes[~is_due]]
-            yield steps[["key", *_NUMBERS]].assign(aside=None)
-        if not state.hasTimedOut:
-            for chunk in chunks:
-                is_aside = chunk.aside.notna()
-                pending.append(self._changes(chunk[~is_aside], first_open))
-                if is_aside.any():
-                    yield chunk.loc[is_aside, ["key", "aside"]].assign(**dict.fromkeys(_NUMBERS, 0))
-        self._store(_net(pd.concat(pending)), state)
-
-    def _changes(self, panes: pd.DataFrame, first_open: int) -> pd.DataFrame:
-        def edge(at: pd.Series, delta: pd.Series) -> pd.DataFrame:
-            columns = {"first_window": at.clip(first_open), "delta": delta, "change": delta}
-            return pd.DataFrame({"key": panes.key, **columns})
-
-        edges = [edge(panes.pane, panes.cnt), edge(panes.pane + self.size, -panes.cnt)]
-        return _net(pd.concat(edges))
+        yield from self._advance([], timerValues.getCurrentWatermarkInMs())
+
+    def _advance(self, panes: list[pd.DataFrame], watermark_ms: int) -> Iterator[pd.DataFrame]:
+        first_open = watermark_ms * 1000 // self._slide_micros + 1
+        was_open, counts = self._current.get() or (None, None)
+        if was_open == first_open and not panes:
+            return
+        changes = self._take_due(first_open)
+        if counts:
+            changes.append(_unpack(counts))
+        for entering in panes:
+            left_at = entering.first_window + self._size
+            for edge in (entering, entering.assign(first_window=left_at, delta=-entering.delta)):
+                at = edge.first_window.clip(was_open)
+                changes.append(edge.assign(first_window=at, change=edge.delta))
+        net = pd.concat(changes).groupby(["key", "first_window"], as_index=False).sum()
+        is_due = net.first_window < first_open
+        steps = _running_counts(net[is_due], first_open)
+        self._keep(net[~is_due])
+        self._current.update((first_open, _pack(self._carried_over(steps, first_open))))
+        self._handle.registerTimer(-(-first_open * self._slide_micros // 1000))
+        yield steps[["key", *_NUMBERS]]
+
+    def _take_due(self, first_open: int) -> list[pd.DataFrame]:
+        due = [entry for entry in self._leaving.keys() if entry[0] < first_open]
+        changes = [_unpack(self._leaving.getValue(entry)[0]) for entry in due]
+        for entry in due:
+            self._leaving.removeKey(entry)
+        return changes
+
+    def _keep(self, changes: pd.DataFrame) -> None:
+        for number, own in changes.groupby("first_window"):
+            entry = (int(number),)
+            if earlier := self._leaving.getValue(entry):
+                own = pd.concat([_unpack(earlier[0]), own])
+            self._leaving.updateValue(entry, (_pack(own),))
 
     def _carried_over(self, steps: pd.DataFrame, first_open: int) -> pd.DataFrame:
-        ongoing = steps[(steps.last_window == first_open - 1) & ((steps.cnt > 0) | self.keep_idle)]
+        ongoing = steps[(steps.last_window == first_open - 1) & ((steps.cnt > 0) | self._keep_idle)]
         return pd.DataFrame(
             {"key": ongoing.key, "first_window": first_open, "delta": ongoing.cnt, "change": 0}
         )
 
-    def _store(self, changes: pd.DataFrame, state: GroupState) -> None:
-        if changes.empty:
-            state.remove()
-            return
-        state.update((changes.to_parquet(index=False),))
-        # A timeout fires once the watermark is past it, and must lie after the epoch.
-        next_end = int(changes.first_window.min()) * self.slide_micros
-        state.setTimeoutTimestamp(max((next_end - 1) // 1000, 1))
-
-
-def _net(changes: pd.DataFrame) -> pd.DataFrame:
-    """One change per key and window, in that order."""
-    return changes.groupby(["key", "first_window"], as_index=False).sum()
-
 
 def _running_counts(changes: pd.DataFrame, first_open: int) -> pd.DataFrame:
-    """The steps that net changes make, up to the last closed window."""
+    """The steps that net changes, sorted by key and window, make up to the last closed window."""
     by_key = changes.groupby("key")
     return changes.assign(
         cnt=by_key.delta.cumsum(),
         last_window=by_key.first_window.shift(-1, fill_value=first_open) - 1,
     )
+
+
+def _pack(changes: pd.DataFrame) -> bytes:
+    return pa.serialize_pandas(changes, nthreads=1, preserve_index=False).to_pybytes()
+
+
+def _unpack(packed: bytes) -> pd.DataFrame:
+    return pa.deserialize_pandas(packed, use_threads=False)

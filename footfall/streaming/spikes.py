@@ -12,9 +12,10 @@ from footfall.operators.events import views
 from footfall.operators.trailing import HOUR_BY_TEN_MINUTES, TrailingWindow
 from footfall.sinks.publish import Destination
 from footfall.storage.scratch import cached
-from footfall.streaming.stream import Queries, Stream
+from footfall.streaming.stream import Queries, Stream, backlog_first
 
 
+@backlog_first
 def publish_spikes(
     stream: Stream,
     destination: Destination,

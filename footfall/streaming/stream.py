@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
 from enum import Enum
-from functools import partial
+from functools import cached_property, partial, wraps
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import ArrayType
 
-from footfall.functions.time import interval_text
+from footfall.functions.time import epoch_micros, interval_text, micros
+from footfall.schemas import MESSAGE
 from footfall.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from footfall.sources.topic import MessageSource
 from footfall.storage import files
+from footfall.storage.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +34,10 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Sessions are merged before the shuffle, so that a flood of one key cannot swamp a task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_LATE_QUERY = "late-watch"
 
 Queries = list[StreamingQuery]
 Writers = Mapping[str, DataStreamWriter]
@@ -54,11 +61,17 @@ class Mode(Enum):
 class Stream:
     """The input and checkpoint of one streaming job.
 
-    Windows go by arrival time and close ``delay`` after their end. Time advances
-    with the messages and with *ticks*, rows that carry nothing but a time: one at
-    the end of a ``FINAL`` run and, with ``wall_clock``, one in every ``LIVE`` batch,
-    so that windows also close while the topic is silent. ``wall_clock`` cannot be
-    changed on an existing checkpoint.
+    Windows go by arrival time and close ``delay`` after their end. Messages never move
+    that time, so neither their order, nor the cuts between batches, nor a wrong stamp can
+    close a window early. Only *ticks* do, each a time up to which all has been read:
+
+    - in ``LIVE`` mode the wall clock, in every batch, also while the topic is silent;
+    - after the backlog of a ``CATCH_UP`` run, ``complete_until``, or else the start of the
+      run if the source stamps messages as it takes them, or else none;
+    - after the backlog of a ``FINAL`` run, the end of time.
+
+    A message that turns up after its time has passed may miss its windows. It is kept
+    whole among the ``late_messages``, and each batch that has any logs a warning.
     """
 
     spark: SparkSession
@@ -67,39 +80,31 @@ class Stream:
     mode: Mode = Mode.LIVE
     delay: timedelta = timedelta(seconds=10)
     interval: timedelta = timedelta(seconds=10)
-    wall_clock: bool = False
-
-    def __post_init__(self) -> None:
-        if self.wall_clock and self.source.throttled:
-            raise ValueError("the wall clock would overtake the backlog of a throttled source")
+    complete_until: datetime | None = None
 
     def messages(self) -> DataFrame:
         """The raw messages."""
         return self.source.read_stream(self.spark)
 
-    def with_ticks(self, rows: DataFrame) -> DataFrame:
-        """The rows together with the ticks, told apart by a column ``tick``."""
-        files.make_folder(self.spark, self._tick_folder)
-        closing = self.spark.readStream.text(self._tick_folder)
-        ticks = closing.select(F.timestamp_micros(F.col("value").cast("bigint")))
-        if self.wall_clock:
-            # A checkpoint needs the same sources in every mode, so this one is only muted.
-            beats = self.spark.readStream.load(
-                format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
-            )
-            beats = beats.where(F.lit(self.mode is Mode.LIVE))
-            ticks = ticks.union(beats.select(F.current_timestamp()))
-        return rows.withColumn("tick", F.lit(False)).unionByName(
-            ticks.toDF("arrived_at").withColumn("tick", F.lit(True)), allowMissingColumns=True
-        )
+    def late_messages(self) -> DataFrame:
+        """The raw messages that came after their time had passed."""
+        return files.read_batches(self.spark, self._late_folder, MESSAGE)
 
-    def watermarked(self, rows: DataFrame) -> DataFrame:
-        """The rows under a watermark on ``arrived_at`` that the ticks move too."""
-        marked = self.with_ticks(rows).withWatermark("arrived_at", interval_text(self.delay))
+    def watermarked(self, rows: DataFrame, time: str = "arrived_at") -> DataFrame:
+        """The rows under a watermark on the column ``time`` that only the ticks move."""
+        marked = self._ticks().toDF(time).withWatermark(time, interval_text(self.delay))
         # Spark pushes filters below a watermark, even those it infers from a join, and there
         # they would remove the ticks. A generator drops the ticks and lets no filter through.
-        others = F.struct(*[name for name in rows.columns if name != "arrived_at"])
-        return marked.select("arrived_at", F.inline(F.when(~F.col("tick"), F.array(others))))
+        others = ArrayType(rows.drop(time).schema.toNullable())
+        nothing = F.when(F.isnull(time), F.array().cast(others))
+        return marked.select(time, F.inline(nothing)).unionByName(rows)
+
+    def next_watermark(self) -> Column:
+        """Where the next tick puts the watermark; null if this run has none."""
+        tick = F.lit(self._closing_tick).cast("bigint")
+        if self.mode is Mode.LIVE:
+            tick = F.unix_micros(F.current_timestamp())
+        return F.timestamp_micros(tick - micros(self.delay))
 
     def remember(self, name: str, value: object) -> str:
         """The first value, as text, that any run on this checkpoint has given under the name."""
@@ -114,34 +119,41 @@ class Stream:
         """
         identity = self.remember("identity", uuid4().hex[:12])
         return rows.writeStream.foreachBatch(
-            lambda batch, number: action(batch, f"{identity}-{number:010d}")
+            lambda batch, number: action(batch, files.batch_name(identity, number))
         )
 
     def for_each_batch(self, rows: DataFrame, action: BatchAction) -> Queries:
         """Run a single query with ``writer(rows, action)``."""
         return self.run({"query": self.writer(rows, action)})
 
-    def run(self, writers: Writers, settings: Mapping[str, str] | None = None) -> Queries:
+    def run(self, writers: Writers) -> Queries:
         """Start one query per named writer. Unless the mode is ``LIVE``, wait for their end.
 
-        ``settings`` apply to these queries where the session leaves them unset.
+        If time can pass before all is read, one more query watches for late messages.
         """
-        if self.mode is not Mode.FINAL and files.exists(self.spark, f"{self._tick_folder}/end"):
+        ticks = files.list_names(self.spark, self._tick_folder)
+        if self.mode is not Mode.FINAL and str(END_OF_TIME) in ticks:
             raise RuntimeError(f"a final run has used up the checkpoint {self.checkpoint}")
-        partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
-        start = partial(self._start, writers, {**_STATE_ON_DISK, **partitions, **(settings or {})})
+        clocked = files.exists(self.spark, self._tick_folder)
+        time_passes = self.mode is Mode.LIVE or self._closing_tick not in (None, END_OF_TIME)
+        if clocked and time_passes or files.exists(self.spark, f"{self.checkpoint}/{_LATE_QUERY}"):
+            watch = self.writer(self.watermarked(self.messages()), self._set_late_aside)
+            writers = {**writers, _LATE_QUERY: watch}
+        start = partial(self._start, writers)
         if self.mode is Mode.LIVE:
             return start(processingTime=interval_text(self.interval))
-        if self.mode is Mode.FINAL:
+        if clocked and self._closing_tick is not None:
             # The closing tick must not be read before the last of several batches.
             if self.source.throttled:
                 await_all(start(availableNow=True))
-            files.write_text_once(self.spark, self._tick_folder, "end", str(END_OF_TIME))
+            tick = str(self._closing_tick)
+            files.write_text_once(self.spark, self._tick_folder, tick, tick)
         return await_all(start(availableNow=True))
 
-    def _start(self, writers: Writers, settings: Mapping[str, str], **trigger: object) -> Queries:
+    def _start(self, writers: Writers, **trigger: object) -> Queries:
         """Start all the queries or, if one of them cannot start, none."""
         queries = []
+        settings = {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
         with default_settings(self.spark, settings), ExitStack() as on_error:
             for name, writer in writers.items():
                 location = f"{self.checkpoint}/{name}"
@@ -150,10 +162,67 @@ class Stream:
             on_error.pop_all()
         return queries
 
+    def _ticks(self) -> DataFrame:
+        if self.mode is Mode.LIVE and self.source.throttled:
+            raise ValueError("the wall clock would overtake a throttled source; see backlog_first")
+        files.make_folder(self.spark, self._tick_folder)
+        closing = self.spark.readStream.text(self._tick_folder)
+        beats = self.spark.readStream.load(
+            format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
+        )
+        # A checkpoint needs the same sources in every mode, so the beats are only muted. They
+        # are also when a batch of an earlier run, which may have been throttled, is repeated.
+        now = F.current_timestamp()
+        beats = beats.where(F.lit(self.mode is Mode.LIVE) & (now >= F.lit(datetime.now(UTC))))
+        ticks = closing.select(F.timestamp_micros(F.col("value").cast("bigint")))
+        return ticks.union(beats.select(now))
+
+    @cached_property
+    def _closing_tick(self) -> int | None:
+        if self.mode is not Mode.CATCH_UP:
+            return END_OF_TIME if self.mode is Mode.FINAL else None
+        if self.complete_until is None and not self.source.stamps_on_arrival:
+            return None
+        # Spark keeps watermarks in whole milliseconds.
+        return epoch_micros(self.complete_until or datetime.now(UTC)) // 1000 * 1000
+
+    def _set_late_aside(self, messages: DataFrame, batch: str) -> None:
+        # A batch's entry in the offset log is the only place that tells its watermark in time.
+        entry = f"{self.checkpoint}/{_LATE_QUERY}/offsets/{files.batch_number(batch)}"
+        metadata = json.loads(files.read_text(self.spark, entry).split("\n")[1])
+        is_late = F.unix_millis("arrived_at") < F.lit(metadata["batchWatermarkMs"] or None)
+        # Counting all rows runs the whole batch, without which the watermark would stand still.
+        with cached(messages):
+            (late,) = messages.agg(F.count_if(is_late)).first()
+            if late:
+                files.write_batch(messages.where(is_late), self._late_folder, batch)
+                log.warning("batch %s: %d late messages are in %s", batch, late, self._late_folder)
+
     @property
     def _tick_folder(self) -> str:
         return f"{self.checkpoint}/ticks"
 
+    @property
+    def _late_folder(self) -> str:
+        return f"{self.checkpoint}/late-messages"
+
+
+def backlog_first(job: Callable[..., Queries]) -> Callable[..., Queries]:
+    """Let a live job with windows take a throttled source.
+
+    The job first catches up in throttled batches while its clock stands still. Then it goes
+    live, and each batch takes all that is there, so the clock never overtakes a message.
+    """
+
+    @wraps(job)
+    def run(stream: Stream, *arguments: object, **options: object) -> Queries:
+        if stream.mode is Mode.LIVE and stream.source.throttled:
+            job(replace(stream, mode=Mode.CATCH_UP), *arguments, **options)
+            stream = replace(stream, source=stream.source.unthrottled())
+        return job(stream, *arguments, **options)
+
+    return run
+
 
 def await_all(queries: Queries) -> Queries:
     """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
@@ -164,12 +233,4 @@ def await_all(queries: Queries) -> Queries:
     finally:
         for query in queries:
             query.stop()
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for query in queries
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if dropped:
-        log.warning("%d rows came after their window had closed; raise the delay", dropped)
     return queries

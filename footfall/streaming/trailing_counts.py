@@ -4,39 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.time import micros
-from footfall.operators.envelopes import decode
-from footfall.operators.events import views
+from footfall.operators.envelopes import decode, message_views
+from footfall.operators.events import count_view_events
 from footfall.operators.locations import distinct_locations, located
 from footfall.operators.trailing import TRAILING_HOUR, TrailingWindow, expand, leaders, viewed
 from footfall.schemas import GROUP
 from footfall.sinks.publish import Destination
 from footfall.streaming.sliding import sliding_steps
-from footfall.streaming.stream import END_OF_TIME, Queries, Stream
+from footfall.streaming.stream import END_OF_TIME, Queries, Stream, backlog_first
 
 
-def view_steps(
-    stream: Stream,
-    keys: Sequence[str],
-    window: TrailingWindow,
-    aside: Column | None = None,
-    keep_idle: bool = False,
-) -> DataFrame:
-    """The topic's views per ``keys`` and window, as ``sliding_steps`` gives them.
-
-    A message without views counts 0, so that it moves the watermark too. ``aside``
-    is evaluated on the decoded messages.
-    """
-    marked = decode(stream.messages(), keys).withColumn("aside", F.lit(aside).cast("string"))
-    rows = views(marked, "arrived_at", "aside", "is_view", *keys, outer=True)
-    counted = rows.withColumn("cnt", F.col("is_view").cast("bigint"))
-    steps = sliding_steps(stream, counted, keys, window, keep_idle)
-    return steps.drop("aside") if aside is None else steps
+def view_steps(stream: Stream, keys: Sequence[str], window: TrailingWindow) -> DataFrame:
+    """The topic's views per ``keys`` and window, as ``sliding_steps`` gives them."""
+    rows = message_views(stream.messages(), "arrived_at", *keys).withColumn("cnt", F.lit(1))
+    return sliding_steps(stream, rows, keys, window)
 
 
+@backlog_first
 def publish_trailing_counts(
     stream: Stream,
     destination: Destination,
@@ -48,19 +36,23 @@ def publish_trailing_counts(
     return stream.for_each_batch(counts, destination.publish)
 
 
+@backlog_first
 def publish_view_totals(
     stream: Stream, destination: Destination, window: TrailingWindow = TRAILING_HOUR
 ) -> Queries:
     """All views of every window since the first message, windows without views included."""
+    # A message without views counts 0, so that the first message starts the series.
+    rows = decode(stream.messages(), []).select("arrived_at", count_view_events().alias("cnt"))
+    steps = sliding_steps(stream, rows, [], window, keep_idle=True)
     # The silence after the end of the input reaches up to the closing tick, and is left out.
     last_of_all = window.pane_at(END_OF_TIME - micros(stream.delay)) - 1
-    steps = view_steps(stream, [], window, keep_idle=True).where(F.col("last_window") < last_of_all)
-    totals = expand(steps, window).select(
+    totals = expand(steps.where(F.col("last_window") < last_of_all), window).select(
         "window_end", F.col("cnt").alias("views"), (F.col("cnt") > 0).alias("has_data")
     )
     return stream.for_each_batch(totals, destination.publish)
 
 
+@backlog_first
 def publish_changed_counts(
     stream: Stream,
     lookup: DataFrame,
@@ -75,6 +67,7 @@ def publish_changed_counts(
     return stream.for_each_batch(rows, destination.publish)
 
 
+@backlog_first
 def publish_top_products(
     stream: Stream,
     lookup: DataFrame,

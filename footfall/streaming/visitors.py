@@ -1,154 +1,141 @@
-"""Jobs that follow single visitors: their sessions, and the views behind their purchases.
+"""Jobs that follow single visitors: their sessions, their purchases and their carts.
 
-State by visitor would send all of a crawler's traffic through one task. These
-jobs keep what is still open in a table instead, and merge each micro-batch into
-it with DataFrame code that spreads a visitor over the cluster.
+All state is that of Spark's own aggregations and joins, so a batch touches only the
+visitors it has rows or timeouts for. Each job adds rows up before the shuffle, so a
+crawler's traffic is not sent through one task.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import empty_to_null, non_empty
-from footfall.functions.time import HOUR, MINUTE, micros, period_number
+from footfall.functions.time import HOUR, MINUTE, interval_text, micros
 from footfall.operators.envelopes import decode
-from footfall.operators.events import PURCHASE, events, views
-from footfall.operators.timelines import recent_activity, with_session
+from footfall.operators.events import ADD_TO_CART, PURCHASE, events, views
+from footfall.operators.timelines import recent_activity
 from footfall.sinks.publish import Destination
 from footfall.storage.scratch import cached
-from footfall.storage.versioned import VersionedTable
-from footfall.streaming.stream import Queries, Stream
+from footfall.streaming.stream import Mode, Queries, Stream, backlog_first
 
 _PAIR = ("visitor_id", "products")
 _POSITION = ("log_partition", "log_offset", "event_index")
-_STRETCH = 10 * MINUTE
-
-_OPEN_SESSIONS = (
-    "visitor_id string, session_start timestamp, session_end timestamp, products string, "
-    "messages bigint, views bigint"
-)
-_RECENT_EVENTS = (
-    "log_partition bigint, log_offset bigint, event_index int, visitor_id string, "
-    "products string, arrived_at timestamp, is_view boolean, unreported boolean"
-)
-
-
-def _settled(stream: Stream, rows: DataFrame, time: str) -> Column:
-    """The rows' latest time less the stream's delay, in epoch microseconds.
-
-    Whatever arrived before that is taken to have been read.
-    """
-    (latest,) = rows.agg(F.unix_micros(F.max(time))).first()
-    return F.lit(latest).cast("bigint") - micros(stream.delay)
 
 
+@backlog_first
 def publish_sessions(
     stream: Stream, destination: Destination, gap: timedelta = 30 * MINUTE
 ) -> Queries:
     """Publish each session once its visitor has been silent for more than ``gap``.
 
-    An open session is kept as one row per product viewed in it, so a crawler's
-    endless session is never gathered into a set.
+    An open session holds its totals and each of its products once, so at most the catalogue.
     """
-    open_sessions = VersionedTable(stream.spark, f"{stream.checkpoint}/sessions", _OPEN_SESSIONS)
-    session = ("visitor_id", "session_start", "session_end")
-    totals = [F.sum(name).alias(name) for name in ("messages", "views")]
-
-    def merge(entries: DataFrame, batch: str) -> None:
-        if open_sessions.holds(batch):
-            return
-        spans = _spans(entries, gap).unionByName(open_sessions.read())
-        widened = with_session(spans.where(non_empty("visitor_id")), "visitor_id", gap)
-        by_product = widened.groupBy(*session, "products").agg(*totals)
-        with cached(spans), cached(by_product):
-            settled = _settled(stream, spans, "session_end")
-            is_over = F.unix_micros("session_end") + micros(gap) < settled
-            ended = (
-                by_product.where(is_over)
-                .groupBy(*session)
-                .agg(*totals, F.count("products").alias("distinct_products"))
-            )
-            destination.publish(ended, batch)
-            open_sessions.replace(by_product.where(~is_over), batch)
-        open_sessions.prune(keep=2)
-
     decoded = decode(stream.messages(), _PAIR)
     entries = views(decoded, *_PAIR, "arrived_at", "event_index", outer=True)
-    return stream.for_each_batch(stream.with_ticks(entries), merge)
-
-
-def _spans(entries: DataFrame, gap: timedelta) -> DataFrame:
-    """Totals per visitor, viewed product and period too short to hold a gap."""
-    product = empty_to_null("products").alias("products")
-    return (
-        entries.groupBy("visitor_id", product, period_number("arrived_at", gap).alias("period"))
+    time, products = F.unix_micros("arrived_at"), F.collect_set(empty_to_null("products"))
+    sessions = (
+        stream.watermarked(entries.where(non_empty("visitor_id")))
+        .groupBy("visitor_id", F.session_window("arrived_at", interval_text(gap)))
         .agg(
-            F.min("arrived_at").alias("session_start"),
-            F.max("arrived_at").alias("session_end"),
+            F.timestamp_micros(F.min(time)).alias("session_start"),
+            F.timestamp_micros(F.max(time)).alias("session_end"),
             F.count_if(F.coalesce("event_index", F.lit(0)) == 0).alias("messages"),
             F.count("event_index").alias("views"),
+            F.size(products).cast("bigint").alias("distinct_products"),
         )
-        .drop("period")
     )
+    return stream.for_each_batch(sessions.drop("session_window"), destination.publish)
+
 
+@backlog_first
+def publish_abandoned_carts(
+    stream: Stream, destination: Destination, gap: timedelta = 30 * MINUTE
+) -> Queries:
+    """Alert when ``gap`` passes after a product is put in the cart, without its purchase.
 
+    Putting it in again starts the wait anew. So a visitor's carts and purchases of a product
+    form sessions, and one that ends in a cart is abandoned. At the end of a final run, a cart
+    whose wait outlasts the input is still open, and raises no alert.
+    """
+    name, time = F.col("event_name"), F.unix_micros("arrived_at")
+    steps = _named_events(stream).where(name.isin(ADD_TO_CART, PURCHASE))
+    carted, deadline = F.col("carted"), F.col("carted") + micros(gap)
+    carts = (
+        stream.watermarked(steps)
+        .groupBy(*_PAIR, F.session_window("arrived_at", interval_text(gap)))
+        .agg(
+            F.max(F.when(name == ADD_TO_CART, time)).alias("carted"),
+            F.max(F.when(name == PURCHASE, time)).alias("bought"),
+        )
+        .where(F.isnull("bought") | (F.col("bought") < carted))
+    )
+    if stream.mode is Mode.FINAL:
+        (end_of_input,) = stream.source.read(stream.spark).agg(F.max(time)).first()
+        carts = carts.where(deadline < (end_of_input or 0))
+    alerts = carts.select(
+        *_PAIR,
+        F.timestamp_micros(carted).alias("carted_at"),
+        F.timestamp_micros(deadline).alias("abandoned_at"),
+    )
+    return stream.for_each_batch(alerts, destination.publish)
+
+
+@backlog_first
 def publish_views_before_purchases(
     stream: Stream, destination: Destination, lookback: timedelta = HOUR
 ) -> Queries:
     """Publish each purchase with its visitor's views of that product within ``lookback``.
 
-    Events are kept for ``lookback``, and a redelivery of one of them counts once.
+    The events of a visitor, product and minute form a *cell*, in which a redelivery counts
+    once. When a cell with purchases closes, a join brings it the cells of the lookback. So
+    a view is stored once, and is never paired with single purchases.
     """
-    recent = VersionedTable(stream.spark, f"{stream.checkpoint}/events", _RECENT_EVENTS)
-    time, unreported = F.unix_micros("arrived_at"), F.col("unreported")
-
-    def merge(new: DataFrame, batch: str) -> None:
-        if recent.holds(batch):
-            return
-        distinct = (
-            new.unionByName(recent.read().withColumn("tick", F.lit(False)))
-            .groupBy(*_POSITION, *_PAIR, "arrived_at", "is_view", "tick")
-            .agg(F.every(unreported).alias("unreported"))
-        )
-        with cached(distinct):
-            known, settled = distinct.where("NOT tick"), _settled(stream, distinct, "arrived_at")
-            is_due = unreported & (time < settled)
-            with cached(_near_purchases(known, is_due, lookback)) as relevant:
-                destination.publish(_with_earlier_views(relevant, is_due, lookback), batch)
-            kept = known.where(time >= settled - micros(lookback))
-            recent.replace(kept.withColumn("unreported", unreported & ~is_due), batch)
-        recent.prune(keep=2)
-
-    decoded = decode(stream.messages(), [*_PAIR, "event_name"])
-    rows = (
-        events(decoded, *_POSITION, *_PAIR, "arrived_at", "is_view", "event_name")
-        .withColumn("unreported", F.col("event_name").eqNullSafe(PURCHASE))
-        .where(non_empty("visitor_id") & non_empty("products"))
-        .where("is_view OR unreported")
-        .drop("event_name")
+    rows = _named_events(stream).withColumn("is_purchase", F.col("event_name").eqNullSafe(PURCHASE))
+    marked = stream.watermarked(rows.where("is_view OR is_purchase"))
+    event = F.struct(*_POSITION, F.unix_micros("arrived_at").alias("at"), "is_view", "is_purchase")
+
+    def cells(chosen: DataFrame, time: str) -> DataFrame:
+        by_minute = chosen.groupBy(F.window("arrived_at", interval_text(MINUTE)), *_PAIR)
+        gathered = by_minute.agg(F.collect_set(event).alias("events"))
+        return gathered.select(*_PAIR, F.window_time("window").alias(time), "events")
+
+    asking = cells(marked.where("is_purchase"), "due").drop("events")
+    known = cells(marked, "closed").toDF("viewer", "viewed", "closed", "events")
+    reached = asking.join(
+        known,
+        F.expr(
+            "visitor_id = viewer AND products = viewed "
+            f"AND closed <= due AND closed >= due - INTERVAL {interval_text(lookback)}"
+        ),
     )
-    return stream.for_each_batch(stream.with_ticks(rows), merge)
+    is_due = F.unix_micros("closed") == F.unix_micros("due")
 
+    def publish(closed: DataFrame, batch: str) -> None:
+        once = closed.groupBy(*_PAIR, "events").agg(F.some("is_due").alias("is_due"))
+        with cached(once.select(*_PAIR, "is_due", F.inline("events"))) as relevant:
+            # Counting reads the whole batch, which the state store needs.
+            if relevant.count():
+                destination.publish(_with_earlier_views(relevant, lookback), batch)
 
-def _near_purchases(known: DataFrame, is_due: Column, lookback: timedelta) -> DataFrame:
-    """The events that a due purchase may reach back to, which leaves out most views.
+    return stream.for_each_batch(reached.select(*_PAIR, "events", is_due.alias("is_due")), publish)
 
-    The join is also by stretch of time, to split a visitor who keeps viewing one product.
-    """
-    stretch = period_number("arrived_at", _STRETCH)
-    earliest = F.timestamp_micros(F.unix_micros("arrived_at") - micros(lookback))
-    stretches = F.explode(F.sequence(period_number(earliest, _STRETCH), stretch))
-    reached = known.where(is_due).select(*_PAIR, stretches.alias("stretch")).distinct()
-    return known.withColumn("stretch", stretch).join(reached, reached.columns, "left_semi")
+
+def _named_events(stream: Stream) -> DataFrame:
+    """The events that have a visitor and a product."""
+    decoded = decode(stream.messages(), [*_PAIR, "event_name"])
+    rows = events(decoded, *_POSITION, *_PAIR, "arrived_at", "is_view", "event_name")
+    return rows.where(non_empty("visitor_id") & non_empty("products"))
 
 
-def _with_earlier_views(known: DataFrame, is_due: Column, lookback: timedelta) -> DataFrame:
+def _with_earlier_views(known: DataFrame, lookback: timedelta) -> DataFrame:
     """The due purchases among the events, each with the number and the first of its views."""
-    activity = recent_activity(known, _PAIR, F.col("is_view"), is_due, lookback)
-    purchases = known.where(is_due).join(activity, [*_PAIR, "arrived_at"])
+    known = known.withColumn("arrived_at", F.timestamp_micros("at")).drop("at")
+    asks = F.col("is_due") & F.col("is_purchase")
+    activity = recent_activity(known, _PAIR, F.col("is_view"), asks, lookback)
+    purchases = known.where(asks).join(activity, [*_PAIR, "arrived_at"])
     return purchases.select(
         *_POSITION,
         *_PAIR,

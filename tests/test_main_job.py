@@ -23,7 +23,7 @@ from footfall.sources.topic import StoredMessages
 from footfall.streaming.archiving import land_messages
 from footfall.streaming.located_counts import publish_located_counts
 from footfall.streaming.stream import Mode, Stream
-from tests.builders import START, at, body, message, view, write_rows
+from tests.builders import START, at, body, frame, message, view, write_rows
 from tests.comparing import rows
 
 SECOND = timedelta(seconds=1)
@@ -109,20 +109,22 @@ def test_every_message_ends_up_in_its_output(job):
 
 
 def test_a_window_is_published_once_the_delay_has_passed(job):
-    job.send(message(0, 0, body(view("p1"))), message(1, 24.999, body()))
-    job.run(job.stream(Mode.CATCH_UP, delay=5 * SECOND))
+    job.send(message(0, 0, body(view("p1"))))
+    job.run(job.stream(Mode.CATCH_UP, delay=5 * SECOND, complete_until=at(24.999)))
     assert job.published() == [(10, "Hall", 1)]
-    job.send(message(2, 25, b"a malformed message moves the clock too"))
-    job.run(job.stream(Mode.CATCH_UP, delay=5 * SECOND))
+    job.run(job.stream(Mode.CATCH_UP, delay=5 * SECOND, complete_until=at(25)))
     assert job.published() == [(10, "Hall", 1), (20, "Hall", 1)]
 
 
-def test_a_late_view_counts_in_the_windows_that_are_still_open(job):
-    job.send(message(0, 0, body(view("p1"))), message(1, 15, body()))
-    time.sleep(0.05)
-    job.send(message(2, 1, body(view("p1"))), message(3, -600, body(view("p1"))))
-    job.run(job.stream(Mode.FINAL, files_per_batch=1))
+def test_a_late_view_counts_in_the_open_windows_and_is_set_aside_and_reported(job, caplog):
+    job.send(message(0, 0, body(view("p1"))))
+    job.run(job.stream(Mode.CATCH_UP, complete_until=at(15)))
+    late = [message(1, 1, body(view("p1"))), message(2, -600, body(view("p1")))]
+    job.send(*late, message(3, 15, body()))
+    job.run(stream := job.stream(Mode.FINAL))
     assert job.published() == [(10, "Hall", 1), (20, "Hall", 2), (30, "Hall", 2)]
+    assert rows(stream.late_messages()) == rows(frame(job.spark, "tracking_messages", late))
+    assert "2 late messages" in caplog.text
 
 
 @dataclass(frozen=True)
@@ -133,9 +135,10 @@ class FailingAfterPublishing(ParquetFolder):
 
 
 def test_a_restart_on_more_partitions_after_a_failure_repeats_nothing(job):
-    job.send(message(0, 0, body(view("p1"))), message(1, 15, body()))
+    job.send(message(0, 0, body(view("p1"))))
+    until_now = job.stream(Mode.CATCH_UP, complete_until=at(15))
     with pytest.raises(StreamingQueryException, match="connection lost"):
-        job.run(job.stream(Mode.CATCH_UP), destination=FailingAfterPublishing(job.path("output")))
+        job.run(until_now, destination=FailingAfterPublishing(job.path("output")))
 
     job.spark = job.spark.newSession()
     job.spark.conf.set("spark.sql.shuffle.partitions", "13")
@@ -157,8 +160,9 @@ class LosingCachedRows(ParquetFolder):
 
 def test_a_batch_whose_cached_rows_are_lost_is_computed_again_from_the_same_state(job):
     output = LosingCachedRows(job.path("output"))
-    job.send(message(0, 0, body(view("p1"))), message(1, 15, body()))
-    job.run(job.stream(Mode.CATCH_UP), destination=output)
+    job.send(message(0, 0, body(view("p1"))))
+    until_now = job.stream(Mode.CATCH_UP, complete_until=at(15))
+    job.run(until_now, destination=output)
     job.send(message(2, 16, body(view("p1"))))
     job.run(job.stream(Mode.FINAL), destination=output)
     assert job.published() == [(10, "Hall", 1), (20, "Hall", 2), (30, "Hall", 2), (40, "Hall", 1)]
@@ -166,8 +170,9 @@ def test_a_batch_whose_cached_rows_are_lost_is_computed_again_from_the_same_stat
 
 def test_an_edition_that_appears_later_applies_to_earlier_views(job):
     editions = LookupEditions(job.path("editions"))
-    job.send(message(0, 0, body(view("p1"))), message(1, 15, body()))
-    job.run(job.stream(Mode.CATCH_UP), editions=editions)
+    job.send(message(0, 0, body(view("p1"))))
+    until_now = job.stream(Mode.CATCH_UP, complete_until=at(15))
+    job.run(until_now, editions=editions)
     (job.root / "editions").mkdir()
     name = f"published_micros={int(at(30).timestamp()) * 10**6}"
     (job.root / "editions" / name).write_text("p1,Arena")
@@ -175,23 +180,28 @@ def test_an_edition_that_appears_later_applies_to_earlier_views(job):
     assert job.published() == [(10, "Hall", 1), (20, "Hall", 1), (30, "Arena", 1)]
 
 
-def test_a_live_job_closes_windows_by_the_wall_clock_while_the_topic_is_silent(job):
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_a_live_job_publishes_through_a_silence_despite_a_far_future_stamp(job, files_per_batch):
     now = (datetime.now(UTC) - START) // SECOND
+    job.send(message(8, now + 86_400, b"malformed on purpose, and a day ahead"))
+    job.send(message(9, now, body()))
     job.send(message(0, now, body(view("p1"))))
-    stream = job.stream(Mode.LIVE, interval=SECOND, wall_clock=True)
+    stream = job.stream(Mode.LIVE, files_per_batch, interval=SECOND)
     window = TrailingWindow(3 * SECOND, SECOND)
-    (query,) = job.run(stream, window=window)
+    queries = job.run(stream, window=window)
     (job.root / "lookup.txt").write_text("p1,Arena")
     try:
         deadline = time.monotonic() + 120
         while len(job.published()) < 3 and time.monotonic() < deadline:
-            query.awaitTermination(1)
+            queries[0].awaitTermination(1)
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
+    assert stream.late_messages().isEmpty()
     assert job.published() == [(now + later, "Hall", 1) for later in (1, 2, 3)]
 
     job.send(message(1, now + 600, body(view("p1"))))
-    job.run(job.stream(Mode.FINAL, wall_clock=True), window=window)
+    job.run(job.stream(Mode.FINAL), window=window)
     assert job.published()[3:] == [(now + later, "Arena", 1) for later in (601, 602, 603)]
 
 
@@ -209,8 +219,3 @@ def test_the_job_can_be_replayed_from_the_landed_table(job):
     job.run(Stream(job.spark, StoredMessages(job.path("landed")), job.path("replay"), Mode.FINAL))
     ends = [day + end for day in (0, 86_400) for end in (10, 20, 30)]
     assert job.published() == [(end, "Hall", 1) for end in ends]
-
-
-def test_the_wall_clock_is_refused_for_a_throttled_source(job):
-    with pytest.raises(ValueError, match="overtake"):
-        job.stream(Mode.LIVE, files_per_batch=1, wall_clock=True)

@@ -1,9 +1,11 @@
-"""A streaming job that is stopped, and has to repeat a batch, ends with the same result."""
+"""A streaming job ends with the same result however its input is cut, ordered and interrupted."""
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
+from threading import local
 
 import pytest
 
@@ -26,25 +28,37 @@ def forget_last_commit(checkpoint: Path) -> None:
         (commits / f".{last}.crc").unlink()
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dirs, tmp_path_factory) -> dict[str, Future]:
+    """The comparison of each selected stream. They run side by side to save time."""
+    current, data_dir = local(), data_dirs["odd"]
+    shuffled = odd_tables()["tracking_messages"]
+
+    def compare(name: str, folder: Path) -> None:
+        session = spark.newSession()
+        topic = StoredMessages(str(folder / "topic"), files_per_batch=1)
+        stream, current.folder = Stream(session, topic, str(folder / "checkpoint")), str(folder)
+        for mode, parts in ((Mode.CATCH_UP, (0, 1)), (Mode.FINAL, (2, 3))):
+            for part in parts:
+                write_rows(folder / f"topic/{part}.parquet", "tracking_messages", shuffled[part::4])
+            forget_last_commit(folder / "checkpoint")
+            current.stream = replace(stream, mode=mode)
+            result = STREAMS[name](session, data_dir)
+        if name in STATEMENTS:
+            assert_matches_sql(result, data_dir, STATEMENTS[name])
+        else:
+            current.folder = f"{folder}/at-once"
+            current.stream = Stream(session, topic.unthrottled(), current.folder, Mode.FINAL)
+            assert rows(result) == rows(STREAMS[name](session, data_dir))
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in tests]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(3) as pool:
+        patch.setattr(replay, "new_folder", lambda *_: current.folder)
+        patch.setattr(replay, "Stream", lambda *_: current.stream)
+        return {name: pool.submit(compare, name, tmp_path_factory.mktemp(name)) for name in names}
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_three_runs_equal_one(spark, data_dirs, tmp_path, monkeypatch, name):
-    query, data_dir = STREAMS[name], data_dirs["odd"]
-    messages = sorted(odd_tables()["tracking_messages"], key=lambda message: message[2])
-    runs = [
-        (messages[:130], Mode.CATCH_UP),
-        (messages[130:290], Mode.CATCH_UP),
-        (messages[290:], Mode.FINAL),
-    ]
-    stream = Stream(spark, StoredMessages(str(tmp_path / "topic")), str(tmp_path / "checkpoint"))
-    with monkeypatch.context() as patch:
-        patch.setattr(replay, "new_folder", lambda *_: str(tmp_path))
-        for number, (part, mode) in enumerate(runs):
-            patch.setattr(replay, "Stream", lambda *_, mode=mode: replace(stream, mode=mode))
-            write_rows(tmp_path / "topic" / f"{number}.parquet", "tracking_messages", part)
-            if mode is Mode.FINAL:
-                forget_last_commit(tmp_path / "checkpoint")
-            result = query(spark, data_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, data_dir, STATEMENTS[name])
-    else:
-        assert rows(result) == rows(query(spark, data_dir))
+def test_four_unsorted_batches_with_a_crash_equal_one(outcomes, name):
+    outcomes[name].result()

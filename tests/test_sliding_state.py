@@ -1,4 +1,4 @@
-"""The sliding window's state function against brute force, for any batches and late rows."""
+"""The sliding window's processor against brute force, for any batches and late rows."""
 
 from __future__ import annotations
 
@@ -7,55 +7,60 @@ from random import Random
 
 import pandas as pd
 import pytest
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from footfall.streaming.sliding import SlidingCounter
 
-SIZE, SLIDE_MS = 5, 10
+SLIDE_MS = 10
 
 
-class State:
-    """Stands in for the ``GroupState`` that Spark keeps for a shard."""
+class Shard:
+    """Stands in for the value, the map and the timers that Spark keeps for a shard."""
 
-    def __init__(self) -> None:
-        self.get = self.timeout = None
-        self.watermark, self.hasTimedOut = 0, False
+    def __init__(self, size: int) -> None:
+        self.value, self.entries, self.timers, self.bytes_written = None, {}, set(), 0
+        self.getValue, self.removeKey = self.entries.get, self.entries.pop
+        self.keys, self.registerTimer = self.entries.keys, self.timers.add
+        self.getValueState = self.getMapState = lambda *_: self
+        self.counter = SlidingCounter(size, SLIDE_MS * 1000, keep_idle=False)
+        self.counter.init(self)
 
-    @property
-    def exists(self) -> bool:
-        return self.get is not None
-
-    def getCurrentWatermarkMs(self) -> int:
-        return self.watermark
+    def get(self) -> tuple | None:
+        return self.value
 
     def update(self, value: tuple) -> None:
-        self.get = value
+        self.value = value
+        self.bytes_written += len(value[1])
 
-    def remove(self) -> None:
-        self.get = None
+    def updateValue(self, key: tuple, value: tuple) -> None:
+        self.entries[key] = value
+        self.bytes_written += len(value[0])
 
-    def setTimeoutTimestamp(self, time: int) -> None:
-        assert time >= self.watermark
-        self.timeout = time
+    def batch(self, panes: list[tuple], watermark: int) -> list:
+        time, outputs = TimerValues(0, watermark), []
+        if panes:
+            columns = ["key", "first_window", "delta"]
+            chunks = [pd.DataFrame([row], columns=columns) for row in panes]
+            outputs += self.counter.handleInputRows((0,), iter(chunks), time)
+        for timer in [timer for timer in self.timers if timer <= watermark]:
+            self.timers.remove(timer)
+            outputs += self.counter.handleExpiredTimer((0,), time, None)
+        return [step for output in outputs for step in output.itertuples()]
 
 
 @pytest.mark.parametrize("seed", range(15))
 def test_every_window_is_reported_once_in_the_batch_that_closes_it(seed):
-    random, state = Random(seed), State()
-    counter = SlidingCounter(SIZE, SLIDE_MS * 1000, keep_idle=False)
-    counts, closed = Counter(), 0
-    for watermark in [0, *sorted(random.choices(range(1, 400), k=12)), 10**9]:
-        state.watermark, first_open = watermark, watermark // SLIDE_MS + 1
-        due = {place: count for place, count in counts.items() if closed <= place[1] < first_open}
+    random, size = Random(seed), 5
+    shard, counts, closed = Shard(size), Counter(), -100
+    for watermark in [*sorted(random.choices(range(1, 400), k=12)), 10**9]:
+        first_open = watermark // SLIDE_MS + 1
         panes = [
-            (random.choice("ab"), max(1, first_open + random.randint(-7, 7)), None, count)
-            for count in random.choice([[], [], [1], [1, 1, 2, 3]])
-            if watermark < 10**9
+            (random.choice("ab"), min(first_open, 50) - random.randint(1, 8), count)
+            for count in random.choice([[], [], [1], [1, 1, 2, 3]] if counts else [[1]])
         ]
-        state.hasTimedOut, steps = not panes, []
-        if panes or (state.exists and state.timeout < watermark):
-            chunks = [pd.DataFrame([row], columns=["key", "pane", "aside", "cnt"]) for row in panes]
-            for output in counter.advance((0,), iter(chunks), state):
-                steps += output.itertuples()
+        for key, pane, count in panes:
+            counts.update({(key, n): count for n in range(max(pane, closed), pane + size)})
+        steps = shard.batch(panes, watermark)
 
         reported = [
             ((step.key, number), step.cnt)
@@ -63,11 +68,19 @@ def test_every_window_is_reported_once_in_the_batch_that_closes_it(seed):
             if step.cnt
             for number in range(step.first_window, step.last_window + 1)
         ]
-        assert sorted(reported) == sorted(due.items())
+        due = [(place, count) for place, count in counts.items() if closed <= place[1] < first_open]
+        assert sorted(reported) == sorted(due)
         for step in steps:
             assert step.change == step.cnt - counts[step.key, step.first_window - 1]
-
         closed = first_open
-        for key, pane, _, count in panes:
-            counts.update({(key, n): count for n in range(max(pane, first_open), pane + SIZE)})
-    assert not state.exists
+    assert not shard.entries
+
+
+def test_a_slide_writes_no_more_state_when_the_window_is_full():
+    shard, written = Shard(60), []
+    for pane in range(1, 70):
+        shard.bytes_written = 0
+        shard.batch([("a", pane, 1), ("b", pane, 2)], pane * SLIDE_MS)
+        written.append(shard.bytes_written)
+    assert len(shard.entries) == 60
+    assert written[-1] == written[0]

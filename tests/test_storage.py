@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 
+from footfall.operators.counts import sum_counts
 from footfall.session import default_settings, shuffle_partitions
 from footfall.storage import files
+from footfall.storage.deltas import DeltaTable
 from footfall.storage.scratch import materialize, shared_folder, temporary_tables
 from footfall.storage.versioned import VersionedTable
 from tests.comparing import rows
@@ -42,21 +44,24 @@ def test_a_load_replaces_only_the_days_it_covers(spark, tmp_path):
     assert earlier.count() == 3
 
 
-def test_pruning_spares_current_days_and_the_versions_of_other_runs(spark, tmp_path):
-    schema = "day string, value int"
-
-    def add(table, load, day):
-        table.merge(load, spark.createDataFrame([(day, 1)], schema), DataFrame.unionByName)
-
-    add(VersionedTable(spark, str(tmp_path), schema, "day"), "earlier", "b")
-    table = VersionedTable(spark, str(tmp_path), schema, "day")
-    for load, day in [("current", "a"), ("superseded", "b"), ("latest", "b")]:
-        add(table, load, day)
-    table.prune(keep=1)
-
-    loads = ["earlier", "current", "superseded", "latest"]
-    assert list(filter(table.holds, loads)) == ["earlier", "current", "latest"]
-    assert rows(table.read()) == Counter({("a", 1): 1, ("b", 1): 3})
+def test_a_batch_adds_only_its_changes_and_restarts_leave_no_copies(spark, tmp_path):
+    def run(batches: range) -> DeltaTable:
+        total = partial(sum_counts, counters=["cnt"])
+        table = DeltaTable(spark, str(tmp_path), "id bigint, cnt bigint", total, fan_in=3)
+        for number in batches:
+            changes = spark.range(0, 1 if number else 1000, 1, 1).selectExpr("id", "1L AS cnt")
+            table.add(changes, files.batch_name("job", number))
+        return table
+
+    def stored() -> int:
+        return spark.read.parquet(str(tmp_path)).count()
+
+    run(range(13))
+    before = stored()
+    table = run(range(12, 15))
+    assert stored() == before + 2 < 1010
+    assert table.read().where("cnt <> 1").collect() == [(0, 15)]
+    assert len(table.read().inputFiles()) == 5
 
 
 def test_a_load_name_cannot_leave_the_table(spark, tmp_path):
