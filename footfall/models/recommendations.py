@@ -2,8 +2,9 @@
 
 A *shelf* is a genre, a subcategory or the whole shop. A visitor is modelled as
 picking a shelf in proportion to their past views, and then a product by its
-popularity on that shelf. Only the top of each of their shelves can be recommended,
-so the work grows with the views and never with visitors times products.
+popularity on that shelf. The unseen products at the top of their shelves are the
+candidates, so the work grows with the views and never with visitors times products.
+Each candidate is scored on all the shelves that it shares with the visitor.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from footfall.functions.text import non_empty
 from footfall.operators.events import views
 from footfall.operators.ranking import top_k, with_position
-from footfall.storage.scratch import materialize
+from footfall.operators.skew import salted_join
+from footfall.storage.scratch import materialize, temporary_tables
 
 # How often a visitor is taken to pick a shelf of each kind.
 _SHELF_WEIGHTS = {"genre_id": 0.4, "sub_category": 0.4, "shop": 0.2}
@@ -23,27 +25,36 @@ _SHELF = ["kind", "shelf"]
 
 def recommend(envelopes: DataFrame, k: int = 10) -> DataFrame:
     """For each visitor with a view, the best ``k`` viewed products that they have not seen."""
-    seen = materialize(_seen_with_shelves(envelopes), "seen")
-    shelved = seen.withColumn("shop", F.lit("")).unpivot(
-        ["visitor_id", "products"], list(_SHELF_WEIGHTS), *_SHELF
-    )
+    with temporary_tables(envelopes.sparkSession) as table:
+        seen = table(_seen_with_shelves(envelopes))
+        shelved = seen.withColumn("shop", F.lit("")).unpivot(
+            ["visitor_id", "products"], list(_SHELF_WEIGHTS), *_SHELF
+        )
+        shelves = table(_ranked_shelves(shelved))
+        tastes = table(shelved.groupBy("visitor_id", *_SHELF).agg(F.count("*").alias("taste")))
+        candidates = _candidates(tastes, shelves, k).join(seen, ["visitor_id", "products"], "anti")
+        scored = _scored(candidates, tastes, shelves)
+        best = top_k(scored, ["visitor_id"], [F.desc("score"), "products"], k)
+        return materialize(best.select("visitor_id", "rank", "products"), "recommendations")
+
+
+def _candidates(tastes: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """Whoever has seen n products of a shelf finds k new ones among its first n + k."""
+    reach = tastes.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("taste") + k)))
+    reached = salted_join(reach, shelves, [*_SHELF, "position"], "demand", ["visitor_id"])
+    return reached.select("visitor_id", "products").distinct()
+
+
+def _scored(candidates: DataFrame, tastes: DataFrame, shelves: DataFrame) -> DataFrame:
     weights = F.create_map(*[F.lit(part) for item in _SHELF_WEIGHTS.items() for part in item])
-    # Whoever has seen n products of a shelf finds k new ones among its first n + k.
-    reach = (
-        shelved.groupBy("visitor_id", *_SHELF)
-        .agg(F.count("*").alias("taste"))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("taste") + k)))
-    )
     # Summing whole numbers gives the same score, and so the same order, in any order of rows.
     score = (weights[F.col("kind")] * F.col("taste") * F.col("share") * 1e9).cast("bigint")
-    scored = (
-        reach.join(materialize(_ranked_shelves(shelved), "shelves"), [*_SHELF, "position"])
+    return (
+        salted_join(candidates, shelves, ["products"], "demand", ["visitor_id"])
+        .join(tastes, ["visitor_id", *_SHELF])
         .groupBy("visitor_id", "products")
         .agg(F.sum(score).alias("score"))
-        .join(seen, ["visitor_id", "products"], "left_anti")
     )
-    best = top_k(scored, ["visitor_id"], [F.desc("score"), "products"], k)
-    return best.select("visitor_id", "rank", "products")
 
 
 def _seen_with_shelves(envelopes: DataFrame) -> DataFrame:
@@ -58,11 +69,16 @@ def _seen_with_shelves(envelopes: DataFrame) -> DataFrame:
 
 
 def _ranked_shelves(shelved: DataFrame) -> DataFrame:
-    """Each product's ``position`` on its shelves, and its ``share`` of their viewers."""
+    """Each product's ``position`` on its shelves, and its ``share`` of their viewers.
+
+    ``demand`` guesses how many visitors reach that far down: nearly all, at the top.
+    """
     viewers = shelved.groupBy(*_SHELF, "products").agg(F.count("*").alias("viewers"))
     totals = viewers.groupBy(*_SHELF).agg(F.sum("viewers").alias("total"))
+    share = (F.col("viewers") / F.col("total")).alias("share")
+    demand = F.ceil(F.col("total") / F.col("position")).alias("demand")
     return (
         with_position(viewers, _SHELF, "viewers", "products")
         .join(totals, _SHELF)
-        .select(*_SHELF, "position", "products", (F.col("viewers") / F.col("total")).alias("share"))
+        .select(*_SHELF, "position", "products", share, demand)
     )

@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count, islice
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import non_empty
 from footfall.operators.counts import count_views
 from footfall.operators.events import views
-from footfall.storage.scratch import cached, materialize
+from footfall.operators.ranking import with_position
+from footfall.operators.skew import salted_join
+from footfall.storage.scratch import new_folder, temporary_tables
+
+_MOST_ATTEMPTS = 20
+# How Spark stores the kind of a sparse vector.
+_SPARSE = 0
 
 
 def segment_visitors(envelopes: DataFrame, k: int = 8, starts: int = 2) -> DataFrame:
     """Each visitor's ``segment`` from 0 to ``k - 1``, by k-means over their profiles.
 
-    A profile is the share of a visitor's views in each subcategory. The best of
-    several ``starts`` is kept. Up to ``k`` different profiles get a segment each.
+    A profile is the share of a visitor's views in each subcategory, as a sparse vector.
+    The best of several ``starts`` is kept. Up to ``k`` different profiles get a segment each.
     """
     keys = ("visitor_id", "sub_category")
     named = views(envelopes, *keys).where(non_empty("visitor_id") & non_empty("sub_category"))
-    with cached(count_views(named, *keys)) as counts:
-        profiles = materialize(_profiles(counts), "profiles")
-    few = sorted(row.profile for row in profiles.select("profile").distinct().head(k + 1))
+    with temporary_tables(envelopes.sparkSession) as table:
+        profiles = _stored_as_vectors(_profiles(table(count_views(named, *keys)), table))
+    few = sorted(row.digest for row in profiles.select("digest").distinct().head(k + 1))
     if len(few) <= k:
-        return profiles.select("visitor_id", _index_in(few).alias("segment"), "views")
-    features = array_to_vector("profile").alias("features")
-    models = islice(_full_clusterings(profiles.select(features), k), starts)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    assigned = best.transform(profiles.select("visitor_id", "views", features))
+        segment = F.array_position(F.lit(few).cast("array<string>"), F.col("digest")) - 1
+        return profiles.select("visitor_id", segment.cast("int").alias("segment"), "views")
+    models = list(islice(_full_clusterings(profiles.select("features"), k), starts))
+    if not models:
+        raise RuntimeError(f"{_MOST_ATTEMPTS} runs of k-means all left a segment empty")
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
     return assigned.select("visitor_id", F.col("prediction").alias("segment"), "views")
 
 
@@ -44,7 +50,7 @@ def _full_clusterings(points: DataFrame, k: int) -> Iterator[KMeansModel]:
     start from. It then gets more sampling steps.
     """
     steps = 2
-    for seed in count():
+    for seed in range(_MOST_ATTEMPTS):
         model = KMeans(k=k, seed=seed, initSteps=steps, maxIter=100, tol=1e-3).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             yield model
@@ -52,23 +58,34 @@ def _full_clusterings(points: DataFrame, k: int) -> Iterator[KMeansModel]:
             steps += k
 
 
-def _profiles(counts: DataFrame) -> DataFrame:
-    """Per visitor, their ``views`` and their ``profile``: one share per subcategory of the shop."""
-    indexer = StringIndexer(inputCol="sub_category", outputCol="axis")
-    axes = indexer.setStringOrderType("alphabetAsc").fit(counts)
-    by_axis = F.map_from_entries(F.collect_list(F.struct(F.col("axis").cast("int"), "cnt")))
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(len(axes.labels) - 1)),
-        lambda axis: F.coalesce(F.col("by_axis")[axis], F.lit(0)) / F.col("views"),
+def _profiles(counts: DataFrame, table: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per visitor, their ``views``, the fields of their ``features`` and a ``digest`` of those."""
+    viewers = counts.groupBy("sub_category").agg(F.count("*").alias("viewers"))
+    axes = table(with_position(viewers, [], "viewers", "sub_category"))
+    entry = F.struct((F.col("position") - 1).cast("int").alias("axis"), "cnt")
+    features = F.struct(
+        F.lit(_SPARSE).cast("tinyint").alias("type"),
+        F.lit(axes.count()).alias("size"),
+        F.col("entries.axis").alias("indices"),
+        F.transform("entries.cnt", lambda count: count / F.col("views")).alias("values"),
     )
     return (
-        axes.transform(counts)
+        salted_join(counts, axes, ["sub_category"], "viewers", ["visitor_id"])
         .groupBy("visitor_id")
-        .agg(F.sum("cnt").alias("views"), by_axis.alias("by_axis"))
-        .select("visitor_id", "views", profile.alias("profile"))
+        .agg(F.sum("cnt").alias("views"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(
+            "visitor_id",
+            "views",
+            F.sha2(F.to_json(features), 256).alias("digest"),
+            features.alias("features"),
+        )
     )
 
 
-def _index_in(profiles: list[list[float]]) -> Column:
-    known = F.lit(profiles).cast("array<array<double>>")
-    return (F.array_position(known, F.col("profile")) - 1).cast("int")
+def _stored_as_vectors(profiles: DataFrame) -> DataFrame:
+    """No function builds a sparse vector, but a reader takes its stored fields as one."""
+    spark = profiles.sparkSession
+    path = f"{new_folder(spark, 'profiles')}/rows"
+    profiles.write.parquet(path)
+    schema = profiles.drop("features").schema.add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(path)

@@ -168,6 +168,17 @@ def test_all_segments_are_used_even_if_most_profiles_are_nearly_equal(spark, tmp
     assert {row.segment for row in result.collect()} == set(range(8))
 
 
+def test_thousands_of_rare_subcategories_all_keep_their_axis(spark, tmp_path):
+    tastes = [[f"Stage {n % 8}"] * 5 + [f"Rare {n}", f"Rarer {n}"] for n in range(2000)]
+    history = [
+        envelope(n, 0, *[view("p1", subCategory=name) for name in viewed], visitorId=str(n))
+        for n, viewed in enumerate(tastes)
+    ]
+    result = predictions.visitor_segments(spark, write_tables(tmp_path, envelope_history=history))
+    found = result.selectExpr("int(visitor_id) % 8 AS stage", "segment", "views").distinct()
+    assert sorted(found.drop("stage").collect()) == [(n, 7) for n in range(8)]
+
+
 @on_all_data
 def test_forecast_keeps_up_with_the_hourly_mean(spark, data_dirs, data):
     expected = f"""
