@@ -15,9 +15,11 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 from footfall.functions.text import digest, non_empty
 from footfall.operators.counts import count_views
 from footfall.operators.events import VIEW_FLAG
+from footfall.operators.skew import BUSY_ROWS, salted_join
 from footfall.operators.strict_json import with_object
 from footfall.operators.trailing import TRAILING_HOUR, TrailingWindow, trailing_counts
 from footfall.schemas import FLAT_EVENT, GROUP
+from footfall.storage.scratch import materialize, temporary_tables
 
 
 def parse_lines(lines: DataFrame, fields: Iterable[str] = FLAT_EVENT) -> DataFrame:
@@ -105,24 +107,28 @@ def without_users(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """The lines that remain once the users in ``requests.user_id`` are erased.
 
     A line goes if it is theirs, if it was made logged out on a device they have
-    used, or if it is not whole and so cannot be cleared. Every line is matched on
-    one key, its user or else its device, so no join piles up null keys, and
-    adaptive execution can split a crawler's key.
+    used, or if it is not whole and so cannot be cleared. A first pass reduces the
+    archive to its distinct pairs of user and device. The second matches every line on one
+    key, its user or else its device, and deals a busy key out over many tasks.
     """
     parsed = parse_lines(lines, ["user_id", "visitor_id"]).where("whole")
-    users = requests.where(non_empty("user_id")).select("user_id")
-    devices = (
-        parsed.where(non_empty("user_id") & non_empty("visitor_id"))
-        .join(users, "user_id", "left_semi")
-        .select("visitor_id")
-        .distinct()
-    )
     user, device = F.concat(F.lit("user "), "user_id"), F.concat(F.lit("device "), "visitor_id")
-    erased = users.select(user.alias("owner")).union(devices.select(device))
-    owner = (
-        F.when(non_empty("user_id"), user)
-        .when(non_empty("visitor_id"), device)
-        .otherwise(F.xxhash64(*lines.columns).cast("string"))
+    owner = F.when(non_empty("user_id"), user).when(non_empty("visitor_id"), device).otherwise("")
+    with temporary_tables(lines.sparkSession) as table:
+        pairs = table(count_views(parsed, "user_id", "visitor_id"))
+        theirs = pairs.where(non_empty("user_id")).join(requests, "user_id", "semi")
+        erased = theirs.select(
+            F.explode(F.array(user, F.when(non_empty("visitor_id"), device))), F.lit(0), F.lit(True)
+        )
+        owners = materialize(
+            pairs.select(owner.alias("owner"), "cnt", F.lit(False).alias("erased"))
+            .union(erased)
+            .groupBy("owner")
+            .agg(F.sum("cnt").alias("lines"), F.some("erased").alias("erased"))
+            .where(F.col("erased") | (F.col("lines") > BUSY_ROWS)),
+            "owners",
+        )
+    marked = salted_join(
+        parsed.withColumn("owner", owner), owners, ["owner"], "lines", lines.columns, "left"
     )
-    kept = parsed.withColumn("owner", owner).join(erased, "owner", "left_anti")
-    return kept.select(lines.columns)
+    return marked.where("erased IS NOT TRUE").select(lines.columns)

@@ -8,32 +8,34 @@ from pyspark.sql import functions as F
 from footfall.functions.text import empty_to_null, non_empty
 from footfall.operators.events import context_field
 from footfall.operators.graphs import connected_components
-from footfall.storage.scratch import materialize
+from footfall.operators.skew import salted_join
+from footfall.storage.scratch import materialize, temporary_tables
 
 
 def persons(envelopes: DataFrame) -> DataFrame:
     """Each visitor with its person: the smallest linked visitor id, and how many ids are linked.
 
     A user's devices are tied to the user's smallest one rather than to each other.
-    Aggregates are written out before they are joined back, which lets adaptive
-    execution split a user or person that holds a large share of the devices.
     """
     ids = envelopes.select(
         context_field("visitor_id"), empty_to_null(context_field("user_id")).alias("user_id")
     )
-    links = materialize(ids.where(non_empty("visitor_id")).distinct(), "logins")
-    logins = links.where(F.col("user_id").isNotNull())
-    anchor = F.min("visitor_id").alias("anchor")
-    anchors = materialize(logins.groupBy("user_id").agg(anchor), "users")
-    edges = logins.join(anchors, "user_id").select("visitor_id", "anchor").toDF("a", "b")
-    components = connected_components(edges).withColumnRenamed("node", "visitor_id")
-    members = links.join(components, "visitor_id", "left").withColumn(
-        "component", F.coalesce("component", "visitor_id")
-    )
-    summaries = members.groupBy("component").agg(
-        F.min("visitor_id").alias("person_id"),
-        F.count_distinct("visitor_id").alias("visitors"),
-        F.count_distinct("user_id").alias("users"),
-    )
-    visitors = members.select("visitor_id", "component").distinct()
-    return visitors.join(materialize(summaries, "persons"), "component").drop("component")
+    with temporary_tables(envelopes.sparkSession) as table:
+        links = table(ids.where(non_empty("visitor_id")).distinct())
+        logins = links.where(F.col("user_id").isNotNull())
+        anchor, devices = F.min("visitor_id").alias("anchor"), F.count("*").alias("devices")
+        anchors = table(logins.groupBy("user_id").agg(anchor, devices))
+        tied = salted_join(logins, anchors, ["user_id"], "devices", ["visitor_id"])
+        edges = tied.select("visitor_id", "anchor").toDF("a", "b")
+        components = connected_components(edges).withColumnRenamed("node", "visitor_id")
+        members = links.join(components, "visitor_id", "left").withColumn(
+            "component", F.coalesce("component", "visitor_id")
+        )
+        summaries = members.groupBy("component").agg(
+            F.min("visitor_id").alias("person_id"),
+            F.count_distinct("visitor_id").alias("visitors"),
+            F.count_distinct("user_id").alias("users"),
+        )
+        visitors = members.select("visitor_id", "component").distinct()
+        named = salted_join(visitors, table(summaries), ["component"], "visitors", ["visitor_id"])
+        return materialize(named.drop("component"), "persons")
