@@ -189,7 +189,7 @@ class _Linker:
             .agg(
                 F.sum("size").alias("texts"),
                 ((F.sum(size) ** 2 - F.sum(size**2)) / 2).alias("pairs"),
-                F.max_by("component", "size").alias("largest"),
+                F.min(F.struct((-size).alias("rank"), "component")).alias("largest"),
                 F.min_by("pivot", "priority").alias("pivot"),
                 F.min("priority").alias("priority"),
                 F.count("*").alias("components"),
@@ -198,7 +198,7 @@ class _Linker:
         )
         texts, pairs = bands.agg(F.sum("texts"), F.sum("pairs")).first()
         still_open = salted_join(labelled, bands, ["band"], "texts", ["text_id"])
-        still_open = still_open.withColumn("stray", F.col("component") != F.col("largest"))
+        still_open = still_open.withColumn("stray", F.expr("component <> largest.component"))
         return self._table(still_open) if pairs else still_open, texts, pairs
 
     def _blocks(self, members: DataFrame, kind: Column) -> DataFrame:
@@ -232,15 +232,19 @@ class _Linker:
         return blocks.select(F.inline(visits)).distinct()
 
     def _tiles_of_open_pairs(self, members: DataFrame) -> DataFrame:
-        """A tile for any two blocks that share a band in which one of them has a stray."""
+        """A tile for any two blocks that share a band in which one of them has a stray.
+
+        Blocks form around the largest component that a text meets. So the strays around a
+        large group fill few blocks, and the group travels once for each of those.
+        """
+        around = {"pivot": F.col("largest.component"), "priority": F.col("largest")}
         blocks = self._table(
-            self._blocks(members, F.col("stray")).select(
+            self._blocks(members.withColumns(around), F.col("stray")).select(
                 "text_id", F.xxhash64("pivot", "kind", "block").alias("block")
             )
         )
-        present = (
-            members.join(blocks, "text_id").groupBy("band", "block").agg(F.max("stray").alias("stray"))
-        )
+        placed = members.join(blocks, "text_id")
+        present = placed.groupBy("band", "block").agg(F.max("stray").alias("stray"))
         strays = present.where("stray").select("band", F.col("block").alias("other"))
         both = F.array(F.least("block", "other"), F.greatest("block", "other"))
         return (
