@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.storage.scratch import materialize, temporary_tables
 
 _STEPS_PER_PASS = 8
+_ORDERED_PASSES = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,17 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into its neighbour with the smallest hash. That
     removes a constant share of the nodes, so even a long chain takes logarithmically
     many passes, and the edges shrink as it goes (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). Nodes with only loops are left out.
+    "In-database connected component analysis", 2020). The first passes go by the nodes' own
+    order instead, which at once collapses the stars of edges that point to a group's smallest
+    member. Nodes with only loops are left out.
     """
     with temporary_tables(edges.sparkSession) as table:
         edges = table(_simple(edges))
-        labels = edges.limit(0).toDF("node", "component")
         merges = []
         while not edges.isEmpty():
             merge = table(_smallest_neighbours(edges, seed=len(merges)))
             merges.append(merge)
             moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
             edges = table(_simple(moved.select("new_a", "new_b").toDF("a", "b")))
+        labels = (merges.pop() if merges else edges).toDF("node", "component")
         for merge in reversed(merges):
             later = labels.withColumnRenamed("node", "into")
             labels = merge.join(later, "into", "left").select(
@@ -41,10 +44,11 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
+    def ranked(end: str) -> Column:
+        rank = F.lit(0) if seed < _ORDERED_PASSES else F.xxhash64(F.lit(seed), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    ends = ranked("a"), ranked("b")
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("smaller"))
         .groupBy("node")
