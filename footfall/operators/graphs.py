@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.storage.scratch import materialize, temporary_tables
+from footfall.session import shuffle_partitions
+from footfall.storage.scratch import cached, materialize, temporary_tables
 
 _STEPS_PER_PASS = 8
 _ORDERED_PASSES = 2
@@ -70,8 +73,12 @@ def page_rank(
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the damping must lie in [0, 1) and the tolerance must be positive")
     score, before = F.col("score"), F.col("before")
-    with temporary_tables(nodes.sparkSession) as table:
+    spark = nodes.sparkSession
+    with temporary_tables(spark) as table, ExitStack() as stack:
         links = table(_links(nodes, table(edges), damping))
+        # The links are dealt out by source once, so that each step shuffles only the scores.
+        by_source = links.repartition(shuffle_partitions(spark), "source")
+        links = stack.enter_context(cached(by_source.sortWithinPartitions("source")))
         scores = links.where("share = 0").select("source", F.lit(1.0)).toDF("node", "score")
         while True:
             for _ in range(_STEPS_PER_PASS):
