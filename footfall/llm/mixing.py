@@ -77,7 +77,7 @@ def mix_sources(
     With whole documents, a source misses its target by at most half a document.
     ``keep_unused`` adds a row with nothing taken and no shard for each other document.
     The same seed takes the same documents, however the input is partitioned. The quotas
-    are planned on the driver, so sources times shards may not exceed two million.
+    are planned in one place, so sources times shards may not exceed two million.
 
     A null source is a source. Null and empty texts have size 0 and are never taken; texts
     of any length count in full. Repeated rows are separate documents. The id only seeds the

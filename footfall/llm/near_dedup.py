@@ -26,8 +26,8 @@ from footfall.operators.graphs import connected_components
 from footfall.operators.skew import salted_join
 from footfall.storage.scratch import materialize, temporary_tables
 
-# With fewer open pairs per text, comparing them all is cheaper than another round of pivots.
-_PARTNERS_WORTH_A_ROUND = 1000
+# With fewer open pairs per text, comparing them all is cheaper than another pass with pivots.
+_PARTNERS_WORTH_A_PASS = 1000
 
 
 def group_near_duplicates(
@@ -120,7 +120,7 @@ def _named_by_smallest_id(
 
 
 class _Linker:
-    """Connects the members of bands, round by round."""
+    """Connects the members of bands, pass by pass."""
 
     def __init__(
         self,
@@ -143,7 +143,7 @@ class _Linker:
             members, texts, pairs = self._open_bands(members, seed)
             if not pairs:
                 break
-            if pairs <= _PARTNERS_WORTH_A_ROUND * texts or 2 * pairs > pairs_before:
+            if pairs <= _PARTNERS_WORTH_A_PASS * texts or 2 * pairs > pairs_before:
                 self._link(self._tiles_of_open_pairs(members))
                 break
             pairs_before = pairs

@@ -3,7 +3,7 @@
 Differencing takes the largest items first and is sequential. To spread it over tasks,
 the groups are taken in tiers of falling size, and each tier is cut into blocks. Every
 block is differenced together with its share of the loads that the larger tiers left, so
-the blocks jointly level those loads. The driver only ever sees one load per shard.
+the blocks jointly level those loads. Only one load per shard is ever collected.
 """
 
 from __future__ import annotations

@@ -81,7 +81,7 @@ def find_repeats(stretches: pa.Array, owners: np.ndarray, length: int) -> Matche
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """The positions of a circular text, sorted by at least the ``depth`` bytes from there on.
 
-    Each round sorts by as many ranks of the round before as fit into 64 bits.
+    Each pass sorts by as many ranks of the pass before as fit into 64 bits.
     """
     ranks, bits, width = data.astype(np.uint64), 8, 1
     while True:

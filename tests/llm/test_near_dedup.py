@@ -46,7 +46,7 @@ def test_odd_documents_and_pairs_at_the_threshold(spark):
 
 
 def test_no_link_is_lost_in_groups_of_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_PARTNERS_WORTH_A_ROUND", 2)
+    monkeypatch.setattr(near_dedup, "_PARTNERS_WORTH_A_PASS", 2)
     random = Random(2)
     original, chain = prose(random, 120), [prose(random, 120)]
     for _ in range(40):

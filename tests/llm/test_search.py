@@ -23,8 +23,10 @@ def test_ties_repeats_and_odd_vectors(spark, block_rows):
     vectors += [(None, [9.0]), *zip(range(200, 300, 5), odd)]
     queries = [row for row in vectors if (row[0] or 0) % 5 == 0]
     candidates = vectors + vectors[:30]
-    frames = (with_clashes(spark.createDataFrame(rows, SCHEMA), "id", "vector", "score")
-              for rows in (queries + queries[:3], candidates))
+    frames = [
+        with_clashes(spark.createDataFrame(rows, SCHEMA), "id", "vector", "score")
+        for rows in (queries + queries[:3], candidates)
+    ]
     result = search_inner_products(*frames, block_rows=block_rows).collect()
     assert sorted(result) == brute_force.best_inner_products(queries, candidates, 5)
 
