@@ -29,7 +29,7 @@ def salted_join(
     The table's column ``matches`` says about how many of the rows have its key.
     Rows of the busiest keys are spread by a hash of the ``spread`` columns, and the
     table's rows are repeated to meet them. Only the hashes of at most 2,048 keys
-    come to the driver, so any other key holds under 1/2,048 of the rows. The table
+    are collected, so any other key holds under 1/2,048 of the rows. The table
     is read twice and should be a stored one. ``how`` is inner, left, semi or anti.
     """
     salts = _salts(table, keys, matches)

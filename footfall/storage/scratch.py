@@ -15,7 +15,7 @@ from footfall.session import default_settings, is_single_machine
 from footfall.storage.files import OwnFolder
 
 # A written table replaces the shuffles that made it, so their files need not wait for the
-# driver's garbage collector.
+# garbage collector.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
