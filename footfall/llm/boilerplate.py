@@ -1,4 +1,9 @@
-"""Remove the lines that a site repeats on many of its pages, such as menus and footers."""
+"""Remove the lines that a site repeats on many of its pages, such as menus and footers.
+
+Lines are counted by their digests. If the boilerplate that comes out is small, it is sent
+to every task and the texts stay where they are. Otherwise each page is joined with the
+positions of its own boilerplate lines. Both ways give the same rows.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +18,8 @@ from footfall.operators.skew import salted_join
 from footfall.storage.scratch import materialize, temporary_tables
 
 _SPACE_IN_A_LINE = " \t\v\f\r"
+_MOST_LINES_TO_BROADCAST = 500_000
+_MOST_LINES_TO_SEARCH = 2000
 
 
 def remove_boilerplate(
@@ -43,38 +50,62 @@ def remove_boilerplate(
     site_key = fingerprint(F.to_json(F.array(site.cast("string"))))
     page_key = fingerprint(F.concat(site_key, utf8(text)))
     lines = F.split(text, "\n")
+    line_keys, dropped = F.transform(lines, _line_key), unused_name("dropped", docs)
     with temporary_tables(docs.sparkSession) as table:
         pages = table(
             docs.where(F.col(text).isNotNull())
-            .select(
-                site_key.alias("site"),
-                page_key.alias("page"),
-                F.transform(lines, _line_key).alias("lines"),
-            )
+            .select(site_key.alias("site"), page_key.alias("page"), line_keys.alias("lines"))
             .groupBy("site", "page", "lines")
             .agg(F.count("*").alias("copies"))
         )
         common = table(_common_lines(pages, max_ratio, min_pages, table))
-        placed = pages.select("site", "page", "copies", F.posexplode("lines").alias("at", "line"))
-        found = materialize(
-            salted_join(placed, common, ["site", "line"], "pages", ["page"])
-            .groupBy("page", "copies")
-            .agg(F.collect_list("at").alias("dropped")),
-            "boilerplate",
-        )
-
-    page, copies, dropped = (unused_name(name, docs) for name in found.columns)
-    keyed = docs.withColumn(page, page_key)
+        if _is_small(common):
+            marked = _marked_by_site(docs, common, site_key, line_keys, dropped)
+        else:
+            marked = _marked_by_page(docs, pages, common, page_key, doc_id, dropped)
+    removed = F.coalesce(F.array_size(dropped), F.lit(0))
     results = {
-        text: F.when(F.isnull(dropped), F.col(text)).otherwise(_without(lines, F.col(dropped))),
+        text: F.when(removed > 0, _without(lines, F.col(dropped))).otherwise(F.col(text)),
         "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-        "n_lines_removed": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
+        "n_lines_removed": removed.cast("long"),
     }
+    return marked.withColumns(results).drop(dropped)
+
+
+def _is_small(common: DataFrame) -> bool:
+    total, of_a_site = common.groupBy("site").count().agg(F.sum("count"), F.max("count")).first()
+    return not total or (total <= _MOST_LINES_TO_BROADCAST and of_a_site <= _MOST_LINES_TO_SEARCH)
+
+
+def _marked_by_site(
+    docs: DataFrame, common: DataFrame, site_key: Column, line_keys: Column, dropped: str
+) -> DataFrame:
+    """Add the positions of the ``dropped`` lines, looking each line up in its site's list."""
+    site, listed = unused_name("site", docs), unused_name("listed", docs)
+    lists = materialize(common.groupBy("site").agg(F.collect_list("line").alias("lines")), "lines")
+    positions = F.transform(line_keys, lambda key, at: F.when(F.array_contains(listed, key), at))
     return (
-        salted_join(keyed, found.toDF(page, copies, dropped), [page], copies, [doc_id], "left")
-        .withColumns(results)
-        .drop(page, copies, dropped)
+        docs.join(F.broadcast(lists.toDF(site, listed)), site_key == F.col(site), "left")
+        .withColumn(dropped, F.array_compact(positions))
+        .drop(site, listed)
+    )
+
+
+def _marked_by_page(
+    docs: DataFrame, pages: DataFrame, common: DataFrame, key: Column, doc_id: str, dropped: str
+) -> DataFrame:
+    """Add the positions of the ``dropped`` lines, which a join finds for each page."""
+    page, copies = unused_name("page", docs), unused_name("copies", docs)
+    placed = pages.select("site", "page", "copies", F.posexplode("lines").alias("at", "line"))
+    found = materialize(
+        salted_join(placed, common, ["site", "line"], "pages", ["page"])
+        .groupBy("page", "copies")
+        .agg(F.collect_list("at").alias("dropped")),
+        "lines",
     )
+    found = found.toDF(page, copies, dropped)
+    joined = salted_join(docs.withColumn(page, key), found, [page], copies, [doc_id], "left")
+    return joined.drop(page, copies)
 
 
 def _line_key(line: Column) -> Column:

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from footfall.functions.urls import referer_host
+from footfall.llm import boilerplate
 from footfall.llm.boilerplate import remove_boilerplate
 from tests.llm.corpora import assert_passed_through, frame, odd_documents, plan_of, with_clashes
 
 
+@pytest.fixture(autouse=True, params=["broadcast", "joined"])
+def either_way(request, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr(boilerplate, "_MOST_LINES_TO_BROADCAST", 0)
+
+
 def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
     pages = {
         "https://a.example/1": ("menu\nhalf\none\n\nmenu", "half\none\n"),
