@@ -59,7 +59,8 @@ def sliding_steps(
         raise ValueError(f"the checkpoint holds counts of {kept}, not of {layout}")
     shards = int(stream.remember("shards", shuffle_partitions(stream.spark) * _SHARDS_PER_TASK))
     # A sum is due when its pane closes, but never before the next tick, so that none is too late.
-    due = F.greatest(window.end("pane"), stream.next_watermark())
+    # It stays nullable in every mode, since the state store compares that too on a restart.
+    due = F.when(F.col("pane").isNotNull(), F.greatest(window.end("pane"), stream.next_watermark()))
     timed = rows.select(*keys, window.pane("arrived_at"), "cnt").withColumn("due", due)
     key = F.to_json(F.struct(*keys), {"ignoreNullFields": "true"})
     counter = SlidingCounter(window.size, micros(window.slide), keep_idle)

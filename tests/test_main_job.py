@@ -116,6 +116,14 @@ def test_a_window_is_published_once_the_delay_has_passed(job):
     assert job.published() == [(10, "Hall", 1), (20, "Hall", 1)]
 
 
+def test_a_replay_in_several_batches_loses_no_view_that_is_read_late(job):
+    job.send(message(0, 0, body(view("p1"))), message(1, 86_400, body()))
+    job.send(message(2, 1, body(view("p1"))), message(3, -600, body(view("p1"))))
+    job.run(job.stream(Mode.FINAL, files_per_batch=1))
+    earlier = [(end, "Hall", 1) for end in (-590, -580, -570)]
+    assert job.published() == [*earlier, (10, "Hall", 2), (20, "Hall", 2), (30, "Hall", 2)]
+
+
 def test_a_late_view_counts_in_the_open_windows_and_is_set_aside_and_reported(job, caplog):
     job.send(message(0, 0, body(view("p1"))))
     job.run(job.stream(Mode.CATCH_UP, complete_until=at(15)))
