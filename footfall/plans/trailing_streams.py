@@ -200,7 +200,7 @@ def latest_counts_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """The serving table of current trailing-hour counts, once the topic is read."""
     replay = Replay(spark, data_dir)
     upsert_latest_counts(replay.stream, replay.tables.lookup(), replay.path("serving"))
-    return serving_table(spark, replay.path("serving")).read()
+    return serving_table(spark, replay.path("serving")).read().drop("version")
 
 
 LATEST_COUNTS_UPSERT_STREAM_SQL = f"""

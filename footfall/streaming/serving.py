@@ -20,6 +20,7 @@ from footfall.operators.trailing import TRAILING_HOUR, TrailingWindow
 from footfall.schemas import GROUP, GROUP_SCHEMA
 from footfall.session import ship_with_tasks
 from footfall.storage.deltas import DeltaTable
+from footfall.storage.files import batch_number
 from footfall.streaming.stream import Queries, Stream
 
 ship_with_tasks(__name__)
@@ -30,14 +31,16 @@ _STATE = "panes array<bigint>, counts array<bigint>, latest bigint"
 
 
 def serving_table(spark: SparkSession, path: str) -> DeltaTable:
-    """The table that ``upsert_latest_counts`` keeps."""
+    """The table that ``upsert_latest_counts`` keeps. ``version`` is a row's latest batch."""
 
     def combine(changes: DataFrame) -> DataFrame:
         return changes.groupBy(*GROUP, "location").agg(
-            F.sum("cnt").alias("cnt"), F.max("last_view_at").alias("last_view_at")
+            F.max_by("cnt", "version").alias("cnt"),
+            F.max("last_view_at").alias("last_view_at"),
+            F.max("version").alias("version"),
         )
 
-    schema = f"{GROUP_SCHEMA}, location string, cnt bigint, last_view_at timestamp"
+    schema = f"{GROUP_SCHEMA}, location string, cnt bigint, last_view_at timestamp, version bigint"
     return DeltaTable(spark, path, schema, combine)
 
 
@@ -48,7 +51,7 @@ def upsert_latest_counts(
 
     Each group's panes are in Spark's state, and a batch writes only the groups that got
     views or whose views expired. No view is too late, so the order of reading does not
-    matter. A table belongs to one lookup: start a new one to change that.
+    matter. A table belongs to one checkpoint and lookup: start a new one to change either.
     """
     table = serving_table(stream.spark, path)
     # A message without views stays as a row of the null group, which no lookup line locates.
@@ -65,7 +68,11 @@ def upsert_latest_counts(
         )
         .withColumn("last_view_at", F.timestamp_micros("latest"))
     )
-    return stream.for_each_batch(located(changes, distinct_locations(lookup)), table.add)
+
+    def upsert(changed: DataFrame, batch: str) -> None:
+        table.add(changed.withColumn("version", F.lit(batch_number(batch)).cast("bigint")), batch)
+
+    return stream.for_each_batch(located(changes, distinct_locations(lookup)), upsert)
 
 
 def _sum_panes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +92,7 @@ def _sum_panes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class _LatestCount:
-    """The state function, which reports by how much a group's count has changed."""
+    """The state function, which reports a group's count whenever it may have changed."""
 
     size: int
     slide_micros: int
@@ -108,5 +115,4 @@ class _LatestCount:
             state.setTimeoutTimestamp((leaves_at - 1) // 1000)
         else:
             state.remove()
-        change = sum(held.values()) - sum(counts)
-        yield pd.DataFrame([(*group, change, latest)], columns=[*GROUP, "cnt", "latest"])
+        yield pd.DataFrame([(*group, sum(held.values()), latest)], columns=[*GROUP, "cnt", "latest"])

@@ -22,7 +22,6 @@ from footfall.schemas import MESSAGE
 from footfall.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from footfall.sources.topic import MessageSource
 from footfall.storage import files
-from footfall.storage.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -136,7 +135,8 @@ class Stream:
             raise RuntimeError(f"a final run has used up the checkpoint {self.checkpoint}")
         clocked = files.exists(self.spark, self._tick_folder)
         time_passes = self.mode is Mode.LIVE or self._closing_tick not in (None, END_OF_TIME)
-        if clocked and time_passes or files.exists(self.spark, f"{self.checkpoint}/{_LATE_QUERY}"):
+        watched = files.exists(self.spark, f"{self.checkpoint}/{_LATE_QUERY}")
+        if watched or (clocked and time_passes):
             watch = self.writer(self.watermarked(self.messages()), self._set_late_aside)
             writers = {**writers, _LATE_QUERY: watch}
         start = partial(self._start, writers)
@@ -192,11 +192,10 @@ class Stream:
         metadata = json.loads(files.read_text(self.spark, entry).split("\n")[1])
         is_late = F.unix_millis("arrived_at") < F.lit(metadata["batchWatermarkMs"] or None)
         # Counting all rows runs the whole batch, without which the watermark would stand still.
-        with cached(messages):
-            (late,) = messages.agg(F.count_if(is_late)).first()
-            if late:
-                files.write_batch(messages.where(is_late), self._late_folder, batch)
-                log.warning("batch %s: %d late messages are in %s", batch, late, self._late_folder)
+        (late,) = messages.agg(F.count_if(is_late)).first()
+        if late:
+            files.write_batch(messages.where(is_late), self._late_folder, batch)
+            log.warning("batch %s: %d late messages are in %s", batch, late, self._late_folder)
 
     @property
     def _tick_folder(self) -> str:
