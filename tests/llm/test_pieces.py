@@ -79,7 +79,9 @@ def test_odd_documents_come_back_exactly_whatever_the_partitions(spark, vocabula
         assert row.round_trip and row.n_pieces == len(row.ids) and row.log_inclusion <= 0
         assert (library.decode(row.ids) or "") == row.text
         drawn[row.doc_id, row.text].add(tuple(row.ids))
-    assert {len(own) for (_, text), own in drawn.items() if len(text) > 100} == {3}
+    accents = drawn.pop((2**63 - 1, "é" * 700))
+    assert len(accents) == len(all_segmentations(vocabulary, " éééé".encode())) == 2
+    assert {len(own) for (_, text), own in drawn.items() if len(text) > 10} == {3}
     assert drawn[1, ""] == {()}
 
     def ids_of(rows) -> Counter:
