@@ -15,7 +15,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, how):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     key = "if(id % 3 = 0, 0, id % 1000) AS key"
-    facts = session.range(30_000).selectExpr("id", key, "1 AS _salt")
+    facts = session.range(30_000, numPartitions=4).selectExpr("id", key, "1 AS _salt")
     table = facts.where("key < 900").groupBy("key").count()
     joined = salted_join(facts, table, ["key"], "count", ["id"], how)
 
