@@ -7,6 +7,7 @@ language's reference by Jensen-Shannon distance, which runs from 0 to 1.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from footfall.operators.skew import salted_join
 from footfall.storage.scratch import materialize
 
 SYMBOLS = r"[#*$%&|<>]"
-_LOWER_OR_CASELESS = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]"
+_LOWER_OR_CASELESS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 # The classes of characters besides white space and those letters. One more holds all the rest.
 _CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[.,]", SYMBOLS)
 _CLASS_COUNT = len(_CLASSES) + 3
@@ -250,24 +251,26 @@ def _shares(counts: Column) -> Column:
 def _character_counts(text: Column) -> Column:
     """Code points of white space, of lower-case letters, of each other class, and of none.
 
-    The first two are most of a text, so the others are counted in what they leave.
+    Spaces and a-z are most of a text, so the slower patterns see only what those leave.
     """
 
     def without(part: Column, pattern: str) -> Column:
-        return F.regexp_replace(part, f"{pattern}+", "")
+        return F.regexp_replace(part, f"{pattern}++", "")
+
+    def counts(rest: Column, spaces: Column) -> Column:
+        def found(pattern: str) -> Column:
+            return F.length(rest) - F.length(without(rest, pattern))
 
-    def counts(unlettered: Column, rest: Column) -> Column:
         return F.array(
-            F.length(unlettered) - F.length(rest),
-            F.length(text) - F.length(unlettered),
-            *(F.length(rest) - F.length(without(rest, pattern)) for pattern in _CLASSES),
-            F.length(without(rest, f"[{''.join(_CLASSES)}]")),
+            spaces + found(SPACE),
+            F.length(text) - F.length(rest) - spaces + found(_LOWER_OR_CASELESS),
+            *map(found, _CLASSES),
+            F.length(without(rest, f"[{SPACE}{_LOWER_OR_CASELESS}{''.join(_CLASSES)}]")),
         )
 
-    return let(
-        without(text, _LOWER_OR_CASELESS),
-        lambda unlettered: let(without(unlettered, SPACE), lambda rest: counts(unlettered, rest)),
-    )
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    rest = without(text, f"[ {string.ascii_lowercase}]")
+    return let(rest, lambda left: let(spaces, lambda count: counts(left, count)))
 
 
 def _word_counts(all_words: Column, common: Column) -> Column:

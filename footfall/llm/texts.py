@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.text import digest
 
-SPACE = r"[\x20\x09-\x0D]"
-NON_SPACE = r"[^\x20\x09-\x0D]"
+# In Spark's patterns, white space is exactly U+0020 and U+0009 to U+000D.
+SPACE = r"\s"
+NON_SPACE = r"\S"
 
 
 def or_empty(text: Column | str) -> Column:
