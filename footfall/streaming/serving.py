@@ -115,4 +115,5 @@ class _LatestCount:
             state.setTimeoutTimestamp((leaves_at - 1) // 1000)
         else:
             state.remove()
-        yield pd.DataFrame([(*group, sum(held.values()), latest)], columns=[*GROUP, "cnt", "latest"])
+        total = sum(held.values())
+        yield pd.DataFrame([(*group, total, latest)], columns=[*GROUP, "cnt", "latest"])
