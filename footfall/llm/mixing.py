@@ -3,7 +3,8 @@
 Each source's documents are laid out in a seeded random order and cut into blocks of
 words. Its target is an exact quota of blocks: whole passes, then the start of one more.
 A tree of multivariate hypergeometric draws splits the quotas among the shards, exactly
-as shuffling all blocks would, but without touching them. Each shard then takes its
+as shuffling all blocks would, but without touching them. Each node has a seed of its
+own, so tasks work out their parts of the tree independently. Each shard then takes its
 number of blocks from a permutation of the quota, so no two take the same, and
 shuffles its own rows.
 """
@@ -11,14 +12,15 @@ shuffles its own rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.names import unused_name
@@ -30,8 +32,10 @@ from footfall.storage.scratch import materialize
 Weights = Callable[[Sequence[str | None]], Sequence[float]]
 """Gives a weight to each of the sources, which come in the order of code points, null last."""
 
-_MOST_QUOTAS = 2_000_000
+_MOST_SOURCES = 1_000_000
 _MOST_BLOCKS = 500_000_000
+_MOST_RANGES_TO_BROADCAST = 1_000_000
+_SHARDS_PER_SUBTREE = 256
 
 
 def by_name(weights: Mapping[str | None, float]) -> Weights:
@@ -76,8 +80,8 @@ def mix_sources(
     words and its ``serial`` number in its source, the ``source_size`` and the ``target``.
     With whole documents, a source misses its target by at most half a document.
     ``keep_unused`` adds a row with nothing taken and no shard for each other document.
-    The same seed takes the same documents, however the input is partitioned. The quotas
-    are planned in one place, so sources times shards may not exceed two million.
+    The same seed takes the same documents, however the input is partitioned. The weights
+    are given for a list of all sources, so more than a million sources are an error.
 
     A null source is a source. Null and empty texts have size 0 and are never taken; texts
     of any length count in full. Repeated rows are separate documents. The id only seeds the
@@ -90,14 +94,17 @@ def mix_sources(
         raise ValueError("shards, blocks and epochs must be positive, and the share not negative")
     names = [unused_name(name, docs) for name in ("place", "quota", "draw", "range")]
     place, quota, draw, held = map(F.col, names)
-    laid_out, sizes = _lay_out(docs, source, text, doc_id, recipe.seed, shards, names[0])
-    quotas, ranges = (
-        F.broadcast(spark.createDataFrame(plan).select(F.struct("*").alias(name)))
-        for plan, name in zip(_plan(sizes, recipe, shards), names[1::2])
-    )
+    laid_out, sizes = _lay_out(docs, source, text, doc_id, recipe.seed, names[0])
+    plan = _plan(sizes, recipe, shards)
+    quotas = F.broadcast(spark.createDataFrame(plan).select(F.struct("*").alias(names[1])))
+    ranges = _shard_ranges(spark, plan, shards, recipe.seed).select(F.struct("*").alias(names[3]))
+    if ranges.count() <= _MOST_RANGES_TO_BROADCAST:
+        ranges = F.broadcast(ranges)
+    # Each unused document gets a cell of its own that no range has, lest they all meet in a task.
+    cell = F.coalesce(F.floor(draw["block"] / quota["cell_blocks"]), -1 - place["serial"])
     in_range = (
         (held["number"] == quota["number"])
-        & (held["cell"] == F.floor(draw["block"] / quota["cell_blocks"]))
+        & (held["cell"] == cell)
         & draw["block"].between(held["first"], held["last"])
     )
     explode = F.explode_outer if keep_unused else F.explode
@@ -143,22 +150,38 @@ def source_targets(
     return targets
 
 
-def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -> np.ndarray:
-    """Blocks by shard and source. Sources sum to their quotas, and shards differ by at most one.
+class Allotment(NamedTuple):
+    """By source, how many permuted ``blocks`` a shard takes, and the ``first`` of them."""
+
+    shard: int
+    first: np.ndarray
+    blocks: np.ndarray
+
+
+def split_quotas(quotas: np.ndarray, shards: int, seed: int, wanted: range) -> Iterator[Allotment]:
+    """What the ``wanted`` shards take. All take exactly the quotas, and differ by at most a block.
 
     Each node of the tree draws the blocks of its left half from its own, without replacement.
+    Only the nodes above the wanted shards are visited.
     """
-    if shards == 1:
-        return quotas[None, :]
-    half = shards // 2
-    left = random.multivariate_hypergeometric(quotas, int(quotas.sum()) * half // shards)
-    return np.vstack(
-        [split_quotas(left, half, random), split_quotas(quotas - left, shards - half, random)]
-    )
+
+    def split(node: range, first: np.ndarray, blocks: np.ndarray) -> Iterator[Allotment]:
+        if node.stop <= wanted.start or wanted.stop <= node.start:
+            return
+        if len(node) == 1:
+            yield Allotment(node.start, first, blocks)
+            return
+        half = len(node) // 2
+        random = np.random.default_rng([seed % 2**64, node.start, node.stop])
+        left = random.multivariate_hypergeometric(blocks, int(blocks.sum()) * half // len(node))
+        yield from split(node[:half], first, left)
+        yield from split(node[half:], first + left, blocks - left)
+
+    return split(range(shards), np.zeros_like(quotas), quotas)
 
 
 def _lay_out(
-    docs: DataFrame, source: str, text: str, doc_id: str, seed: int, shards: int, place: str
+    docs: DataFrame, source: str, text: str, doc_id: str, seed: int, place: str
 ) -> tuple[DataFrame, dict[str | None, int]]:
     """Add each row's ``place`` in its source's random order, and find the sizes of the sources.
 
@@ -178,9 +201,9 @@ def _lay_out(
         docs.groupBy(origin, part).agg(F.count("*").alias("rows"), F.sum(size).alias("words")),
         "mix",
     )
-    sizes = dict(parts.groupBy(origin).sum("words").take(_MOST_QUOTAS // shards + 1))
-    if len(sizes) * shards > _MOST_QUOTAS:
-        raise ValueError(f"sources times shards may not exceed {_MOST_QUOTAS:,}")
+    sizes = dict(parts.groupBy(origin).sum("words").take(_MOST_SOURCES + 1))
+    if len(sizes) > _MOST_SOURCES:
+        raise ValueError(f"there may be no more than {_MOST_SOURCES:,} sources")
 
     by_part = Window.partitionBy(origin).orderBy(part)
     offsets = parts.select(
@@ -200,8 +223,8 @@ def _lay_out(
     return joined.withColumn(place, placed).drop(*names), sizes
 
 
-def _plan(sizes: Mapping[str | None, int], recipe: Recipe, shards: int) -> tuple[pa.Table, ...]:
-    """Each source's quota, and the range of its permuted blocks that each shard takes."""
+def _plan(sizes: Mapping[str | None, int], recipe: Recipe, shards: int) -> pa.Table:
+    """Each source's quota of blocks, and the permutation in which they are dealt."""
     sources = sorted(sizes, key=lambda source: (source is None, source))
     size = [sizes[source] for source in sources]
     total = Fraction(recipe.share) * sum(size)
@@ -226,7 +249,7 @@ def _plan(sizes: Mapping[str | None, int], recipe: Recipe, shards: int) -> tuple
         "factor": np.array([_coprime(count, random) for count in blocks], np.int64),
         "shift": random.integers(0, blocks + 1),
     }
-    return pa.table(quotas), _ranges(split_quotas(blocks, shards, random), cell_blocks)
+    return pa.table(quotas)
 
 
 def _coprime(modulus: int, random: np.random.Generator) -> int:
@@ -236,14 +259,38 @@ def _coprime(modulus: int, random: np.random.Generator) -> int:
             return factor
 
 
-def _ranges(taken: np.ndarray, cell_blocks: np.ndarray) -> pa.Table:
+def _shard_ranges(spark: SparkSession, plan: pa.Table, shards: int, seed: int) -> DataFrame:
+    """The range of each source's permuted blocks that each shard takes, a subtree at a time."""
+    quotas, cell_blocks = plan["blocks"].to_numpy(), plan["cell_blocks"].to_numpy()
+
+    def split_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in batch["id"].to_pylist():
+                subtree = range(start, start + _SHARDS_PER_SUBTREE)
+                for allotment in split_quotas(quotas, shards, seed, subtree):
+                    yield _ranges(allotment, cell_blocks)
+
+    tasks = min(math.ceil(shards / _SHARDS_PER_SUBTREE), shuffle_partitions(spark))
+    starts = spark.range(0, shards, _SHARDS_PER_SUBTREE, tasks)
+    schema = "number long, cell long, shard int, first long, last long"
+    return materialize(starts.mapInArrow(split_subtrees, schema), "ranges")
+
+
+def _ranges(allotment: Allotment, cell_blocks: np.ndarray) -> pa.RecordBatch:
     """Each range once per cell that it touches, so that an equi-join finds a block's shard."""
-    shard, number = np.nonzero(taken)
-    last = taken.cumsum(axis=0)[shard, number] - 1
-    first = last - taken[shard, number] + 1
+    number = np.flatnonzero(allotment.blocks)
+    first = allotment.first[number]
+    last = first + allotment.blocks[number] - 1
     which, cell = arrays.ranges(first // cell_blocks[number], last // cell_blocks[number] + 1)
-    columns = {"number": number, "shard": shard.astype(np.int32), "first": first, "last": last}
-    return pa.table({"cell": cell} | {name: values[which] for name, values in columns.items()})
+    return pa.record_batch(
+        {
+            "number": number[which],
+            "cell": cell,
+            "shard": np.full(len(cell), allotment.shard, np.int32),
+            "first": first[which],
+            "last": last[which],
+        }
+    )
 
 
 def _draws(place: Column, quota: Column, whole_documents: bool) -> Column:

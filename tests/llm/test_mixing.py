@@ -9,7 +9,9 @@ from random import Random
 import numpy as np
 import pytest
 
+from footfall.llm import mixing
 from footfall.llm.mixing import Recipe, by_name, in_turn, mix_sources, source_targets, split_quotas
+from footfall.session import default_settings
 from tests.llm import brute_force
 from tests.llm.corpora import assert_passed_through, frame, odd_documents, prose, with_clashes
 
@@ -21,12 +23,37 @@ def test_what_a_small_source_cannot_give_is_shared_by_weight():
 
 
 def test_the_tree_splits_quotas_exactly_and_as_a_shuffle_would():
-    quotas, random = np.array([60, 30, 0, 10]), np.random.default_rng(1)
-    splits = np.array([split_quotas(quotas, 5, random) for _ in range(4000)])
+    quotas = np.array([60, 30, 0, 10])
+
+    def split(shards: int, seed: int) -> np.ndarray:
+        return np.array([own.blocks for own in split_quotas(quotas, shards, seed, range(shards))])
+
+    splits = np.array([split(5, seed) for seed in range(4000)])
     assert (splits.sum(axis=1) == quotas).all() and (splits.sum(axis=2) == 20).all()
     assert splits[:, :, 0].mean(axis=0) == pytest.approx([12] * 5, rel=0.02)
     assert splits[:, :, 0].var(axis=0) == pytest.approx([20 * 0.6 * 0.4 * 80 / 99] * 5, rel=0.1)
-    assert set(split_quotas(quotas, 7, random).sum(axis=1)) == {14, 15}
+    assert set(split(7, 1).sum(axis=1)) == {14, 15}
+
+
+def test_subtrees_that_are_split_apart_deal_every_block_once():
+    quotas, shards = np.arange(3000) % 50, 1000
+    dealt = np.zeros_like(quotas)
+    for start in range(0, shards, 37):
+        for shard, own in enumerate(split_quotas(quotas, shards, -5, range(start, start + 37))):
+            assert own.shard == start + shard and (own.first == dealt).all()
+            dealt += own.blocks
+    assert (dealt == quotas).all()
+
+
+def test_many_sources_in_many_shards_mix_alike_without_a_broadcast(spark, monkeypatch):
+    docs = frame(spark, [(n, "a b c", None, f"s{n % 1500:04}") for n in range(6000)])
+    recipe = Recipe(in_turn(3, 1), shards=1500, block_words=3)
+    result = mix_sources(docs, recipe, keep_unused=True).collect()
+    assert Counter(row.shard for row in result) == dict.fromkeys(range(1500), 4) | {None: 1500}
+
+    monkeypatch.setattr(mixing, "_MOST_RANGES_TO_BROADCAST", 0)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert set(mix_sources(docs, recipe, keep_unused=True).collect()) == set(result)
 
 
 def test_odd_documents_meet_their_targets_to_the_word(spark):
