@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from footfall.llm import queries
-from footfall.llm.lattice import Lattice, Trie, sample_paths
+from footfall.llm.lattice import Lattice, Trie, Vocabulary, sample_paths
 from footfall.llm.pieces import decode_pieces, sample_segmentations
 from tests.llm.corpora import frame, odd_documents, with_clashes
 
@@ -50,6 +51,25 @@ def test_asking_for_more_than_there_are_gives_each_segmentation_once(vocabulary)
     assert {sample.log_inclusion for sample in samples} == {0}
 
 
+def test_a_unigram_model_gives_the_segmentations_and_scores_of_its_own_library():
+    # The pieces and their log probabilities are made up for the test.
+    scores = {"▁": -2.5, "a": -1.5, "b": -2.25, "▁a": -1.75, "ab": -3.5, "ba": -2.75, "▁ab": -4.5}
+    model = ModelProto(trainer_spec={"model_type": "UNIGRAM", "byte_fallback": True})
+    model.pieces.add(piece="<unk>", type="UNKNOWN")
+    for byte in range(256):
+        model.pieces.add(piece=f"<0x{byte:02X}>", type="BYTE")
+    for piece, score in scores.items():
+        model.pieces.add(piece=piece, score=score)
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+    ways = library.nbest_encode_as_ids("abab aba", 100)
+    weights = {tuple(ids): math.exp(ALPHA * sum(library.get_score(ids))) for ids in ways}
+
+    samples = draw(Vocabulary(model.SerializeToString()), b" abab aba", 1, 100)
+    assert 20 < len(samples) == len(ways) < 100
+    drawn = {tuple(s.ids): math.exp(s.log_prob) * sum(weights.values()) for s in samples}
+    assert drawn == pytest.approx(weights)
+
+
 def test_samples_are_drawn_without_replacement_and_weighted_without_bias(vocabulary):
     chances, rows = all_segmentations(vocabulary, b" to a"), 20_000
     samples = draw(vocabulary, b" to a", rows, 3)
