@@ -18,7 +18,7 @@ from footfall.functions.names import unused_name
 from footfall.llm.texts import NON_SPACE, SPACE, fingerprint, let, or_empty, words
 from footfall.operators.ranking import top_k
 from footfall.operators.skew import salted_join
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import materialize, temporary_tables
 
 SYMBOLS = r"[#*$%&|<>]"
 _LOWER_OR_CASELESS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
@@ -28,6 +28,8 @@ _CLASS_COUNT = len(_CLASSES) + 3
 
 _WEIGHT = 1 << 24
 _LONGEST_COMMON_WORD = 32
+_LONGEST_SHORT_WORD = 5
+_LONG_WORD_BUCKETS = 4096
 _MOST_WORDS_TO_BROADCAST = 100_000
 _POSITION_BITS = 31
 
@@ -75,7 +77,7 @@ def judge_quality(
     name are replaced. An empty table gives an empty result.
     """
     sample = docs if reference_docs is None else reference_docs
-    references = materialize(language_references(sample, rules, text, language), "references")
+    references = language_references(sample, rules, text, language)
     pooled = _pooled_characters(references, rules)
     key, documents, reference, measures = (
         unused_name(name, docs) for name in ("language", "documents", "reference", "measures")
@@ -110,29 +112,30 @@ def language_references(
     """
     docs = docs.select(_language_key(language).alias("language"), or_empty(text).alias("text"))
     docs = docs.where(F.col("language").isNotNull())
-    return _usual_words(docs, rules).join(_usual_characters(docs, rules), "language")
+    with temporary_tables(docs.sparkSession) as table:
+        usual = _usual_words(docs, rules, table).join(_usual_characters(docs, rules), "language")
+        return materialize(usual, "references")
 
 
 def _language_key(language: str) -> Column:
     return fingerprint(F.col(language).cast("string"))
 
 
-def _usual_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def _usual_words(docs: DataFrame, rules: QualityRules, table: Callable) -> DataFrame:
     """Mean shares, from sums of integers, which do not depend on the order of the rows."""
     long_enough = docs.select("language", F.explode(F.array(words("text"))).alias("words")).where(
         F.size("words") >= max(rules.min_words, 1)
     )
     # No word is empty, so one empty word in each document counts the documents.
-    sums = (
+    is_word = F.col("word") != ""
+    uses = (
         long_enough.withColumn("weight", F.ceil(_WEIGHT / F.size("words")))
         .select("language", "weight", F.explode(F.array_append("words", "")).alias("word"))
         .where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-        .groupBy("language", "word")
-        .agg(F.sum(F.when(F.col("word") == "", 1).otherwise(F.col("weight"))).alias("weight"))
+        .withColumn("weight", F.when(is_word, F.col("weight")).otherwise(1))
     )
-    is_word = F.col("word") != ""
     ranked = (
-        top_k(sums, ["language"], [is_word, F.desc("weight"), "word"], rules.common_words + 1)
+        _leading_words(uses, rules.common_words + 1, table)
         .groupBy("language")
         .agg(
             F.max(F.when(~is_word, F.col("weight"))).alias("documents"),
@@ -148,6 +151,37 @@ def _usual_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _leading_words(uses: DataFrame, count: int, table: Callable) -> DataFrame:
+    """Exactly each language's ``count`` words of most summed ``weight``, the empty one first.
+
+    Common words tend to be short, while long ones make up most of a vocabulary. So long words
+    are summed in a fixed number of buckets, and no word outweighs its bucket. Only buckets
+    that could hide a leading word are read again and summed word by word.
+    """
+
+    def leading(sums: DataFrame) -> DataFrame:
+        return top_k(sums, ["language"], [F.col("word") != "", F.desc("weight"), "word"], count)
+
+    is_short, weight = F.octet_length("word") <= _LONGEST_SHORT_WORD, F.sum("weight")
+    short_word = F.when(is_short, F.col("word")).alias("word")
+    bucket = F.when(~is_short, F.pmod(F.xxhash64("word"), F.lit(_LONG_WORD_BUCKETS)))
+    sums = table(
+        uses.groupBy("language", short_word, bucket.alias("bucket")).agg(weight.alias("weight"))
+    )
+    short = leading(sums.where("bucket IS NULL").drop("bucket"))
+    last = short.where(F.col("rank") == count).select("language", F.col("weight").alias("needed"))
+    heavy = (
+        sums.join(last, "language", "left")
+        .where("bucket IS NOT NULL AND weight >= coalesce(needed, 0)")
+        .agg(F.collect_set("bucket"))
+        .first()[0]
+    )
+    if not heavy:
+        return short
+    long = uses.where(bucket.isin(heavy)).groupBy("language", "word").agg(weight)
+    return leading(short.drop("rank").union(long))
+
+
 def _usual_characters(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Median shares, which junk hardly moves. Rounding them bounds what the medians must hold."""
     shares = let(_character_counts(F.col("text")), _shares)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import quality, queries
-from footfall.llm.quality import jensen_shannon, judge_quality
+from footfall.llm.quality import QualityRules, jensen_shannon, judge_quality, language_references
 from tests.llm import brute_force
 from tests.llm.corpora import (
     assert_passed_through,
@@ -61,6 +62,35 @@ def test_a_document_is_held_against_its_own_language(spark, monkeypatch, broadca
     assert "Python" not in plan_of(kept)
 
 
+@pytest.mark.parametrize("buckets", [1, 4096])
+def test_common_words_are_found_exactly_whatever_their_length(spark, monkeypatch, buckets):
+    monkeypatch.setattr(quality, "_LONG_WORD_BUCKETS", buckets)
+    random = Random(3)
+    spellings = {
+        "short": [f"s{n}" for n in range(300)],
+        "long": [f"длинное{n}" for n in range(300)],
+        "mixed": [f"m{n}" * (1 + n % 4) for n in range(300)],
+        "few": ["a", "lengthy"],
+    }
+    docs, counts = [], {language: Counter() for language in spellings}
+    for language, known in [*spellings.items()] * 12:
+        drawn = random.choices(known, [1 / (n + 1) for n in range(len(known))], k=64)
+        docs.append((len(docs), " ".join(drawn), language))
+        counts[language].update(drawn)
+    references = language_references(frame(spark, docs), QualityRules(), "text", "lang").collect()
+    expected = [sorted(own, key=lambda word: (-own[word], word))[:24] for own in counts.values()]
+    assert sorted(row.common for row in references) == sorted(map(sorted, expected))
+    assert {row.documents for row in references} == {12}
+
+
+def test_windows_whose_hashes_collide_are_not_taken_for_repeats(spark):
+    # Among this many windows, about twenty pairs share the 33 bits of their hashes.
+    text = " ".join(f"w{n}" for n in [*range(600_000), 7, 8, 9])
+    nothing = frame(spark, [])
+    judged = judge_quality(frame(spark, [(1, text)]), reference_docs=nothing)
+    assert judged.select("n_repeat_words").first()[0] == 6
+
+
 def test_the_distance(spark):
     pairs = [([1, 0], [0, 1]), ([0.5, 0.5], [0.5, 0.5]), ([1, 0], [0.5, 0.5])]
     distances = spark.range(1).select(*(jensen_shannon(F.lit(p), F.lit(q)) for p, q in pairs))
