@@ -24,6 +24,8 @@ _UNSCORED = np.iinfo(np.int64).min
 _QUERIES_AT_ONCE = 128
 # No inner product of vectors within this squared length overflows 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
+# Doubles hold all integers up to twice this, and their matrices multiply far faster.
+_EXACT_IN_DOUBLES = 2.0**52
 
 
 def search_inner_products(
@@ -125,13 +127,16 @@ class SortedLists:
         scores = np.full((len(queries), count), _UNSCORED)
         best = np.full((len(queries), k), _UNSCORED)
         seen = np.zeros(count, bool)
+        largest = np.abs(queries) @ np.abs(self._values[[0, -1]]).max(axis=0)
+        factors = queries.astype(float) if largest.max() < _EXACT_IN_DOUBLES else queries
         active, depth = np.arange(len(queries)), 0
         while len(active) and not seen.all():
             read = slice(depth, depth := min(depth + 1 + depth // 2, count))
             new = np.unique([self._order[read], self._order[::-1][read]])
             new = new[~seen[new]]
             seen[new] = True
-            scored = queries[active] @ self._vectors[new].T
+            scored = factors[active] @ self._vectors[new].astype(factors.dtype).T
+            scored = scored.astype(np.int64)
             scored[query_ids[active, None] == self._ids[new]] = _UNSCORED
             scores[np.ix_(active, new)] = scored
             best[active] = np.partition(np.hstack([best[active], scored]), -k)[:, -k:]
