@@ -5,17 +5,23 @@ picking a shelf in proportion to their past views, and then a product by its
 popularity on that shelf. The unseen products at the top of their shelves are the
 candidates, so the work grows with the views and never with visitors times products.
 Each candidate is scored on all the shelves that it shares with the visitor.
+
+Candidates far outnumber the views, so they are not shuffled. Visitors are dealt into
+blocks, each block gets the part of the shelves that its visitors reach, and one task
+finds, scores and ranks a block's candidates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import non_empty
 from footfall.operators.events import views
 from footfall.operators.ranking import top_k, with_position
-from footfall.operators.skew import salted_join
+from footfall.session import partitions_for
 from footfall.storage.scratch import materialize, temporary_tables
 
 # How often a visitor is taken to pick a shelf of each kind.
@@ -23,8 +29,15 @@ _SHELF_WEIGHTS = {"genre_id": 0.4, "sub_category": 0.4, "shop": 0.2}
 _SHELF = ["kind", "shelf"]
 
 
-def recommend(envelopes: DataFrame, k: int = 10) -> DataFrame:
-    """For each visitor with a view, the best ``k`` viewed products that they have not seen."""
+def recommend(envelopes: DataFrame, k: int = 10, block_rows: int = 32_768) -> DataFrame:
+    """For each visitor with a view, the best ``k`` viewed products that they have not seen.
+
+    A block holds about ``block_rows`` pairs of a visitor and a product that they have seen.
+    Whoever has more than that alone, as a crawler may, is scored across many tasks instead.
+    The result does not depend on ``block_rows``.
+    """
+    if block_rows < 1:
+        raise ValueError("a block must hold at least one row")
     with temporary_tables(envelopes.sparkSession) as table:
         seen = table(_seen_with_shelves(envelopes))
         shelved = seen.withColumn("shop", F.lit("")).unpivot(
@@ -32,29 +45,79 @@ def recommend(envelopes: DataFrame, k: int = 10) -> DataFrame:
         )
         shelves = table(_ranked_shelves(shelved))
         tastes = table(shelved.groupBy("visitor_id", *_SHELF).agg(F.count("*").alias("taste")))
-        candidates = _candidates(tastes, shelves, k).join(seen, ["visitor_id", "products"], "anti")
-        scored = _scored(candidates, tastes, shelves)
-        best = top_k(scored, ["visitor_id"], [F.desc("score"), "products"], k)
-        return materialize(best.select("visitor_id", "rank", "products"), "recommendations")
+        heavy = table(tastes.where(F.col("taste") > block_rows).select("visitor_id").distinct())
+
+        def visitors(how: str) -> list[DataFrame]:
+            return [rows.join(heavy, "visitor_id", how) for rows in (seen, tastes)]
+
+        blocks = partitions_for(seen, block_rows)
+        best = _best_in_blocks(*visitors("anti"), shelves, k, blocks, table)
+        if not heavy.isEmpty():
+            best = best.union(_best(*visitors("semi"), shelves, k))
+        return materialize(best, "recommendations")
+
+
+def _best_in_blocks(
+    seen: DataFrame,
+    tastes: DataFrame,
+    shelves: DataFrame,
+    k: int,
+    blocks: int,
+    table: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Deal the visitors out, and stock each block with the products that its visitors reach."""
+    block = F.pmod(F.xxhash64("visitor_id"), F.lit(blocks)).cast("int")
+    seen, tastes = seen.withColumn("block", block), tastes.withColumn("block", block)
+    deepest = tastes.groupBy("block", *_SHELF).agg(F.max("taste").alias("taste"))
+    stock = table(
+        _reach(deepest, k)
+        .join(shelves, [*_SHELF, "position"])
+        .select("block", "products")
+        .distinct()
+        .join(shelves, "products")
+        # Stray labels pile up with the traffic, but count only in the blocks that know them.
+        .join(deepest, ["block", *_SHELF], "semi")
+    )
+    dealt = [rows.repartitionById(blocks, "block") for rows in (seen, tastes, stock)]
+    return _best(*dealt, k, within=["block"])
 
 
-def _candidates(tastes: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
-    """Whoever has seen n products of a shelf finds k new ones among its first n + k."""
-    reach = tastes.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("taste") + k)))
-    reached = salted_join(reach, shelves, [*_SHELF, "position"], "demand", ["visitor_id"])
-    return reached.select("visitor_id", "products").distinct()
+def _best(
+    seen: DataFrame, tastes: DataFrame, shelves: DataFrame, k: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Find, score and rank the candidates.
+
+    Tables that are dealt out alike into small parts, by the columns ``within``, are joined
+    in place: without a shuffle and without a sort.
+    """
 
+    def lookup(rows: DataFrame) -> DataFrame:
+        return rows.hint("shuffle_hash") if within else rows
 
-def _scored(candidates: DataFrame, tastes: DataFrame, shelves: DataFrame) -> DataFrame:
+    visitor = [*within, "visitor_id"]
     weights = F.create_map(*[F.lit(part) for item in _SHELF_WEIGHTS.items() for part in item])
     # Summing whole numbers gives the same score, and so the same order, in any order of rows.
     score = (weights[F.col("kind")] * F.col("taste") * F.col("share") * 1e9).cast("bigint")
-    return (
-        salted_join(candidates, shelves, ["products"], "demand", ["visitor_id"])
-        .join(tastes, ["visitor_id", *_SHELF])
-        .groupBy("visitor_id", "products")
+    candidates = (
+        _reach(tastes, k)
+        .join(lookup(shelves), [*within, *_SHELF, "position"])
+        .join(lookup(seen), [*visitor, "products"], "anti")
+        .select(*visitor, "products")
+        .distinct()
+    )
+    scored = (
+        candidates.join(lookup(shelves), [*within, "products"])
+        .join(lookup(tastes), [*visitor, *_SHELF])
+        .groupBy(*visitor, "products")
         .agg(F.sum(score).alias("score"))
     )
+    best = top_k(scored, visitor, [F.desc("score"), "products"], k)
+    return best.select("visitor_id", "rank", "products")
+
+
+def _reach(tastes: DataFrame, k: int) -> DataFrame:
+    """Whoever has seen n products of a shelf finds k new ones among its first n + k."""
+    return tastes.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("taste") + k)))
 
 
 def _seen_with_shelves(envelopes: DataFrame) -> DataFrame:
@@ -69,16 +132,12 @@ def _seen_with_shelves(envelopes: DataFrame) -> DataFrame:
 
 
 def _ranked_shelves(shelved: DataFrame) -> DataFrame:
-    """Each product's ``position`` on its shelves, and its ``share`` of their viewers.
-
-    ``demand`` guesses how many visitors reach that far down: nearly all, at the top.
-    """
+    """Each product's ``position`` on its shelves, and its ``share`` of their viewers."""
     viewers = shelved.groupBy(*_SHELF, "products").agg(F.count("*").alias("viewers"))
     totals = viewers.groupBy(*_SHELF).agg(F.sum("viewers").alias("total"))
     share = (F.col("viewers") / F.col("total")).alias("share")
-    demand = F.ceil(F.col("total") / F.col("position")).alias("demand")
     return (
         with_position(viewers, _SHELF, "viewers", "products")
         .join(totals, _SHELF)
-        .select(*_SHELF, "position", "products", share, demand)
+        .select(*_SHELF, "position", "products", share)
     )

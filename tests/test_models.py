@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
 
+from footfall.models.recommendations import recommend
 from footfall.plans import predictions
 from footfall.plans import sql_terms as sql
-from tests.builders import at, envelope, event, view, write_tables
+from tests.builders import at, envelope, event, frame, view, write_tables
 from tests.comparing import fetch
 from tests.odd_tables import odd_tables
 
@@ -130,6 +132,40 @@ def test_recommendations_are_unseen_and_beat_popularity(spark, data_dirs, data):
     assert hits >= {"sf0.1": 1.2, "sf0.01": 0.7}.get(data, 0) * baseline_hits
 
 
+@pytest.mark.parametrize("block_rows", [12, 10_000])
+def test_recommendations_follow_the_model_whatever_the_blocks(spark, block_rows):
+    random, visitors = Random(3), [f"v{n}" for n in range(70)]
+    # No two products of a shelf have equally many viewers. The crawler sees p0 in a second genre.
+    views = [
+        (visitor, f"p{n}", f"g{(n + ((n, visitor) == (0, 'crawler'))) % 5}", f"s{n % 3}")
+        for n in range(24)
+        for visitor in random.sample(visitors, 2 * n + 2) + ["crawler"] * (n % 6 < 5)
+    ]
+    seen, tastes, shelves = defaultdict(set), defaultdict(Counter), defaultdict(Counter)
+    for visitor, product, *labels in views:
+        seen[visitor].add(product)
+        for shelf in [*labels, "shop"]:
+            tastes[visitor][shelf] += 1
+            shelves[shelf][product] += 1
+    expected = []
+    for visitor, liked in tastes.items():
+        reached, scores = set(), Counter()
+        for shelf, taste in liked.items():
+            weight, viewers = 0.2 if shelf == "shop" else 0.4, shelves[shelf]
+            reached.update(product for product, _ in viewers.most_common(taste + 3))
+            for product, count in viewers.items():
+                scores[product] += int(weight * taste * (count / viewers.total()) * 1e9)
+        best = sorted((-scores[product], product) for product in reached - seen[visitor])[:3]
+        expected += [(visitor, rank, product) for rank, (_, product) in enumerate(best, start=1)]
+
+    history = [
+        envelope(n, 0, view(product, genreId=genre, subCategory=sub_category), visitorId=visitor)
+        for n, (visitor, product, genre, sub_category) in enumerate(views)
+    ]
+    result = recommend(frame(spark, "envelope_history", history), k=3, block_rows=block_rows)
+    assert sorted(result.collect()) == sorted(expected)
+
+
 @on_all_data
 def test_segments_are_tight_clusters(spark, data_dirs, data):
     views = f"""

@@ -7,8 +7,10 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from footfall.models import recommendations
 from footfall.plans import audits, counting, decoding, demand
 from footfall.sources.topic import StoredMessages
+from tests import builders
 
 
 def plan_of(frame) -> str:
@@ -47,6 +49,17 @@ def test_rankings_are_cut_before_their_shuffle(spark, data_dirs):
     assert "20, Partial" in plan_of(demand.trending_products(spark, data_dirs["sf0.001"]))
 
 
+def test_candidates_are_scored_and_ranked_without_being_shuffled(spark, monkeypatch):
+    history = [
+        builders.envelope(n, 0, builders.view(f"p{n % 23}"), visitorId=f"v{n % 20}")
+        for n in range(60)
+    ]
+    monkeypatch.setattr(recommendations, "materialize", lambda rows, _: plan_of(rows))
+    plan = recommendations.recommend(builders.frame(spark, "envelope_history", history))
+    assert "explode(sequence(" in plan and "row_number()" in plan
+    assert "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_stored_topic_is_shuffled_only_on_request_and_may_be_a_glob(spark, data_dirs, scale):
     path = f"{data_dirs[scale]}/tracking_m*.parquet"
