@@ -7,11 +7,12 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import shuffle_partitions
+from footfall.session import partitions_for
 from footfall.storage.scratch import cached, materialize, temporary_tables
 
 _STEPS_PER_PASS = 8
 _ORDERED_PASSES = 2
+_LINKS_PER_PART = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,17 +74,21 @@ def page_rank(
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the damping must lie in [0, 1) and the tolerance must be positive")
     score, before = F.col("score"), F.col("before")
-    spark = nodes.sparkSession
-    with temporary_tables(spark) as table, ExitStack() as stack:
+    with temporary_tables(nodes.sparkSession) as table, ExitStack() as stack:
         links = table(_links(nodes, table(edges), damping))
         # The links are dealt out by source once, so that each step shuffles only the scores.
-        by_source = links.repartition(shuffle_partitions(spark), "source")
-        links = stack.enter_context(cached(by_source.sortWithinPartitions("source")))
+        # A step sends from every part to every part, so their number follows the graph. The
+        # session's setting suits the data that the graph was drawn from, which is far larger.
+        parts = partitions_for(links, _LINKS_PER_PART)
         scores = links.where("share = 0").select("source", F.lit(1.0)).toDF("node", "score")
+        links = stack.enter_context(cached(_dealt(links, "source", parts)))
+        # Spark knows how a cache is partitioned only once it is filled.
+        links.count()
         while True:
+            scores = _dealt(scores, "node", parts)
             for _ in range(_STEPS_PER_PASS):
-                scores = _walk(links, scores)
-            scores = table(scores)
+                scores = _walk(links, scores, parts)
+            scores = table(scores.drop("part"))
             size, total, growth, residual = scores.agg(
                 F.count("*"), F.sum(score), F.sum(score - before), F.max(F.abs(score - before))
             ).first()
@@ -103,13 +108,23 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return shares.union(nodes.select("node", "node", F.lit(0.0)))
 
 
-def _walk(links: DataFrame, scores: DataFrame) -> DataFrame:
+def _dealt(rows: DataFrame, node: str, parts: int) -> DataFrame:
+    """Move each row to the ``part`` of its node."""
+    part = F.pmod(F.xxhash64(node), F.lit(parts)).cast("int")
+    return rows.withColumn("part", part).repartitionById(parts, "part")
+
+
+def _walk(links: DataFrame, scores: DataFrame, parts: int) -> DataFrame:
+    """One step with one shuffle, in which each part sends a node one sum."""
     score, share = F.col("score"), F.col("share")
+    sources = scores.select("part", F.col("node").alias("source"), score)
+    sent = (
+        links.join(sources.hint("shuffle_hash"), ["part", "source"])
+        .groupBy("part", F.col("target").alias("node"))
+        .agg(F.sum(score * share).alias("inflow"), F.max(F.when(share == 0, score)).alias("before"))
+    )
     return (
-        links.join(scores.select(F.col("node").alias("source"), score), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (1 + F.sum(score * share)).alias("score"),
-            F.max(F.when(share == 0, score)).alias("before"),
-        )
+        _dealt(sent, "node", parts)
+        .groupBy("part", "node")
+        .agg((1 + F.sum("inflow")).alias("score"), F.max("before").alias("before"))
     )

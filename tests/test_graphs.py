@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 from itertools import permutations
 from random import Random
 
+import numpy as np
 import pytest
 
 from footfall.operators.co_views import co_viewed
+from footfall.operators.graphs import page_rank
 from footfall.operators.identity import persons
 from tests.builders import envelope, frame
 from tests.comparing import rows
@@ -47,3 +49,36 @@ def test_co_views_are_exact_whoever_counts_as_a_heavy_visitor(spark, light_limit
     viewers = spark.createDataFrame(views, "visitor_id string, products string")
     result = co_viewed(viewers, k=4, light_limit=light_limit, block_products=16)
     assert rows(result) == Counter(expected)
+
+
+def test_the_tasks_of_a_page_rank_follow_the_graph_and_not_the_session(spark):
+    random, size = Random(7), 300
+    # Node 0 is a hub. The last nodes have no edge of their own, and the very last none at all.
+    edges = [
+        (source, target, random.randint(1, 9))
+        for source in range(size - 20)
+        for target in [0, *random.sample(range(1, size - 1), 5)]
+    ]
+    walk = np.zeros((size, size))
+    for source, target, weight in edges:
+        walk[source, target] = weight
+    walk[walk.sum(axis=1) == 0] = 1
+    walk /= walk.sum(axis=1, keepdims=True)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * walk.T, np.ones(size))
+
+    def tasks_with(partitions: int) -> int:
+        session, context = spark.newSession(), spark.sparkContext
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        links = session.createDataFrame(edges, "source long, target long, weight long")
+        group, tracker = f"page rank with {partitions} partitions", context.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            scores = page_rank(session.range(size).toDF("node"), links).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert dict(scores) == pytest.approx(dict(enumerate(exact / exact.sum())), rel=0.001)
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return sum(stage.numCompletedTasks for stage in stages if stage)
+
+    assert 0 < tasks_with(256) < 1.5 * tasks_with(8)
