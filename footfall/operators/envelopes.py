view_to_purchase_stream: stop repeating the join's work

Symptom: Matching purchases with views took 875 CPU seconds a GB, and its state stores took 0.36 GB of disk on 6,000 messages, which stopped the run.
Evidence: Both sides of the join decoded all 599,825 messages. Self-joins missed the cached batch, so the stateful join ran three times, each over four stores a partition, and two of its results were broadcast.
Fix: The purchase side decodes only messages that can spell "purchase", escapes included. The batch is now found in the cache, and the join keeps one store a partition. Existing checkpoints keep their format.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1718 -> 1026 s, shuffle 0.57 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.99 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 354 -> 169 MB; at 6 GB of input CPU 3606 -> 2542 s, shuffle 3.29 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.96 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 842 -> 204 MB; with hot keys, at 1 GB of input CPU 1661 -> 999 s, shuffle 0.57 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.99 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 354 -> 169 MB.

@@ -23,6 +23,16 @@ def value_bytes() -> Column:
     return F.length("msg_value").cast("bigint").alias("value_bytes")
 
 
+def may_mention(word: str) -> Column:
+    """Whether a raw message can hold a word of ASCII letters, told without decoding it.
+
+    JSON spells a letter as itself or as a Unicode escape, so a value that has neither the
+    word nor the start of such an escape does not hold it.
+    """
+    text = F.col("msg_value").cast("string")
+    return text.contains(word) | (text.contains(r"\u00") & text.rlike(r"\\u00[4-7]"))
+
+
 def decode(messages: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
     """Decode every message, in batch or as a stream, without losing a row.
 

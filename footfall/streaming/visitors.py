@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import empty_to_null, non_empty
 from footfall.functions.time import HOUR, MINUTE, interval_text, micros
-from footfall.operators.envelopes import decode
+from footfall.operators.envelopes import decode, may_mention
 from footfall.operators.events import ADD_TO_CART, PURCHASE, events, views
 from footfall.operators.timelines import recent_activity
+from footfall.session import default_settings
 from footfall.sinks.publish import Destination
 from footfall.storage.scratch import cached
 from footfall.streaming.stream import Mode, Queries, Stream, backlog_first
@@ -93,7 +94,8 @@ def publish_views_before_purchases(
     once. When a cell with purchases closes, a join brings it the cells of the lookback. So
     a view is stored once, and is never paired with single purchases.
     """
-    rows = _named_events(stream).withColumn("is_purchase", F.col("event_name").eqNullSafe(PURCHASE))
+    rows = _named_events(stream, may_buy=may_mention(PURCHASE))
+    rows = rows.withColumn("is_purchase", F.col("event_name").eqNullSafe(PURCHASE))
     marked = stream.watermarked(rows.where("is_view OR is_purchase"))
     event = F.struct(*_POSITION, F.unix_micros("arrived_at").alias("at"), "is_view", "is_purchase")
 
@@ -102,7 +104,8 @@ def publish_views_before_purchases(
         gathered = by_minute.agg(F.collect_set(event).alias("events"))
         return gathered.select(*_PAIR, F.window_time("window").alias(time), "events")
 
-    asking = cells(marked.where("is_purchase"), "due").drop("events")
+    # Each side of the join reads the topic. This one decodes only the messages that may buy.
+    asking = cells(marked.where("may_buy AND is_purchase"), "due").drop("events")
     known = cells(marked, "closed").toDF("viewer", "viewed", "closed", "events")
     reached = asking.join(
         known,
@@ -111,22 +114,38 @@ def publish_views_before_purchases(
             f"AND closed <= due AND closed >= due - INTERVAL {interval_text(lookback)}"
         ),
     )
-    is_due = F.unix_micros("closed") == F.unix_micros("due")
+    is_due = (F.unix_micros("closed") == F.unix_micros("due")).alias("is_due")
+    # A batch that shows the join's keys as columns is not found in the cache by a self-join,
+    # which would then run the stateful join again for each of its sides.
+    cell = F.struct(*_PAIR, "events").alias("cell")
 
     def publish(closed: DataFrame, batch: str) -> None:
-        once = closed.groupBy(*_PAIR, "events").agg(F.some("is_due").alias("is_due"))
-        with cached(once.select(*_PAIR, "is_due", F.inline("events"))) as relevant:
+        once = closed.groupBy("cell").agg(F.some("is_due").alias("is_due"))
+        # Dealt out as in the join, the cells need no further shuffle for their running sums.
+        by_pair = once.select("cell.*", "is_due").repartition(*_PAIR)
+        with cached(by_pair.select(*_PAIR, "is_due", F.inline("events"))) as relevant:
             # Counting reads the whole batch, which the state store needs.
             if relevant.count():
                 destination.publish(_with_earlier_views(relevant, lookback), batch)
 
-    return stream.for_each_batch(reached.select(*_PAIR, "events", is_due.alias("is_due")), publish)
+    with default_settings(stream.spark, _join_settings(stream.spark)):
+        return stream.for_each_batch(reached.select(cell, is_due), publish)
 
 
-def _named_events(stream: Stream) -> DataFrame:
-    """The events that have a visitor and a product."""
-    decoded = decode(stream.messages(), [*_PAIR, "event_name"])
-    rows = events(decoded, *_POSITION, *_PAIR, "arrived_at", "is_view", "event_name")
+def _join_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep a join's state in one store per partition instead of four, which takes RocksDB.
+
+    An existing checkpoint stays in the format that it was started with.
+    """
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    on_rocksdb = provider is None or provider.endswith(".RocksDBStateStoreProvider")
+    return {"spark.sql.streaming.join.stateFormatVersion": "3"} if on_rocksdb else {}
+
+
+def _named_events(stream: Stream, **flags: Column) -> DataFrame:
+    """The events that have a visitor and a product, each with the ``flags`` of its raw message."""
+    decoded = decode(stream.messages().withColumns(flags), [*_PAIR, "event_name"])
+    rows = events(decoded, *_POSITION, *_PAIR, "arrived_at", "is_view", "event_name", *flags)
     return rows.where(non_empty("visitor_id") & non_empty("products"))
 
 
