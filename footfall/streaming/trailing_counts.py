@@ -13,6 +13,7 @@ from footfall.operators.events import count_view_events
 from footfall.operators.locations import distinct_locations, located
 from footfall.operators.trailing import TRAILING_HOUR, TrailingWindow, expand, leaders, viewed
 from footfall.schemas import GROUP
+from footfall.session import fits_broadcast
 from footfall.sinks.publish import Destination
 from footfall.streaming.sliding import sliding_steps
 from footfall.streaming.stream import END_OF_TIME, Queries, Stream, backlog_first
@@ -61,7 +62,10 @@ def publish_changed_counts(
 ) -> Queries:
     """A located group's count whenever it differs from the window before, down to a closing 0."""
     changes = view_steps(stream, GROUP, window).where(F.col("change") != 0)
-    rows = located(changes, distinct_locations(lookup)).select(
+    # Spark sizes the changes by a batch's new messages. A batch that only closes windows has
+    # none, and would have all its changes broadcast. So the lookup's size alone picks the join.
+    places = distinct_locations(lookup)
+    rows = located(changes, places.hint("broadcast" if fits_broadcast(places) else "merge")).select(
         window.end("first_window").alias("window_end"), *GROUP, "location", "cnt"
     )
     return stream.for_each_batch(rows, destination.publish)
