@@ -121,6 +121,14 @@ def test_only_the_exact_flag_makes_a_view(spark):
     assert sorted(product for (product,) in found.collect()) == ["0", "1"]
 
 
+def test_views_are_found_under_an_escaped_flag_among_repeated_and_odd_messages(spark):
+    flagged = body({"properties": {"core:productView": 1, "products": "p"}})
+    escaped = [flagged.replace(b"V", b"\\u0056"), flagged.replace(b"core:", b"core\\u003A")]
+    without = [body(), body(referer="productView"), flagged[:-1], b"", None]
+    found = message_views(messages(spark, [flagged, flagged, *escaped, *without]), "products")
+    assert rows(found) == {("p",): 4}
+
+
 def test_invalid_bytes_become_replacement_characters(spark):
     raw = frame(spark, "tracking_messages", [(0, 0, at(0), b"k\xff", b'{"account":"a\xe2\x82z"}')])
     assert raw.select(message_key()).first().message_key == "k\ufffd"

@@ -38,6 +38,11 @@ def test_only_the_columns_and_members_in_use_are_read(spark, data_dirs):
     assert "ReadSchema: struct<log_partition:bigint,log_offset:bigint>" in plan
 
 
+def test_messages_without_the_view_flag_are_dropped_before_parsing(spark, data_dirs):
+    plan = plan_of(counting.core_view_total(spark, data_dirs["sf0.001"]))
+    assert ", productView)" in plan.partition("from_json")[0]
+
+
 def test_the_lookup_is_broadcast_only_while_it_is_small(spark, data_dirs):
     assert "BroadcastHashJoin Inner" in plan_of(counting.render_messages(spark, data_dirs["sf0.1"]))
     strict = spark.newSession()
