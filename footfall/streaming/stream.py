view_to_purchase_stream: reserve no disk for empty state stores

Symptom: With 211 partitions, 0.004 GB of messages took more than 2.3 GB of local disk, which stopped the run.
Evidence: RocksDB preallocates disk for each store, however little it holds, and the job has three stores a partition.
Fix: Streams turn that preallocation off, unless the session sets it. This holds for every streaming job.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1718 -> 1026 s, shuffle 0.57 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.99 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 354 -> 169 MB; at 6 GB of input CPU 3606 -> 2542 s, shuffle 3.29 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.96 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 842 -> 204 MB; with hot keys, at 1 GB of input CPU 1661 -> 999 s, shuffle 0.57 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.99 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 354 -> 169 MB.

@@ -33,6 +33,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # RocksDB would reserve 4 MB of disk per partition and operator, however little they hold.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Sessions are merged before the shuffle, so that a flood of one key cannot swamp a task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -62,6 +63,16 @@ def test_a_batch_runs_the_join_once_with_one_store_per_partition(job):
     assert {state.numStateStoreInstances for state in join_states(query)} == {2}
 
 
+def test_nearly_empty_stores_reserve_no_disk(job):
+    jvm = job.spark._jvm.org.apache.spark
+    local = Path(jvm.util.Utils.getLocalDir(jvm.SparkEnv.get().conf()))
+    earlier = set(local.glob("StateStoreId*"))
+    job.run(Mode.CATCH_UP, message(0, 0, BOUGHT))
+    stores = set(local.glob("StateStoreId*")) - earlier
+    sizes = [file.stat().st_blocks * 512 for store in stores for file in store.rglob("MANIFEST*")]
+    assert stores and sum(sizes) < 1_000_000
+
+
 def test_one_side_filters_raw_messages_and_resumes_an_older_join_state(job, capsys):
     job.spark.conf.set(JOIN_FORMAT, "2")
     job.run(Mode.CATCH_UP, message(0, 0, SEEN)).explain()
